@@ -22,7 +22,12 @@ from loanloom.plans.deposits.term_deposits import (
     term_deposits_current_interest,
     term_deposits_refresh,
 )
-from loanloom.plans.ingest.text_files import ingest_loan_extract, ingest_sheet_export
+from loanloom.plans.ingest.databases import extract_and_load
+from loanloom.plans.ingest.text_files import (
+    ingest_loan_extract,
+    ingest_sheet_export,
+    ingest_workbook,
+)
 from loanloom.plans.members.contacts import (
     frequent_phones_approx,
     member_contacts,
@@ -106,11 +111,13 @@ __all__ = [
     "disbursement_board",
     "distinct_borrowers_approx",
     "early_warning_alerts",
+    "extract_and_load",
     "frequent_phones_approx",
     "inclusive_loans",
     "inclusive_loans_stream",
     "ingest_loan_extract",
     "ingest_sheet_export",
+    "ingest_workbook",
     "insurance_sales_by_officer",
     "leaderboard_movement",
     "live_board_stream",

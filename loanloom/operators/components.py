@@ -1,33 +1,36 @@
 """Connected components by repeated contraction.
 
-The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
-component analysis" (ICDE 2020), with hashes in place of random numbers so that retries agree.
+The method follows the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
+component analysis" (ICDE 2020), with hashes for random numbers.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import attach
 from loanloom.session import materialize
 
+# A task links up this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` linked to another by the edges (``a``, ``b``) to its ``component``.
 
-    A component is named after one of its nodes. Each pass merges every node into the neighbour
-    with the smallest hash, which shrinks the graph by a constant factor whatever its shape: a
-    chain of n nodes takes about log n passes, and no node's neighbours are ever gathered.
+    A component is named after one of its nodes. In each pass, every node merges into the node
+    with the smallest hash that any task can see it linked to. That shrinks the graph by at least
+    a constant factor whatever its shape, and no node's neighbours are ever gathered in one place.
     """
-    edges = materialize(_between_distinct_nodes(edges))
-    merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        leaders = materialize(_leaders(edges, step))
+    edges, merges = _simplified(edges), []
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = materialize(_between_distinct_nodes(_rename(_rename(edges, "a", leaders), "b", leaders)))
+        edges = _simplified(_rename(_rename(edges, "a", leaders), "b", leaders))
 
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("leader")).limit(0)
     # Later passes know fewer nodes, so resolving from the last one keeps every join small.
@@ -36,15 +39,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.withColumnRenamed("leader", "component")
 
 
-def _between_distinct_nodes(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, with their lineage cut."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    # Defined here so that it travels by value, and executors need not have this package.
+    def link_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pd.concat(
+                chunk[[f"{end}_hash", end]].set_axis(["hash", "node"], axis=1) for end in "ab"
+            )
+            nodes = ends.drop_duplicates("node").sort_values("hash", ignore_index=True)
+            a, b = np.split(pd.Index(nodes["node"]).get_indexer(ends["node"]), 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaders = nodes.iloc[root].rename(columns={"node": "leader"})
+            yield leaders.assign(node=nodes["node"].to_numpy())
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    node_type = dict(edges.dtypes)["a"]
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = hashed.mapInPandas(link_up, f"hash bigint, leader {node_type}, node {node_type}")
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -17,12 +17,6 @@ def attach(
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def with_presence(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
-    """Add a flag that tells whether the row's key occurs in ``others``; no row is multiplied."""
-    present = others.select(key).distinct().withColumn(name, F.lit(True))
-    return attach(rows, present, key, "left").fillna({name: False})
-
-
 def latest_as_of(
     rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str
 ) -> DataFrame:

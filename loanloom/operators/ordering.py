@@ -45,12 +45,6 @@ def group_sum(value: Column) -> Running:
     return Running(value, F.sum)
 
 
-def spread_in_order(rows: DataFrame, order: Order) -> DataFrame:
-    """Range-partition by ``order``. Rows that tie may span partitions, so copies do not pile up."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
-
-
 def with_running(
     rows: DataFrame,
     group: Sequence[str],
@@ -108,6 +102,27 @@ def with_rank(rows: DataFrame, key: Column, name: str) -> DataFrame:
     return attach(sliced, ranks, "_key").drop("_key", "_slice")
 
 
+def sorted_and_numbered(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+    """Sort by group and ``order`` across all partitions, and number each group's rows from 1.
+
+    The rows are shuffled only once, and can be written as they lie. The group must be a non-null
+    code from a fixed list, because one offset per group and partition is broadcast.
+    """
+    keys = [group, *order]
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    pinned = materialize(_spread_in_order(rows, keys).sortWithinPartitions(keys).withColumns(places))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy(group).orderBy("_slice"))
+    offsets = pinned.groupBy(group, "_slice").agg((so_far - F.max("_id")).alias("_offset"))
+    number = (F.col("_id") + F.col("_offset")).alias(name)
+    return pinned.join(F.broadcast(offsets), [group, "_slice"]).select(*rows.columns, number)
+
+
+def _spread_in_order(rows: DataFrame, order: Order) -> DataFrame:
+    """Range-partition by ``order``. Rows that tie may span partitions, so copies do not pile up."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def _sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample, so they are pinned before two branches of a plan use them.
-    return materialize(spread_in_order(rows, order).withColumn("_slice", F.spark_partition_id()))
+    return materialize(_spread_in_order(rows, order).withColumn("_slice", F.spark_partition_id()))

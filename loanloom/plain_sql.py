@@ -9,10 +9,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def with_terms(statement: str) -> str:
+    """A statement that uses the shared views, made to run on the source tables alone."""
+    terms = (_PACKAGE / "plans" / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql() -> dict[str, str]:
     """Self-contained statements over the source tables, by job name."""
-    terms = (_PACKAGE / "plans" / "terms.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("**/sql/*.sql"))
-    }
+    paths = sorted(_PACKAGE.glob("**/sql/*.sql"))
+    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}

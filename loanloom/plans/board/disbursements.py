@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.branches import is_known
 from loanloom.functions.dates import day_of, first_day
-from loanloom.functions.money import money_total
 from loanloom.operators.branch_totals import branch_totals
 from loanloom.operators.fingerprint import same_rows
 from loanloom.plans.loanbook import (
     LOAN_KEY,
+    board_figures,
     board_loans,
     current_snapshot,
     grant_month_rows,
@@ -33,11 +33,6 @@ DISBURSEMENT_BOARD = TableSpec(
 INCLUSIVE_LOANS = TableSpec("inclusive_loans", "position int, branch string, inclusive_count bigint")
 
 
-def loan_figures() -> dict[str, Column]:
-    """The board's two aggregates over loans."""
-    return {"loan_count": F.count("*"), "loan_amount": money_total("amount")}
-
-
 def todays_board_loans(tables: Tables, settings: Settings) -> DataFrame:
     today = (F.col("period") == settings.period) & (day_of("granted_at") == settings.as_of)
     return board_loans(tables, settings).where(today)
@@ -51,7 +46,7 @@ def disbursement_board(
     ``settings.as_of`` is the day, and ``settings.excluded_users`` are the logins left out.
     """
     loans = todays_board_loans(open_tables(spark, source), settings)
-    return branch_totals(loans, loan_figures(), settings, grand_total=True).select(
+    return branch_totals(loans, board_figures(), settings, grand_total=True).select(
         "position",
         F.lit(settings.as_of).alias("board_date"),
         F.lit(settings.period).alias("period"),
@@ -92,8 +87,9 @@ def inclusive_loans(
         .join(grant_month_rows(current_snapshot(tables, settings)), LOAN_KEY)
         .join(active_officer_branches(tables["officers"], settings), "officer_id")
     )
+    counts = branch_totals(placed, {"inclusive_count": F.sum("copies")}, settings)
     table = Store(spark, out).table(INCLUSIVE_LOANS)
-    publish_if_changed(table, branch_totals(placed, {"inclusive_count": F.count("*")}, settings))
+    publish_if_changed(table, counts)
     return table.read()
 
 

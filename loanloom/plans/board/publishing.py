@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from loanloom.functions.branches import branch_name
 from loanloom.functions.dates import local_time, next_tick
 from loanloom.functions.messages import delta_label
-from loanloom.functions.money import MONEY_TOTAL, money_total, or_zero
+from loanloom.functions.money import MONEY_TOTAL, or_zero
 from loanloom.operators.branch_totals import branch_totals
 from loanloom.operators.keyed import refresh_columns
 from loanloom.plans.board.disbursements import todays_board_loans
+from loanloom.plans.loanbook import board_figures
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, TableSpec
@@ -103,7 +104,7 @@ def _boards(loans: DataFrame, first: datetime, last: datetime, settings: Setting
         .withColumn("published_at", shows_at)
         .where(F.col("published_at") <= local_time(last))
     )
-    new = {"loan_count": F.count("note_id"), "loan_amount": money_total("amount")}
+    new = board_figures()
     # From here on there is one row per branch and refresh, however many loans there are.
     per_refresh = branch_totals(arrivals, new, settings, by=["published_at"], grand_total=True)
     so_far = Window.partitionBy("branch").orderBy("published_at")

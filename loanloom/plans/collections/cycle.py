@@ -10,15 +10,14 @@ from loanloom.functions.branches import is_known
 from loanloom.functions.dates import local_time
 from loanloom.functions.messages import tagged_member
 from loanloom.models import Model
-from loanloom.operators.joins import with_presence
-from loanloom.operators.keyed import keep_last
-from loanloom.operators.ordering import with_row_number
+from loanloom.plans.collections.annotations import with_promise_and_alert
 from loanloom.plans.collections.feed import publish_feeds
 from loanloom.plans.collections.payment_log import PAYMENT_LOG, describe_payments, log_payments
 from loanloom.plans.collections.polls import LISTED_SCHEMA, as_payments, listed_notes
 from loanloom.plans.collections.promises import PROMISES, save_promises
 from loanloom.plans.collections.worklist import worklist_rows
-from loanloom.plans.warning.alerts import ALERT_HISTORY, ALERT_LIST, early_warning_alerts
+from loanloom.plans.loanbook import main_rows
+from loanloom.plans.warning.alerts import ALERT_LIST, early_warning_alerts
 from loanloom.session import concurrently, materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.branch_sheets import BranchSheets
@@ -41,8 +40,8 @@ COLLECTION_SHEETS = TableSpec(
 )
 ALERT_SHEETS = TableSpec(
     "alert_sheets",
-    """branch string, note_id string, account_id string, member string, officer string,
-    balance decimal(18,2), probability double, risk_label string""",
+    """branch string, line bigint, note_id string, account_id string, member string,
+    officer string, balance decimal(18,2), probability double, risk_label string""",
 )
 
 _SUMMARY_SCHEMA = """section string, branch string, note_id string, balance decimal(18,2),
@@ -58,11 +57,14 @@ def collections_cycle(
     settings: Settings = DEFAULTS,
     model: Model | None = None,
     run_at: datetime | None = None,
+    trust_empty: bool = False,
 ) -> DataFrame:
-    """Bring the alerts up to date, then make one collections run and return its summary."""
+    """Bring the alerts up to date, then save promises, log payments and publish the worklists."""
     tables, out = open_tables(spark, source), Store(spark, out).path
     early_warning_alerts(spark, tables, out, settings=settings, model=model, catch_up=True)
-    return run_collections(spark, tables, out, settings=settings, run_at=run_at)
+    return run_collections(
+        spark, tables, out, settings=settings, run_at=run_at, trust_empty=trust_empty
+    )
 
 
 def run_collections(
@@ -96,16 +98,11 @@ def run_collections(
         log.warning("the worklist is empty; nothing was published")
         return no_rows(spark, _SUMMARY_SCHEMA)
 
-    def annotated(rows: DataFrame) -> DataFrame:
-        typed = promises.read().select("note_id", "promise", "promise_date")
-        rows = rows.join(typed, "note_id", "left").fillna("", ["promise", "promise_date"])
-        alerts = store.table(ALERT_HISTORY).read()
-        return materialize(with_presence(rows, alerts, "note_id", "warned"))
-
-    listed = keep_last(fresh, ["note_id"], ["balance", "dpd", "overdue", "officer_id", "account_id"])
-    balances = listed.select("note_id", F.col("balance").alias("remaining"))
+    balances = fresh.groupBy("note_id").agg(F.max("balance").alias("remaining"))
     found = as_payments(previous.join(balances, "note_id", "left"), local_time(run_at))
-    worklist, payments = concurrently(spark, lambda: annotated(fresh), lambda: annotated(found))
+    worklist, payments = concurrently(
+        spark, lambda: _annotated(fresh, store), lambda: _annotated(found, store)
+    )
 
     logged, *_ = concurrently(
         spark,
@@ -115,8 +112,8 @@ def run_collections(
     )
     # Last of all: until this is stored, a new run still compares with the old list.
     run = run_at.strftime(_RUN_NAME)
-    stamped = listed.withColumns({"run": F.lit(run), "polled_at": local_time(run_at)})
-    past.replace_partitions(stamped, [run])
+    listed = main_rows(fresh.withColumn("polled_at", local_time(run_at)), per="polled_at")
+    past.replace_partitions(listed.withColumn("run", F.lit(run)), [run])
     log.info("found %d payments, %d of them new to the log", payments.count(), logged)
 
     published = worklist.where(is_known(F.col("branch"), settings))
@@ -141,6 +138,12 @@ def _previous_worklist(
     return past.read(last_run)
 
 
+def _annotated(rows: DataFrame, store: Store) -> DataFrame:
+    known = with_promise_and_alert(rows, store).fillna("", ["promise", "promise_date"])
+    warned = F.col("first_alert").isNotNull().alias("warned")
+    return materialize(known.select(*rows.columns, "promise", "promise_date", warned))
+
+
 def _log_and_show(payments: DataFrame, store: Store, settings: Settings) -> int:
     payment_log = store.table(PAYMENT_LOG)
     logged = log_payments(payments, payment_log)
@@ -150,8 +153,8 @@ def _log_and_show(payments: DataFrame, store: Store, settings: Settings) -> int:
 
 def _publish_worklist(worklist: DataFrame, store: Store, settings: Settings) -> int:
     tagged = worklist.withColumn("member", tagged_member(F.col("member"), F.col("warned")))
-    numbered = with_row_number(tagged, ["branch"], [F.desc("balance"), "note_id"], "line")
-    return BranchSheets(store, COLLECTION_SHEETS, settings).publish(numbered, ["line"])
+    sheets = BranchSheets(store, COLLECTION_SHEETS, settings)
+    return sheets.publish(tagged, [F.desc("balance"), "note_id"])
 
 
 def _publish_alerts(store: Store, settings: Settings) -> int:

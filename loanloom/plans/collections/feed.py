@@ -7,7 +7,6 @@ from loanloom.functions.branches import is_known
 from loanloom.functions.dates import day_of
 from loanloom.functions.messages import NO_PAYMENTS, feed_heading, payment_text
 from loanloom.operators.branch_totals import branch_totals
-from loanloom.operators.ordering import with_row_number
 from loanloom.plans.collections.polls import all_worklists, detect_payments
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
@@ -50,9 +49,8 @@ def publish_feeds(payments: DataFrame, store: Store, settings: Settings) -> Bran
 
     lines = entries.unionByName(framing, allowMissingColumns=True)
     lines = lines.withColumn("slot", F.array_position(F.lit(_LINE_TYPES), F.col("line_type")))
-    order = ["section", "slot", "polled_at", "note_id"]
     feeds = BranchSheets(store, PAYMENT_FEEDS, settings)
-    feeds.publish(with_row_number(lines, ["branch"], order, "line_no"), ["line_no"])
+    feeds.publish(lines, ["section", "slot", "polled_at", "note_id"], line="line_no")
     return feeds
 
 

@@ -43,10 +43,11 @@ def poll_calendar(listed: DataFrame) -> DataFrame:
     """Each poll's ``poll_no`` and ``next_poll``.
 
     A poll that lists nobody is a failed reading, not a day on which everybody paid, so it is not
-    in the calendar. The window sees one row per poll: a few a day, whatever the data's size.
+    in the calendar. One row per poll is a few a day whatever the data's size, which is why the
+    calendar may be sorted in one task and broadcast.
     """
     in_time = Window.orderBy("polled_at")
-    return (
+    return F.broadcast(
         listed.select("polled_at")
         .distinct()
         .withColumn("poll_no", F.row_number().over(in_time))

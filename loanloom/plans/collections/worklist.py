@@ -8,7 +8,7 @@ from loanloom.functions.loans import in_potential_arrears, is_late, overdue_amou
 from loanloom.functions.members import PHONE_COLUMNS, phone_list, phone_text
 from loanloom.functions.text import or_blank
 from loanloom.operators.keyed import top_rows
-from loanloom.operators.ordering import with_rank, with_row_number
+from loanloom.operators.ordering import with_rank
 from loanloom.plans.collections.polls import listed_notes
 from loanloom.plans.loanbook import (
     LOAN_KEY,
@@ -75,8 +75,7 @@ def export_worklist(listed: DataFrame, members: DataFrame, sheets: BranchSheets)
     named = listed.join(member_profiles(members), "account_id", "left").select(
         "branch", "note_id", "account_id", or_blank("member").alias("member"), "balance", "dpd"
     )
-    numbered = with_row_number(named, ["branch"], [F.desc("balance"), "note_id"], "line")
-    return sheets.publish(numbered, ["line"])
+    return sheets.publish(named, [F.desc("balance"), "note_id"])
 
 
 def branch_worklist_export(

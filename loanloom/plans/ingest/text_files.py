@@ -2,21 +2,26 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from loanloom.functions.dates import local_time
 from loanloom.functions.money import or_zero, parse_double, parse_money
 from loanloom.functions.text import or_blank
+from loanloom.operators.ordering import with_row_number
 from loanloom.plans.loanbook import LOAN_KEY
-from loanloom.sources.delimited import READ_OPTIONS
-from loanloom.sources.schemas import SOURCE_SCHEMAS
+from loanloom.sources.delimited import CHECKED_HEADER_OPTIONS, READ_OPTIONS
+from loanloom.sources.schemas import SOURCE_SCHEMAS, column_types
 from loanloom.sources.store import Store, TableSpec
 
 log = logging.getLogger(__name__)
 
 SHEET_GRID = TableSpec("sheet_grid", SOURCE_SCHEMAS["sheet_rows"])
+WORKBOOK_READS = TableSpec(
+    "workbook_reads", f"read string, {SOURCE_SCHEMAS['sheet_rows']}", partition_by="read"
+)
 # ``record`` keeps a rejected row's fields as they were written, for whoever repairs it.
 LOAN_EXTRACT = TableSpec(
     "loan_extract",
@@ -51,17 +56,53 @@ def ingest_sheet_export(
     return grid.read()
 
 
+def ingest_workbook(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    book: str,
+    read_at: datetime,
+    skip_tabs: Sequence[str] = (),
+    width: int = 16,
+) -> DataFrame:
+    """Store a workbook that was saved as plain CSV as one more read of it, and return that read.
+
+    In ``source`` a tab is a file ``<tab>.csv``, or a folder of that name whose files follow each
+    other in name order. Rows are numbered from 1 as they stand, empty ones too.
+    """
+    cells = [f"cell{index}" for index in range(width)]
+    reader = spark.read.schema(_all_text(cells)).options(recursiveFileLookup="true", **READ_OPTIONS)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # A file with quoted line breaks is never split, so ids rise along it.
+    records = reader.csv(str(source)).select(
+        F.regexp_extract(path, r"/([^/]+)\.csv(/[^/]+)?\z", 1).alias("tab"),
+        F.col("_metadata.file_name").alias("file"),
+        F.monotonically_increasing_id().alias("id"),
+        # Where records end in CRLF, the CR is left on the last cell.
+        F.array(*(F.rtrim(or_blank(name), F.lit("\r")) for name in cells)).alias("cells"),
+    )
+    wanted = records.where(~F.col("tab").isin("", *skip_tabs))
+    read = f"{book} {read_at}"
+    rows = with_row_number(wanted, ["tab"], ["file", "id"], "row_no").withColumns(
+        {"read": F.lit(read), "book": F.lit(book), "read_at": local_time(read_at)}
+    )
+    reads = Store(spark, out).table(WORKBOOK_READS)
+    log.info("stored %d rows of %s", reads.replace_partitions(rows, [read]), read)
+    return reads.read([read]).drop("read")
+
+
 def ingest_loan_extract(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Store a text extract of the loans, usable and rejected rows apart, and return both.
 
     The files have a header and the columns of the loan table. No fault stops the job: a number
     that cannot be read becomes null, and a row whose key cannot be read is rejected.
     """
-    fields = StructType.fromDDL(SOURCE_SCHEMAS["loans"])
-    reader = spark.read.schema(_all_text(fields.names)).options(**READ_OPTIONS)
-    records = reader.options(header="true", enforceSchema="false").csv(str(source))
+    types = column_types(SOURCE_SCHEMAS["loans"])
+    reader = spark.read.schema(_all_text(list(types))).options(**CHECKED_HEADER_OPTIONS)
+    records = reader.csv(str(source))
 
-    parsed = {field.name: _parse(F.col(field.name), field.dataType.typeName()) for field in fields}
+    parsed = {name: _parse(F.col(name), sql_type) for name, sql_type in types.items()}
     faults = ((or_blank(name) != "") & parsed[name].isNull() for name in _CHECKED_NUMBERS)
     is_rejected = F.greatest(*(parsed[name].isNull() for name in LOAN_KEY))
     rows = records.withColumns(
@@ -71,7 +112,7 @@ def ingest_loan_extract(spark: SparkSession, source: str, out: str | None = None
             "instalment": or_zero(parsed["instalment"]),
             "bad_numbers": sum(fault.cast("int") for fault in faults),
             "status": F.when(is_rejected, "rejected").otherwise("loaded"),
-            "record": F.when(is_rejected, F.to_json(F.struct(*fields.names))),
+            "record": F.when(is_rejected, F.to_json(F.struct(*types))),
         }
     )
 
@@ -87,12 +128,12 @@ def _all_text(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _parse(text: Column, type_name: str) -> Column:
-    if type_name == "decimal":
+def _parse(text: Column, sql_type: str) -> Column:
+    if sql_type.startswith("decimal"):
         return parse_money(F.trim(text))
-    if type_name == "double":
+    if sql_type == "double":
         return parse_double(F.trim(text))
-    if type_name == "timestamp_ntz":
+    if sql_type == "timestamp_ntz":
         # A bare cast would take '2026' for the first of January.
-        return F.when(text.rlike(r"\d{4}-\d\d-\d\d"), text.try_cast(type_name))
-    return text.try_cast(type_name)
+        return F.when(text.rlike(r"\d{4}-\d\d-\d\d"), text.try_cast(sql_type))
+    return text.try_cast(sql_type)

@@ -5,6 +5,7 @@ broadcasts a side whose measured size allows it, and otherwise shuffles and spli
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.branches import OTHER_BRANCH, branch_label, is_known, real_branch
 from loanloom.functions.dates import month_number, period_of
 from loanloom.functions.members import PHONE_COLUMNS, borrower_name
+from loanloom.functions.money import money_total, total
 from loanloom.functions.text import is_word, mentions
 from loanloom.operators.keyed import keep_last
 from loanloom.settings import Settings
@@ -31,25 +33,25 @@ _MAIN_ROW_ORDER = (
 
 def roster(officers: DataFrame, settings: Settings) -> DataFrame:
     """Each officer's real branch, and the three roles that decide which reports count them."""
+    named = officers.withColumnRenamed("name", "officer")
+    derived = _officer_rules(settings)
+    return named.withColumns(derived).select("officer_id", "user_id", "officer", *derived)
+
+
+@cache
+def _officer_rules(settings: Settings) -> dict[str, Column]:
     login = F.col("user_id")
     branch = real_branch(F.col("raw_branch"), login, settings)
     active = F.col("flag") == "A"
     counted = active & login.isNotNull() & ~login.isin(*settings.excluded_users)
-    in_credit_group = is_word(F.trim("group_name"), settings.credit_group)
     titled = mentions(F.col("title"), settings.analyst_title)
     roles = {
         "active": active,
-        "credit_officer": counted & in_credit_group,
+        "credit_officer": counted & is_word(F.trim("group_name"), settings.credit_group),
         "analyst": counted & titled & ~login.isin(*settings.excluded_analysts),
     }
-    return officers.select(
-        "officer_id",
-        "user_id",
-        F.col("name").alias("officer"),
-        branch.alias("branch_id"),
-        branch_label(branch, settings).alias("branch"),
-        *(F.coalesce(holds, F.lit(False)).alias(role) for role, holds in roles.items()),
-    )
+    never_null = {role: F.coalesce(holds, F.lit(False)) for role, holds in roles.items()}
+    return {"branch_id": branch, "branch": branch_label(branch, settings), **never_null}
 
 
 def with_branch(rows: DataFrame, officers: DataFrame, settings: Settings) -> DataFrame:
@@ -102,7 +104,9 @@ def in_grant_month() -> Column:
 
 
 def grant_month_rows(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(in_grant_month()).select(*LOAN_KEY, "period", "officer_id")
+    """Each loan's grant-month officers. Repeats are counted as ``copies`` before any join."""
+    first_month = snapshots.where(in_grant_month())
+    return first_month.groupBy(*LOAN_KEY, "period", "officer_id").agg(F.count("*").alias("copies"))
 
 
 def board_placements(snapshots: DataFrame, officers: DataFrame, settings: Settings) -> DataFrame:
@@ -118,12 +122,18 @@ def has_board_product(settings: Settings) -> Column:
 
 
 def board_loans(tables: Tables, settings: Settings) -> DataFrame:
-    """The disbursements that count towards a ``branch``, once per snapshot row that says so."""
+    """The disbursements that count towards a ``branch``; total them with ``board_figures``."""
     placements = board_placements(tables["loan_months"], tables["officers"], settings)
     loans = tables["loans"].where(has_board_product(settings))
     return loans.select(*LOAN_KEY, "posted_at", "amount").join(placements, LOAN_KEY)
 
 
+def board_figures() -> dict[str, Column]:
+    """The board's two aggregates. A loan counts once per snapshot row that places it."""
+    amount = F.col("amount") * F.col("copies")
+    return {"loan_count": total("copies"), "loan_amount": money_total(amount)}
+
+
 def live_rows(snapshots: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Snapshot rows that an analyst looks after and that still owe, with member and loan terms.
 

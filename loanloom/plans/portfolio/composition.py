@@ -1,6 +1,6 @@
 """What the portfolio consists of on each closing day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import closing_day
@@ -105,14 +105,13 @@ def distinct_borrowers_approx(
     tables = open_tables(spark, source)
     sketches = Store(spark, out).table(BORROWER_SKETCHES)
     # Hashed first because the sketch skips an empty string.
-    accounts = F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_BITS)
+    accounts = _order_free(F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_BITS))
     sketches.replace(
         with_branch(tables["loan_months"].where(has_balance()), tables["officers"], settings)
         .groupBy("period", "branch")
-        # A union with itself drops the one part of a sketch that depends on row order.
-        .agg(F.count("*").alias("loan_rows"), F.hll_union(accounts, accounts).alias("accounts"))
+        .agg(F.count("*").alias("loan_rows"), accounts.alias("accounts"))
     )
-    borrowers = F.hll_sketch_estimate(F.hll_union_agg("accounts"))
+    borrowers = F.hll_sketch_estimate(_order_free(F.hll_union_agg("accounts")))
     return (
         sketches.read()
         .cube("period", "branch")
@@ -141,3 +140,8 @@ def arrears_quantiles_approx(
         .select("*", F.posexplode("values").alias("index", "value"))
         .select("period", "branch", "measure", percentile, "loan_rows", "value")
     )
+
+
+def _order_free(sketch: Column) -> Column:
+    """A union with itself drops the running estimate, the one part that depends on row order."""
+    return F.hll_union(sketch, sketch)

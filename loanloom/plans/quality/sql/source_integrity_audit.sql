@@ -18,5 +18,8 @@ WITH finding AS (
     UNION ALL SELECT 'no_deposit', contract_id NOT IN (SELECT contract_id FROM deposits)
     FROM deposit_schedule
 )
-SELECT check_name, count(*) AS checked_rows, count(*) FILTER (bad) AS bad_rows
-FROM finding GROUP BY check_name
+SELECT check_name, count(bad) AS checked_rows, count(*) FILTER (bad) AS bad_rows
+FROM unnest(['no_own_loan', 'no_member', 'no_officer', 'no_product', 'repeated_month',
+             'reused_note', 'several_applications', 'no_schedule', 'no_deposit']) c(check_name)
+LEFT JOIN finding USING (check_name)
+GROUP BY check_name

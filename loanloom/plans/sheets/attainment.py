@@ -8,8 +8,7 @@ from loanloom.functions.cells import cell
 from loanloom.functions.dates import day_of
 from loanloom.functions.money import money_total, or_zero, ratio, total
 from loanloom.operators.keyed import keep_last
-from loanloom.plans.board.disbursements import loan_figures
-from loanloom.plans.loanbook import board_loans
+from loanloom.plans.loanbook import board_figures, board_loans
 from loanloom.plans.sheets.books import ACCEPTED, DAILY_GOALS, MANAGERS, MONTHLY_GOALS, Book
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.tables import Source, Tables, open_tables
@@ -79,5 +78,5 @@ def _disbursed_per_day(tables: Tables, settings: Settings) -> DataFrame:
     return (
         board_loans(tables, settings)
         .groupBy("period", day_of("granted_at").alias("day"), "branch")
-        .agg(*(figure.alias(name) for name, figure in loan_figures().items()))
+        .agg(*(figure.alias(name) for name, figure in board_figures().items()))
     )

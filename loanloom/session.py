@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # Split a hot join key even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One daily refresh compiles several hundred stages; the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression multiplies planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

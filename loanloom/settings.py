@@ -22,7 +22,7 @@ class Settings:
 
     branches: tuple[str, ...] = tuple(f"{number:02d}" for number in range(1, 14))
     # Display names for the published board; a branch without one shows its code.
-    branch_names: Mapping[str, str] = field(default_factory=dict)
+    branch_names: Mapping[str, str] = field(default_factory=dict, hash=False)
     # Some officers are filed under another office and told apart by how their login ends:
     # (stored branch, login ending, real branch).
     branch_by_login: tuple[tuple[str, str, str], ...] = (
@@ -66,11 +66,14 @@ class Settings:
     # Branches are still typing their daily goals before this hour.
     goals_ready_hour: int = 10
 
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            object.__setattr__(self, name, _frozen(value))
+
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Settings from a TOML file whose keys are field names; other fields keep their default."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{name: _frozen(value) for name, value in values.items()})
+        return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
     @property
     def period(self) -> str:
@@ -96,6 +99,7 @@ class Settings:
 
 
 def _frozen(value: object) -> object:
+    """Lists as tuples, at any depth."""
     return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 

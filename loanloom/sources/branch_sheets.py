@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.branches import is_known
-from loanloom.operators.ordering import spread_in_order
+from loanloom.operators.ordering import sorted_and_numbered
 from loanloom.settings import Settings
 from loanloom.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
 from loanloom.sources.schemas import conform
@@ -20,14 +20,15 @@ class BranchSheets(Table):
         super().__init__(store.spark, f"{store.path}/{spec.name}", spec)
         self._settings = settings
 
-    def publish(self, rows: DataFrame, order: Sequence[Column | str]) -> int:
-        """Replace every known branch's list; rows of other branches are not published.
+    def publish(self, rows: DataFrame, order: Sequence[Column | str], line: str = "line") -> int:
+        """Replace every known branch's list, numbered along ``order`` in the column ``line``.
 
-        A large branch is written by many tasks, and its files are in order when read by name.
+        Rows of other branches are not published. A large branch is written by many tasks, and
+        its files are in order when read by name.
         """
         known = rows.where(is_known(F.col("branch"), self._settings))
-        keys = ["branch", *order]
-        count = self.replace(spread_in_order(known, keys).sortWithinPartitions(*keys))
+        numbered = sorted_and_numbered(known, "branch", order, line)
+        count = self.replace(numbered.sortWithinPartitions("branch", line))
         self.discard_superseded()
         return count
 

@@ -1,15 +1,19 @@
 """The comma-separated dialect of all text files: RFC 4180 quoting, and text kept as typed."""
 
-_DIALECT = {
+_QUOTING = {
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LINE_FEEDS = {"lineSep": "\n"}
 
-WRITE_OPTIONS = _DIALECT
+WRITE_OPTIONS = _QUOTING | _LINE_FEEDS
 
 # Spark reads a quoted "" as null unless some other text is declared to mean null. This one is a
 # Unicode noncharacter, which no real text holds. An unquoted empty field is null either way.
-READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": chr(0xFFFF)}
+_READING = _QUOTING | {"multiLine": "true", "nullValue": chr(0xFFFF)}
+
+READ_OPTIONS = _READING | _LINE_FEEDS
+# For another program's files: the header must name the columns, and shows how records end.
+CHECKED_HEADER_OPTIONS = _READING | {"header": "true", "enforceSchema": "false"}

@@ -1,6 +1,7 @@
 """Declared layouts of the source tables. Codes are text, so that leading zeros survive."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,24 +44,28 @@ SOURCE_SCHEMAS = {
 }
 
 
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
+    """The SQL type of each of a schema's columns, in order."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
 def conform(rows: DataFrame, schema: str, *, keep_others: bool = False) -> DataFrame:
     """The schema's columns in its order and types. A missing column is an error."""
-    fields = StructType.fromDDL(schema)
-    others = [name for name in rows.columns if name not in fields.names] if keep_others else []
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields), *others)
+    types = column_types(schema)
+    others = [f"`{name}`" for name in rows.columns if name not in types] if keep_others else []
+    casts = (f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in types.items())
+    return rows.selectExpr(*casts, *others)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a run report, as literals: unlike ``createDataFrame``, no Python tasks."""
-    fields = StructType.fromDDL(schema)
-    structs = (
-        F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields)))
-        for row in rows
-    )
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    table = spark.range(0, 1, numPartitions=1).select(F.inline(literals))
+    return conform(table.toDF(*column_types(schema)), schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
-    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in column_types(schema).items())
+    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loanloom.session import fresh_folder
 from loanloom.sources.files import OwnedFolders
-from loanloom.sources.schemas import conform, no_rows
+from loanloom.sources.schemas import column_types, conform, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._files = OwnedFolders(spark, path)
+        self._known = _Commit(spec.schema)
 
     @property
     def exists(self) -> bool:
@@ -142,7 +143,7 @@ class Table:
         if self.spec.partition_by is None:
             rows.write.parquet(path)
             return {"": [version]}
-        named = rows.withColumn(_PART, _folder_name_column(F.col(self.spec.partition_by)))
+        named = rows.withColumn(_PART, _folder_name_column(self.spec))
         named.write.partitionBy(_PART).parquet(path)
         return {
             name.removeprefix(f"{_PART}="): [f"{version}/{name}"]
@@ -164,16 +165,16 @@ class Table:
 
     def _latest(self) -> _Commit:
         # Commits are numbered without gaps, so the last is found without listing them all.
-        def missing(number: int) -> bool:
-            return not self._files.exists(_commit_file(number))
+        def missing(ahead: int) -> bool:
+            return not self._files.exists(_commit_file(self._known.number + ahead))
 
         bound = 1
         while not missing(bound):
             bound *= 2
-        number = bisect_left(range(1, bound), True, key=missing)
-        if number == 0:
-            return _Commit(self.spec.schema)
-        return _Commit(**json.loads(self._files.read_text(_commit_file(number))))
+        if ahead := bisect_left(range(1, bound), True, lo=bound // 2, key=missing):
+            text = self._files.read_text(_commit_file(self._known.number + ahead))
+            self._known = _Commit(**json.loads(text))
+        return self._known
 
 
 class Store:
@@ -200,6 +201,8 @@ def _folder_name(value: Partition) -> str:
     return text if re.fullmatch(_SAFE_NAME, text) else hashlib.sha256(text.encode()).hexdigest()
 
 
-def _folder_name_column(value: Column) -> Column:
-    text = value.cast("string")
+def _folder_name_column(spec: TableSpec) -> Column:
+    text = F.col(spec.partition_by).cast("string")
+    if column_types(spec.schema)[spec.partition_by] == "date":
+        return text
     return F.when(text.rlike(rf"\A{_SAFE_NAME}\z"), text).otherwise(F.sha2(text, 256))

@@ -9,7 +9,13 @@ from loanloom.operators.branch_totals import branch_totals
 from loanloom.operators.keyed import upsert
 from loanloom.plans.board.disbursements import active_officer_branches, inclusive_loan_keys
 from loanloom.plans.board.publishing import deltas
-from loanloom.plans.loanbook import LOAN_KEY, board_placements, has_board_product, in_grant_month
+from loanloom.plans.loanbook import (
+    LOAN_KEY,
+    board_figures,
+    board_placements,
+    has_board_product,
+    in_grant_month,
+)
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, TableSpec
@@ -147,9 +153,9 @@ def _arrivals(
     the current day too early.
     """
     tables = open_tables(spark, source)
-    # Prepared once, and down to one row per loan and branch, so no batch meets a hot key.
-    placements = board_placements(tables["loan_months"], tables["officers"], settings)
-    placements = materialize(placements.groupBy(*LOAN_KEY, "period", "branch").count())
+    # Prepared once rather than per batch. Repeats are already counted, so no key is hot.
+    placements = materialize(board_placements(tables["loan_months"], tables["officers"], settings))
+    count, amount = board_figures().values()
 
     loans = stream_table(spark, source, "loans", options.files_per_batch)
     return (
@@ -159,10 +165,7 @@ def _arrivals(
         .withWatermark("event_time", options.lateness)
         .join(placements, LOAN_KEY)
         .groupBy("event_time", "tick", "period", day_of("granted_at").alias("board_date"), "branch")
-        .agg(
-            F.sum("count").alias("new_count"),
-            money_total(F.col("amount") * F.col("count")).alias("new_amount"),
-        )
+        .agg(count.alias("new_count"), amount.alias("new_amount"))
         .drop("event_time")
     )
 

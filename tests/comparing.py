@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB computes from the same files."""
+"""Looking at results, and comparing them with what DuckDB computes from the same files."""
 
 import math
 from pathlib import Path
@@ -27,6 +27,17 @@ def assert_matches_sql(actual: DataFrame, folder: str | Path, statement: str) ->
     assert_same_rows(actual.collect(), expected)
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted rows as tuples, or the sorted values when one column is named."""
+    found = sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_sort_key)
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file with its modification time, to tell whether anything was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):

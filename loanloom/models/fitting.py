@@ -39,14 +39,15 @@ class TrainingSet:
     def fit_linear(self, ridge: float = 0.002) -> LinearModel:
         intercept, weights = self._base_log_odds, [0.0] * len(self.inputs)
         if self._has_both_classes:
-            fitted = LogisticRegression(regParam=ridge, tol=1e-4).fit(self.vectors)
+            fitted = LogisticRegression(regParam=ridge, tol=1e-3).fit(self.vectors)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         return LinearModel(self.inputs, intercept, weights, self.typical)
 
-    def fit_trees(self, count: int = 12, depth: int = 3, step: float = 0.3) -> TreeEnsemble:
+    def fit_trees(self, count: int = 6, depth: int = 4, step: float = 0.5) -> TreeEnsemble:
         if not self._has_both_classes:
             return TreeEnsemble(self.inputs, [], self._base_log_odds)
-        fitted = GBTClassifier(maxIter=count, maxDepth=depth, stepSize=step, seed=0).fit(self.vectors)
+        booster = GBTClassifier(maxIter=count, maxDepth=depth, stepSize=step, seed=0)
+        fitted = booster.fit(self.vectors)
         # MLlib's margin is half the log-odds.
         trees = zip(fitted.trees, fitted.treeWeights)
         return TreeEnsemble(self.inputs, [self._nodes(t.toDebugString, 2 * w) for t, w in trees])

@@ -12,7 +12,6 @@ from loanloom.models.base import Model, add_up
 
 Tree = Sequence[Mapping[str, float]]
 
-_EXITS = ("yes", "no", "missing")
 # Beyond this, generated code outgrows what the JVM compiles, and array lookups are faster.
 _MOST_NODES_AS_EXPRESSION = 200
 
@@ -22,8 +21,8 @@ class TreeEnsemble(Model):
     """Trees whose leaves add up, with ``intercept``, to the log-odds.
 
     A tree is a list of nodes, root first. A leaf is ``{"leaf": value}``. A split is
-    ``{"input": i, "below": x, "yes": a, "no": b, "missing": c}``: it goes on to the later node
-    a if input i is below x, to b if it is not, and to c if it is missing.
+    ``{"input": i, "below": x, "yes": a, "no": b, "missing": a or b}``: it goes on to the later
+    node a if input i is below x, to b if it is not, and to the one named if the input is missing.
     """
 
     trees: Sequence[Tree]
@@ -31,10 +30,14 @@ class TreeEnsemble(Model):
 
     def __post_init__(self) -> None:
         for number, tree in enumerate(self.trees):
-            splits = [(at, node) for at, node in enumerate(tree) if "leaf" not in node]
-            leads_on = all(at < node[way] < len(tree) for at, node in splits for way in _EXITS)
-            has_inputs = all(0 <= node["input"] < len(self.inputs) for _, node in splits)
-            if not (tree and leads_on and has_inputs):
+            splits = ((at, node) for at, node in enumerate(tree) if "leaf" not in node)
+            is_sound = all(
+                0 <= node["input"] < len(self.inputs)
+                and node["missing"] in (node["yes"], node["no"])
+                and all(at < node[way] < len(tree) for way in ("yes", "no"))
+                for at, node in splits
+            )
+            if not (tree and is_sound):
                 raise ValueError(f"tree {number} points to a node or an input that it cannot have")
 
     def log_odds(self, values: Sequence[Column]) -> Column:
@@ -49,17 +52,16 @@ def _as_expression(tree: Tree, at: int, values: Sequence[Column]) -> Column:
     if "leaf" in node:
         return F.lit(float(node["leaf"]))
     value = values[node["input"]]
-    chosen = F.when(value < node["below"], node["yes"]).when(value.isNotNull(), node["no"])
-    chosen = chosen.otherwise(node["missing"])
-    children = dict.fromkeys(node[way] for way in _EXITS)
-    return F.coalesce(
-        *(F.when(chosen == child, _as_expression(tree, child, values)) for child in children)
-    )
+    yes, no = (_as_expression(tree, node[way], values) for way in ("yes", "no"))
+    # A comparison with null fails, so the side for missing values is the ``otherwise``.
+    if node["missing"] == node["no"]:
+        return F.when(value < node["below"], yes).otherwise(no)
+    return F.when(value >= node["below"], no).otherwise(yes)
 
 
 def _walk_in_batches(trees: Sequence[Tree], values: Sequence[Column]) -> Column:
     """Walk each Arrow batch of rows down the trees together, one level at a time."""
-    fields = ("leaf", "input", "below", *_EXITS)
+    fields = ("leaf", "input", "below", "yes", "no", "missing")
     forest = [
         {name: np.array([node.get(name, -1) for node in tree]) for name in fields} for tree in trees
     ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import next_tick
 from loanloom.operators.joins import attach
+from loanloom.operators.ordering import Running, with_running
 
 _ROWS_PER_BLOCK = 10_000
 
@@ -16,9 +17,9 @@ def row_block() -> Column:
     return F.floor(F.col("row_no") / _ROWS_PER_BLOCK)
 
 
-def read_hour() -> Column:
-    """Slices for running totals over one row per read."""
-    return next_tick(F.col("read_at"), 3600)
+def along_reads(reads: DataFrame, sheet: Sequence[str], **measures: Running) -> DataFrame:
+    """Running measures over one row per read, in time order. An hour's reads form one slice."""
+    return with_running(reads, sheet, ["read_at"], measures, next_tick(F.col("read_at"), 3600))
 
 
 def first_row_no(condition: Column) -> Column:

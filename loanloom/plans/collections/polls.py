@@ -43,15 +43,15 @@ def poll_calendar(listed: DataFrame) -> DataFrame:
     """Each poll's ``poll_no`` and ``next_poll``.
 
     A poll that lists nobody is a failed reading, not a day on which everybody paid, so it is not
-    in the calendar. One row per poll is a few a day whatever the data's size, which is why the
-    calendar may be sorted in one task and broadcast.
+    in the calendar. There are a few polls a day whatever the data's size, which is why their
+    times may be gathered in one list and broadcast.
     """
-    in_time = Window.orderBy("polled_at")
+    times = listed.agg(F.sort_array(F.collect_set("polled_at")).alias("times"))
+    following = F.col("index") + 1
     return F.broadcast(
-        listed.select("polled_at")
-        .distinct()
-        .withColumn("poll_no", F.row_number().over(in_time))
-        .withColumn("next_poll", F.lead("polled_at").over(in_time))
+        times.select("times", F.posexplode("times").alias("index", "polled_at")).select(
+            "polled_at", following.alias("poll_no"), F.get("times", following).alias("next_poll")
+        )
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.cells import fixed_width
 from loanloom.functions.dates import later_than
 from loanloom.operators.fingerprint import fingerprint
-from loanloom.operators.grids import read_hour, row_block
+from loanloom.operators.grids import along_reads, row_block
 from loanloom.operators.keyed import upsert
 from loanloom.operators.ordering import max_before, sum_before, with_row_number, with_running
 from loanloom.plans.sheets.books import ACCEPTED, Book, is_data
@@ -68,7 +68,8 @@ def review_reads(
     A read's content is its rows that are numbered in the column ``by``. With ``force``, a read
     counts as changed whenever it has any.
     """
-    reads = rows.where(later_than("read_at", bookmark.get("last_read"))).groupBy("read_at").agg(
+    unseen = rows.where(later_than("read_at", bookmark.get("last_read")))
+    reads = unseen.groupBy("book", "read_at").agg(
         F.count("data_line").alias("data_rows"),
         F.count("line").alias("accepted_rows"),
         F.max(F.when(F.col("line").isNotNull(), F.col("target"))).alias("target"),
@@ -76,7 +77,7 @@ def review_reads(
     )
     # An unchanged read equals the last loaded one, so the previous non-empty read serves as well.
     content = F.when(F.col("digest").isNotNull(), F.struct("read_at", "digest"))
-    compared = with_running(reads, [], ["read_at"], {"previous": max_before(content)}, read_hour())
+    compared = along_reads(reads, ["book"], previous=max_before(content))
     repeats = F.col("digest") == F.coalesce("previous.digest", F.lit(bookmark.get("digest")))
     action = (
         F.when(F.col("digest").isNull(), "empty")
@@ -121,10 +122,9 @@ def sheet_change_detection(spark: SparkSession, source: Source, out: str | None
     stored.replace(upsert(remembered, copies, tab, ["read_at"]))
 
     timeline = copies.unionByName(remembered.join(copies, copy, "left_anti"), True)
-    previous = {"previous": max_before(F.struct("read_at", "digest"))}
     changed = ~F.col("digest").eqNullSafe(F.col("previous.digest"))
     return (
-        with_running(timeline, tab, ["read_at"], previous, read_hour())
+        along_reads(timeline, tab, previous=max_before(F.struct("read_at", "digest")))
         .dropna(subset="row_count")
         .select(*copy, "row_count", changed.alias("changed"), "digest")
     )

@@ -5,13 +5,14 @@ inserting them would duplicate what that other day or period already holds.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import later_than
-from loanloom.operators.grids import read_hour
-from loanloom.operators.ordering import with_row_number
+from loanloom.functions.dates import later_than, local_time
+from loanloom.operators.grids import along_reads
+from loanloom.operators.ordering import sum_before
 from loanloom.plans.sheets.books import DAILY_GOALS, MANAGERS, MONTHLY_GOALS, REJECTED, Book
 from loanloom.plans.sheets.changes import Review, numbered_rows, review_reads
 from loanloom.session import concurrently
@@ -46,15 +47,17 @@ def load_daily_goals(
     """Load each day's goals and projections per branch, and return the table.
 
     Reads of Sundays, and of mornings when branches are still typing, are skipped. A forced run
-    ignores the clock and loads reads again even if they have not changed.
+    ignores the clock and the change check, and takes the read that was seen last once more.
     """
     store, sheet_rows = Store(spark, out), open_tables(spark, source)["sheet_rows"]
-    bookmark = {}
+    bookmark = store.table(DAILY_GOALS.table).notes
     if not force:
-        bookmark = store.table(DAILY_GOALS.table).notes
         sheet_rows = sheet_rows.where(
             (F.dayofweek("read_at") != _SUNDAY) & (F.hour("read_at") >= settings.goals_ready_hour)
         )
+    elif bookmark:
+        seen_last = local_time(datetime.fromisoformat(bookmark["last_read"]))
+        sheet_rows, bookmark = sheet_rows.where(F.col("read_at") >= seen_last), {}
     rows = numbered_rows(DAILY_GOALS, sheet_rows, bookmark)
     return apply_review(DAILY_GOALS, review_reads(rows, bookmark, by="line", force=force), store)
 
@@ -128,12 +131,12 @@ def _append_versions(rows: DataFrame, history: Table) -> None:
     review = review_reads(rows, bookmark)
     if not review.changes:
         return
-    changes = review.changed_reads.select("read_at")
-    versions = with_row_number(changes, [], ["read_at"], "version", read_hour())
+    changes = review.changed_reads.select("book", "read_at")
+    versions = along_reads(changes, ["book"], earlier=sum_before(F.lit(1)))
     lines = rows.dropna(subset="data_line").join(versions, "read_at")
     history.append(
         lines.select(
-            (F.col("version") + bookmark.get("loads", 0)).alias("version"),
+            (bookmark.get("loads", 0) + F.col("earlier") + 1).alias("version"),
             F.col("data_line").alias("line"),
             F.col("read_at").alias("changed_at"),
             "cells",

@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators.grids import read_hour
-from loanloom.operators.ordering import max_before, with_running
+from loanloom.operators.grids import along_reads
+from loanloom.operators.ordering import max_before
 from loanloom.plans.sheets.books import BOOKS, Book
 from loanloom.plans.sheets.changes import Review, numbered_rows, review_reads
 from loanloom.plans.sheets.loads import apply_review
@@ -47,10 +47,10 @@ def _review(book: Book, sheet_rows: DataFrame, store: Store) -> tuple[Review, Da
     bookmark = store.table(book.table).notes
     review = review_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
     loaded_before = F.lit(bookmark.get("last_load")).cast("timestamp_ntz")
-    return review, review.reads.withColumns({"book": F.lit(book.name), "in_force": loaded_before})
+    return review, review.reads.withColumn("in_force", loaded_before)
 
 
 def _with_read_in_force(entries: DataFrame) -> DataFrame:
     loaded_at = F.when(F.col("action") == "loaded", F.col("read_at"))
-    running = with_running(entries, ["book"], ["read_at"], {"earlier": max_before(loaded_at)}, read_hour())
+    running = along_reads(entries, ["book"], earlier=max_before(loaded_at))
     return running.withColumn("in_force", F.coalesce(loaded_at, "earlier", "in_force"))

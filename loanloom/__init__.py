@@ -5,5 +5,6 @@
 
 from loanloom.session import build_session
 from loanloom.settings import Settings
+from loanloom.sources.store import Store
 
-__all__ = ["Settings", "build_session"]
+__all__ = ["Settings", "Store", "build_session"]

@@ -30,7 +30,7 @@ _OPTIONS = {
     "settings": dict(help="a TOML file of house rules"),
     "as_of": dict(required=True, type=date.fromisoformat, help="the business date"),
     "excluded_users": dict(nargs="*", metavar="LOGIN", help="logins that no report counts"),
-    "campaign_periods": dict(nargs="+", metavar="YYYYMM", help="the months that officers compete in"),
+    "campaign_periods": dict(nargs="+", metavar="YYYYMM", help="the months of the competition"),
     "model": dict(help="a model folder to use instead of the default model"),
     "run_at": dict(type=datetime.fromisoformat, help="the time of this run, for several in a day"),
     "dates": dict(nargs="+", type=date.fromisoformat, help="the closing days to load"),
@@ -59,7 +59,8 @@ _BUNDLES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the named job, show or save its result, and return the exit status."""
     given = vars(_parser().parse_args(argv))
-    job, save = getattr(jobs, given.pop("job")), given.pop("save", None)
+    job = getattr(jobs, given.pop("job"))
+    save, append_to = given.pop("save", None), given.pop("append_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
 
@@ -67,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = job(spark, **_arguments(job, given, spark))
     if save:
         result.write.parquet(save)
+    elif append_to:
+        result.write.parquet(append_to, mode="append")
     else:
         result.show(truncate=40)
     has_failures = job is jobs.refresh_all_jobs and not result.where("status = 'failed'").isEmpty()
@@ -86,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
             for option in _BUNDLES.get(parameter, [parameter]):
                 if option in _OPTIONS:
                     command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
-        command.add_argument("--save", help="write the result as Parquet to this new folder")
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--save", help="write the result as Parquet to this new folder")
+        result.add_argument("--append-to", help="add the result to this Parquet folder")
     return parser
 
 
@@ -99,8 +104,8 @@ def _arguments(job: Callable[..., DataFrame], given: dict, spark: SparkSession)
 
     if "settings" in parameters:
         overrides = take("settings")
-        base = Settings.from_toml(overrides.pop("settings")) if "settings" in overrides else DEFAULTS
-        arguments["settings"] = replace(base, **overrides)
+        file = overrides.pop("settings", None)
+        arguments["settings"] = replace(Settings.from_toml(file) if file else DEFAULTS, **overrides)
     if "options" in parameters:
         arguments["options"] = StreamOptions(**take("options"))
     if "model" in arguments:

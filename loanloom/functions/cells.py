@@ -1,21 +1,21 @@
 """Access to the ragged ``cells`` array of a spreadsheet row."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanloom.functions.reuse import built_once
 from loanloom.functions.text import or_blank, strip
 
 
-@cache
+@built_once
 def stored_cell(index: int) -> Column:
     """The cell at ``index``, from 0, exactly as typed; '' when the row is shorter."""
     return or_blank(F.get("cells", index))
 
 
-@cache
+@built_once
 def cell(index: int) -> Column:
     """The cell at ``index`` without white space at its ends."""
     return strip(stored_cell(index))

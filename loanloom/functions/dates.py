@@ -28,6 +28,10 @@ def period_of(day: Column | str) -> Column:
     return (F.year(day) * 100 + F.month(day)).cast("string")
 
 
+def is_period(text: Column) -> Column:
+    return text.rlike(r"\A\d{4}(0[1-9]|1[0-2])\z")
+
+
 def month_number(period: Column) -> Column:
     """A period as a count of months, so that consecutive months differ by one."""
     digits = period.cast("int")

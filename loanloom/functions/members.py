@@ -1,16 +1,15 @@
 """Display names and phone numbers, from the columns of the members table."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanloom.functions.reuse import built_once
 from loanloom.functions.text import blank_if_word, or_blank, strip
 
 PHONE_COLUMNS = ("mobile1", "mobile2", "phone1", "phone2")
 
 
-@cache
+@built_once
 def borrower_name() -> Column:
     """The company if there is one, else 'surname1 surname2, given'; null if a part is missing."""
     person = F.concat(
@@ -25,7 +24,7 @@ def depositor_name() -> Column:
     return F.concat(surnames, F.lit(", "), F.trim(or_blank("given")))
 
 
-@cache
+@built_once
 def phone_list() -> Column:
     """A member's distinct usable phones in column order.
 

@@ -1,6 +1,7 @@
 """Model folders: ``columns.json`` holds the column list and ``model.json`` the parameters.
 
-Both are plain JSON, so loading a model never runs code from it.
+Both are plain JSON, so loading a model never runs code from it. ``model.json`` may also be a file
+that XGBoost saved.
 """
 
 import json
@@ -14,6 +15,7 @@ from loanloom.models.base import Model
 from loanloom.models.inputs import Input
 from loanloom.models.linear import LinearModel
 from loanloom.models.trees import TreeEnsemble
+from loanloom.models.xgboost_json import from_xgboost
 from loanloom.sources.files import Folder
 
 _COLUMNS_FILE = "columns.json"
@@ -54,4 +56,6 @@ def _read_inputs(read_text: Callable[[str], str]) -> tuple[Input, ...]:
 
 def _read_model(read_text: Callable[[str], str]) -> Model:
     parameters = json.loads(read_text(_MODEL_FILE))
+    if "learner" in parameters:
+        return from_xgboost(parameters["learner"], _read_inputs(read_text))
     return _KINDS[parameters.pop("kind")](_read_inputs(read_text), **parameters)

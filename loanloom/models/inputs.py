@@ -43,11 +43,13 @@ def encode(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
 def learn_inputs(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
 ) -> tuple[Input, ...]:
-    """The numbers, then per category an indicator for each value but the first, and one for null."""
+    """The numbers, then per category indicators for all values but the first, and for null."""
     seen = rows.unpivot([], list(categories), "feature", "value").dropna().distinct()
     pairs = seen.orderBy("feature", "value").limit(MAX_INDICATORS + 1).collect()
     if len(pairs) > MAX_INDICATORS:
-        raise ValueError(f"the categories have over {MAX_INDICATORS} values; they are no code lists")
+        raise ValueError(
+            f"the categories have over {MAX_INDICATORS} values; they are no code lists"
+        )
 
     inputs = [Input(name) for name in numbers]
     for name in categories:

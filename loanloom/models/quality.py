@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero, ratio, total
+from loanloom.operators.ordering import rows_before
 
 
 def score_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +23,7 @@ def score_quality(scored: DataFrame, by: Sequence[str], threshold: float) -> Dat
     """
     examples, positives = F.col("examples"), F.col("positives")
     negatives, chance = examples - positives, F.col("probability") / 100
-    lower = Window.partitionBy(*by).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    lower = rows_before(by, "probability")
     # A positive beats every negative with a lower score, and half of those with its own.
     wins = positives * (or_zero(F.sum(negatives).over(lower)) + negatives / 2)
     squared_error = positives * (1 - chance) ** 2 + negatives * chance**2

@@ -7,7 +7,7 @@ window runs inside every slice, and what came before is carried in from one summ
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero
@@ -30,6 +30,11 @@ class Running:
     merge: Callable[[Column, Column], Column] | None = None
 
 
+def rows_before(group: Sequence[str], *order: Column | str) -> WindowSpec:
+    """A plain window over a row's predecessors, for groups that are known to be small."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows; 0 for its first."""
     return Running(value, F.sum, lambda carried, own: or_zero(carried) + or_zero(own))
@@ -62,11 +67,9 @@ def with_running(
     # A struct as the key, so that groups with a null in them join too.
     rows = rows.withColumn("_slice", F.struct(*group, slice_by.alias("_number")))
 
-    slices = Window.partitionBy(*(f"_slice.{name}" for name in group))
-    earlier_slices = slices.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    of_group = [f"_slice.{name}" for name in group]
+    slices, earlier_slices = Window.partitionBy(*of_group), rows_before(of_group, "_slice._number")
+    earlier_rows = rows_before(["_slice"], *order)
 
     per_slice, carried, finished = [], {}, {}
     for name, measure in measures.items():
@@ -110,7 +113,8 @@ def sorted_and_numbered(rows: DataFrame, group: str, order: Order, name: str) ->
     """
     keys = [group, *order]
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    pinned = materialize(_spread_in_order(rows, keys).sortWithinPartitions(keys).withColumns(places))
+    in_order = _spread_in_order(rows, keys).sortWithinPartitions(keys)
+    pinned = materialize(in_order.withColumns(places))
     so_far = F.sum(F.count("*")).over(Window.partitionBy(group).orderBy("_slice"))
     offsets = pinned.groupBy(group, "_slice").agg((so_far - F.max("_id")).alias("_offset"))
     number = (F.col("_id") + F.col("_offset")).alias(name)

@@ -30,7 +30,9 @@ DISBURSEMENT_BOARD = TableSpec(
     """position int, board_date date, period string, branch string, loan_count bigint,
     loan_amount decimal(28,2)""",
 )
-INCLUSIVE_LOANS = TableSpec("inclusive_loans", "position int, branch string, inclusive_count bigint")
+INCLUSIVE_LOANS = TableSpec(
+    "inclusive_loans", "position int, branch string, inclusive_count bigint"
+)
 
 
 def todays_board_loans(tables: Tables, settings: Settings) -> DataFrame:

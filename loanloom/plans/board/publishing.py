@@ -67,10 +67,12 @@ def board_publish(
     changes = changes.withColumn("board_date", F.lit(settings.as_of))
 
     if newest := _last_published(changes):
-        shown = changes.where(F.col("published_at") == local_time(newest)).withColumns(
-            {"branch_name": branch_name(F.col("branch"), settings), "period": F.lit(settings.period)}
+        shown = (
+            changes.where(F.col("published_at") == local_time(newest))
+            .withColumnRenamed("published_at", "updated_at")
+            .withColumn("branch_name", branch_name(F.col("branch"), settings))
+            .withColumn("period", F.lit(settings.period))
         )
-        shown = shown.withColumnRenamed("published_at", "updated_at")
         board.replace(refresh_columns(board.read(), shown, "branch"))
         # Remembered only now, so that a board which failed to publish is tried again.
         published.append(changes)
@@ -96,12 +98,12 @@ def _last_published(boards: DataFrame) -> datetime | None:
 
 def _boards(loans: DataFrame, first: datetime, last: datetime, settings: Settings) -> DataFrame:
     """The whole board at the refresh ``first`` and at each later one that shows a new loan."""
-    shows_at = F.greatest(next_tick(F.col("posted_at"), settings.refresh_seconds), local_time(first))
+    next_refresh = next_tick(F.col("posted_at"), settings.refresh_seconds)
     # The first refresh takes place even when no loan is there for it.
     opening = loans.sparkSession.range(1).select(F.lit(settings.branches[0]).alias("branch"))
     arrivals = (
         loans.unionByName(opening, allowMissingColumns=True)
-        .withColumn("published_at", shows_at)
+        .withColumn("published_at", F.greatest(next_refresh, local_time(first)))
         .where(F.col("published_at") <= local_time(last))
     )
     new = board_figures()

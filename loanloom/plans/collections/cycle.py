@@ -131,7 +131,8 @@ def _previous_worklist(
     last_run = [run for run in past.partitions if run < run_at.strftime(_RUN_NAME)][-1:]
     polls = tables["arrears_polls"].where(F.col("polled_at") < local_time(run_at))
     if last_run:
-        polls = polls.where(F.col("polled_at") > local_time(datetime.strptime(*last_run, _RUN_NAME)))
+        last_run_at = datetime.strptime(last_run[0], _RUN_NAME)
+        polls = polls.where(F.col("polled_at") > local_time(last_run_at))
     polled = materialize(listed_notes(polls, tables["officers"], settings))
     if last_poll := polled.agg(F.max("polled_at")).first()[0]:
         return polled.where(F.col("polled_at") == local_time(last_poll))

@@ -65,5 +65,7 @@ def payment_feed(
 
 def _line(section: str, line_type: str, text: str) -> Column:
     return F.struct(
-        F.lit(section).alias("section"), F.lit(line_type).alias("line_type"), F.lit(text).alias("text")
+        F.lit(section).alias("section"),
+        F.lit(line_type).alias("line_type"),
+        F.lit(text).alias("text"),
     )

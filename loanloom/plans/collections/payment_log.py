@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import day_of
 from loanloom.functions.messages import payment_text
 from loanloom.functions.text import blank_if_word, short_name
 from loanloom.operators.joins import latest_as_of
+from loanloom.operators.ordering import rows_before
 from loanloom.plans.collections.polls import all_worklists, detect_payments
 from loanloom.plans.collections.promises import promises_per_read
 from loanloom.plans.loanbook import member_profiles
@@ -57,11 +58,7 @@ def log_payments(
     )
 
     # A note has at most one payment per poll, so a day's window holds a handful of rows.
-    earlier = (
-        Window.partitionBy("note_id", "detected")
-        .orderBy("is_new", "polled_at")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = rows_before(["note_id", "detected"], "is_new", "polled_at")
     said = F.struct(*details)
     polls_before = F.collect_list("polled_at").over(earlier)
     repeated = (

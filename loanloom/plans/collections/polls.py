@@ -79,7 +79,7 @@ def as_payments(compared: DataFrame, found_at: Column) -> DataFrame:
 
 
 def detect_payments(listed: DataFrame) -> DataFrame:
-    """Compare every worklist with the one before; ``polled_at`` is the poll that found a payment."""
+    """Compare each worklist with the one before; a payment gets the later one's ``polled_at``."""
     compared = listed.join(poll_calendar(listed), "polled_at")
     compared = compared.withColumn("remaining", at_next_poll("balance"))
     return as_payments(compared.dropna(subset="next_poll"), F.col("next_poll"))

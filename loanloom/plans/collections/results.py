@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import day_of
 from loanloom.functions.loans import in_potential_arrears
 from loanloom.functions.money import MONEY_TOTAL, money_total
+from loanloom.operators.ordering import rows_before
 from loanloom.plans.collections.polls import (
     all_worklists,
     at_next_poll,
@@ -60,11 +61,7 @@ def worklist_exit_causes(
         .select("polled_at", "note_id", "officer_id", "balance", standing.alias("standing"))
     )
     is_listed = F.col("standing") == "listed"
-    later_polls = (
-        Window.partitionBy("note_id")
-        .orderBy(F.desc("polled_at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_polls = rows_before(["note_id"], F.desc("polled_at"))
     return (
         notes.join(poll_calendar(notes.where(is_listed)), "polled_at")
         .withColumn("cause", F.coalesce(at_next_poll("standing"), F.lit("gone")))

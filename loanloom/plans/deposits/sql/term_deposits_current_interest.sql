@@ -1,8 +1,8 @@
 WITH figures AS (
     SELECT d.*,
-           try_cast(round(try_cast((pow(1 + nullif(rate, 0) / 100, term_days / 360) - 1)
-                                   * balance::DOUBLE AS DECIMAL(38,6)), 2) AS DECIMAL(18,2))
-               AS by_rate,
+           ((pow(1 + nullif(rate, 0) / 100, term_days / 360) - 1) * balance::DOUBLE)::VARCHAR
+               AS earned,
+           try_cast(round(try_cast(earned AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS by_rate,
            (SELECT interest FROM interest_line i
             WHERE i.contract_id = d.contract_id AND due <= DATE '2026-11-17'
             ORDER BY due DESC, interest DESC LIMIT 1) AS by_schedule,

@@ -5,7 +5,6 @@ broadcasts a side whose measured size allows it, and otherwise shuffles and spli
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from loanloom.functions.branches import OTHER_BRANCH, branch_label, is_known, re
 from loanloom.functions.dates import month_number, period_of
 from loanloom.functions.members import PHONE_COLUMNS, borrower_name
 from loanloom.functions.money import money_total, total
+from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
 from loanloom.operators.keyed import keep_last
 from loanloom.settings import Settings
@@ -38,7 +38,7 @@ def roster(officers: DataFrame, settings: Settings) -> DataFrame:
     return named.withColumns(derived).select("officer_id", "user_id", "officer", *derived)
 
 
-@cache
+@built_once
 def _officer_rules(settings: Settings) -> dict[str, Column]:
     login = F.col("user_id")
     branch = real_branch(F.col("raw_branch"), login, settings)

@@ -38,7 +38,7 @@ def frequent_phones_approx(spark: SparkSession, source: Source) -> DataFrame:
     counted. The counts are therefore exact.
     """
     members = open_tables(spark, source)["members"]
-    fewest = max(members.count() / _MEMBERS_PER_HOLDER, _FEWEST_HOLDERS)
+    fewest = max(members.count() // _MEMBERS_PER_HOLDER, _FEWEST_HOLDERS)
     phones = _member_phones(members)
     counters = _MEMBERS_PER_HOLDER * (len(PHONE_COLUMNS) + 1)
     sketch = phones.freqItems(["phone"], support=1 / counters)

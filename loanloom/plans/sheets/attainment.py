@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.branches import is_known
 from loanloom.functions.cells import cell
-from loanloom.functions.dates import day_of
+from loanloom.functions.dates import day_of, is_period
 from loanloom.functions.money import money_total, or_zero, ratio, total
 from loanloom.operators.keyed import keep_last
 from loanloom.plans.loanbook import board_figures, board_loans
@@ -42,11 +42,13 @@ def monthly_goal_attainment(
     tables, keys = open_tables(spark, source), ["period", "branch"]
 
     def last_entries(book: Book) -> DataFrame:
-        dated = book.data_rows(tables["sheet_rows"]).where(cell(0).rlike(r"\A\d{4}(0[1-9]|1[0-2])\z"))
+        dated = book.data_rows(tables["sheet_rows"]).where(is_period(cell(0)))
         return _last_entries(book, dated, "period", cell(0), settings)
 
     goals = last_entries(MONTHLY_GOALS).select(
-        *keys, F.col("count_adjusted").alias("count_goal"), F.col("amount_adjusted").alias("amount_goal")
+        *keys,
+        F.col("count_adjusted").alias("count_goal"),
+        F.col("amount_adjusted").alias("amount_goal"),
     )
     managers = last_entries(MANAGERS).select(*keys, F.col("name").alias("manager"))
     month_so_far = F.sum("loan_amount").over(Window.partitionBy(keys).orderBy("day"))

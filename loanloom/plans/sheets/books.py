@@ -86,7 +86,9 @@ def _judge_monthly_goals(rows: DataFrame) -> DataFrame:
         .when(cell(1) == "", "blank")
         .otherwise(_period_verdict())
     )
-    marked = with_landmarks(rows, ["read_at"], total_row=total_row, target=_first_period(cell(1) != ""))
+    marked = with_landmarks(
+        rows, ["read_at"], total_row=total_row, target=_first_period(cell(1) != "")
+    )
     return marked.withColumn("verdict", verdict).drop("total_row")
 
 

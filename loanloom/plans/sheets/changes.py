@@ -101,7 +101,9 @@ def review_reads(
     return Review(rows, reads, advanced, changes, rejects)
 
 
-def sheet_change_detection(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def sheet_change_detection(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
     """Fingerprint every copy of every tab, and flag those that differ from the copy before.
 
     Each tab's latest fingerprint is stored, so a later run needs only the new reads.

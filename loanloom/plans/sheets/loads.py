@@ -23,7 +23,8 @@ from loanloom.sources.tables import Source, open_tables
 log = logging.getLogger(__name__)
 
 GOAL_HISTORY = TableSpec(
-    "monthly_goal_history", "version bigint, line int, changed_at timestamp_ntz, cells array<string>"
+    "monthly_goal_history",
+    "version bigint, line int, changed_at timestamp_ntz, cells array<string>",
 )
 
 _SUNDAY = 1

@@ -33,6 +33,7 @@ CATEGORIES = (
 # Worked out from the features above by ``model_view``, for models that want them.
 DERIVED_NUMBERS = ("already_late", "instalment_burden")
 
+_ZERO_FILLED = ("term", "instalment", "income", "surplus")
 _FROM_EVALUATION = {"income", "surplus", "instalment_burden"}
 _GRANTED = "3"
 
@@ -55,9 +56,7 @@ def with_best_evaluation(rows: DataFrame, tables: Tables) -> DataFrame:
     return attach(rows, best, "note_id", "left")
 
 
-def with_features(
-    rows: DataFrame, zero_when_unknown: Collection[str] = ("term", "instalment", "income", "surplus")
-) -> DataFrame:
+def with_features(rows: DataFrame, zero_when_unknown: Collection[str] = _ZERO_FILLED) -> DataFrame:
     """Complete the 17 features on rows that have their loan, member, product and evaluation."""
     return rows.withColumns(
         {

@@ -49,7 +49,10 @@ def warning_score_calibration(
         mapping = histogram.withColumnRenamed("rate", "calibrated")
     else:
         regression = IsotonicRegression(
-            featuresCol="score_cents", labelCol="rate", weightCol="examples", predictionCol="calibrated"
+            featuresCol="score_cents",
+            labelCol="rate",
+            weightCol="examples",
+            predictionCol="calibrated",
         )
         mapping = regression.fit(histogram).transform(histogram)
     table = Store(spark, out).table(SCORE_CALIBRATION)
@@ -58,7 +61,11 @@ def warning_score_calibration(
 
 
 def warning_coverage(
-    spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, model: Model | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: Settings = DEFAULTS,
+    model: Model | None = None,
 ) -> DataFrame:
     """Per branch, how much of today's potential arrears had been warned about, and how early."""
     tables, today = open_tables(spark, source), F.lit(settings.as_of)
@@ -114,7 +121,8 @@ def warning_feature_drift(
 
     measures, share = {}, {}
     for side in ("own", "base"):
-        measures |= {f"{side}_below": sum_before(F.col(side)), f"{side}_all": group_sum(F.col(side))}
+        measures[f"{side}_below"] = sum_before(F.col(side))
+        measures[f"{side}_all"] = group_sum(F.col(side))
         share[side] = ratio(F.col(f"{side}_below") + F.col(side), F.col(f"{side}_all"))
     return (
         with_running(steps, ["period", "feature"], ["value"], measures)

@@ -7,13 +7,10 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_CONF = {
@@ -34,7 +31,8 @@ _folder_lock = threading.Lock()
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``conf`` adds to them or overrides them."""
-    builder = SparkSession.builder.appName("loanloom").config(map=RECOMMENDED_CONF | dict(conf or {}))
+    builder = SparkSession.builder.appName("loanloom")
+    builder = builder.config(map={**RECOMMENDED_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -48,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the cluster shares")
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder the cluster shares")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="loanloom-"))
         return context.getCheckpointDir()
 
@@ -64,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together and return their results in order.
 
     Every step runs to its end; the first error is raised after that.

@@ -59,7 +59,7 @@ def conform(rows: DataFrame, schema: str, *, keep_others: bool = False) -> DataF
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a run report, as literals: unlike ``createDataFrame``, no Python tasks."""
+    """A few rows, such as a run report, as literals; ``createDataFrame`` starts Python tasks."""
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     table = spark.range(0, 1, numPartitions=1).select(F.inline(literals))
     return conform(table.toDF(*column_types(schema)), schema)
@@ -67,5 +67,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
-    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in column_types(schema).items())
+    nulls = (
+        f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in column_types(schema).items()
+    )
     return spark.range(1).selectExpr(*nulls).limit(0)

@@ -187,6 +187,13 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a Parquet table that a job has stored, for reports and notebooks."""
+        table = self.table(TableSpec(name, schema=""))
+        if not table.exists:
+            raise LookupError(f"no table {name} has been stored in {self.path}")
+        return table.read()
+
     def new_folder(self, name: str) -> str:
         """An unused folder for one more version of a set of files; later ones sort last."""
         return f"{self.path}/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"

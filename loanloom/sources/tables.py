@@ -27,6 +27,10 @@ class Tables:
             self._opened[name] = _with_clean_keys(self._read(name))
         return self._opened[name]
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, with the named ones taken from elsewhere."""
+        return Tables(lambda name: frames[name] if name in frames else self[name])
+
 
 Source = str | os.PathLike | Tables
 

@@ -92,10 +92,14 @@ def board_changes_stream(
     changes = store.table(BOARD_CHANGES)
     # One row per refresh of one day.
     day_so_far = Window.partitionBy("board_date", "branch").orderBy("tick")
-    running = {f"loan_{name}": F.sum(f"new_{name}").over(day_so_far) for name in ("count", "amount")}
+    running = {
+        "loan_count": F.sum("new_count").over(day_so_far),
+        "loan_amount": F.sum("new_amount").over(day_so_far),
+    }
 
     def merge(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return _merge_arrivals(stored, arrivals).withColumns(running).withColumns(deltas(day_so_far))
+        totals = _merge_arrivals(stored, arrivals).withColumns(running)
+        return totals.withColumns(deltas(day_so_far))
 
     def update_changes(arrivals: DataFrame, batch_id: int) -> None:
         update_periods(changes, arrivals, batch_id, merge)
@@ -133,15 +137,19 @@ def inclusive_loans_stream(
             counts.replace(branch_totals(both, summed, settings, by=["period"]), batch=batch_id)
             counts.discard_superseded()
 
-    loans, snapshots = (
-        stream_table(spark, source, name, options.files_per_batch) for name in ("loans", "loan_months")
-    )
-    keys = inclusive_loan_keys(loans, settings).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    loans = stream_table(spark, source, "loans", options.files_per_batch)
+    snapshots = stream_table(spark, source, "loan_months", options.files_per_batch)
+    stream = _salted_pairs(inclusive_loan_keys(loans, settings), snapshots)
+    run_stream(stream, add_pairs, store, INCLUSIVE_COUNTS.name, options)
+    return counts.read()
+
+
+def _salted_pairs(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Join two streams on the loan key. Spark splits no hot key in a stream, so this is salted."""
     salt = (F.col("_metadata.row_index") % _SALTS).cast("int").alias("salt")
     placements = snapshots.where(in_grant_month()).select(*LOAN_KEY, "period", "officer_id", salt)
-    pairs = keys.join(placements, [*LOAN_KEY, "salt"])
-    run_stream(pairs, add_pairs, store, INCLUSIVE_COUNTS.name, options)
-    return counts.read()
+    for_every_salt = loans.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return for_every_salt.join(placements, [*LOAN_KEY, "salt"])
 
 
 def _arrivals(

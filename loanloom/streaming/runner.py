@@ -84,7 +84,8 @@ def run_snapshot_stream(
             held.replace(rows.where(is_newest), batch=batch_id)
             held.discard_superseded()
 
-    run_stream(stream, hold_back_newest if options.split_snapshots else handle, store, name, options)
+    handler = hold_back_newest if options.split_snapshots else handle
+    run_stream(stream, handler, store, name, options)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

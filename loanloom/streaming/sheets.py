@@ -24,16 +24,17 @@ SHEET_READS = TableSpec(
 def sheet_load_stream(
     spark: SparkSession, source: str, out: str | None = None, *, options: StreamOptions = UNTIL_IDLE
 ) -> DataFrame:
-    """Load each arriving read whose data changed, and return the log of what became of all reads."""
+    """Load each arriving read whose data changed, and return what became of every read."""
     store = Store(spark, out)
     read_log = store.table(SHEET_READS)
 
     def load_changed(sheet_rows: DataFrame, batch_id: int) -> None:
-        reviewed = concurrently(spark, *(partial(_review, book, sheet_rows, store) for book in BOOKS))
-        reviews, entries = zip(*reviewed)
+        steps = (partial(_review, book, sheet_rows, store) for book in BOOKS)
+        reviews, entries = zip(*concurrently(spark, *steps))
         # The log goes first: once a book is loaded, a replay no longer finds its reads new.
         if not has_batch(read_log, batch_id):
-            read_log.append(_with_read_in_force(reduce(DataFrame.unionByName, entries)), batch=batch_id)
+            all_books = reduce(DataFrame.unionByName, entries)
+            read_log.append(_with_read_in_force(all_books), batch=batch_id)
         concurrently(spark, *(partial(apply_review, *pair, store) for pair in zip(BOOKS, reviews)))
 
     stream = stream_table(spark, source, "sheet_rows", options.files_per_batch)

@@ -146,7 +146,8 @@ def _extend_stays(open_stays: DataFrame, listed: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     # Along consecutive polls both numbers rise by one, so their difference names the stay.
-    stay = F.col("poll_no") - F.row_number().over(Window.partitionBy("note_id").orderBy("polled_at"))
+    history = Window.partitionBy("note_id").orderBy("polled_at")
+    stay = F.col("poll_no") - F.row_number().over(history)
     return (
         pieces.join(poll_calendar(pieces), "polled_at")
         .withColumn("stay", stay)

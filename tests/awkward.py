@@ -7,11 +7,20 @@ made up for the tests, and much of it is corrupted on purpose.
 import random
 from datetime import datetime, timedelta
 
-PERIODS = ["202512", *(f"2026{month:02d}" for month in range(1, 12))]
 NBSP, EM_SPACE = chr(0xA0), chr(0x2003)
 
-_MONEY = [None, "-5.00", "0.00", "0.01", "100.00", "100.00", "250.50", "499.99", "1000.00", "1234567.89"]
-_NAMES = [None, "", "  ", "Rojas", " de la  Cruz ", "ÑAHUI", 'O"Neil, Jr.', f"Ana{NBSP}Luz", "a\\b\nc"]
+_PERIODS = ["202512", *(f"2026{month:02d}" for month in range(1, 12))]
+_OFFICERS = [f"A{number}" for number in range(30)]
+_ACCOUNTS = [f"{number:03d}" for number in range(60)]
+_NOTES = [f"{number:04d}" for number in range(160)]
+_CONTRACTS = [f"C{number}" for number in range(120)]
+_LOGINS = ["X10 ", " X16", "X7", "X19", "X2", "X11", "X5", "U3", "U41 "]
+_PRODUCTS = ["10", "42", "44", "42", "52", "99", "none", None]
+# The one officer who is sure to count in every report holds a third of the loans.
+_BUSY_OFFICERS = _OFFICERS + ["desk"] * 15
+
+_MONEY = [None, "-5", "0", "0.01", "100", "100", "250.50", "499.99", "1000", "1234567.89"]
+_NAMES = [None, "", "  ", "Rojas", " de la  Cruz ", "ÑAHUI", 'O"Neil, Jr', f"A{NBSP}B", "a\\b\nc"]
 _PHONES = [None] * 14 + ["", "  ", "NaN", "none", "000", "5.0.05", "9 1.0", f"91{NBSP}", "\t77"]
 _NUMBERS = [
     "3", " 12 ", "S/ 1,250.50", "S/. 1,200", "12,5", "-0.005", "2.675", "1e3", "+.5", "7.", "1e20",
@@ -21,133 +30,197 @@ _DATES = [
     "17/11/2026", "5/3/26", "05-03-2026", "2026-11-10", "16/11/26", "1/12/99", "31/02/2026",
     "5-3-26", "2026-3-5", "5/3-2026", "lunes", "", f" 20/11/2026{NBSP}",
 ]
-_SELLERS = ["Eva Luna", f"eva{NBSP} LUNA ", "Eva Lunas", "Éva Luna", "Evo Luno", "Jo", "J", "", "Pía 😀 Sol"]
-_LONG_SELLER = "Maria de los Angeles Fernandez de Cordova y Alvarez de Toledo"
+_TEXTS = [
+    "", None, "Paga, mañana", ' dijo "sí"\r\ny colgó ', "NaN", "\\", '""', f"{EM_SPACE}😀",
+    "x" * 5000,
+]
+_LONG_NAME = "Maria de los Angeles Fernandez de Cordova y Alvarez de Toledo"
+_SELLERS = [
+    "Eva Luna", f"eva{NBSP} LUNA ", "Eva Lunas", "Éva Luna", "Evo Luno", "Jo", "J", "", "Pía 😀 Sol",
+    _LONG_NAME, _LONG_NAME[1:], _LONG_NAME.replace("z", "s"),
+]
+
+
+class _Draw(random.Random):
+    def rows(self, count: int, **pools: list) -> list[dict]:
+        return [{name: self.choice(pool) for name, pool in pools.items()} for _ in range(count)]
+
+    def keyed(self, column: str, keys: list[str], **pools: list) -> list[dict]:
+        return [row | {column: key} for key, row in zip(keys, self.rows(len(keys), **pools))]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every source table, keeping only the keys that the sources guarantee."""
-    draw = random.Random(seed)
-
-    def rows(count: int, **pools: list) -> list[dict]:
-        return [{name: draw.choice(pool) for name, pool in pools.items()} for _ in range(count)]
-
-    def keyed(column: str, keys: list[str], **pools: list) -> list[dict]:
-        return [row | {column: key} for key, row in zip(keys, rows(len(keys), **pools))]
-
-    officers, accounts = [f"A{n}" for n in range(30)], [f"{n:03d}" for n in range(60)]
-    notes, contracts = [f"{n:04d}" for n in range(160)], [f"C{n}" for n in range(120)]
-    logins = ["X10 ", " X16", "X7", "X19", "X2", "X11", "X5", "U3", "U41 "]
-    products = ["10", "42", "44", "42", "52", "99", "none", None]
-    delays = dict(overdue=[None, 0, 0, 1, 1, 3], dpd=[None, -2, 0, 0, 0, 1, 16, 17, 30, 31, 151])
-
-    tables = {
-        "products": keyed("product_code", ["10", "42", "44", "52"], name=["Micro", "Ágil", None]),
-        "officers": keyed(
-            "officer_id", officers, user_id=[*logins, None], flag=["A"] * 9 + ["a", None],
-            raw_branch=["01", "01", "02", "98", "98", "14", None], name=_NAMES,
-            group_name=["CREDITOS"] * 6 + [" creditos ", "CRÉDITOS", None],
-            title=["ANALISTA DE CREDITOS"] * 6 + ["jefe y analista de creditos", "CAJERO", None],
-        ),
-        "members": keyed(
-            "account_id", accounts[3:], company=[None] * 5 + ["", " Acme  S.A. "],
-            **dict.fromkeys(("surname1", "surname2", "given"), _NAMES),
-            **dict.fromkeys(("mobile1", "mobile2", "phone1"), _PHONES),
-            phone2=[str(n) for n in range(100, 190)], activity=["G1", "g1", "", None],
-            joined=[None, "2020-01-01", "2026-01-31", "2026-10-01", "2027-01-01"],
-        ),
-        "applications": keyed(
-            "application_id", [str(n) for n in range(200)], status=["3", "3", "1", None],
-            note_id=[None, *(f" {note}" for note in notes)], income=_MONEY, surplus=_MONEY,
-        ),
-        "deposits": keyed(
-            "contract_id", contracts, account_id=[None, *accounts[:9]], balance=_MONEY,
-            branch_id=["01", "01", "02", "14", "98", None], rate=[None, 0.0, 0.0, 4.5, 10.25, -150.0, 1e30],
-            term_days=[None, 0, 180, 360, 720], opened=[None, "2026-05-21", "2026-11-17"],
-            renewed=[None, None, "2026-11-17"], type=["03"] * 9 + [None],
-            subtype=["102", "103"] * 4 + ["101"], status=[1] * 9 + [None],
-        ),
-        "deposit_schedule": rows(
-            400, contract_id=[*contracts[10:], "lost"], interest=_MONEY[:-2],
-            due=["2026-01-31", "2026-11-16", "2026-11-17", "2026-11-18", "2027-05-16", "2029-01-01"],
-        ),
-        "officer_facts": rows(
-            90, user_id=logins, period=PERIODS[-4:], fact=["flow", "flow", "stock"],
-            loaded_on=["2026-10-01", "2026-11-13", "2026-11-16", "2026-11-17", "2026-11-18"],
-            operations=[None, -1, 0, 1, 2], disbursed=_MONEY, repaid=_MONEY, arrears_150=_MONEY,
-        ),
-        "officer_months": rows(
-            40, user_id=logins, period=PERIODS[-4:], name=_NAMES, branch_id=["01", "98", None, None],
-            title=["ANALISTA", "ANALISTA", "Recuperador II", None],
-        ),
-        "loans": [],
-        "loan_months": [],
-        "sheet_rows": _sheet_rows(draw, notes[:25], logins),
-    }
+    draw = _Draw(seed)
+    tables = _people(draw) | _lending(draw) | _savings(draw) | _warehouse(draw)
+    return tables | {"arrears_polls": _polls(draw), "sheet_rows": _sheet_rows(draw)}
 
-    grant_days = ["2025-11-30", "2025-12-01", "2026-02-28", "2026-09-06", "2026-11-01", "2026-11-19"]
-    for number, loan in enumerate(
-        rows(
-            220, note_id=notes, account_id=accounts + ["007"] * 30, amount=_MONEY,
-            balance=_MONEY + ["80.00"] * 9, product_code=products, instalment=_MONEY, term=[None, 6, 12],
-            rate=[None, 0.0, 30.5, 45.0, 80.0], frequency=["M", "S", None], kind=["A", "R", "P", "", None],
-            n_rescheduled=[None, 0, 0, 1], refinanced=[None, "0", "1"],
-        )
-    ):
-        day = datetime.fromisoformat(draw.choice(grant_days + ["2026-11-17"] * 3))
+
+def _people(draw: _Draw) -> dict[str, list[dict]]:
+    officers = draw.keyed(
+        "officer_id",
+        _OFFICERS,
+        user_id=[*_LOGINS, None],
+        flag=["A"] * 9 + ["a", None],
+        raw_branch=["01", "01", "02", "98", "98", "14", None],
+        name=_NAMES,
+        group_name=["CREDITOS"] * 6 + [" creditos ", "CRÉDITOS", None],
+        title=["ANALISTA DE CREDITOS"] * 6 + ["jefe y analista de creditos", "CAJERO", None],
+    )
+    members = draw.keyed(
+        "account_id",
+        _ACCOUNTS[3:],
+        company=[None] * 5 + ["", " Acme  S.A. "],
+        **dict.fromkeys(("surname1", "surname2", "given"), _NAMES),
+        **dict.fromkeys(("mobile1", "mobile2", "phone1"), _PHONES),
+        phone2=[str(number) for number in range(100, 190)],
+        activity=["G1", "g1", "", None],
+        joined=[None, "2020-01-01", "2026-01-31", "2026-10-01", "2027-01-01"],
+    )
+    return {"officers": [*officers, {"officer_id": "desk"}], "members": members}
+
+
+def _lending(draw: _Draw) -> dict[str, list[dict]]:
+    loans = draw.rows(
+        220,
+        note_id=_NOTES,
+        account_id=_ACCOUNTS + ["007"] * 30,
+        amount=_MONEY,
+        balance=_MONEY + ["80"] * 9,
+        product_code=_PRODUCTS,
+        instalment=_MONEY,
+        term=[None, 6, 12],
+        rate=[None, 0.0, 30.5, 45.0, 80.0],
+        frequency=["M", "S", None],
+        kind=["A", "R", "P", "", None],
+        n_rescheduled=[None, 0, 0, 1],
+        refinanced=[None, "0", "1"],
+    )
+    days = ["2025-11-30", "2025-12-01", "2026-02-28", "2026-09-06", "2026-11-01", "2026-11-19"]
+    for number, loan in enumerate(loans):
+        day = datetime.fromisoformat(draw.choice(days + ["2026-11-17"] * 3))
         granted = day + timedelta(hours=draw.choice([0, 7, 9, 21]), seconds=number * 10)
-        wait = draw.choice([0, 0, 1e-6, 120, 3000, 90_000, -90_000])
-        loan |= {"granted_at": granted, "posted_at": granted + timedelta(seconds=wait)}
-        tables["loans"].append(loan)
-        holders = [draw.choice(officers + ["A1"] * 15)] * 6 + [draw.choice(officers), "gone", None]
-        for period in (p for p in PERIODS if p >= f"{granted:%Y%m}" or draw.random() < 0.05):
-            tables["loan_months"] += draw.choice([1, 1, 1, 2]) * rows(
-                draw.choice([0, 1, 1, 1, 1, 2, 3]), period=[period], officer_id=holders,
-                note_id=[loan["note_id"], f"{loan['note_id']}  "], account_id=[loan["account_id"]],
-                granted_at=[granted] * 9 + [day], product_code=products, balance=_MONEY, **delays,
+        wait = timedelta(seconds=draw.choice([0, 0, 1e-6, 120, 3000, 90_000, -90_000]))
+        loan.update(granted_at=granted, posted_at=granted + wait)
+    applications = draw.keyed(
+        "application_id",
+        [str(number) for number in range(200)],
+        status=["3", "3", "1", None],
+        note_id=[None, *(f" {note}" for note in _NOTES)],
+        income=_MONEY,
+        surplus=_MONEY,
+    )
+    return {
+        "loans": loans,
+        "loan_months": [row for loan in loans for row in _snapshots(draw, loan)],
+        "applications": applications,
+        "products": draw.keyed("product_code", ["10", "42", "44"], name=["Micro", "Ágil", None]),
+    }
+
+
+def _snapshots(draw: _Draw, loan: dict) -> list[dict]:
+    granted, rows = loan["granted_at"], []
+    holders = [draw.choice(_BUSY_OFFICERS)] * 6 + [draw.choice(_OFFICERS), "gone", None]
+    for period in _PERIODS:
+        if period >= f"{granted:%Y%m}" or draw.random() < 0.05:
+            rows += draw.choice([1, 1, 1, 2]) * draw.rows(
+                draw.choice([0, 1, 1, 1, 1, 2, 3]),
+                period=[period],
+                note_id=[loan["note_id"], f"{loan['note_id']}  "],
+                account_id=[loan["account_id"]],
+                granted_at=[granted] * 9 + [granted.date()],
+                officer_id=holders,
+                product_code=_PRODUCTS,
+                balance=_MONEY,
+                overdue=[None, 0, 0, 1, 1, 3],
+                dpd=[None, -2, 0, 0, 0, 1, 16, 17, 30, 31, 151],
             )
+    return rows
+
+
+def _polls(draw: _Draw) -> list[dict]:
+    times = ["2026-10-31 18:00", "2026-11-02 18:00"]
+    times += [f"2026-11-{day} {hour}:00" for day in (16, 17) for hour in (10, 12, 14, 16, 18)]
+    listing = draw.rows(
+        700,
+        note_id=[*_NOTES[:25], " 0001"],
+        polled_at=times,
+        account_id=_ACCOUNTS[:9],
+        officer_id=[*_BUSY_OFFICERS, None],
+        balance=_MONEY,
+        overdue=[None, 0] + [2] * 9,
+        dpd=[None, 16] + [45] * 9,
+    )
+    failed = ["2026-11-16 13:00", "2026-11-17 19:00"]
+    return listing + draw.rows(9, note_id=_NOTES[:25], polled_at=failed, overdue=[0])
+
 
-    polls = ["2026-10-31 18:00", "2026-11-02 18:00"]
-    polls += [f"2026-11-{day} {hour}:00" for day in (16, 17) for hour in (10, 12, 14, 16, 18)]
-    tables["arrears_polls"] = rows(
-        700, note_id=[*notes[:25], " 0001"], polled_at=polls, account_id=accounts[:9],
-        officer_id=[*officers, None], balance=_MONEY, overdue=[None, 0, *[2] * 9],
-        dpd=[None, 16, *[45] * 9],
+def _savings(draw: _Draw) -> dict[str, list[dict]]:
+    deposits = draw.keyed(
+        "contract_id",
+        _CONTRACTS,
+        account_id=[None, *_ACCOUNTS[:9]],
+        balance=_MONEY,
+        branch_id=["01", "01", "02", "14", "98", None],
+        rate=[None, 0.0, 0.0, 4.5, 10.25, -150.0, 1e30],
+        term_days=[None, 0, 180, 360, 720],
+        opened=[None, "2026-05-21", "2026-11-17"],
+        renewed=[None, None, "2026-11-17"],
+        type=["03"] * 9 + [None],
+        subtype=["102", "103"] * 4 + ["101"],
+        status=[1] * 9 + [None],
     )
-    # Two polls that list nobody.
-    tables["arrears_polls"] += rows(
-        9, note_id=notes[:25], polled_at=["2026-11-16 13:00", "2026-11-17 19:00"], overdue=[0]
+    due = ["2026-01-31", "2026-11-16", "2026-11-17", "2026-11-18", "2027-05-16", "2029-01-01"]
+    schedule = draw.rows(400, contract_id=[*_CONTRACTS[10:], "lost"], interest=_MONEY[:-2], due=due)
+    return {"deposits": deposits, "deposit_schedule": schedule}
+
+
+def _warehouse(draw: _Draw) -> dict[str, list[dict]]:
+    keys = dict(user_id=_LOGINS, period=_PERIODS[-4:])
+    facts = draw.rows(
+        90,
+        **keys,
+        fact=["flow", "flow", "stock"],
+        loaded_on=["2026-10-01", "2026-11-13", "2026-11-16", "2026-11-17", "2026-11-18"],
+        operations=[None, -1, 0, 1, 2],
+        **dict.fromkeys(("disbursed", "repaid", "arrears_150"), _MONEY),
     )
-    return tables
+    titles = ["ANALISTA", "ANALISTA", "Recuperador II", None]
+    months = draw.rows(40, **keys, name=_NAMES, branch_id=["01", "98", None, None], title=titles)
+    return {"officer_facts": facts, "officer_months": months}
 
 
-def _sheet_rows(draw: random.Random, notes: list[str], logins: list[str]) -> list[dict]:
+def _sheet_rows(draw: _Draw) -> list[dict]:
     branches = ["01", "01", " 02", "06", "09", "10", "77", ""]
-    texts = ["", None, "Paga, mañana", ' dijo "sí"\r\ny colgó ', "NaN", "\\", '""', f"{EM_SPACE}😀", "x" * 5000]
+    days = ["17/11/2026", "17-11-2026", "16/11/26", "2026-11-16", "2026-11-15", "Total", ""]
     periods = ["202610"] * 4 + ["202611", " 202611", "202609", "202613", "nov/ñ 😀" * 50, ""]
-    sellers = [*_SELLERS, _LONG_SELLER, _LONG_SELLER[1:], _LONG_SELLER.replace("z", "s", 2)]
+    notes = [*_NOTES[:25], "None", "", "\t0001"]
+    names = ["Sur"] * 12 + [" ", "Subtotal"]
     layouts = {
-        "daily_goals": [["17/11/2026", "16/11/26", "2026-11-15", "Total", ""], branches, *[_NUMBERS] * 5],
-        "monthly_goals": [periods, [*branches, "total"], ["Sur"] * 12 + ["Subtotal"], *[_NUMBERS] * 9],
-        "managers": [[*periods, "Jefe zonal"], branches, *[texts] * 14],
-        "projections": [["Sur"] * 12 + [" ", "TOTAL"], _NUMBERS, texts],
-        "collections": [[""], [*notes, "None", "", "\t0001"], *[[""]] * 12, texts, _DATES, texts],
-        "insurance": [[*sellers, *logins], sellers],
+        "daily_goals": [days, branches, *[_NUMBERS] * 5],
+        "monthly_goals": [periods, [*branches, "total"], names, *[_NUMBERS] * 9],
+        "managers": [[*periods, "Jefe zonal"], branches, *[_TEXTS] * 14],
+        "projections": [names, _NUMBERS, _TEXTS],
+        "collections": [[""], notes, *[[""]] * 12, _TEXTS, _DATES, _TEXTS],
+        "insurance": [[*_SELLERS, *_LOGINS], _SELLERS],
     }
     tabs = {"collections": ["01", "02", "Varios"], "insurance": ["ASESORES", "Pólizas 01", "B"]}
-    times = [f"2026-11-{day} {hour}" for day in (13, 15, 16, 17) for hour in ("09:59", "10:00", "16:00")]
-
-    sheet_rows = []
-    for book, pools in layouts.items():
-        for tab in tabs.get(book, ["main"]):
-            grid = []
-            for read_at in times:
-                if not grid or draw.random() < 0.7:
-                    full = [[draw.choice(pool) for pool in pools] for _ in range(draw.choice([1, 9, 25]))]
-                    grid = [row[: draw.choice([0, 2, -2, -1, *[None] * 9])] for row in full]
-                numbers = sorted(draw.sample([*range(1, 30), *range(9_990, 10_010)], len(grid)))
-                sheet_rows += [
-                    dict(book=book, tab=tab, read_at=read_at, row_no=number, cells=cells)
-                    for number, cells in zip(numbers, grid)
-                ]
-    return sheet_rows
+    return [
+        dict(book=book, tab=tab, **row)
+        for book, pools in layouts.items()
+        for tab in tabs.get(book, ["main"])
+        for row in _reads_of_a_tab(draw, pools)
+    ]
+
+
+def _reads_of_a_tab(draw: _Draw, pools: list[list]) -> list[dict]:
+    """Ragged grids that often repeat the one before under other row numbers."""
+    grid, rows = [], []
+    for day in (13, 15, 16, 17):
+        for read_at in (f"2026-11-{day} {clock}" for clock in ("09:59", "10:00", "16:00")):
+            if not grid or draw.random() < 0.7:
+                ends = draw.choices([0, 2, -2, -1] + [None] * 9, k=draw.choice([1, 9, 25]))
+                grid = [[draw.choice(pool) for pool in pools[:end]] for end in ends]
+            numbers = sorted(draw.sample([*range(1, 30), *range(9_990, 10_010)], len(grid)))
+            rows += [dict(read_at=read_at, row_no=n, cells=row) for n, row in zip(numbers, grid)]
+    return rows

@@ -28,7 +28,9 @@ def overdue(note_id: str, balance: int) -> dict:
     return dict(note_id=note_id, balance=balance, overdue=2, dpd=60)
 
 
-def test_a_cycle_publishes_everything_and_survives_a_stop(spark, bank, out, stop_before_commit, caplog):
+def test_a_cycle_publishes_everything_and_survives_a_stop(
+    spark, bank, out, stop_before_commit, caplog
+):
     bank.staffed().lend(overdue("B", 30), overdue("C", 70), dict(note_id="risky", rate=90))
     bank.add("loan_months", dict(note_id="C", period="202609", overdue=2, dpd=20))
     bank.poll("2026-11-17 10:00", A=100, B=50, C=70)
@@ -66,9 +68,13 @@ def test_a_cycle_publishes_everything_and_survives_a_stop(spark, bank, out, stop
     ]
 
 
-def test_each_run_compares_with_the_one_before_and_distrusts_an_empty_list(spark, bank, out, tmp_path):
+def test_each_run_compares_with_the_one_before_and_distrusts_an_empty_list(
+    spark, bank, out, tmp_path
+):
     def payments(tables: Bank, hour: int, **options) -> list:
-        summary = run_collections(spark, tables, out, run_at=datetime(2026, 11, 17, hour), **options)
+        summary = run_collections(
+            spark, tables, out, run_at=datetime(2026, 11, 17, hour), **options
+        )
         return values(summary.where("section <> 'worklist'"), "section", "note_id")
 
     assert payments(bank.staffed().lend(overdue("A", 100), overdue("B", 50)), 10) == []
@@ -94,7 +100,7 @@ def test_promises_are_overwritten_but_never_deleted(spark, bank, out, stop_befor
 
     with stop_before_commit("promises"), pytest.raises(OSError):
         jobs.promise_upsert(spark, bank, out)
-    assert values(Store(spark, out).table(promises.PROMISES).read(), "promise") == ["lunes", "martes"]
+    assert values(Store(spark, out).read("promises"), "promise") == ["lunes", "martes"]
 
     stored = values(jobs.promise_upsert(spark, bank, out), "note_id", "promise", "promise_date")
     assert stored == [("A", "no contesta", ""), ("B", "martes", "")]
@@ -104,7 +110,9 @@ def test_promises_are_overwritten_but_never_deleted(spark, bank, out, stop_befor
 
 
 def test_the_log_takes_only_news_and_never_rewrites_a_row(spark, bank, out):
-    bank.staffed().poll("2026-11-17 08:00", A=100, B=100, Z=1).poll("2026-11-17 10:00", A=80, B=80, Z=1)
+    bank.staffed().poll("2026-11-17 08:00", A=100, B=100, Z=1).poll(
+        "2026-11-17 10:00", A=80, B=80, Z=1
+    )
     jobs.payment_log_append(spark, bank, out)
     written = files_under(out)
 

@@ -7,7 +7,17 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.functions import branches, cells, dates, interest, loans, members, messages, money, text
+from loanloom.functions import (
+    branches,
+    cells,
+    dates,
+    interest,
+    loans,
+    members,
+    messages,
+    money,
+    text,
+)
 from loanloom.settings import DEFAULTS
 from loanloom.sources.schemas import small_table
 from tests.awkward import EM_SPACE, NBSP
@@ -72,26 +82,33 @@ def test_phones_are_cleaned_and_merged_in_order(check):
 
 
 def test_typed_numbers(check):
+    unreadable = ["", None, "abc", "12d", "nan", "1e16", "1e-999999999", "1e999999999"]
     check(
         money.typed_number(F.col("a")), "a string",
         ("S/ 1,250.50", D("1250.50")), ("S/. 1,200", D("0.12")), ("12,5", 125), ("-1.5e2", -150),
         ("2.675", D("2.68")), ("-0.005", D("-0.01")), ("9999999999999999.99", D("9" * 16 + ".99")),
-        *((junk, 0) for junk in ["", None, "abc", "12d", "nan", "1e16", "1e-999999999", "1e999999999"]),
+        *((typed, 0) for typed in unreadable),
     )
 
 
 def test_typed_dates_are_day_first(check):
     readable = ["5/3/2026", "05-03-2026", "2026-03-05", "5/3/26"]
-    unreadable = ["31/02/2026", "lunes", "5-3-26", "5/3-2026", "2026", "5/3/0000", "5/3/2026 x", None]
+    unreadable = [
+        "31/02/2026", "lunes", "5-3-26", "5/3-2026", "2026", "5/3/0000", "5/3/2026 x", None
+    ]
     check(
         dates.typed_date(F.col("a")), "a string",
-        *((typed, date(2026, 3, 5)) for typed in readable), *((typed, None) for typed in unreadable),
+        *((typed, date(2026, 3, 5)) for typed in readable), *(
+            (typed, None) for typed in unreadable
+        ),
     )
 
 
 def test_periods(check):
     check(
-        F.struct(dates.closing_day(F.col("a"), DEFAULTS.as_of), dates.next_period(F.col("a"))), "a string",
+        F.struct(
+            dates.closing_day(F.col("a"), DEFAULTS.as_of), dates.next_period(F.col("a"))
+        ), "a string",
         ("202512", (date(2025, 12, 31), "202601")),
         ("202402", (date(2024, 2, 29), "202403")),
         ("202611", (date(2026, 11, 17), "202612")),

@@ -18,7 +18,8 @@ def write(path, text: str) -> None:
 
 def test_ragged_records_become_rows_of_one_width(spark, tmp_path):
     time = "2026-11-17 10:00:00.5"
-    write(tmp_path / "book=insurance/a.csv", f'01,{time},1,Header\n01,{time},2, 007 ,"a,""b""\r\nc",ñ,cut\n')
+    cells = ' 007 ,"a,""b""\r\nc",ñ,cut'
+    write(tmp_path / "book=insurance/a.csv", f"01,{time},1,Header\n01,{time},2,{cells}\n")
     write(tmp_path / "book=managers/a.csv", f"main,{time},1\n")
     grid = jobs.ingest_sheet_export(spark, tmp_path, width=3)
     assert values(grid) == [
@@ -56,7 +57,8 @@ def test_bad_numbers_become_null_and_bad_keys_are_set_aside(spark, tmp_path, out
     with caplog.at_level(logging.INFO, "loanloom"):
         loans = jobs.ingest_loan_extract(spark, tmp_path / "extract", out)
 
-    assert values(loans, "account_id", "note_id", "amount", "instalment", "term", "rate", "bad_numbers") == [
+    numbers = ("amount", "instalment", "term", "rate", "bad_numbers")
+    assert values(loans, "account_id", "note_id", *numbers) == [
         ("0001", "007", Decimal("10.05"), 0, 12, 1.5, 0),
         ("0002", "008", None, 0, None, None, 3),
         ("0003", "009", None, 0, None, None, 1),

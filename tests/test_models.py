@@ -1,3 +1,4 @@
+import json
 import math
 import random
 
@@ -8,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from loanloom.models import Input, LinearModel, TreeEnsemble, load_model, save_model, supplied_model
+from loanloom.models.files import save_inputs
 from loanloom.models.fitting import TrainingSet
 from loanloom.models.inputs import MAX_INDICATORS, encode, learn_inputs
 from loanloom.sources.schemas import small_table
@@ -44,13 +46,32 @@ def test_malformed_models_are_refused():
         TreeEnsemble([Input("a")], [[dict(input=0, below=1, yes=0, no=1, missing=1), dict(leaf=1)]])
 
 
+def test_a_model_in_xgboosts_format_splits_in_single_precision(spark, tmp_path):
+    # Written by hand in the documented format: one split on "rate", with missing values going left.
+    tree = dict(
+        left_children=[1, -1, -1], right_children=[2, -1, -1], split_indices=[0, 0, 0],
+        split_conditions=[45.1, 0.0, math.log(4)], default_left=[1, 0, 0], split_type=[0, 0, 0],
+    )
+    learner = {
+        "objective": {"name": "binary:logistic"},
+        "learner_model_param": {"base_score": "[2E-1]", "num_feature": "1"},
+        "gradient_booster": {"name": "gbtree", "model": {"trees": [tree]}},
+    }
+    (tmp_path / "model.json").write_text(json.dumps({"learner": learner}))
+    save_inputs(spark, [Input("rate")], tmp_path)
+    rates = small_table(spark, [(None,), (45.09,), (45.099999,), (45.1,)], "rate double")
+    assert values(load_model(spark, tmp_path).score(rates), "probability") == [20, 20, 50, 50]
+
+
 def random_tree(draw: random.Random, splits: int) -> list[dict]:
     nodes = [{"leaf": 0.0}]
     for _ in range(splits):
         at = draw.choice([at for at, node in enumerate(nodes) if "leaf" in node][-2:])
         yes, no = len(nodes), len(nodes) + 1
         missing = draw.choice([yes, no])
-        nodes[at] = dict(input=draw.randrange(3), below=draw.randrange(6), yes=yes, no=no, missing=missing)
+        nodes[at] = dict(
+            input=draw.randrange(3), below=draw.randrange(6), yes=yes, no=no, missing=missing
+        )
         nodes += [{"leaf": draw.uniform(-1, 1)} for _ in range(2)]
     return nodes
 
@@ -58,14 +79,18 @@ def random_tree(draw: random.Random, splits: int) -> list[dict]:
 @pytest.mark.parametrize("splits", [[], [0, 3, 9], [90], [0, 1500, *[20] * 40]], ids=len)
 def test_trees_of_any_number_and_depth_match_a_plain_walk(spark, splits):
     draw = random.Random(2)
-    model = TreeEnsemble([Input(name) for name in "abc"], [random_tree(draw, n) for n in splits], 0.1)
+    model = TreeEnsemble(
+        [Input(name) for name in "abc"], [random_tree(draw, n) for n in splits], 0.1
+    )
     rows = [tuple(draw.choice([None, *range(6)]) for _ in "abc") for _ in range(40)]
 
     def walk(tree: list[dict], row: tuple) -> float:
         node = tree[0]
         while "leaf" not in node:
             value = row[node["input"]]
-            node = tree[node["missing" if value is None else "yes" if value < node["below"] else "no"]]
+            node = tree[
+                node["missing" if value is None else "yes" if value < node["below"] else "no"]
+            ]
         return node["leaf"]
 
     for *row, probability in model.score(small_table(spark, rows, "a int, b int, c int")).collect():

@@ -61,7 +61,9 @@ def test_sorting_numbers_every_group_and_spreads_the_hot_one(skewed):
     numbered = sorted_and_numbered(skewed.dropna(), "team", [F.desc("value")], "line")
     rows = numbered.withColumn("task", F.spark_partition_id()).collect()
     for team, size in Counter(row.team for row in rows).items():
-        own = sorted((row for row in rows if row.team == team), key=lambda row: (row.task, row.line))
+        own = sorted(
+            (row for row in rows if row.team == team), key=lambda row: (row.task, row.line)
+        )
         assert [row.line for row in own] == list(range(1, size + 1))
         assert [row.value for row in own] == sorted((row.value for row in own), reverse=True)
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
@@ -78,8 +80,12 @@ def test_keep_last_ranks_nulls_lowest_and_updates_win_ties(spark):
 
 
 def test_as_of_joins_at_the_boundary(spark):
-    rows = small_table(spark, [("a", 1), ("a", 2), ("a", 2), ("a", 9), ("a", None), ("b", 5)], "k string, t int")
-    events = small_table(spark, [("a", 2, "x"), ("a", 4, None), (None, 1, "y")], "k string, at int, v string")
+    rows = small_table(
+        spark, [("a", 1), ("a", 2), ("a", 2), ("a", 9), ("a", None), ("b", 5)], "k string, t int"
+    )
+    events = small_table(
+        spark, [("a", 2, "x"), ("a", 4, None), (None, 1, "y")], "k string, at int, v string"
+    )
     assert values(latest_as_of(rows, events, "k", "t", "at")) == [
         ("a", None, None, None), ("a", 1, None, None), ("a", 2, 2, "x"), ("a", 2, 2, "x"),
         ("a", 9, 4, None), ("b", 5, None, None),

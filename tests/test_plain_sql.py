@@ -28,7 +28,7 @@ def tables(request, sample_data, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, tables):
-    """The selected comparisons, started together: on small tables a job mostly waits for planning."""
+    """The selected comparisons, started together: on small tables, jobs mostly plan and wait."""
 
     def compare(name: str) -> None:
         result = getattr(jobs, name)(spark, tables).drop(*UNSTATED.get(name, []))

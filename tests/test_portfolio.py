@@ -8,7 +8,7 @@ from loanloom.plans.portfolio.composition import BORROWER_SKETCHES
 from loanloom.plans.portfolio.snapshot import RISK_SNAPSHOT, load_risk_snapshot
 from loanloom.settings import DEFAULTS
 from loanloom.sources.store import Store
-from loanloom.sources.tables import Tables, open_tables
+from loanloom.sources.tables import open_tables
 from tests.bank import Bank
 from tests.comparing import files_under, run_sql, values
 
@@ -57,8 +57,7 @@ def test_borrower_estimates_are_close_and_ignore_repeats(spark, sample_data, out
 
     tables = open_tables(spark, folder)
     twice = tables["loan_months"].union(tables["loan_months"]).repartition(7)
-    doubled = Tables({"loan_months": twice, "officers": tables["officers"]}.get)
-    again = values(jobs.distinct_borrowers_approx(spark, doubled))
+    again = values(jobs.distinct_borrowers_approx(spark, tables.replacing(loan_months=twice)))
     assert [row[3] for row in again] == [row[3] for row in estimated]
 
 
@@ -68,7 +67,8 @@ def test_quantiles_are_real_values_near_the_wanted_rank(spark, sample_data):
         folder,
         with_terms(
             f"""SELECT period, branch, list(dpd::DOUBLE ORDER BY dpd),
-            list(balance::DOUBLE ORDER BY balance) FROM {_LABELLED_ROWS} WHERE dpd > 0 GROUP BY ALL"""
+            list(balance::DOUBLE ORDER BY balance)
+            FROM {_LABELLED_ROWS} WHERE dpd > 0 GROUP BY ALL"""
         ),
     )
     ordered = {tuple(group[:2]): dict(dpd=group[2], balance=group[3]) for group in groups}

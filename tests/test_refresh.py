@@ -33,7 +33,9 @@ def test_a_failure_spares_independent_jobs_and_restarts_change_nothing(
     with stop_before_commit(PAST_WORKLISTS.name):
         assert main([*command, "--save", saved]) == 1
     failed = spark.read.parquet(saved).where("status = 'failed'")
-    assert values(failed, "job", "row_count") == [("collections_cycle", None), ("risk_snapshot", None)]
+    assert values(failed, "job", "row_count") == [
+        ("collections_cycle", None), ("risk_snapshot", None)
+    ]
     before_restart = stored_tables(spark, out)
 
     report = values(jobs.refresh_all_jobs(spark, folder, out))
@@ -50,7 +52,9 @@ def test_a_failure_spares_independent_jobs_and_restarts_change_nothing(
 def test_options_override_the_settings_file(spark, bank, tmp_path):
     bank.staffed().lend(dict(note_id="A", period="202603"))
     rules = tmp_path / "rules.toml"
-    rules.write_text('branches = ["01", "20"]\nexcluded_users = ["ANA1"]\nbranch_by_login = [["01", "1", "20"]]')
+    rules.write_text(
+        'branches = ["01", "20"]\nexcluded_users = ["ANA1"]\nbranch_by_login = [["01", "1", "20"]]'
+    )
     command = f"disbursement_board --source {bank} --as-of 2026-03-10 --settings {rules}"
     assert main([*command.split(), "--excluded-users", "X", "--save", str(tmp_path / "board")]) == 0
     board = spark.read.parquet(str(tmp_path / "board"))

@@ -87,7 +87,9 @@ def test_projections_are_cleared_once_a_day_unless_cancelled(spark, bank, out, s
 
     def reset(day: int, **options) -> list:
         settings = replace(DEFAULTS, as_of=date(2026, 11, day))
-        return values(jobs.reset_projections(spark, bank, out, settings=settings, **options), "input1")
+        return values(
+            jobs.reset_projections(spark, bank, out, settings=settings, **options), "input1"
+        )
 
     assert reset(16, keep_inputs=True) == reset(16) == ["1", "2", "3"]
     with stop_before_commit("reset_projections"), pytest.raises(OSError):

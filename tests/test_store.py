@@ -108,6 +108,8 @@ def test_branch_sheets_are_ordered_files_that_keep_text_intact(spark, store):
     assert [folder.name for folder in folders] == [f"branch={code}" for code in DEFAULTS.branches]
     files = sorted(path for path in files_under(store.path) if path.suffix == ".csv")
     assert len(files) > 1 and {path.parent for path in files} == {folders[0]}
-    records = [row for path in files for row in csv.DictReader(path.open(newline="", encoding="utf-8"))]
+    records = [
+        row for path in files for row in csv.DictReader(path.open(newline="", encoding="utf-8"))
+    ]
     assert [int(record["line"]) for record in records] == list(range(1, 291))
     assert "branch" not in records[0]

@@ -33,7 +33,8 @@ STREAMS = {
 
 def in_thirds(rows: list[dict], column: str) -> list[list[dict]]:
     keys = sorted({str(row[column]) for row in rows})
-    return [[row for row in rows if 3 * keys.index(str(row[column])) // len(keys) == n] for n in range(3)]
+    third_of = {key: 3 * index // len(keys) for index, key in enumerate(keys)}
+    return [[row for row in rows if third_of[str(row[column])] == n] for n in range(3)]
 
 
 def forget_last_batch(out: Path) -> None:
@@ -71,7 +72,9 @@ def test_batches_restarts_and_a_replay_give_the_same_result(interrupted_runs, na
 
 def test_board_state_is_released_and_a_loan_dated_ahead_closes_no_day(spark, bank, out):
     bank.staffed()
-    for number, (granted, posted) in enumerate([(2, "02 09:00"), (25, "17 09:00"), (17, "17 09:00")]):
+    for number, (granted, posted) in enumerate(
+        [(2, "02 09:00"), (25, "17 09:00"), (17, "17 09:00")]
+    ):
         times = dict(granted_at=f"2026-11-{granted:02d} 08:00", posted_at=f"2026-11-{posted}")
         bank.lend(dict(note_id=number, **times))
     boards = jobs.live_board_stream(spark, str(bank), out, options=StreamOptions(files_per_batch=1))
@@ -84,8 +87,12 @@ def test_board_state_is_released_and_a_loan_dated_ahead_closes_no_day(spark, ban
 def test_a_tick_that_is_split_over_batches_gives_one_row(spark, bank, out):
     bank.staffed()
     for number, clock in enumerate(["08:00:00", "09:00:01", "09:02:00"]):
-        bank.lend(dict(note_id=number, granted_at="2026-11-17 08:00", posted_at=f"2026-11-17 {clock}"))
-    changes = jobs.board_changes_stream(spark, str(bank), out, options=StreamOptions(files_per_batch=1))
+        bank.lend(
+            dict(note_id=number, granted_at="2026-11-17 08:00", posted_at=f"2026-11-17 {clock}")
+        )
+    changes = jobs.board_changes_stream(
+        spark, str(bank), out, options=StreamOptions(files_per_batch=1)
+    )
     assert values(changes, "loan_count", "delta_count") == [(1, 0), (3, 2)]
 
 

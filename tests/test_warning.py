@@ -50,7 +50,9 @@ def test_scoring_runs_keep_the_first_date_and_take_the_latest_probability(spark,
 def test_merging_month_by_month_equals_merging_at_once(spark, sample_data, out):
     folder = sample_data / "sf0.001"
     for as_of in (date(2026, 3, 31), date(2026, 8, 31), DEFAULTS.as_of, DEFAULTS.as_of):
-        stepwise = jobs.alert_history_merge(spark, folder, out, settings=replace(DEFAULTS, as_of=as_of))
+        stepwise = jobs.alert_history_merge(
+            spark, folder, out, settings=replace(DEFAULTS, as_of=as_of)
+        )
     assert values(stepwise) == values(jobs.alert_history_merge(spark, folder)) != []
 
 
@@ -83,7 +85,9 @@ def test_walk_forward_chooses_and_saves_the_model_with_the_smaller_error(spark,
     best = both.groupby("model").error.mean().idxmin()
     assert (both.chosen == (both.model == best)).all()
     (saved,) = (Path(out) / MODEL_FOLDER).iterdir()
-    assert isinstance(load_model(spark, saved), {"linear": LinearModel, "trees": TreeEnsemble}[best])
+    assert isinstance(
+        load_model(spark, saved), {"linear": LinearModel, "trees": TreeEnsemble}[best]
+    )
 
     figures = Store(spark, out).table(MODEL_TESTS).read().collect()
     assert len(figures) == 6
@@ -97,12 +101,15 @@ def test_calibration_is_the_best_rising_fit(spark, sample_data):
     folder = sample_data / "sf0.001"
     counts = examples(folder).groupby("score").label.agg(["size", "sum"])
     sizes, sums = (np.concatenate([[0], counts[name].cumsum()]) for name in ("size", "sum"))
+
+    def least_mean(start: int, at: int) -> float:
+        return ((sums[at + 1 :] - sums[start]) / (sizes[at + 1 :] - sizes[start])).min()
+
     # The textbook formula: the greatest over all starts of the least mean over all ends.
-    best = [
-        max(((sums[at + 1 :] - sums[start]) / (sizes[at + 1 :] - sizes[start])).min() for start in range(at + 1))
-        for at in range(len(counts))
-    ]
-    cents, sizes_found, positives, calibrated = zip(*values(jobs.warning_score_calibration(spark, folder)))
+    best = [max(least_mean(start, at) for start in range(at + 1)) for at in range(len(counts))]
+    cents, sizes_found, positives, calibrated = zip(
+        *values(jobs.warning_score_calibration(spark, folder))
+    )
     assert list(cents) == [round(score * 100) for score in counts.index]
     assert (list(sizes_found), list(positives)) == (list(counts["size"]), list(counts["sum"]))
     assert calibrated == pytest.approx(best)
@@ -113,7 +120,8 @@ def test_reasons_are_the_largest_upward_pushes(spark, bank):
     inputs = [Input("rate"), Input("dpd"), Input("restructured", "equals", "SI"), Input("income")]
     model = LinearModel(inputs, -4.0, [0.1, -0.1, 1.0, 1.0], [30.0, 1.0, 0.25, 0.0])
     reasons = jobs.alert_reasons(spark, bank, model=model)
-    assert values(reasons, "note_id", "position", "feature", "value", "contribution", "odds_factor") == [
+    explanation = ("position", "feature", "value", "contribution", "odds_factor")
+    assert values(reasons, "note_id", *explanation) == [
         ("A", 1, "rate", "60.0", 3.0, pytest.approx(math.exp(3))),
         ("A", 2, "restructured", "SI", 0.75, pytest.approx(math.exp(0.75))),
     ]

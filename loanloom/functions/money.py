@@ -60,5 +60,17 @@ def typed_number(text: Column) -> Column:
 
     Commas only ever group digits, so '12,5' is 125, and 'S/. 1,200' is 0.12.
     """
-    digits = F.replace(F.translate(text, ", ", ""), F.lit(CURRENCY_SIGN))
-    return or_zero(parse_money(digits))
+    return or_zero(parse_money(_bare_number(text)))
+
+
+def typing_doubt(text: Column) -> Column:
+    """Why ``typed_number`` has probably misread a non-empty text; null if nothing suggests so."""
+    return (
+        F.when((text != "") & parse_money(_bare_number(text)).isNull(), "unreadable")
+        .when(text.contains(f"{CURRENCY_SIGN}."), "currency_dot")
+        .when(text.rlike(r",\d\d?\z"), "decimal_comma")
+    )
+
+
+def _bare_number(text: Column) -> Column:
+    return F.replace(F.translate(text, ", ", ""), F.lit(CURRENCY_SIGN))

@@ -52,6 +52,7 @@ from loanloom.plans.portfolio.histories import (
 from loanloom.plans.portfolio.snapshot import live_portfolio, risk_history_backfill, risk_snapshot
 from loanloom.plans.portfolio.transitions import arrears_forecast, roll_rates, vintage_curves
 from loanloom.plans.quality.audits import source_integrity_audit, warehouse_reconciliation
+from loanloom.plans.quality.blind_spots import misread_goal_numbers, stale_alerts, unwatched_loans
 from loanloom.plans.refresh import refresh_all_jobs
 from loanloom.plans.sheets.attainment import daily_goal_attainment, monthly_goal_attainment
 from loanloom.plans.sheets.books import sheet_row_validation
@@ -128,6 +129,7 @@ __all__ = [
     "loans_missing_from_board",
     "member_contacts",
     "member_exposure",
+    "misread_goal_numbers",
     "monthly_goal_attainment",
     "monthly_goal_history",
     "officer_assignment_history",
@@ -154,11 +156,13 @@ __all__ = [
     "sheet_load_stream",
     "sheet_row_validation",
     "source_integrity_audit",
+    "stale_alerts",
     "term_deposits_current_interest",
     "term_deposits_refresh",
     "top_debtors_per_officer",
     "tree_model_scoring",
     "unmatched_insurance_names",
+    "unwatched_loans",
     "vintage_curves",
     "warehouse_reconciliation",
     "warning_coverage",

@@ -68,9 +68,7 @@ def store_disbursement_board(
 
 
 def inclusive_loan_keys(loans: DataFrame, settings: Settings) -> DataFrame:
-    """The keys of the loans of inclusive products that were granted by the business date."""
-    inclusive = F.col("product_code").isin(*settings.inclusive_products)
-    return loans.where(inclusive & (day_of("granted_at") <= settings.as_of)).select(LOAN_KEY)
+    return loans.where(F.col("product_code").isin(*settings.inclusive_products)).select(LOAN_KEY)
 
 
 def active_officer_branches(officers: DataFrame, settings: Settings) -> DataFrame:
@@ -83,9 +81,9 @@ def inclusive_loans(
 ) -> DataFrame:
     """Month-to-date count of inclusive-product loans per branch, published when it changed."""
     tables = open_tables(spark, source)
-    this_month = tables["loans"].where(day_of("granted_at") >= settings.as_of.replace(day=1))
+    month_to_date = day_of("granted_at").between(settings.as_of.replace(day=1), settings.as_of)
     placed = (
-        inclusive_loan_keys(this_month, settings)
+        inclusive_loan_keys(tables["loans"].where(month_to_date), settings)
         .join(grant_month_rows(current_snapshot(tables, settings)), LOAN_KEY)
         .join(active_officer_branches(tables["officers"], settings), "officer_id")
     )

@@ -12,8 +12,19 @@ from loanloom.functions.messages import tagged_member
 from loanloom.models import Model
 from loanloom.plans.collections.annotations import with_promise_and_alert
 from loanloom.plans.collections.feed import publish_feeds
-from loanloom.plans.collections.payment_log import PAYMENT_LOG, describe_payments, log_payments
-from loanloom.plans.collections.polls import LISTED_SCHEMA, as_payments, listed_notes
+from loanloom.plans.collections.payment_log import (
+    PAYMENT_LOG,
+    describe_payments,
+    log_payments,
+    not_logged_since,
+)
+from loanloom.plans.collections.polls import (
+    LISTED_SCHEMA,
+    Worklist,
+    as_payments,
+    first_worklist,
+    poll_times,
+)
 from loanloom.plans.collections.promises import PROMISES, save_promises
 from loanloom.plans.collections.worklist import worklist_rows
 from loanloom.plans.loanbook import main_rows
@@ -99,14 +110,15 @@ def run_collections(
         return no_rows(spark, _SUMMARY_SCHEMA)
 
     balances = fresh.groupBy("note_id").agg(F.max("balance").alias("remaining"))
-    found = as_payments(previous.join(balances, "note_id", "left"), local_time(run_at))
+    found = as_payments(previous.notes.join(balances, "note_id", "left"), local_time(run_at))
     worklist, payments = concurrently(
         spark, lambda: _annotated(fresh, store), lambda: _annotated(found, store)
     )
 
+    described = describe_payments(payments, tables["members"])
     logged, *_ = concurrently(
         spark,
-        lambda: _log_and_show(describe_payments(payments, tables["members"]), store, settings),
+        lambda: _log_and_show(described, previous.taken_at, store, settings),
         lambda: _publish_worklist(worklist, store, settings),
         lambda: _publish_alerts(store, settings),
     )
@@ -126,17 +138,13 @@ def run_collections(
 
 def _previous_worklist(
     tables: Tables, past: Table, run_at: datetime, settings: Settings
-) -> DataFrame:
+) -> Worklist:
     """The newest list from before this run: an earlier run's, or a poll's if that is later."""
     last_run = [run for run in past.partitions if run < run_at.strftime(_RUN_NAME)][-1:]
-    polls = tables["arrears_polls"].where(F.col("polled_at") < local_time(run_at))
-    if last_run:
-        last_run_at = datetime.strptime(last_run[0], _RUN_NAME)
-        polls = polls.where(F.col("polled_at") > local_time(last_run_at))
-    polled = materialize(listed_notes(polls, tables["officers"], settings))
-    if last_poll := polled.agg(F.max("polled_at")).first()[0]:
-        return polled.where(F.col("polled_at") == local_time(last_poll))
-    return past.read(last_run)
+    last_run_at = datetime.strptime(last_run[0], _RUN_NAME) if last_run else datetime.min
+    since = [polled_at for polled_at in poll_times(tables) if last_run_at < polled_at < run_at]
+    polled = first_worklist(tables, reversed(since), settings)
+    return polled or Worklist(last_run_at, past.read(last_run))
 
 
 def _annotated(rows: DataFrame, store: Store) -> DataFrame:
@@ -145,9 +153,9 @@ def _annotated(rows: DataFrame, store: Store) -> DataFrame:
     return materialize(known.select(*rows.columns, "promise", "promise_date", warned))
 
 
-def _log_and_show(payments: DataFrame, store: Store, settings: Settings) -> int:
+def _log_and_show(payments: DataFrame, since: datetime, store: Store, settings: Settings) -> int:
     payment_log = store.table(PAYMENT_LOG)
-    logged = log_payments(payments, payment_log)
+    logged = log_payments(not_logged_since(payments, payment_log, since), payment_log)
     publish_feeds(payment_log.read([settings.yesterday, settings.as_of]), store, settings)
     return logged
 

@@ -1,11 +1,12 @@
 """The append-only log in which every detected payment appears once."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import day_of
+from loanloom.functions.dates import day_of, local_time
 from loanloom.functions.messages import payment_text
 from loanloom.functions.text import blank_if_word, short_name
 from loanloom.operators.joins import latest_as_of
@@ -36,6 +37,18 @@ def describe_payments(payments: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def not_logged_since(payments: DataFrame, payment_log: Table, since: datetime) -> DataFrame:
+    """Leave out payments that were logged after the worklist of ``since`` was taken.
+
+    A run that stops after logging leaves that worklist in force, so the next run finds the same
+    payments again, perhaps on another day.
+    """
+    days = [day for day in payment_log.partitions if day >= since.date().isoformat()]
+    logged = payment_log.read(days).where(F.col("polled_at") > local_time(since))
+    keys = ("note_id", "paid", "remaining")
+    return payments.join(logged, [payments[key].eqNullSafe(logged[key]) for key in keys], "anti")
+
+
 def log_payments(
     payments: DataFrame,
     payment_log: Table,

@@ -4,9 +4,14 @@ The core system reports no payments. They are inferred: a note that left the wor
 full, and one whose balance fell paid in part.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.dates import local_time
 from loanloom.functions.loans import in_potential_arrears
 from loanloom.functions.money import MONEY
 from loanloom.plans.loanbook import open_main_rows, roster
@@ -18,6 +23,11 @@ LISTED_SCHEMA = """polled_at timestamp_ntz, note_id string, account_id string, o
     branch string, balance decimal(18,2), dpd int"""
 
 
+class Worklist(NamedTuple):
+    taken_at: datetime
+    notes: DataFrame
+
+
 def collectors(officers: DataFrame, settings: Settings) -> DataFrame:
     """The officers whose notes go on the worklist, with their branch label."""
     both_roles = F.col("credit_officer") & F.col("analyst")
@@ -39,6 +49,24 @@ def all_worklists(tables: Tables, settings: Settings) -> DataFrame:
     return materialize(listed_notes(tables["arrears_polls"], tables["officers"], settings))
 
 
+def poll_times(tables: Tables) -> list[datetime]:
+    """When the polls were taken, in order. There are a few a day."""
+    distinct = tables["arrears_polls"].select("polled_at").distinct()
+    return sorted(row.polled_at for row in distinct.collect())
+
+
+def first_worklist(
+    tables: Tables, times: Iterable[datetime], settings: Settings
+) -> Worklist | None:
+    """The first of the given polls that lists anybody. The others are not read."""
+    for polled_at in times:
+        poll = tables["arrears_polls"].where(F.col("polled_at") == local_time(polled_at))
+        notes = materialize(listed_notes(poll, tables["officers"], settings))
+        if not notes.isEmpty():
+            return Worklist(polled_at, notes)
+    return None
+
+
 def poll_calendar(listed: DataFrame) -> DataFrame:
     """Each poll's ``poll_no`` and ``next_poll``.
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import local_time
 from loanloom.functions.loans import in_potential_arrears, is_late, overdue_amount
 from loanloom.functions.members import PHONE_COLUMNS, phone_list, phone_text
 from loanloom.functions.text import or_blank
 from loanloom.operators.keyed import top_rows
 from loanloom.operators.ordering import with_rank
-from loanloom.plans.collections.polls import listed_notes
+from loanloom.plans.collections.polls import first_worklist, poll_times
 from loanloom.plans.loanbook import (
     LOAN_KEY,
     current_snapshot,
@@ -18,7 +17,6 @@ from loanloom.plans.loanbook import (
     open_main_rows,
     with_product,
 )
-from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.store import Store, TableSpec
@@ -81,12 +79,15 @@ def export_worklist(listed: DataFrame, members: DataFrame, sheets: BranchSheets)
 def branch_worklist_export(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export the opening worklist per branch, replace it by the latest, and read the files back."""
+    """Replace each branch's exported worklist by the latest one, and read the files back.
+
+    A folder that holds no export yet is opened with the earliest worklist.
+    """
     tables = open_tables(spark, source)
     sheets = BranchSheets(Store(spark, out), BRANCH_WORKLISTS, settings)
-    listed = materialize(listed_notes(tables["arrears_polls"], tables["officers"], settings))
-    first_and_last = listed.agg(F.min("polled_at"), F.max("polled_at")).first()
-    for polled_at in filter(None, dict.fromkeys(first_and_last)):
-        poll = listed.where(F.col("polled_at") == local_time(polled_at))
-        export_worklist(poll, tables["members"], sheets)
+    oldest_first = poll_times(tables)
+    newest_first = oldest_first[::-1]
+    for times in [newest_first] if sheets.exists else [oldest_first, newest_first]:
+        if worklist := first_worklist(tables, times, settings):
+            export_worklist(worklist.notes, tables["members"], sheets)
     return sheets.read()

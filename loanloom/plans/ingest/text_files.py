@@ -12,7 +12,7 @@ from loanloom.functions.money import or_zero, parse_double, parse_money
 from loanloom.functions.text import or_blank
 from loanloom.operators.ordering import with_row_number
 from loanloom.plans.loanbook import LOAN_KEY
-from loanloom.sources.delimited import CHECKED_HEADER_OPTIONS, READ_OPTIONS
+from loanloom.sources.delimited import EXTRACT_OPTIONS, READ_OPTIONS
 from loanloom.sources.schemas import SOURCE_SCHEMAS, column_types
 from loanloom.sources.store import Store, TableSpec
 
@@ -95,11 +95,11 @@ def ingest_workbook(
 def ingest_loan_extract(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Store a text extract of the loans, usable and rejected rows apart, and return both.
 
-    The files have a header and the columns of the loan table. No fault stops the job: a number
-    that cannot be read becomes null, and a row whose key cannot be read is rejected.
+    The files have a header with the loan table's columns, and one loan per line. No fault stops
+    the job: an unreadable number becomes null, and a row with an unreadable key is rejected.
     """
     types = column_types(SOURCE_SCHEMAS["loans"])
-    reader = spark.read.schema(_all_text(list(types))).options(**CHECKED_HEADER_OPTIONS)
+    reader = spark.read.schema(_all_text(list(types))).options(**EXTRACT_OPTIONS)
     records = reader.csv(str(source))
 
     parsed = {name: _parse(F.col(name), sql_type) for name, sql_type in types.items()}

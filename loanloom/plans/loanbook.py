@@ -15,6 +15,7 @@ from loanloom.functions.members import PHONE_COLUMNS, borrower_name
 from loanloom.functions.money import money_total, total
 from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
+from loanloom.operators.joins import attach
 from loanloom.operators.keyed import keep_last
 from loanloom.settings import Settings
 from loanloom.sources.tables import Tables
@@ -71,6 +72,11 @@ def member_profiles(members: DataFrame) -> DataFrame:
     return members.select("account_id", name, *PHONE_COLUMNS, "joined", "activity")
 
 
+def loan_terms(tables: Tables) -> DataFrame:
+    """Each loan's key and what was agreed for it, without today's balance."""
+    return tables["loans"].select(*LOAN_KEY, *LOAN_TERMS)
+
+
 def has_balance() -> Column:
     return F.col("balance") > 0
 
@@ -140,13 +146,13 @@ def live_rows(snapshots: DataFrame, tables: Tables, settings: Settings) -> DataF
     As in the core system's own reports, the loan is found by note number alone: a reused number
     multiplies the row, and so does a repeated snapshot row. ``granted_at`` is the loan's.
     """
-    analysts = roster(tables["officers"], settings).where("analyst")
     loans = tables["loans"].where(has_balance()).select("note_id", "granted_at", *LOAN_TERMS)
+    # Loans come first: a filter on the score then thins the rows out before the other joins.
     return (
         snapshots.where(has_balance())
         .drop("granted_at")
-        .join(analysts, "officer_id")
         .join(loans, "note_id")
+        .join(roster(tables["officers"], settings).where("analyst"), "officer_id")
         .join(member_profiles(tables["members"]), "account_id")
     )
 

@@ -37,17 +37,18 @@ def portfolio_at_risk(
         "potential_balance": status == POTENTIAL_ARREARS,
         "balance_150": F.col("dpd") > 150,
     }
-    keys = ["period", "branch", "product_code"]
-    # Subtotals are rolled up from these few cells rather than from the notes.
-    cells = (
-        with_branch(open_main_rows(tables["loan_months"]), tables["officers"], settings)
+    # Notes are summed per officer first, so that no officer is a hot key in the branch lookup.
+    per_officer = (
+        open_main_rows(tables["loan_months"])
         .fillna({"product_code": "none"})
-        .groupBy(keys)
+        .groupBy("period", "officer_id", "product_code")
         .agg(
             F.count("*").alias("notes"),
             *(money_total("balance", where).alias(name) for name, where in parts.items()),
         )
     )
+    keys = ["period", "branch", "product_code"]
+    cells = with_branch(per_officer, tables["officers"], settings)
     levels = cells.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         F.sum("notes").alias("notes"), *(money_total(name).alias(name) for name in parts)
     )

@@ -41,11 +41,10 @@ def arrears_forecast(
     This is a Markov chain per branch, started from the last closed month; no new loans enter.
     """
     tables, start = open_tables(spark, source), settings.months_back(1)
-    counts = (
-        with_branch(_moves(tables, settings, through=start), tables["officers"], settings)
-        .groupBy("branch", "from_status", "to_status", (F.col("period") == start).alias("at_start"))
-        .count()
-    )
+    at_start = (F.col("period") == start).alias("at_start")
+    moves = _moves(tables, settings, through=start)
+    per_officer = moves.groupBy("officer_id", "from_status", "to_status", at_start).count()
+    counts = with_branch(per_officer, tables["officers"], settings)
 
     def notes(state: str, condition: Column) -> Column:
         return total(F.when((F.col("from_status") == state) & condition, F.col("count")))

@@ -69,7 +69,7 @@ def warehouse_reconciliation(
 def _check(
     name: str, rows: DataFrame, keys: list[str], is_bad: Column, others: DataFrame | None = None
 ) -> DataFrame:
-    """Count the rows whose key is bad, judged by its ``rows`` and its ``matches`` in ``others``.
+    """Count the rows whose key is bad, going by its ``rows`` and its ``matches`` in ``others``.
 
     Both sides are counted per key in one aggregation: a join would suffer from the very repeats
     that are being looked for.

@@ -19,7 +19,7 @@ def daily_goal_attainment(
 ) -> DataFrame:
     """Each branch's disbursements of a day against its last goal and projection for that day."""
     tables = open_tables(spark, source)
-    typed = DAILY_GOALS.judged_rows(tables["sheet_rows"]).where(F.col("verdict") == ACCEPTED)
+    typed = DAILY_GOALS.classified_rows(tables["sheet_rows"]).where(F.col("verdict") == ACCEPTED)
     goals = _last_entries(DAILY_GOALS, typed, "day", day_of("read_at"), settings)
     amount = or_zero("loan_amount")
     return goals.join(_disbursed_per_day(tables, settings), ["day", "branch"], "left").select(

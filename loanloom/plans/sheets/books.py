@@ -28,7 +28,7 @@ REJECTED = ("off_date", "off_period")
 class Book:
     """A book and the table that it is loaded into.
 
-    ``judge`` gives each row a ``verdict``, and as ``target`` the day or period of its read.
+    ``classify`` gives each row a ``verdict``, and as ``target`` the day or period of its read.
     """
 
     name: str
@@ -37,7 +37,7 @@ class Book:
     target_type: str
     text_cells: Mapping[str, int]
     number_cells: Mapping[str, int]
-    judge: Callable[[DataFrame], DataFrame]
+    classify: Callable[[DataFrame], DataFrame]
 
     @property
     def table(self) -> TableSpec:
@@ -54,19 +54,19 @@ class Book:
         texts = {name: cell(index) for name, index in self.text_cells.items()}
         return texts | {name: typed_number(cell(i)) for name, i in self.number_cells.items()}
 
-    def judged_rows(self, sheet_rows: DataFrame) -> DataFrame:
-        return self.judge(sheet_rows.where(F.col("book") == self.name))
+    def classified_rows(self, sheet_rows: DataFrame) -> DataFrame:
+        return self.classify(sheet_rows.where(F.col("book") == self.name))
 
     def data_rows(self, sheet_rows: DataFrame) -> DataFrame:
-        return self.judged_rows(sheet_rows).where(is_data())
+        return self.classified_rows(sheet_rows).where(is_data())
 
 
 def is_data() -> Column:
-    """Whether a judged row holds data, be it for the right date or not."""
+    """Whether a classified row holds data, be it for the right date or not."""
     return F.col("verdict").isin(ACCEPTED, *REJECTED)
 
 
-def _judge_daily_goals(rows: DataFrame) -> DataFrame:
+def _classify_daily_goals(rows: DataFrame) -> DataFrame:
     verdict = (
         F.when(cell(0) == "", "blank")
         .when(mentions(cell(0), TOTAL_MARK), "total")
@@ -77,7 +77,7 @@ def _judge_daily_goals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"verdict": verdict, "target": day_of("read_at").cast("string")})
 
 
-def _judge_monthly_goals(rows: DataFrame) -> DataFrame:
+def _classify_monthly_goals(rows: DataFrame) -> DataFrame:
     # Other tables follow on the same tab, so the total row ends the data.
     total_row = first_row_no(mentions(cell(2), TOTAL_MARK))
     verdict = (
@@ -92,7 +92,7 @@ def _judge_monthly_goals(rows: DataFrame) -> DataFrame:
     return marked.withColumn("verdict", verdict).drop("total_row")
 
 
-def _judge_managers(rows: DataFrame) -> DataFrame:
+def _classify_managers(rows: DataFrame) -> DataFrame:
     skipped = F.when(cell(0) == "", "blank").when(mentions(cell(0), CHIEF_MARK), "chief")
     marked = with_landmarks(rows, ["read_at"], target=_first_period(skipped.isNull()))
     return marked.withColumn("verdict", F.coalesce(skipped, _period_verdict()))
@@ -113,7 +113,7 @@ DAILY_GOALS = Book(
     target_type="date",
     text_cells={"branch_id": 1},
     number_cells={"count_goal": 2, "count_projection": 3, "amount_goal": 4, "amount_projection": 5},
-    judge=_judge_daily_goals,
+    classify=_classify_daily_goals,
 )
 MONTHLY_GOALS = Book(
     name="monthly_goals",
@@ -130,7 +130,7 @@ MONTHLY_GOALS = Book(
         "officers_adjusted": 8,
         "growth_adjusted": 10,
     },
-    judge=_judge_monthly_goals,
+    classify=_classify_monthly_goals,
 )
 MANAGERS = Book(
     name="managers",
@@ -139,7 +139,7 @@ MANAGERS = Book(
     target_type="string",
     text_cells={"branch_id": 1, "name": 3, "mobile": 8, "personal_email": 9, "work_email": 12},
     number_cells={},
-    judge=_judge_managers,
+    classify=_classify_managers,
 )
 BOOKS = (DAILY_GOALS, MONTHLY_GOALS, MANAGERS)
 
@@ -147,5 +147,5 @@ BOOKS = (DAILY_GOALS, MONTHLY_GOALS, MANAGERS)
 def sheet_row_validation(spark: SparkSession, source: Source) -> DataFrame:
     """For every row of the goal and manager books: whether the loads can use it, or why not."""
     sheet_rows = open_tables(spark, source)["sheet_rows"]
-    judged = reduce(DataFrame.unionByName, (book.judged_rows(sheet_rows) for book in BOOKS))
-    return judged.select("book", "tab", "read_at", "row_no", "verdict")
+    classified = reduce(DataFrame.unionByName, (book.classified_rows(sheet_rows) for book in BOOKS))
+    return classified.select("book", "tab", "read_at", "row_no", "verdict")

@@ -27,12 +27,12 @@ SHEET_FINGERPRINTS = TableSpec(
 
 
 @dataclass(frozen=True)
-class Review:
+class Comparison:
     """The outcome of comparing a book's new reads.
 
     ``reads`` has one row per read, with ``data_rows``, its ``target`` if it has accepted rows,
     and an ``action``: 'empty', 'unchanged' or 'loaded'. ``bookmark`` is what to store with the
-    load, for the next review to start from; it is None when there were no new reads.
+    load, for the next comparison to start from; it is None when there were no new reads.
     """
 
     rows: DataFrame
@@ -47,22 +47,22 @@ class Review:
 
 
 def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Mapping[str, object]) -> DataFrame:
-    """The judged, fixed-width rows of the reads after the bookmark.
+    """The classified, fixed-width rows of the reads after the bookmark.
 
     Within a read, ``data_line`` numbers the data rows and ``line`` the accepted ones.
     """
     counted = {"data_line": is_data(), "line": F.col("verdict") == ACCEPTED}
     unseen = sheet_rows.where(later_than("read_at", bookmark.get("last_read")))
-    judged = book.judged_rows(unseen).withColumn("cells", fixed_width(book.width))
+    classified = book.classified_rows(unseen).withColumn("cells", fixed_width(book.width))
     earlier = {name: sum_before(counts.cast("int")) for name, counts in counted.items()}
     lines = {name: F.when(counts, F.col(name) + 1) for name, counts in counted.items()}
-    numbered = with_running(judged, ["read_at"], ["row_no", "tab"], earlier, row_block())
+    numbered = with_running(classified, ["read_at"], ["row_no", "tab"], earlier, row_block())
     return materialize(numbered.withColumns(lines))
 
 
-def review_reads(
+def compare_reads(
     rows: DataFrame, bookmark: Mapping[str, object], *, by: str = "data_line", force: bool = False
-) -> Review:
+) -> Comparison:
     """Compare each read after the bookmark with the last loaded one.
 
     A read's content is its rows that are numbered in the column ``by``. With ``force``, a read
@@ -94,11 +94,11 @@ def review_reads(
         F.sum(F.col("data_rows") - F.col("accepted_rows")),
     ).first()
     if last_read is None:
-        return Review(rows, reads, None, 0, 0)
+        return Comparison(rows, reads, None, 0, 0)
     advanced = {"last_read": last_read.isoformat(), "loads": bookmark.get("loads", 0) + changes}
     if last_load:
         advanced |= {"last_load": last_load.read_at.isoformat(), "digest": last_load.digest}
-    return Review(rows, reads, advanced, changes, rejects)
+    return Comparison(rows, reads, advanced, changes, rejects)
 
 
 def sheet_change_detection(

@@ -14,7 +14,7 @@ from loanloom.functions.dates import later_than, local_time
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import sum_before
 from loanloom.plans.sheets.books import DAILY_GOALS, MANAGERS, MONTHLY_GOALS, REJECTED, Book
-from loanloom.plans.sheets.changes import Review, numbered_rows, review_reads
+from loanloom.plans.sheets.changes import Comparison, numbered_rows, compare_reads
 from loanloom.session import concurrently
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, Table, TableSpec
@@ -60,7 +60,7 @@ def load_daily_goals(
         seen_last = local_time(datetime.fromisoformat(bookmark["last_read"]))
         sheet_rows, bookmark = sheet_rows.where(F.col("read_at") >= seen_last), {}
     rows = numbered_rows(DAILY_GOALS, sheet_rows, bookmark)
-    return apply_review(DAILY_GOALS, review_reads(rows, bookmark, by="line", force=force), store)
+    return load_changes(DAILY_GOALS, compare_reads(rows, bookmark, by="line", force=force), store)
 
 
 def load_monthly_goals(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -81,58 +81,58 @@ def monthly_goal_history(spark: SparkSession, source: Source, out: str | None =
     return history.read()
 
 
-def apply_review(book: Book, review: Review, store: Store) -> DataFrame:
-    """Load the changed reads of a review into the book's table, and return the table.
+def load_changes(book: Book, comparison: Comparison, store: Store) -> DataFrame:
+    """Load the changed reads of a comparison into the book's table, and return the table.
 
     The fingerprint is saved by the very commit that publishes the rows, and that commit comes
-    last. After a failure the same reads are reviewed again, and nothing is appended twice.
+    last. After a failure the same reads are compared again, and nothing is appended twice.
     """
     table = store.table(book.table)
-    if review.bookmark is None:
+    if comparison.bookmark is None:
         return table.read()
 
     side_outputs = []
-    if review.rejects:
-        side_outputs.append(lambda: _append_rejects(review, store.table(rejects_of(book))))
+    if comparison.rejects:
+        side_outputs.append(lambda: _append_rejects(comparison, store.table(rejects_of(book))))
     if book is MONTHLY_GOALS:
-        side_outputs.append(lambda: _append_versions(review.rows, store.table(GOAL_HISTORY)))
+        side_outputs.append(lambda: _append_versions(comparison.rows, store.table(GOAL_HISTORY)))
     concurrently(store.spark, *side_outputs)
 
     loaded = 0
-    if review.changes:
-        loaded = table.replace_partitions(_rows_in_force(book, review), **review.bookmark)
+    if comparison.changes:
+        loaded = table.replace_partitions(_rows_in_force(book, comparison), **comparison.bookmark)
     else:
-        table.record(**review.bookmark)
-    log.info("%s: loaded %d rows and rejected %d", book.name, loaded, review.rejects)
+        table.record(**comparison.bookmark)
+    log.info("%s: loaded %d rows and rejected %d", book.name, loaded, comparison.rejects)
     return table.read()
 
 
 def _load(book: Book, sheet_rows: DataFrame, store: Store) -> DataFrame:
     bookmark = store.table(book.table).notes
-    review = review_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
-    return apply_review(book, review, store)
+    comparison = compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
+    return load_changes(book, comparison, store)
 
 
-def _rows_in_force(book: Book, review: Review) -> DataFrame:
+def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
     """The accepted rows of the last changed read of each day or period."""
-    targeted = review.changed_reads.where(F.col("target") != "")
+    targeted = comparison.changed_reads.where(F.col("target") != "")
     last_reads = targeted.groupBy("target").agg(F.max("read_at").alias("read_at"))
-    accepted = review.rows.dropna(subset="line").join(last_reads, "read_at", "left_semi")
+    accepted = comparison.rows.dropna(subset="line").join(last_reads, "read_at", "left_semi")
     return accepted.withColumns({book.target: F.col("target"), **book.columns()})
 
 
-def _append_rejects(review: Review, rejects: Table) -> None:
+def _append_rejects(comparison: Comparison, rejects: Table) -> None:
     unseen = later_than("read_at", rejects.notes.get("last_read"))
-    rejected = review.rows.where(unseen & F.col("verdict").isin(*REJECTED))
-    rejects.append(rejected, last_read=review.bookmark["last_read"])
+    rejected = comparison.rows.where(unseen & F.col("verdict").isin(*REJECTED))
+    rejects.append(rejected, last_read=comparison.bookmark["last_read"])
 
 
 def _append_versions(rows: DataFrame, history: Table) -> None:
     bookmark = history.notes
-    review = review_reads(rows, bookmark)
-    if not review.changes:
+    comparison = compare_reads(rows, bookmark)
+    if not comparison.changes:
         return
-    changes = review.changed_reads.select("book", "read_at")
+    changes = comparison.changed_reads.select("book", "read_at")
     versions = along_reads(changes, ["book"], earlier=sum_before(F.lit(1)))
     lines = rows.dropna(subset="data_line").join(versions, "read_at")
     history.append(
@@ -142,5 +142,5 @@ def _append_versions(rows: DataFrame, history: Table) -> None:
             F.col("read_at").alias("changed_at"),
             "cells",
         ),
-        **review.bookmark,
+        **comparison.bookmark,
     )

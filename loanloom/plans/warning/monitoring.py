@@ -10,7 +10,7 @@ from loanloom.functions.money import money_total, ratio, total
 from loanloom.models import Model, supplied_model
 from loanloom.models.quality import score_histogram, score_quality
 from loanloom.operators.ordering import group_sum, sum_before, with_running
-from loanloom.plans.loanbook import LOAN_KEY, current_snapshot, open_main_rows, roster
+from loanloom.plans.loanbook import LOAN_KEY, current_snapshot, loan_terms, open_main_rows, roster
 from loanloom.plans.warning.alerts import alerts_in
 from loanloom.plans.warning.training import labelled_examples
 from loanloom.session import materialize
@@ -73,7 +73,7 @@ def warning_coverage(
     warnings = (
         alerts_in(earlier, tables, model or supplied_model(), settings)
         .groupBy("note_id")
-        .agg(F.datediff(today, F.min("alerted_on")).alias("lead_days"))
+        .agg(F.datediff(today, F.min("scored_on")).alias("lead_days"))
     )
     return (
         open_main_rows(current_snapshot(tables, settings))
@@ -136,18 +136,17 @@ def warning_feature_drift(
 
 
 def _scored_examples(tables: Tables, settings: Settings) -> DataFrame:
-    examples = labelled_examples(tables, settings).withColumn("restructured", restructured())
-    return supplied_model().score(examples)
+    examples = labelled_examples(tables["loan_months"], loan_terms(tables), settings)
+    return supplied_model().score(examples.withColumn("restructured", restructured()))
 
 
 def _value_counts(tables: Tables, settings: Settings) -> DataFrame:
     """How many scorable main rows have each value, null included, per period and feature."""
-    terms = tables["loans"].select(*LOAN_KEY, "amount", "rate", "term")
     values = [F.col(name).cast("double").alias(name) for name in _WATCHED_FEATURES]
     return (
         open_main_rows(tables["loan_months"])
         .where(is_scorable(closing_day(F.col("period"), settings.as_of)))
-        .join(terms, LOAN_KEY)
+        .join(loan_terms(tables), LOAN_KEY)
         .unpivot("period", values, "feature", "value")
         .groupBy("period", "feature", "value")
         .count()

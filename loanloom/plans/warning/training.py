@@ -14,9 +14,9 @@ from loanloom.models.quality import score_quality
 from loanloom.operators.keyed import keep_last
 from loanloom.plans.loanbook import (
     LOAN_KEY,
-    LOAN_TERMS,
     current_snapshot,
     has_balance,
+    loan_terms,
     main_rows,
     member_profiles,
     neighbouring_month,
@@ -54,9 +54,9 @@ def last_labelled_period(settings: Settings) -> str:
     return settings.months_back(2)
 
 
-def labelled_examples(tables: Tables, settings: Settings) -> DataFrame:
-    """Scorable main rows with their own loan's terms; ``label`` is 1 if overdue a month later."""
-    closed_months = tables["loan_months"].where(F.col("period") < settings.period)
+def labelled_examples(snapshots: DataFrame, loans: DataFrame, settings: Settings) -> DataFrame:
+    """Scorable main rows joined to their own loan; ``label`` is 1 if overdue a month later."""
+    closed_months = snapshots.where(F.col("period") < settings.period)
     in_time = is_scorable(closing_day(F.col("period"), settings.as_of))
     return (
         main_rows(closed_months)
@@ -64,7 +64,7 @@ def labelled_examples(tables: Tables, settings: Settings) -> DataFrame:
         .where(has_balance() & in_time & F.col("outcome").isNotNull())
         .withColumn("label", F.when(F.col("outcome.overdue") > 0, 1).otherwise(0))
         .drop("outcome")
-        .join(tables["loans"].select(*LOAN_KEY, *LOAN_TERMS), LOAN_KEY)
+        .join(loans, LOAN_KEY)
     )
 
 
@@ -165,12 +165,11 @@ def alert_reasons(
 def _featured_examples(tables: Tables, settings: Settings) -> DataFrame:
     """Examples with the features that scoring uses; none of them looks past the example's month."""
     branches = roster(tables["officers"], settings).select("officer_id", "branch_id")
-    rows = (
-        with_product(labelled_examples(tables, settings), tables["products"])
-        .join(branches, "officer_id", "left")
-        .join(member_profiles(tables["members"]), "account_id", "left")
-    )
-    features = model_view(with_features(with_best_evaluation(rows, tables)))
+    # Member and evaluation go onto the loans, of which there are far fewer than examples.
+    loans = loan_terms(tables).join(member_profiles(tables["members"]), "account_id", "left")
+    rows = labelled_examples(tables["loan_months"], with_best_evaluation(loans, tables), settings)
+    rows = with_product(rows, tables["products"]).join(branches, "officer_id", "left")
+    features = model_view(with_features(rows))
     return materialize(
         features.select("period", "note_id", "label", *NUMBERS, *DERIVED_NUMBERS, *CATEGORIES)
     )

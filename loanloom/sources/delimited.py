@@ -12,8 +12,9 @@ WRITE_OPTIONS = _QUOTING | _LINE_FEEDS
 
 # Spark reads a quoted "" as null unless some other text is declared to mean null. This one is a
 # Unicode noncharacter, which no real text holds. An unquoted empty field is null either way.
-_READING = _QUOTING | {"multiLine": "true", "nullValue": chr(0xFFFF)}
+_READING = _QUOTING | {"nullValue": chr(0xFFFF)}
 
-READ_OPTIONS = _READING | _LINE_FEEDS
-# For another program's files: the header must name the columns, and shows how records end.
-CHECKED_HEADER_OPTIONS = _READING | {"header": "true", "enforceSchema": "false"}
+# For text that may hold line breaks. Such a file cannot be split, so each is read by one task.
+READ_OPTIONS = _READING | _LINE_FEEDS | {"multiLine": "true"}
+# For extracts of any size with one record per line, under a header that must name the columns.
+EXTRACT_OPTIONS = _READING | {"header": "true", "enforceSchema": "false"}

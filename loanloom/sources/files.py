@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -60,7 +61,11 @@ class OwnedFolders(Folder):
         self._own.add(name)
         return name
 
-    def discard_own(self, keep: set[str]) -> None:
-        for name in self._own - keep:
+    def discard(self, names: Iterable[str]) -> None:
+        """Remove those of the subfolders that this object named."""
+        for name in self._own.intersection(names):
             self._system.delete(self._at(name), True)
-        self._own &= keep
+            self._own.remove(name)
+
+    def discard_all_but(self, names: Iterable[str]) -> None:
+        self.discard(self._own.difference(names))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import logging
 import re
 from bisect import bisect_left
 from collections.abc import Iterable
@@ -29,8 +28,6 @@ from loanloom.session import fresh_folder
 from loanloom.sources.files import OwnedFolders
 from loanloom.sources.schemas import column_types, conform, no_rows
 
-log = logging.getLogger(__name__)
-
 Partition = str | date
 
 # Partition values can be hand-typed. One that makes no safe folder name is filed under its hash.
@@ -48,8 +45,20 @@ class TableSpec:
     open_ended: bool = False
 
 
+@dataclass(frozen=True)
+class _Version:
+    """Files that are written but not yet part of the table."""
+
+    name: str
+    schema: str
+    folders: dict[str, list[str]]
+    rows: int
+
+
 @dataclass(frozen=True)
 class _Commit:
+    """The whole table at one moment: its folders by partition, and the writers' notes."""
+
     schema: str
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -97,42 +106,51 @@ class Table:
     def replace(self, rows: DataFrame, *, unless_empty: bool = False, **notes: object) -> int:
         """Replace the whole table. With ``unless_empty``, no rows leave it as it is."""
         base = self._latest()
-        written, count = self._write(rows, base)
-        if count or not unless_empty:
-            self._commit(base, written.schema, written.folders, notes)
-        return count
+        new = self._write(rows, base)
+        if new.rows or not unless_empty:
+            self._commit(base, new.schema, new.folders, notes)
+        else:
+            self._files.discard([new.name])
+        return new.rows
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), **notes: object
     ) -> int:
         """Replace the partitions that ``rows`` has, and empty the listed ones that it has not."""
         base = self._latest()
-        written, count = self._write(rows, base)
+        new = self._write(rows, base)
         emptied = {_folder_name(value): [] for value in partitions}
-        self._commit(base, written.schema, base.folders | emptied | written.folders, notes)
-        return count
+        self._commit(base, new.schema, base.folders | emptied | new.folders, notes)
+        return new.rows
 
     def append(self, rows: DataFrame, **notes: object) -> int:
         """Add rows; the stored ones are not touched."""
         base = self._latest()
-        written, count = self._write(rows, base)
-        grown = {name: base.folders.get(name, []) + new for name, new in written.folders.items()}
-        self._commit(base, written.schema, base.folders | (grown if count else {}), notes)
-        return count
+        new = self._write(rows, base)
+        if new.rows or not base.number:
+            grown = {
+                name: base.folders.get(name, []) + added for name, added in new.folders.items()
+            }
+            self._commit(base, new.schema, base.folders | grown, notes)
+        else:
+            self._files.discard([new.name])
+            self.record(**notes)
+        return new.rows
 
     def record(self, **notes: object) -> None:
         """Update the notes and leave the rows as they are."""
         base = self._latest()
-        self._commit(base, base.schema, base.folders, notes)
+        if base.notes | notes != base.notes:
+            self._commit(base, base.schema, base.folders, notes)
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to clear."""
+        """Folders that the table does not use, for a retention policy to clear between runs."""
         unused = set(self._files.subfolders()) - self._latest().versions - {"_commits"}
         return [f"{self._files.path}/{name}" for name in sorted(unused)]
 
     def discard_superseded(self) -> None:
         """Remove the unused folders that this very object wrote; those of other runs stay."""
-        self._files.discard_own(keep=self._latest().versions)
+        self._files.discard_all_but(self._latest().versions)
 
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
@@ -150,14 +168,12 @@ class Table:
             for name in self._files.subfolders(version)
         }
 
-    def _write(self, rows: DataFrame, base: _Commit) -> tuple[_Commit, int]:
+    def _write(self, rows: DataFrame, base: _Commit) -> _Version:
         counter = Observation()
         rows = conform(rows, self.spec.schema, keep_others=self.spec.open_ended)
-        version = self._files.new_name(f"v{base.number + 1:08d}")
-        folders = self._save(rows.observe(counter, F.count("*").alias("rows")), version)
-        count = counter.get["rows"]
-        log.debug("%s: wrote %d rows to %s", self.spec.name, count, version)
-        return _Commit(rows.schema.toNullable().toDDL(), folders=folders), count
+        name = self._files.new_name(f"v{base.number + 1:08d}")
+        folders = self._save(rows.observe(counter, F.count("*").alias("rows")), name)
+        return _Version(name, rows.schema.toNullable().toDDL(), folders, counter.get["rows"])
 
     def _commit(self, base: _Commit, schema: str, folders: dict, notes: dict) -> None:
         commit = _Commit(schema, base.number + 1, folders, base.notes | notes)
@@ -187,12 +203,12 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows of a Parquet table that a job has stored, for reports and notebooks."""
         table = self.table(TableSpec(name, schema=""))
         if not table.exists:
             raise LookupError(f"no table {name} has been stored in {self.path}")
-        return table.read()
+        return table.read(partitions)
 
     def new_folder(self, name: str) -> str:
         """An unused folder for one more version of a set of files; later ones sort last."""

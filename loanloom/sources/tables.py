@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,17 @@ _PADDED_KEYS = ("note_id", "user_id")
 
 
 class Tables:
-    """The source tables by name, as in ``tables["loans"]``. A table is opened on first use."""
+    """The source tables by name, as in ``tables["loans"]``.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    A table is opened with ``read`` on first use and has its keys trimmed, unless it is given
+    among those that are ``clean`` already.
+    """
+
+    def __init__(
+        self, read: Callable[[str], DataFrame], clean: Mapping[str, DataFrame] | None = None
+    ):
         self._read = read
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(clean or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -2,4 +2,5 @@
 
 Each entry point works through the files that have arrived and returns its stored result. Run
 again with the same output folder, it carries on where it stopped, and loses and repeats nothing.
+The tables that a job does not stream are read as they stand when it starts.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import day_of, event_time, next_tick
+from loanloom.functions.dates import day_of, event_time, next_tick, period_of
 from loanloom.functions.money import money_total
 from loanloom.operators.branch_totals import branch_totals
 from loanloom.operators.keyed import upsert
@@ -18,7 +18,7 @@ from loanloom.plans.loanbook import (
 )
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
-from loanloom.sources.store import Store, TableSpec
+from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import open_tables, stream_table
 from loanloom.streaming.runner import (
     UNTIL_IDLE,
@@ -34,9 +34,7 @@ _ARRIVALS = """period string, board_date date, branch string, tick timestamp_ntz
 
 HOURLY_ARRIVALS = TableSpec("hourly_arrivals", _ARRIVALS, partition_by="period")
 DAILY_BOARDS = TableSpec(
-    "daily_boards",
-    "period string, board_date date, branch string, loan_count bigint, loan_amount decimal(28,2)",
-    partition_by="period",
+    "daily_boards", "board_date date, branch string, loan_count bigint, loan_amount decimal(28,2)"
 )
 BOARD_CHANGES = TableSpec(
     "board_changes",
@@ -45,7 +43,7 @@ BOARD_CHANGES = TableSpec(
     partition_by="period",
 )
 INCLUSIVE_COUNTS = TableSpec(
-    "inclusive_counts", "period string, branch string, inclusive_count bigint"
+    "inclusive_counts", "granted_on date, branch string, inclusive_count bigint"
 )
 
 # Snapshot rows of one loan are spread over this many state keys. It is part of the stream's
@@ -67,16 +65,16 @@ def live_board_stream(
     figures = {"loan_count": F.sum("new_count"), "loan_amount": money_total("new_amount")}
 
     def update_boards(arrivals: DataFrame, batch_id: int) -> None:
-        if periods := update_periods(hours, arrivals, batch_id, _merge_arrivals):
-            days = ["period", "board_date"]
-            boards.replace_partitions(
-                branch_totals(hours.read(periods), figures, settings, by=days, grand_total=True)
+        if update_periods(hours, arrivals, batch_id, _merge_arrivals):
+            # At most a row per hour and branch goes in, however many loans there are.
+            boards.replace(
+                branch_totals(hours.read(), figures, settings, by=["board_date"], grand_total=True)
             )
             boards.discard_superseded()
 
-    stream = _arrivals(spark, source, 3600, settings, options)
+    stream = _arrivals(source, hours, 3600, settings, options)
     run_stream(stream, update_boards, store, DAILY_BOARDS.name, options, "update")
-    return boards.read().drop("period")
+    return boards.read()
 
 
 def board_changes_stream(
@@ -104,7 +102,7 @@ def board_changes_stream(
     def update_changes(arrivals: DataFrame, batch_id: int) -> None:
         update_periods(changes, arrivals, batch_id, merge)
 
-    stream = _arrivals(spark, source, settings.refresh_seconds, settings, options)
+    stream = _arrivals(source, changes, settings.refresh_seconds, settings, options)
     run_stream(stream, update_changes, store, BOARD_CHANGES.name, options, "update")
     return changes.read().drop("period", "new_count", "new_amount")
 
@@ -120,52 +118,57 @@ def inclusive_loans_stream(
     """Count inclusive loans per month and branch while loans and snapshot rows both arrive.
 
     Either side may be months late, so the join has no watermark. Its state is kept narrow instead:
-    the keys of inclusive loans, and of each loan's first snapshot month.
+    the keys of inclusive loans, and of each loan's first snapshot month. Counts are stored per
+    grant day, so a loan that is dated ahead starts to count when ``as_of`` reaches it.
     """
     store = Store(spark, out)
     counts = store.table(INCLUSIVE_COUNTS)
     officers = active_officer_branches(open_tables(spark, source)["officers"], settings)
+    summed = F.sum("inclusive_count").alias("inclusive_count")
 
     def add_pairs(pairs: DataFrame, batch_id: int) -> None:
+        days = pairs.groupBy(day_of("granted_at").alias("granted_on"), "officer_id")
         # Computed even for a replayed batch, since that is what advances the join's state.
-        per_officer = materialize(
-            pairs.groupBy("period", "officer_id").agg(F.count("*").alias("inclusive_count"))
-        )
+        new = materialize(days.agg(F.count("*").alias("inclusive_count")))
         if not has_batch(counts, batch_id):
-            both = counts.read().unionByName(officers.join(per_officer, "officer_id"), True)
-            summed = {"inclusive_count": F.sum("inclusive_count")}
-            counts.replace(branch_totals(both, summed, settings, by=["period"]), batch=batch_id)
+            both = counts.read().unionByName(officers.join(new, "officer_id").drop("officer_id"))
+            counts.replace(both.groupBy("granted_on", "branch").agg(summed), batch=batch_id)
             counts.discard_superseded()
 
     loans = stream_table(spark, source, "loans", options.files_per_batch)
     snapshots = stream_table(spark, source, "loan_months", options.files_per_batch)
     stream = _salted_pairs(inclusive_loan_keys(loans, settings), snapshots)
     run_stream(stream, add_pairs, store, INCLUSIVE_COUNTS.name, options)
-    return counts.read()
+
+    so_far = counts.read().where(F.col("granted_on") <= settings.as_of)
+    so_far = so_far.withColumn("period", period_of("granted_on"))
+    monthly = branch_totals(so_far, {"inclusive_count": summed}, settings, by=["period"])
+    return monthly.drop("position")
 
 
 def _salted_pairs(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Join two streams on the loan key. Spark splits no hot key in a stream, so this is salted."""
     salt = (F.col("_metadata.row_index") % _SALTS).cast("int").alias("salt")
-    placements = snapshots.where(in_grant_month()).select(*LOAN_KEY, "period", "officer_id", salt)
+    placements = snapshots.where(in_grant_month()).select(*LOAN_KEY, "officer_id", salt)
     for_every_salt = loans.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     return for_every_salt.join(placements, [*LOAN_KEY, "salt"])
 
 
 def _arrivals(
-    spark: SparkSession, source: str, seconds: int, settings: Settings, options: StreamOptions
+    source: str, stored: Table, seconds: int, settings: Settings, options: StreamOptions
 ) -> DataFrame:
     """A stream of the board loans posted on time, totalled per day, branch and posting ``tick``.
 
     The watermark follows the posting time. On the grant time, one loan dated ahead would close
     the current day too early.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(stored.spark, source)
+    snapshots = tables["loan_months"].where(F.col("period") >= _oldest_open_period(stored, options))
     # Prepared once rather than per batch. Repeats are already counted, so no key is hot.
-    placements = materialize(board_placements(tables["loan_months"], tables["officers"], settings))
+    placements = materialize(board_placements(snapshots, tables["officers"], settings))
     count, amount = board_figures().values()
 
-    loans = stream_table(spark, source, "loans", options.files_per_batch)
+    loans = stream_table(stored.spark, source, "loans", options.files_per_batch)
     return (
         loans.where(has_board_product(settings) & (day_of("posted_at") <= day_of("granted_at")))
         .select(*LOAN_KEY, "amount", next_tick(F.col("posted_at"), seconds).alias("tick"))
@@ -178,5 +181,11 @@ def _arrivals(
     )
 
 
+def _oldest_open_period(stored: Table, options: StreamOptions) -> str:
+    """The oldest month for which a loan can still be posted on time; '' on the first start."""
+    watermark = F.max("tick") - F.expr(f"INTERVAL {options.lateness}")
+    return stored.read().agg(period_of(F.date_sub(watermark, 1))).first()[0] or ""
+
+
 def _merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return upsert(stored.select(arrivals.columns), arrivals, _ARRIVAL_KEY)

@@ -98,11 +98,14 @@ def update_periods(
     batch: DataFrame,
     batch_id: int,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> list[str]:
-    """Rewrite the periods that the batch touches as ``merge(stored, batch)``, and return them."""
+) -> bool:
+    """Rewrite the periods that the batch touches as ``merge(stored, batch)``.
+
+    The result tells whether there were any.
+    """
     batch = materialize(batch)
     periods = [row.period for row in batch.select("period").distinct().collect()]
     if periods and not has_batch(table, batch_id):
         table.replace_partitions(merge(table.read(periods), batch), batch=batch_id)
         table.discard_superseded()
-    return periods
+    return bool(periods)

@@ -44,7 +44,7 @@ def warning_score_stream(
 
 def _add_alerts(stored: DataFrame, raised: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(raised.drop("alerted_on").withColumn("alert_rows", F.lit(1)))
+        stored.unionByName(raised.drop("scored_on").withColumn("alert_rows", F.lit(1)))
         .groupBy("period", "note_id")
         .agg(F.max("probability").alias("probability"), F.sum("alert_rows").alias("alert_rows"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import max_before
 from loanloom.plans.sheets.books import BOOKS, Book
-from loanloom.plans.sheets.changes import Review, numbered_rows, review_reads
-from loanloom.plans.sheets.loads import apply_review
+from loanloom.plans.sheets.changes import Comparison, numbered_rows, compare_reads
+from loanloom.plans.sheets.loads import load_changes
 from loanloom.session import concurrently
 from loanloom.sources.store import Store, TableSpec
 from loanloom.sources.tables import stream_table
@@ -29,13 +29,15 @@ def sheet_load_stream(
     read_log = store.table(SHEET_READS)
 
     def load_changed(sheet_rows: DataFrame, batch_id: int) -> None:
-        steps = (partial(_review, book, sheet_rows, store) for book in BOOKS)
-        reviews, entries = zip(*concurrently(spark, *steps))
+        steps = (partial(_compare, book, sheet_rows, store) for book in BOOKS)
+        comparisons, entries = zip(*concurrently(spark, *steps))
         # The log goes first: once a book is loaded, a replay no longer finds its reads new.
         if not has_batch(read_log, batch_id):
             all_books = reduce(DataFrame.unionByName, entries)
             read_log.append(_with_read_in_force(all_books), batch=batch_id)
-        concurrently(spark, *(partial(apply_review, *pair, store) for pair in zip(BOOKS, reviews)))
+        concurrently(
+            spark, *(partial(load_changes, *pair, store) for pair in zip(BOOKS, comparisons))
+        )
 
     stream = stream_table(spark, source, "sheet_rows", options.files_per_batch)
     books = stream.where(F.col("book").isin([book.name for book in BOOKS]))
@@ -43,12 +45,12 @@ def sheet_load_stream(
     return read_log.read()
 
 
-def _review(book: Book, sheet_rows: DataFrame, store: Store) -> tuple[Review, DataFrame]:
-    """The review of a book's new reads, and their entries for the log."""
+def _compare(book: Book, sheet_rows: DataFrame, store: Store) -> tuple[Comparison, DataFrame]:
+    """The comparison of a book's new reads, and their entries for the log."""
     bookmark = store.table(book.table).notes
-    review = review_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
+    comparison = compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
     loaded_before = F.lit(bookmark.get("last_load")).cast("timestamp_ntz")
-    return review, review.reads.withColumn("in_force", loaded_before)
+    return comparison, comparison.reads.withColumn("in_force", loaded_before)
 
 
 def _with_read_in_force(entries: DataFrame) -> DataFrame:

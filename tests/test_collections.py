@@ -1,6 +1,7 @@
 """Collections runs and their state. Promises and names are made up."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -68,6 +69,14 @@ def test_a_cycle_publishes_everything_and_survives_a_stop(
     ]
 
 
+def test_a_run_on_the_day_after_a_stop_logs_no_payment_again(spark, bank, out, stop_before_commit):
+    bank.staffed().lend(overdue("B", 30)).poll("2026-11-16 10:00", A=100, B=50)
+    with stop_before_commit(PAST_WORKLISTS.name), pytest.raises(OSError):
+        run_collections(spark, bank, out, settings=replace(DEFAULTS, as_of=DEFAULTS.yesterday))
+    run_collections(spark, bank, out)
+    assert values(Store(spark, out).read("payment_log"), "detected") == [DEFAULTS.yesterday] * 2
+
+
 def test_each_run_compares_with_the_one_before_and_distrusts_an_empty_list(
     spark, bank, out, tmp_path
 ):
@@ -126,3 +135,7 @@ def test_the_log_takes_only_news_and_never_rewrites_a_row(spark, bank, out):
         ("A", "partial", 10), ("B", "full", 8), ("B", "partial", 10), ("B", "partial", 16),
     ]
     assert written.items() <= files_under(out).items()
+
+    written = files_under(out)
+    jobs.payment_log_append(spark, bank, out)
+    assert files_under(out) == written

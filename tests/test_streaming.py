@@ -1,12 +1,13 @@
 """A stream's result depends neither on how it is cut into batches nor on stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanloom import jobs
+from loanloom import Settings, jobs
 from loanloom.models import Input, LinearModel
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.sheets.books import MANAGERS
@@ -96,6 +97,14 @@ def test_a_tick_that_is_split_over_batches_gives_one_row(spark, bank, out):
     assert values(changes, "loan_count", "delta_count") == [(1, 0), (3, 2)]
 
 
+def test_an_inclusive_loan_dated_ahead_counts_once_its_day_has_come(spark, bank, out):
+    bank.staffed().lend(dict(note_id="A", product_code="42", granted_at="2026-11-19 08:00"))
+    assert jobs.inclusive_loans_stream(spark, str(bank), out).isEmpty()
+    later = Settings(as_of=date(2026, 11, 19))
+    counts = jobs.inclusive_loans_stream(spark, str(bank), out, settings=later)
+    assert values(counts.where("inclusive_count > 0")) == [("202611", "01", 1)]
+
+
 def test_half_a_poll_is_not_taken_for_payments(spark, bank, out):
     def log() -> list:
         options = StreamOptions(split_snapshots=True)

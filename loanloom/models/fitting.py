@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.models.inputs import encode, learn_inputs
+from loanloom.models.inputs import Input, count_indicators, encode
 from loanloom.models.linear import LinearModel
 from loanloom.models.trees import Tree, TreeEnsemble
 
@@ -24,13 +24,15 @@ class TrainingSet:
     """
 
     def __init__(self, examples: DataFrame, numbers: Sequence[str], categories: Sequence[str]):
-        self.inputs = learn_inputs(examples, numbers, categories)
-        values = encode(examples, self.inputs)
+        measured, indicators = [*map(Input, numbers)], count_indicators(examples, categories)
+        self.inputs = (*measured, *indicators)
         size, positives, *means = examples.agg(
-            F.count("*"), F.count_if(F.col("label") == 1), *map(F.avg, values)
+            F.count("*"), F.count_if(F.col("label") == 1), *map(F.avg, encode(examples, measured))
         ).first()
-        self.typical = [mean or 0.0 for mean in means]
-        filled = (F.coalesce(value, F.lit(usual)) for value, usual in zip(values, self.typical))
+        shares = (count / max(size, 1) for count in indicators.values())
+        self.typical = [*(mean or 0.0 for mean in means), *shares]
+        values = zip(encode(examples, self.inputs), self.typical)
+        filled = (F.coalesce(value, F.lit(usual)) for value, usual in values)
         self.vectors = examples.select("label", array_to_vector(F.array(*filled)).alias("features"))
         # With only one class there is nothing to learn but a smoothed base rate.
         self._has_both_classes = 0 < positives < size

@@ -43,16 +43,22 @@ def encode(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
 def learn_inputs(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
 ) -> tuple[Input, ...]:
-    """The numbers, then per category indicators for all values but the first, and for null."""
-    seen = rows.unpivot([], list(categories), "feature", "value").dropna().distinct()
-    pairs = seen.orderBy("feature", "value").limit(MAX_INDICATORS + 1).collect()
-    if len(pairs) > MAX_INDICATORS:
-        raise ValueError(
-            f"the categories have over {MAX_INDICATORS} values; they are no code lists"
-        )
-
-    inputs = [Input(name) for name in numbers]
-    for name in categories:
-        values = [pair.value for pair in pairs if pair.feature == name]
-        inputs += [*(Input(name, "equals", value) for value in values[1:]), Input(name, "missing")]
-    return tuple(inputs)
+    """The column list for these training rows: the numbers, then the categories' indicators."""
+    return (*map(Input, numbers), *count_indicators(rows, categories))
+
+
+def count_indicators(rows: DataFrame, categories: Sequence[str]) -> dict[Input, int]:
+    """Per category, indicators for all values but the first and for null, with their row counts."""
+    cells = rows.unpivot([], list(categories), "feature", "value")
+    seen = cells.groupBy("feature", "value").count()
+    counts = {(name, value): n for name, value, n in seen.take(MAX_INDICATORS + 1)}
+    if len(counts) > MAX_INDICATORS:
+        raise ValueError(f"categories with over {MAX_INDICATORS} values are no code lists")
+
+    indicators = {}
+    for category in categories:
+        values = sorted(value for name, value in counts if name == category and value is not None)
+        for value in values[1:]:
+            indicators[Input(category, "equals", value)] = counts[category, value]
+        indicators[Input(category, "missing")] = counts.get((category, None), 0)
+    return indicators

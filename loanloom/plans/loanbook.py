@@ -15,7 +15,6 @@ from loanloom.functions.members import PHONE_COLUMNS, borrower_name
 from loanloom.functions.money import money_total, total
 from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
-from loanloom.operators.joins import attach
 from loanloom.operators.keyed import keep_last
 from loanloom.settings import Settings
 from loanloom.sources.tables import Tables

@@ -4,8 +4,8 @@ Sheets are read again and again, mostly unchanged. Any number of reads are compa
 with the outcome that taking them one at a time would have.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from loanloom.operators.keyed import upsert
 from loanloom.operators.ordering import max_before, sum_before, with_row_number, with_running
 from loanloom.plans.sheets.books import ACCEPTED, Book, is_data
 from loanloom.session import materialize
-from loanloom.sources.store import Store, TableSpec
+from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import Source, open_tables
 
 SHEET_FINGERPRINTS = TableSpec(
@@ -26,33 +26,51 @@ SHEET_FINGERPRINTS = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """How far a book has been loaded. It is stored as the notes of the table that it feeds."""
+
+    last_read: str | None = None
+    # The time and fingerprint of the last read that was loaded, and how many have been.
+    last_load: str | None = None
+    digest: str | None = None
+    loads: int = 0
+
+    @classmethod
+    def of(cls, table: Table) -> Self:
+        return cls(**table.notes)
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """The outcome of comparing a book's new reads.
+    """The outcome of comparing a book's reads between two bookmarks.
 
     ``reads`` has one row per read, with ``data_rows``, its ``target`` if it has accepted rows,
-    and an ``action``: 'empty', 'unchanged' or 'loaded'. ``bookmark`` is what to store with the
-    load, for the next comparison to start from; it is None when there were no new reads.
+    and an ``action``: 'empty', 'unchanged' or 'loaded'.
     """
 
     rows: DataFrame
     reads: DataFrame
-    bookmark: dict[str, object] | None
-    changes: int
-    rejects: int
+    before: Bookmark
+    after: Bookmark
+    rejects: int = 0
+
+    @property
+    def has_changes(self) -> bool:
+        return self.after.loads > self.before.loads
 
     @property
     def changed_reads(self) -> DataFrame:
         return self.reads.where(F.col("action") == "loaded")
 
 
-def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Mapping[str, object]) -> DataFrame:
+def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Bookmark) -> DataFrame:
     """The classified, fixed-width rows of the reads after the bookmark.
 
     Within a read, ``data_line`` numbers the data rows and ``line`` the accepted ones.
     """
     counted = {"data_line": is_data(), "line": F.col("verdict") == ACCEPTED}
-    unseen = sheet_rows.where(later_than("read_at", bookmark.get("last_read")))
+    unseen = sheet_rows.where(later_than("read_at", bookmark.last_read))
     classified = book.classified_rows(unseen).withColumn("cells", fixed_width(book.width))
     earlier = {name: sum_before(counts.cast("int")) for name, counts in counted.items()}
     lines = {name: F.when(counts, F.col(name) + 1) for name, counts in counted.items()}
@@ -61,14 +79,14 @@ def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Mapping[str, obje
 
 
 def compare_reads(
-    rows: DataFrame, bookmark: Mapping[str, object], *, by: str = "data_line", force: bool = False
+    rows: DataFrame, bookmark: Bookmark, *, by: str = "data_line", force: bool = False
 ) -> Comparison:
     """Compare each read after the bookmark with the last loaded one.
 
     A read's content is its rows that are numbered in the column ``by``. With ``force``, a read
     counts as changed whenever it has any.
     """
-    unseen = rows.where(later_than("read_at", bookmark.get("last_read")))
+    unseen = rows.where(later_than("read_at", bookmark.last_read))
     reads = unseen.groupBy("book", "read_at").agg(
         F.count("data_line").alias("data_rows"),
         F.count("line").alias("accepted_rows"),
@@ -78,7 +96,7 @@ def compare_reads(
     # An unchanged read equals the last loaded one, so the previous non-empty read serves as well.
     content = F.when(F.col("digest").isNotNull(), F.struct("read_at", "digest"))
     compared = along_reads(reads, ["book"], previous=max_before(content))
-    repeats = F.col("digest") == F.coalesce("previous.digest", F.lit(bookmark.get("digest")))
+    repeats = F.col("digest") == F.coalesce("previous.digest", F.lit(bookmark.digest))
     action = (
         F.when(F.col("digest").isNull(), "empty")
         .when(repeats & F.lit(not force), "unchanged")
@@ -94,11 +112,17 @@ def compare_reads(
         F.sum(F.col("data_rows") - F.col("accepted_rows")),
     ).first()
     if last_read is None:
-        return Comparison(rows, reads, None, 0, 0)
-    advanced = {"last_read": last_read.isoformat(), "loads": bookmark.get("loads", 0) + changes}
+        return Comparison(rows, reads, bookmark, bookmark)
+    after = replace(bookmark, last_read=last_read.isoformat(), loads=bookmark.loads + changes)
     if last_load:
-        advanced |= {"last_load": last_load.read_at.isoformat(), "digest": last_load.digest}
-    return Comparison(rows, reads, advanced, changes, rejects)
+        after = replace(after, last_load=last_load.read_at.isoformat(), digest=last_load.digest)
+    return Comparison(rows, reads, bookmark, after, rejects)
+
+
+def compare_new_reads(book: Book, sheet_rows: DataFrame, table: Table) -> Comparison:
+    """Compare, by their data rows, the book's reads that the table has not seen."""
+    bookmark = Bookmark.of(table)
+    return compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
 
 
 def sheet_change_detection(

@@ -5,6 +5,7 @@ inserting them would duplicate what that other day or period already holds.
 """
 
 import logging
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,13 @@ from loanloom.functions.dates import later_than, local_time
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import sum_before
 from loanloom.plans.sheets.books import DAILY_GOALS, MANAGERS, MONTHLY_GOALS, REJECTED, Book
-from loanloom.plans.sheets.changes import Comparison, numbered_rows, compare_reads
+from loanloom.plans.sheets.changes import (
+    Bookmark,
+    Comparison,
+    compare_new_reads,
+    compare_reads,
+    numbered_rows,
+)
 from loanloom.session import concurrently
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, Table, TableSpec
@@ -51,14 +58,14 @@ def load_daily_goals(
     ignores the clock and the change check, and takes the read that was seen last once more.
     """
     store, sheet_rows = Store(spark, out), open_tables(spark, source)["sheet_rows"]
-    bookmark = store.table(DAILY_GOALS.table).notes
+    bookmark = Bookmark.of(store.table(DAILY_GOALS.table))
     if not force:
         sheet_rows = sheet_rows.where(
             (F.dayofweek("read_at") != _SUNDAY) & (F.hour("read_at") >= settings.goals_ready_hour)
         )
-    elif bookmark:
-        seen_last = local_time(datetime.fromisoformat(bookmark["last_read"]))
-        sheet_rows, bookmark = sheet_rows.where(F.col("read_at") >= seen_last), {}
+    elif bookmark.last_read:
+        seen_last = local_time(datetime.fromisoformat(bookmark.last_read))
+        sheet_rows, bookmark = sheet_rows.where(F.col("read_at") >= seen_last), Bookmark()
     rows = numbered_rows(DAILY_GOALS, sheet_rows, bookmark)
     return load_changes(DAILY_GOALS, compare_reads(rows, bookmark, by="line", force=force), store)
 
@@ -77,7 +84,7 @@ def monthly_goal_history(spark: SparkSession, source: Source, out: str | None =
     """Append every changed version of the monthly goals, as typed, and return the history."""
     history = Store(spark, out).table(GOAL_HISTORY)
     sheet_rows = open_tables(spark, source)["sheet_rows"]
-    _append_versions(numbered_rows(MONTHLY_GOALS, sheet_rows, history.notes), history)
+    _append_versions(compare_new_reads(MONTHLY_GOALS, sheet_rows, history), history)
     return history.read()
 
 
@@ -88,29 +95,27 @@ def load_changes(book: Book, comparison: Comparison, store: Store) -> DataFrame:
     last. After a failure the same reads are compared again, and nothing is appended twice.
     """
     table = store.table(book.table)
-    if comparison.bookmark is None:
+    if comparison.after == comparison.before:
         return table.read()
 
     side_outputs = []
     if comparison.rejects:
         side_outputs.append(lambda: _append_rejects(comparison, store.table(rejects_of(book))))
     if book is MONTHLY_GOALS:
-        side_outputs.append(lambda: _append_versions(comparison.rows, store.table(GOAL_HISTORY)))
+        side_outputs.append(lambda: _append_versions(comparison, store.table(GOAL_HISTORY)))
     concurrently(store.spark, *side_outputs)
 
-    loaded = 0
-    if comparison.changes:
-        loaded = table.replace_partitions(_rows_in_force(book, comparison), **comparison.bookmark)
+    loaded, bookmark = 0, asdict(comparison.after)
+    if comparison.has_changes:
+        loaded = table.replace_partitions(_rows_in_force(book, comparison), **bookmark)
     else:
-        table.record(**comparison.bookmark)
+        table.record(**bookmark)
     log.info("%s: loaded %d rows and rejected %d", book.name, loaded, comparison.rejects)
     return table.read()
 
 
 def _load(book: Book, sheet_rows: DataFrame, store: Store) -> DataFrame:
-    bookmark = store.table(book.table).notes
-    comparison = compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
-    return load_changes(book, comparison, store)
+    return load_changes(book, compare_new_reads(book, sheet_rows, store.table(book.table)), store)
 
 
 def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
@@ -124,23 +129,25 @@ def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
 def _append_rejects(comparison: Comparison, rejects: Table) -> None:
     unseen = later_than("read_at", rejects.notes.get("last_read"))
     rejected = comparison.rows.where(unseen & F.col("verdict").isin(*REJECTED))
-    rejects.append(rejected, last_read=comparison.bookmark["last_read"])
+    rejects.append(rejected, last_read=comparison.after.last_read)
 
 
-def _append_versions(rows: DataFrame, history: Table) -> None:
-    bookmark = history.notes
-    comparison = compare_reads(rows, bookmark)
-    if not comparison.changes:
+def _append_versions(comparison: Comparison, history: Table) -> None:
+    # The history is ahead of a load that failed after appending to it.
+    if Bookmark.of(history) != comparison.before:
+        comparison = compare_reads(comparison.rows, Bookmark.of(history))
+    if not comparison.has_changes:
+        history.record(**asdict(comparison.after))
         return
     changes = comparison.changed_reads.select("book", "read_at")
     versions = along_reads(changes, ["book"], earlier=sum_before(F.lit(1)))
-    lines = rows.dropna(subset="data_line").join(versions, "read_at")
+    lines = comparison.rows.dropna(subset="data_line").join(versions, "read_at")
     history.append(
         lines.select(
-            (bookmark.get("loads", 0) + F.col("earlier") + 1).alias("version"),
+            (comparison.before.loads + F.col("earlier") + 1).alias("version"),
             F.col("data_line").alias("line"),
             F.col("read_at").alias("changed_at"),
             "cells",
         ),
-        **comparison.bookmark,
+        **asdict(comparison.after),
     )

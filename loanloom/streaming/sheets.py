@@ -1,5 +1,6 @@
 """The goal and manager books as a stream of reads."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import max_before
-from loanloom.plans.sheets.books import BOOKS, Book
-from loanloom.plans.sheets.changes import Comparison, numbered_rows, compare_reads
+from loanloom.plans.sheets.books import BOOKS
+from loanloom.plans.sheets.changes import Comparison, compare_new_reads
 from loanloom.plans.sheets.loads import load_changes
 from loanloom.session import concurrently
 from loanloom.sources.store import Store, TableSpec
@@ -28,16 +29,14 @@ def sheet_load_stream(
     store = Store(spark, out)
     read_log = store.table(SHEET_READS)
 
-    def load_changed(sheet_rows: DataFrame, batch_id: int) -> None:
-        steps = (partial(_compare, book, sheet_rows, store) for book in BOOKS)
-        comparisons, entries = zip(*concurrently(spark, *steps))
+    def load_changed(rows: DataFrame, batch_id: int) -> None:
+        steps = (partial(compare_new_reads, book, rows, store.table(book.table)) for book in BOOKS)
+        comparisons = concurrently(spark, *steps)
         # The log goes first: once a book is loaded, a replay no longer finds its reads new.
         if not has_batch(read_log, batch_id):
-            all_books = reduce(DataFrame.unionByName, entries)
-            read_log.append(_with_read_in_force(all_books), batch=batch_id)
-        concurrently(
-            spark, *(partial(load_changes, *pair, store) for pair in zip(BOOKS, comparisons))
-        )
+            read_log.append(_log_entries(comparisons), batch=batch_id)
+        loads = (partial(load_changes, *pair, store) for pair in zip(BOOKS, comparisons))
+        concurrently(spark, *loads)
 
     stream = stream_table(spark, source, "sheet_rows", options.files_per_batch)
     books = stream.where(F.col("book").isin([book.name for book in BOOKS]))
@@ -45,15 +44,14 @@ def sheet_load_stream(
     return read_log.read()
 
 
-def _compare(book: Book, sheet_rows: DataFrame, store: Store) -> tuple[Comparison, DataFrame]:
-    """The comparison of a book's new reads, and their entries for the log."""
-    bookmark = store.table(book.table).notes
-    comparison = compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
-    loaded_before = F.lit(bookmark.get("last_load")).cast("timestamp_ntz")
-    return comparison, comparison.reads.withColumn("in_force", loaded_before)
-
-
-def _with_read_in_force(entries: DataFrame) -> DataFrame:
+def _log_entries(comparisons: Sequence[Comparison]) -> DataFrame:
+    """The compared reads, each with the read that is in force after it."""
+    reads = (
+        each.reads.withColumn("carried_over", F.lit(each.before.last_load).cast("timestamp_ntz"))
+        for each in comparisons
+    )
     loaded_at = F.when(F.col("action") == "loaded", F.col("read_at"))
-    running = along_reads(entries, ["book"], earlier=max_before(loaded_at))
-    return running.withColumn("in_force", F.coalesce(loaded_at, "earlier", "in_force"))
+    entries = along_reads(
+        reduce(DataFrame.unionByName, reads), ["book"], last=max_before(loaded_at)
+    )
+    return entries.withColumn("in_force", F.coalesce(loaded_at, "last", "carried_over"))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero
-from loanloom.operators.joins import attach
 from loanloom.session import materialize
 
 Order = Sequence[Column | str]
@@ -98,11 +97,14 @@ def with_row_number(
 def with_rank(rows: DataFrame, key: Column, name: str) -> DataFrame:
     """Rank all rows by ascending ``key``: 1 plus the number of rows with a smaller one."""
     sliced = _sampled_slices(rows.withColumn("_key", F.struct(key)), ["_key"])
-    ties = sliced.groupBy("_key").agg(F.count("*").alias("_rows"), F.min("_slice").alias("_slice"))
-    ahead = {name: sum_before(F.col("_rows"))}
-    ranks = with_running(ties, [], ["_key"], ahead, slice_by=F.col("_slice"))
-    ranks = ranks.select("_key", (F.col(name) + 1).alias(name))
-    return attach(sliced, ranks, "_key").drop("_key", "_slice")
+    ties = sliced.groupBy("_key").agg(
+        F.count("*").alias("_rows"), F.min("_slice").alias("_first"), F.max("_slice").alias("_last")
+    )
+    ahead = with_running(ties, [], ["_key"], {name: sum_before(F.col("_rows"))}, F.col("_first"))
+    # A tie of very many rows spans slices, and stays split by them in this join.
+    slices = F.explode(F.sequence("_first", "_last")).alias("_slice")
+    ranks = ahead.select("_key", slices, (F.col(name) + 1).alias(name))
+    return sliced.join(ranks, ["_key", "_slice"]).drop("_key", "_slice")
 
 
 def sorted_and_numbered(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:

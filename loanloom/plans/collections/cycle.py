@@ -10,7 +10,8 @@ from loanloom.functions.branches import is_known
 from loanloom.functions.dates import local_time
 from loanloom.functions.messages import tagged_member
 from loanloom.models import Model
-from loanloom.plans.collections.annotations import with_promise_and_alert
+from loanloom.operators.star import star_join
+from loanloom.plans.collections.annotations import promise_and_alert
 from loanloom.plans.collections.feed import publish_feeds
 from loanloom.plans.collections.payment_log import (
     PAYMENT_LOG,
@@ -148,7 +149,7 @@ def _previous_worklist(
 
 
 def _annotated(rows: DataFrame, store: Store) -> DataFrame:
-    known = with_promise_and_alert(rows, store).fillna("", ["promise", "promise_date"])
+    known = star_join(rows, *promise_and_alert(store)).fillna("", ["promise", "promise_date"])
     warned = F.col("first_alert").isNotNull().alias("warned")
     return materialize(known.select(*rows.columns, "promise", "promise_date", warned))
 

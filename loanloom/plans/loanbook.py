@@ -1,7 +1,8 @@
 """The views of the loan book that many jobs start from.
 
 Every table but ``products`` grows with the business, so none is broadcast by hint: Spark
-broadcasts a side whose measured size allows it, and otherwise shuffles and splits hot keys.
+broadcasts a side whose size allows it. Otherwise the rows are shuffled, with repeats reduced
+beforehand or hot keys salted.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from loanloom.functions.money import money_total, total
 from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
 from loanloom.operators.keyed import keep_last
+from loanloom.operators.star import Side, star_join
 from loanloom.settings import Settings
 from loanloom.sources.tables import Tables
 
@@ -54,10 +56,16 @@ def _officer_rules(settings: Settings) -> dict[str, Column]:
     return {"branch_id": branch, "branch": branch_label(branch, settings), **never_null}
 
 
-def with_branch(rows: DataFrame, officers: DataFrame, settings: Settings) -> DataFrame:
-    """Add the label of the officer's branch; a row without an officer gets the catch-all one."""
-    labels = roster(officers, settings).select("officer_id", "branch")
-    return rows.join(labels, "officer_id", "left").fillna({"branch": OTHER_BRANCH})
+def with_branch(
+    rows: DataFrame, officers: DataFrame, settings: Settings, *, raw: bool = False
+) -> DataFrame:
+    """Add the label of the officer's branch; a row without an officer gets the catch-all one.
+
+    ``raw`` is for rows straight from a source table, whose repeats have not been reduced.
+    """
+    labels = Side(roster(officers, settings).select("officer_id", "branch"), "officer_id", "left")
+    labelled = star_join(rows, labels) if raw else rows.join(*labels)
+    return labelled.fillna({"branch": OTHER_BRANCH})
 
 
 def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,7 +147,7 @@ def board_figures() -> dict[str, Column]:
     return {"loan_count": total("copies"), "loan_amount": money_total(amount)}
 
 
-def live_rows(snapshots: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def live_rows(snapshots: DataFrame, tables: Tables, settings: Settings, *more: Side) -> DataFrame:
     """Snapshot rows that an analyst looks after and that still owe, with member and loan terms.
 
     As in the core system's own reports, the loan is found by note number alone: a reused number
@@ -147,12 +155,12 @@ def live_rows(snapshots: DataFrame, tables: Tables, settings: Settings) -> DataF
     """
     loans = tables["loans"].where(has_balance()).select("note_id", "granted_at", *LOAN_TERMS)
     # Loans come first: a filter on the score then thins the rows out before the other joins.
-    return (
-        snapshots.where(has_balance())
-        .drop("granted_at")
-        .join(loans, "note_id")
-        .join(roster(tables["officers"], settings).where("analyst"), "officer_id")
-        .join(member_profiles(tables["members"]), "account_id")
+    return star_join(
+        snapshots.where(has_balance()).drop("granted_at"),
+        Side(loans, "note_id"),
+        Side(roster(tables["officers"], settings).where("analyst"), "officer_id"),
+        Side(member_profiles(tables["members"]), "account_id"),
+        *more,
     )
 
 

@@ -107,8 +107,9 @@ def distinct_borrowers_approx(
     sketches = Store(spark, out).table(BORROWER_SKETCHES)
     # Hashed first because the sketch skips an empty string.
     accounts = _order_free(F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_BITS))
+    owing = tables["loan_months"].where(has_balance())
     sketches.replace(
-        with_branch(tables["loan_months"].where(has_balance()), tables["officers"], settings)
+        with_branch(owing, tables["officers"], settings, raw=True)
         .groupBy("period", "branch")
         .agg(F.count("*").alias("loan_rows"), accounts.alias("accounts"))
     )
@@ -134,7 +135,7 @@ def arrears_quantiles_approx(
     )
     percentile = F.get(F.lit(list(PERCENTILES)), F.col("index")).alias("percentile")
     return (
-        with_branch(late, tables["officers"], settings)
+        with_branch(late, tables["officers"], settings, raw=True)
         .groupBy("period", "branch")
         .agg(F.count("*").alias("loan_rows"), *quantiles)
         .unpivot(["period", "branch", "loan_rows"], measures, "measure", "values")

@@ -16,8 +16,8 @@ from loanloom.functions.loans import (
 from loanloom.functions.money import MONEY, or_zero, ratio
 from loanloom.models.files import load_inputs, save_inputs
 from loanloom.models.inputs import encode, learn_inputs
-from loanloom.operators.joins import attach
 from loanloom.operators.keyed import keep_last
+from loanloom.operators.star import Side
 from loanloom.plans.loanbook import current_snapshot, live_rows, with_product
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store
@@ -38,10 +38,12 @@ _FROM_EVALUATION = {"income", "surplus", "instalment_burden"}
 _GRANTED = "3"
 
 
-def scorable_rows(snapshots: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def scorable_rows(
+    snapshots: DataFrame, tables: Tables, settings: Settings, *more: Side
+) -> DataFrame:
     """The live rows whose delay, if any, began within their own month."""
     in_time = is_scorable(closing_day(F.col("period"), settings.as_of))
-    return live_rows(snapshots.where(in_time), tables, settings)
+    return live_rows(snapshots.where(in_time), tables, settings, *more)
 
 
 def granted_applications(tables: Tables) -> DataFrame:
@@ -50,10 +52,10 @@ def granted_applications(tables: Tables) -> DataFrame:
     return granted.select("note_id", "income", "surplus")
 
 
-def with_best_evaluation(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the note's evaluation with the largest income, so that no row is multiplied."""
+def best_evaluation(tables: Tables) -> Side:
+    """A join side with each note's evaluation of the largest income, which multiplies no row."""
     best = keep_last(granted_applications(tables), ["note_id"], ["income", "surplus"])
-    return attach(rows, best, "note_id", "left")
+    return Side(best, "note_id", "left")
 
 
 def with_features(rows: DataFrame, zero_when_unknown: Collection[str] = _ZERO_FILLED) -> DataFrame:
@@ -79,13 +81,14 @@ def feature_rows(
 
     A table that supplies none of the ``needed`` features is not read.
     """
-    rows = scorable_rows(snapshots, tables, settings)
-    if "product" in needed:
-        rows = with_product(rows, tables["products"])
     if _FROM_EVALUATION.intersection(needed):
-        rows = rows.join(granted_applications(tables), "note_id", "left")
+        evaluations = Side(granted_applications(tables), "note_id", "left")
+        rows = scorable_rows(snapshots, tables, settings, evaluations)
     else:
-        rows = rows.withColumns(dict.fromkeys(("income", "surplus"), F.lit(None).cast(MONEY)))
+        unknown = dict.fromkeys(("income", "surplus"), F.lit(None).cast(MONEY))
+        rows = scorable_rows(snapshots, tables, settings).withColumns(unknown)
+    if "product" in needed:
+        rows = with_product(rows, tables["products"])
     return with_features(rows)
 
 

@@ -27,9 +27,9 @@ from loanloom.plans.warning.features import (
     CATEGORIES,
     DERIVED_NUMBERS,
     NUMBERS,
+    best_evaluation,
     feature_rows,
     model_view,
-    with_best_evaluation,
     with_features,
 )
 from loanloom.session import concurrently, materialize
@@ -167,7 +167,7 @@ def _featured_examples(tables: Tables, settings: Settings) -> DataFrame:
     branches = roster(tables["officers"], settings).select("officer_id", "branch_id")
     # Member and evaluation go onto the loans, of which there are far fewer than examples.
     loans = loan_terms(tables).join(member_profiles(tables["members"]), "account_id", "left")
-    rows = labelled_examples(tables["loan_months"], with_best_evaluation(loans, tables), settings)
+    rows = labelled_examples(tables["loan_months"], loans.join(*best_evaluation(tables)), settings)
     rows = with_product(rows, tables["products"]).join(branches, "officer_id", "left")
     features = model_view(with_features(rows))
     return materialize(

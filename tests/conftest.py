@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +7,7 @@ import pytest
 from loanloom import build_session
 from loanloom.sources.files import Folder
 from tests.bank import Bank
+from tests.conditions import sql_settings
 
 
 @pytest.fixture(scope="session")
@@ -48,16 +49,8 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change SQL settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(sql_settings(spark, settings))
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import reduce
 
 import pytest
 from pyspark.sql import Window
@@ -20,6 +21,7 @@ from loanloom.operators.ordering import (
     with_running,
 )
 from loanloom.operators.spelling import nearest_spelling
+from loanloom.operators.star import Side, star_join
 from loanloom.sources.schemas import small_table
 from tests.comparing import values
 
@@ -69,6 +71,26 @@ def test_sorting_numbers_every_group_and_spreads_the_hot_one(skewed):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
 
 
+def test_a_star_join_spreads_copies_and_null_keys_and_changes_no_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 997)) AS a",
+        "if(id % 3 = 1, NULL, string(id % 991)) AS b",
+    )
+    keys = spark.range(-2, 900).selectExpr("if(id < 0, 'hot', string(id)) AS key", "id")
+    sides = [
+        Side(keys.toDF("a", "x"), "a"),
+        Side(keys.toDF("b", "y"), "b", "left"),
+        Side(keys.where("id > 5").toDF("a", "z"), "a", "left"),
+    ]
+    for used in (sides[:1], sides):
+        joined = star_join(facts, *used)
+        expected = reduce(lambda rows, side: rows.join(*side), used, facts)
+        assert sorted(joined.columns) == sorted(expected.columns) and same_rows(joined, expected)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert max(per_task) < sum(per_task) / 4
+
+
 def test_keep_last_ranks_nulls_lowest_and_updates_win_ties(spark):
     schema = "key string, time int, value string"
     stored = small_table(spark, [("a", 1, "old"), ("b", 5, "old"), ("c", None, "old")], schema)

@@ -16,14 +16,15 @@ UNSTATED = {"term_deposits_refresh": ["loaded_at"], "sheet_change_detection": ["
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def tables(request, sample_data, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(sample_data / "sf0.01")
+def tables(request, spark, sample_data, tmp_path_factory):
     bank = Bank(tmp_path_factory.mktemp(request.param))
     if request.param == "awkward":
         for name, rows in awkward_tables(seed=1).items():
-            bank.add(name, *rows)
-    return str(bank)
+            bank.add(name, *rows[::2]).add(name, *rows[1::2])
+        with as_if_large(spark):
+            yield str(bank)
+    else:
+        yield str(sample_data / "sf0.01" if request.param == "sample" else bank)
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ from loanloom.plain_sql import plain_sql
 from tests.awkward import awkward_tables
 from tests.bank import Bank
 from tests.comparing import assert_matches_sql
+from tests.conditions import as_if_large
 
 STATEMENTS = plain_sql()
 # Columns whose exact value is of no consequence. They have tests of their own.

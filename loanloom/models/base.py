@@ -32,6 +32,17 @@ class Model(ABC):
     def score(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("probability", self.probability(rows))
 
+    def contributions(self, rows: DataFrame) -> dict[str, Column]:
+        """How much higher a row's log-odds are than they would be with each feature unknown."""
+        values = encode(rows, self.inputs)
+        actual, unknown = self.log_odds(values), F.lit(None).cast("double")
+
+        def without(feature: str) -> Column:
+            hidden = (item.feature == feature for item in self.inputs)
+            return self.log_odds([unknown if hide else v for v, hide in zip(values, hidden)])
+
+        return {feature: actual - without(feature) for feature in self.features}
+
 
 def add_up(terms: Sequence[Column]) -> Column:
     """A sum as a balanced tree; a long chain of ``+`` would overflow the analyser's stack."""

@@ -4,6 +4,7 @@ The list is learnt once, from the training rows, and saved with the model. Scori
 it, so a row's vector never depends on which other rows are scored with it.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -11,6 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MAX_INDICATORS = 20_000
 
 
@@ -36,8 +39,10 @@ class Input:
 
 def encode(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
     """One double per input, in order. A missing number stays null; an absent feature is 0."""
-    present = set(rows.columns)
-    return [item.column() if item.feature in present else F.lit(0.0) for item in inputs]
+    absent = {item.feature for item in inputs} - set(rows.columns)
+    if absent:
+        log.warning("these model inputs are not available and count as 0: %s", sorted(absent))
+    return [F.lit(0.0) if item.feature in absent else item.column() for item in inputs]
 
 
 def learn_inputs(

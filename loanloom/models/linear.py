@@ -29,10 +29,7 @@ class LinearModel(Model):
         return add_up([F.lit(self.intercept), *weighted])
 
     def contributions(self, rows: DataFrame) -> dict[str, Column]:
-        """How far each feature moves a row's log-odds from those of the typical row.
-
-        The moves add up to exactly that distance.
-        """
+        """In closed form. They add up to the row's distance from the typical row's log-odds."""
         moves = defaultdict(list)
         terms = zip(self.inputs, encode(rows, self.inputs), self.weights, self.typical)
         for item, value, weight, usual in terms:

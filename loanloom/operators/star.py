@@ -5,10 +5,10 @@ nothing. So hot keys are found here by counting rows, and only they are salted.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from about this many rows on, as estimated from this share of them.
@@ -16,6 +16,8 @@ _HOT_ROWS = 50_000
 _SAMPLED_SHARE = 0.002
 # Only the hottest keys are salted. The others, each a small share of the rows, join as usual.
 _MOST_HOT_KEYS = 500
+# A key gets salts in proportion to its rows, up to a few per shuffle partition.
+_SALTS_WHEN_BARELY_HOT = 10
 _SALTS_PER_PARTITION = 4
 
 
@@ -31,24 +33,21 @@ def star_join(facts: DataFrame, *sides: Side) -> DataFrame:
     """The same rows as joining the sides one after another.
 
     A side under Spark's broadcast threshold is left to be broadcast. For the others, a hot key's
-    facts are dealt out over all partitions by position, so ``facts`` must come straight from
-    files or a checkpoint, where a repeated task sees them in the same order.
+    facts are dealt out over its salts by position, so ``facts`` must come straight from files or
+    a checkpoint, where a repeated task sees them in the same order.
     """
     keys = list(dict.fromkeys(side.key for side in sides))
-    hot = _hot_keys(facts, sorted({side.key for side in sides if not _fits_broadcast(side.rows)}))
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for key, values in hot.items():
-        dealt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
-        is_hot = F.col(key).isin(values) | F.col(key).isNull()
-        facts = facts.withColumn(_salt(key), F.when(is_hot, dealt).otherwise(0))
+    shuffled = sorted({side.key for side in sides if not _fits_broadcast(side.rows)})
+    salts = {key: _salt_count(key, hot) for key, hot in _hot_keys(facts, shuffled).items()}
+    for key, count in salts.items():
+        facts = facts.withColumn(_salt(key), F.pmod(F.hash(F.monotonically_increasing_id()), count))
 
     # Sides with the same key follow each other, and so share one shuffle of the facts.
     for rows, key, how in sorted(sides, key=lambda side: keys.index(side.key)):
-        if key in hot:
-            last_salt = F.when(F.col(key).isin(hot[key]), salts - 1).otherwise(0)
-            rows = rows.withColumn(_salt(key), F.explode(F.sequence(F.lit(0), last_salt)))
-        facts = facts.join(rows, [key, _salt(key)] if key in hot else key, how)
-    return facts.drop(*map(_salt, hot))
+        if key in salts:
+            rows = rows.withColumn(_salt(key), F.explode(F.sequence(F.lit(0), salts[key] - 1)))
+        facts = facts.join(rows, [key, _salt(key)] if key in salts else key, how)
+    return facts.drop(*map(_salt, salts))
 
 
 def _salt(key: str) -> str:
@@ -61,12 +60,24 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[str]]:
-    hot = defaultdict(list)
-    if keys:
-        sampled = facts.sample(_SAMPLED_SHARE, seed=0).unpivot([], list(keys), "key", "value")
-        counts = sampled.groupBy("key", "value").count()
-        frequent = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
-        for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS):
-            hot[row.key].append(row.value)
-    return dict(hot)
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Per key column that has hot values, null among them, how many salts each deserves."""
+    if not keys:
+        return {}
+    most = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = facts.sample(_SAMPLED_SHARE, seed=0).unpivot([], list(keys), "key", "value")
+    heat = (F.count("*") / (_HOT_ROWS * _SAMPLED_SHARE)).alias("heat")
+    hottest = sampled.groupBy("key", "value").agg(heat).where("heat >= 1").orderBy(F.desc("heat"))
+    hot = defaultdict(dict)
+    for row in hottest.take(_MOST_HOT_KEYS):
+        hot[row.key][row.value] = min(int(row.heat * _SALTS_WHEN_BARELY_HOT), most)
+    return hot
+
+
+def _salt_count(key: str, hot: Mapping[str | None, int]) -> Column:
+    values = [value for value in hot if value is not None]
+    count = F.when(F.col(key).isNull(), hot.get(None, 1))
+    if values:
+        counts = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
+        count = count.when(F.col(key).isin(values), counts[F.col(key)])
+    return count.otherwise(1)

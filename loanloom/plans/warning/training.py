@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import closing_day
 from loanloom.functions.loans import is_scorable
-from loanloom.models import LinearModel, Model, load_model, save_model
+from loanloom.models import Model, load_model, save_model
 from loanloom.models.fitting import TrainingSet
 from loanloom.models.quality import score_quality
 from loanloom.operators.keyed import keep_last
@@ -120,14 +120,14 @@ def alert_reasons(
     source: Source,
     *,
     settings: Settings = DEFAULTS,
-    model: LinearModel | None = None,
+    model: Model | None = None,
     count: int = 3,
 ) -> DataFrame:
-    """For each note that a logistic model flags today, the features that raised its score most.
+    """For each note that the model flags today, the features that raised its score most.
 
     ``contribution`` is the feature's push on the log-odds against a typical loan, and
     ``odds_factor`` the same push as a multiplier of the odds. A note that is scored several times
-    is explained by its highest score. Without a ``model``, one is trained on all labelled months.
+    is explained by its highest score. Without a ``model``, a logistic one is trained first.
     """
     tables = open_tables(spark, source)
     if model is None:

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from loanloom import jobs
-from loanloom.models import Input, LinearModel, TreeEnsemble, load_model
+from loanloom.models import Input, LinearModel, TreeEnsemble, load_model, supplied_model
 from loanloom.plain_sql import with_terms
 from loanloom.plans.warning.alerts import ALERT_HISTORY
 from loanloom.plans.warning.training import MODEL_FOLDER, MODEL_TESTS
@@ -125,3 +125,11 @@ def test_reasons_are_the_largest_upward_pushes(spark, bank):
         ("A", 1, "rate", "60.0", 3.0, pytest.approx(math.exp(3))),
         ("A", 2, "restructured", "SI", 0.75, pytest.approx(math.exp(0.75))),
     ]
+
+
+def test_trees_are_explained_too(spark, bank):
+    bank.staffed().lend(dict(note_id="A", dpd=5, n_rescheduled=1, instalment=900))
+    reasons = jobs.alert_reasons(spark, bank, model=supplied_model("boosted_trees"))
+    assert values(reasons, "position", "feature", "contribution") == [
+        (1, "dpd", pytest.approx(3.5)), (2, "restructured", pytest.approx(1.6)),
+    ]

@@ -69,7 +69,7 @@ def ingest_workbook(
     """Store a workbook that was saved as plain CSV as one more read of it, and return that read.
 
     In ``source`` a tab is a file ``<tab>.csv``, or a folder of that name whose files follow each
-    other in name order. Rows are numbered from 1 as they stand, empty ones too.
+    other in name order. Records are numbered from 1 as they stand; a blank line is no record.
     """
     cells = [f"cell{index}" for index in range(width)]
     reader = spark.read.schema(_all_text(cells)).options(recursiveFileLookup="true", **READ_OPTIONS)

@@ -4,6 +4,7 @@ A note that is missing from a poll sends no event to any keyed state. So these s
 whole snapshots with joins and windows, and keep what they must remember in stored tables.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import open_tables, stream_table
 from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions, has_batch, run_snapshot_stream
 
+log = logging.getLogger(__name__)
+
 LAST_WORKLIST = TableSpec("last_worklist", LISTED_SCHEMA)
 STREAMED_PAYMENTS = TableSpec(
     "streamed_payments",
@@ -127,8 +130,11 @@ def _unseen_worklists(
     polls: DataFrame, state: Table, officers: DataFrame, settings: Settings
 ) -> tuple[DataFrame, datetime | None]:
     """The listed notes of the polls that the state has not seen, and the last such poll."""
-    unseen = polls.where(later_than("polled_at", state.notes.get("last_poll")))
-    listed = materialize(listed_notes(unseen, officers, settings))
+    last_poll = state.notes.get("last_poll")
+    is_unseen = later_than("polled_at", last_poll)
+    if last_poll and not polls.where(~is_unseen).isEmpty():
+        log.warning("ignoring rows of polls up to %s, which were compared already", last_poll)
+    listed = materialize(listed_notes(polls.where(is_unseen), officers, settings))
     return listed, listed.agg(F.max("polled_at")).first()[0]
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from loanloom import build_session
 from loanloom.sources.files import Folder
+from tests.awkward import awkward_tables
 from tests.bank import Bank
 from tests.conditions import sql_settings
 
@@ -36,6 +37,17 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def datasets(sample_data, tmp_path_factory) -> dict[str, Path]:
+    """The sample folders by size, generated 'awkward' tables, and 'empty' ones."""
+    awkward = Bank(tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward_tables(seed=1).items():
+        awkward.add(name, *rows[::2]).add(name, *rows[1::2])
+    samples = {size: sample_data / size for size in ("sf0.001", "sf0.01", "sf0.1")}
+    empty = Bank(tmp_path_factory.mktemp("empty"))
+    return samples | {"awkward": awkward.folder, "empty": empty.folder}
+
+
 @pytest.fixture
 def bank(tmp_path) -> Bank:
     return Bank(tmp_path / "tables")

@@ -1,13 +1,12 @@
 """Every job with an exact result agrees with its plain SQL statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from loanloom import jobs
 from loanloom.plain_sql import plain_sql
-from tests.awkward import awkward_tables
-from tests.bank import Bank
 from tests.comparing import assert_matches_sql
 from tests.conditions import as_if_large
 
@@ -16,16 +15,10 @@ STATEMENTS = plain_sql()
 UNSTATED = {"term_deposits_refresh": ["loaded_at"], "sheet_change_detection": ["digest"]}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def tables(request, spark, sample_data, tmp_path_factory):
-    bank = Bank(tmp_path_factory.mktemp(request.param))
-    if request.param == "awkward":
-        for name, rows in awkward_tables(seed=1).items():
-            bank.add(name, *rows[::2]).add(name, *rows[1::2])
-        with as_if_large(spark):
-            yield str(bank)
-    else:
-        yield str(sample_data / "sf0.01" if request.param == "sample" else bank)
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def tables(request, spark, datasets):
+    with as_if_large(spark) if request.param == "awkward" else nullcontext():
+        yield str(datasets[request.param])
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,8 @@ from bisect import bisect_left, bisect_right
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from loanloom import jobs
 from loanloom.plain_sql import with_terms
 from loanloom.plans.portfolio.composition import BORROWER_SKETCHES
@@ -39,8 +41,9 @@ def test_reloading_a_date_without_rows_empties_it_and_touches_no_other(spark, ba
     assert written.items() <= files_under(out).items()
 
 
-def test_borrower_estimates_are_close_and_ignore_repeats(spark, sample_data, out):
-    folder = sample_data / "sf0.1"
+@pytest.mark.parametrize("dataset", ["sf0.1", "awkward"])
+def test_borrower_estimates_are_close_and_ignore_repeats(spark, datasets, dataset, out):
+    folder = datasets[dataset]
     _, exact = run_sql(
         folder,
         with_terms(
@@ -61,8 +64,9 @@ def test_borrower_estimates_are_close_and_ignore_repeats(spark, sample_data, out
     assert [row[3] for row in again] == [row[3] for row in estimated]
 
 
-def test_quantiles_are_real_values_near_the_wanted_rank(spark, sample_data):
-    folder = sample_data / "sf0.1"
+@pytest.mark.parametrize("dataset", ["sf0.1", "awkward"])
+def test_quantiles_are_real_values_near_the_wanted_rank(spark, datasets, dataset):
+    folder = datasets[dataset]
     _, groups = run_sql(
         folder,
         with_terms(

@@ -13,7 +13,7 @@ from loanloom.plans.collections.feed import PAYMENT_FEEDS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.store import Store, TableSpec
-from tests.comparing import run_sql, values
+from tests.comparing import assert_matches_sql, run_sql, values
 
 
 def stored_tables(spark, out: str) -> dict[str, list]:
@@ -49,6 +49,19 @@ def test_a_failure_spares_independent_jobs_and_restarts_change_nothing(
     assert stored_tables(spark, out) == finished
 
 
+def test_consecutive_days_share_an_output_folder_across_a_month_end(spark, datasets, out):
+    days = [date(2026, 10, 31), DEFAULTS.as_of]
+    for day in days:
+        report = jobs.refresh_all_jobs(
+            spark, datasets["awkward"], out, settings=Settings(as_of=day)
+        )
+        assert set(values(report, "status")) == {"ok"}
+    store = Store(spark, out)
+    assert sorted(set(values(store.read("risk_snapshot"), "snapshot_date"))) == days
+    today = store.read("risk_snapshot", days[1:])
+    assert_matches_sql(today, datasets["awkward"], plain_sql()["risk_snapshot"])
+
+
 def test_options_override_the_settings_file(spark, bank, tmp_path):
     bank.staffed().lend(dict(note_id="A", period="202603"))
     rules = tmp_path / "rules.toml"

@@ -97,8 +97,16 @@ def test_walk_forward_chooses_and_saves_the_model_with_the_smaller_error(spark,
         assert figure.brier == pytest.approx(rows.error.mean())
 
 
-def test_calibration_is_the_best_rising_fit(spark, sample_data):
-    folder = sample_data / "sf0.001"
+def test_every_example_gets_a_probability_however_odd_its_values(spark, datasets):
+    scored = jobs.warning_model_training(spark, datasets["awkward"])
+    held_out = examples(datasets["awkward"]).query("period == '202609'")
+    assert values(scored, "note_id", "label") == sorted(zip(held_out.note_id, held_out.label))
+    assert all(0 <= probability <= 100 for probability in values(scored, "probability"))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "awkward"])
+def test_calibration_is_the_best_rising_fit(spark, datasets, dataset):
+    folder = datasets[dataset]
     counts = examples(folder).groupby("score").label.agg(["size", "sum"])
     sizes, sums = (np.concatenate([[0], counts[name].cumsum()]) for name in ("size", "sum"))
 

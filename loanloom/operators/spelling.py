@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.keyed import top_rows
+from loanloom.session import shuffle_partitions
 
 MAX_EDITS = 2
 _LONGEST_SHORT_TEXT = 48
@@ -27,7 +28,7 @@ def nearest_spelling(typed: DataFrame, candidates: DataFrame) -> DataFrame:
     Ties go to the first candidate by code point. Texts with nothing close give no row.
     """
     # Signatures multiply the rows, so the texts are spread over all tasks first.
-    tasks = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(typed.sparkSession)
     typed = typed.select("typed").repartition(tasks, "typed")
     candidates = candidates.select("candidate").repartition(tasks, "candidate")
 

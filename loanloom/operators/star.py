@@ -11,6 +11,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.session import shuffle_partitions
+
 # A key is hot from about this many rows on, as estimated from this share of them.
 _HOT_ROWS = 50_000
 _SAMPLED_SHARE = 0.002
@@ -64,7 +66,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict[str | Non
     """Per key column that has hot values, null among them, how many salts each deserves."""
     if not keys:
         return {}
-    most = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     sampled = facts.sample(_SAMPLED_SHARE, seed=0).unpivot([], list(keys), "key", "value")
     heat = (F.count("*") / (_HOT_ROWS * _SAMPLED_SHARE)).alias("heat")
     hottest = sampled.groupBy("key", "value").agg(heat).where("heat >= 1").orderBy(F.desc("heat"))

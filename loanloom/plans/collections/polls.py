@@ -5,13 +5,13 @@ full, and one whose balance fell paid in part.
 """
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import local_time
+from loanloom.functions.dates import day_of, local_time
 from loanloom.functions.loans import in_potential_arrears
 from loanloom.functions.money import MONEY
 from loanloom.plans.loanbook import open_main_rows, roster
@@ -113,6 +113,16 @@ def detect_payments(listed: DataFrame) -> DataFrame:
     return as_payments(compared.dropna(subset="next_poll"), F.col("next_poll"))
 
 
+def payments_since(tables: Tables, day: date, settings: Settings) -> DataFrame:
+    """The payments found from ``day`` on. Of the earlier polls, only the last worklist is read."""
+    earlier = [polled_at for polled_at in poll_times(tables) if polled_at.date() < day]
+    recent = tables["arrears_polls"].where(day_of("polled_at") >= day)
+    listed = materialize(listed_notes(recent, tables["officers"], settings))
+    if before := first_worklist(tables, reversed(earlier), settings):
+        listed = listed.unionByName(before.notes)
+    return detect_payments(listed)
+
+
 def payment_detection(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,8 @@ alphabet AS (
     FROM (SELECT letter, (row_number() OVER ())::INT AS n
           FROM (SELECT DISTINCT unnest(regexp_extract_all(name, '.')) AS letter FROM insurance_row))
 ), lost AS (
-    SELECT name, count(*) AS sales_lost, (SELECT translate(name, letters, bytes) FROM alphabet) AS code
+    SELECT name, count(*) AS sales_lost, (SELECT translate(name, letters, bytes) FROM alphabet)
+               AS code
     FROM sale JOIN latest USING (read_at) WHERE user_id IS NULL GROUP BY name
 ), candidate AS (
     SELECT name, user_id, (SELECT translate(name, letters, bytes) FROM alphabet) AS code

@@ -1,9 +1,11 @@
 WITH late AS (
-    SELECT *, coalesce(month_no - lag(month_no) OVER (PARTITION BY note_id ORDER BY period) > 1, true)
+    SELECT *, coalesce(month_no - lag(month_no) OVER (PARTITION BY note_id
+               ORDER BY period) > 1, true)
                   AS starts
     FROM main_row WHERE balance > 0 AND overdue > 0 AND dpd > 0
 ), spell AS (
-    SELECT note_id, min(period) AS first_period, max(period) AS last_period, count(*)::INT AS months,
+    SELECT note_id, min(period) AS first_period, max(period) AS last_period, count(*)::INT
+               AS months,
            max(dpd) AS max_dpd, arg_min(balance, period) AS entry_balance, max(month_no) AS ended
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY note_id ORDER BY period) AS run FROM late)
     GROUP BY note_id, run

@@ -22,7 +22,7 @@ from loanloom.plans.sheets.changes import (
     compare_reads,
     numbered_rows,
 )
-from loanloom.session import concurrently
+from loanloom.session import concurrently, shuffle_partitions
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import Source, open_tables
@@ -35,6 +35,7 @@ GOAL_HISTORY = TableSpec(
 )
 
 _SUNDAY = 1
+_LINES_PER_FILE = 100_000
 
 
 def rejects_of(book: Book) -> TableSpec:
@@ -123,7 +124,10 @@ def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
     targeted = comparison.changed_reads.where(F.col("target") != "")
     last_reads = targeted.groupBy("target").agg(F.max("read_at").alias("read_at"))
     accepted = comparison.rows.dropna(subset="line").join(last_reads, "read_at", "left_semi")
-    return accepted.withColumns({book.target: F.col("target"), **book.columns()})
+    # One file per day or period, rather than one per task that happens to hold a row of it.
+    file_number = F.floor(F.col("line") / _LINES_PER_FILE)
+    filed = accepted.repartition(shuffle_partitions(accepted.sparkSession), "target", file_number)
+    return filed.withColumns({book.target: F.col("target"), **book.columns()})
 
 
 def _append_rejects(comparison: Comparison, rejects: Table) -> None:

@@ -1,4 +1,5 @@
-SELECT dated[1] AS goal_date, (row_number() OVER (PARTITION BY read_at ORDER BY row_no))::INT AS line,
+SELECT dated[1] AS goal_date, (row_number() OVER (PARTITION BY read_at ORDER BY row_no))::INT
+           AS line,
        cell[2] AS branch_id, number[3] AS count_goal, number[4] AS count_projection,
        number[5] AS amount_goal, number[6] AS amount_projection
 FROM daily_data

@@ -13,7 +13,8 @@ staff AS (
     FROM (
         SELECT *, CASE WHEN raw_branch = '98' AND user_id[-2:] IN ('10', '11', '12', '13')
                            THEN user_id[-2:]
-                       WHEN raw_branch = '98' AND user_id[-1:] IN ('6', '7') THEN '0' || user_id[-1:]
+                       WHEN raw_branch = '98' AND user_id[-1:] IN ('6', '7')
+                           THEN '0' || user_id[-1:]
                        WHEN raw_branch = '01' AND user_id[-1:] = '9' THEN '09'
                        ELSE raw_branch END AS branch_id
         FROM (SELECT * REPLACE (trim(user_id, ' ') AS user_id) FROM officers)
@@ -90,7 +91,8 @@ live_row AS (
            m.activity, l.granted_at, l.amount, l.instalment, l.term, l.rate, l.frequency, l.kind,
            l.restructured, p.name AS product,
            round(100 / (1 + exp(5 - 0.08 * coalesce(l.rate, 0) - 0.1 * coalesce(r.dpd, 0)
-                                - 2 * coalesce(r.overdue, 0) - 2 * l.restructured::INT)), 2) AS score
+                                - 2 * coalesce(r.overdue, 0) - 2 * l.restructured::INT)), 2)
+                                    AS score
     FROM month_row r
     JOIN staff s ON s.officer_id = r.officer_id AND s.analyst
     JOIN person m ON m.account_id = r.account_id
@@ -125,7 +127,8 @@ alerted_note AS (
 example AS (
     SELECT r.period, r.note_id, coalesce(n.overdue > 0, false)::INT AS label,
            round(100 / (1 + exp(5 - 0.08 * coalesce(l.rate, 0) - 0.1 * r.dpd
-                                - 2 * coalesce(r.overdue, 0) - 2 * l.restructured::INT)), 2) AS score
+                                - 2 * coalesce(r.overdue, 0) - 2 * l.restructured::INT)), 2)
+                                    AS score
     FROM main_row r
     JOIN loan l USING (note_id, account_id, granted_at)
     JOIN main_row n ON n.note_id = r.note_id AND n.month_no = r.month_no + 1
@@ -151,7 +154,8 @@ poll AS (
 ),
 payment AS (
     SELECT p.next_poll AS polled_at, p.next_poll::DATE AS detected, a.note_id, a.account_id,
-           a.officer_id, a.branch, CASE WHEN b.note_id IS NULL THEN 'full' ELSE 'partial' END AS kind,
+           a.officer_id, a.branch, CASE WHEN b.note_id IS NULL THEN 'full' ELSE 'partial' END
+               AS kind,
            a.balance AS previous_balance, (a.balance - b.balance)::DECIMAL(18,2) AS paid,
            b.balance AS remaining,
            coalesce('paid S/ ' || format('{:,.2f}', paid) || ' and still owes S/ '
@@ -215,7 +219,8 @@ promise_row AS (
 ),
 current_promise AS (
     SELECT * FROM promise_row
-    QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY read_at DESC, tab DESC, row_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY note_id
+               ORDER BY read_at DESC, tab DESC, row_no DESC) = 1
 ),
 
 insurance_row AS (

@@ -20,4 +20,5 @@ WITH observed AS (
 SELECT * FROM (SELECT period, feature, count(x) AS value_count,
                       count(*) FILTER (x IS NULL) / count(*) AS null_share
                FROM observed WHERE period <> '202512' GROUP BY ALL)
-LEFT JOIN (SELECT period, feature, max(width) AS drift FROM gap GROUP BY ALL) USING (period, feature)
+LEFT JOIN (SELECT period, feature, max(width) AS drift FROM gap GROUP BY ALL)
+    USING (period, feature)

@@ -1,5 +1,6 @@
 WITH categorised AS (
-    SELECT *, [branch_id, product, member_type, activity, frequency, loan_type, restructured] AS codes
+    SELECT *, [branch_id, product, member_type, activity, frequency, loan_type, restructured]
+               AS codes
     FROM feature_row
 ), seen AS (
     SELECT DISTINCT generate_subscripts(codes, 1) AS slot, unnest(codes) AS code

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(poll_no - lag(poll_no) OVER (PARTITION BY note_id ORDER BY poll_no) > 1, true)
+    SELECT *, coalesce(poll_no - lag(poll_no) OVER (PARTITION BY note_id
+               ORDER BY poll_no) > 1, true)
                   AS enters
     FROM listed_note JOIN poll USING (polled_at)
 )

@@ -20,6 +20,7 @@ def real_branch(stored: Column, login: Column, settings: Settings) -> Column:
 
 
 def is_known(branch: Column, settings: Settings) -> Column:
+    """Whether a code is one of the business's branches."""
     return branch.isin(*settings.branches)
 
 

@@ -29,6 +29,7 @@ def period_of(day: Column | str) -> Column:
 
 
 def is_period(text: Column) -> Column:
+    """Whether typed text is a valid yyyyMM."""
     return text.rlike(r"\A\d{4}(0[1-9]|1[0-2])\z")
 
 
@@ -39,11 +40,13 @@ def month_number(period: Column) -> Column:
 
 
 def first_day(period: Column) -> Column:
+    """The first day of a period's month."""
     digits = period.cast("int")
     return F.make_date((digits / 100).cast("int"), digits % 100, F.lit(1))
 
 
 def next_period(period: Column) -> Column:
+    """The period of the following calendar month."""
     return period_of(F.add_months(first_day(period), 1))
 
 

@@ -32,6 +32,7 @@ def is_scorable(day: Column) -> Column:
 
 
 def arrears_status(day: Column) -> Column:
+    """A row's status on ``day``. A row with missing figures counts as up to date."""
     return (
         F.when(in_potential_arrears(day), POTENTIAL_ARREARS)
         .when(is_late(), EARLY_ARREARS)
@@ -61,6 +62,7 @@ def restructured() -> Column:
 
 
 def loan_type() -> Column:
+    """The name of a loan's ``kind``."""
     named = (F.when(F.col("kind") == code, name) for code, name in LOAN_TYPES.items())
     return F.coalesce(*named, F.lit("NUEVO"))
 

@@ -18,6 +18,7 @@ def delta_label(count: Column, amount: Column) -> Column:
 
 
 def risk_label(probability: Column) -> Column:
+    """The text beside an alert, such as 'High risk (80.22%)'."""
     return F.concat(F.lit("High risk ("), probability.cast("string"), F.lit("%)"))
 
 
@@ -27,6 +28,7 @@ def tagged_member(member: Column, warned: Column) -> Column:
 
 
 def feed_heading(section: str, day: date) -> str:
+    """The line above a day's payments."""
     return f"Payments {section} ({day:%d/%m})"
 
 

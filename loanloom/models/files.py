@@ -24,11 +24,13 @@ _KINDS = {"linear": LinearModel, "trees": TreeEnsemble}
 
 
 def save_inputs(spark: SparkSession, inputs: Sequence[Input], folder: str) -> None:
+    """Save a column list into a folder that holds none yet."""
     text = json.dumps([asdict(item) for item in inputs], indent=1)
     Folder(spark, folder).create_text(_COLUMNS_FILE, text)
 
 
 def load_inputs(spark: SparkSession, folder: str) -> tuple[Input, ...]:
+    """The column list saved in a folder."""
     return _read_inputs(Folder(spark, folder).read_text)
 
 
@@ -41,6 +43,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
+    """The model saved in a folder, with its column list."""
     return _read_model(Folder(spark, folder).read_text)
 
 

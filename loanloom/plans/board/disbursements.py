@@ -36,6 +36,7 @@ INCLUSIVE_LOANS = TableSpec(
 
 
 def todays_board_loans(tables: Tables, settings: Settings) -> DataFrame:
+    """The board loans granted on the business date; the filters reach both scans."""
     today = (F.col("period") == settings.period) & (day_of("granted_at") == settings.as_of)
     return board_loans(tables, settings).where(today)
 
@@ -68,6 +69,7 @@ def store_disbursement_board(
 
 
 def inclusive_loan_keys(loans: DataFrame, settings: Settings) -> DataFrame:
+    """The keys of the loans of inclusive products."""
     return loans.where(F.col("product_code").isin(*settings.inclusive_products)).select(LOAN_KEY)
 
 

@@ -124,9 +124,7 @@ def run_collections(
         lambda: _publish_alerts(store, settings),
     )
     # Last of all: until this is stored, a new run still compares with the old list.
-    run = run_at.strftime(_RUN_NAME)
-    listed = main_rows(fresh.withColumn("polled_at", local_time(run_at)), per="polled_at")
-    past.replace_partitions(listed.withColumn("run", F.lit(run)), [run])
+    _remember(fresh, past, run_at)
     log.info("found %d payments, %d of them new to the log", payments.count(), logged)
 
     published = worklist.where(is_known(F.col("branch"), settings))
@@ -148,6 +146,14 @@ def _previous_worklist(
     return polled or Worklist(last_run_at, past.read(last_run))
 
 
+def _remember(fresh: DataFrame, past: Table, run_at: datetime) -> None:
+    """Store this run's list, and release all earlier ones but the last."""
+    run = run_at.strftime(_RUN_NAME)
+    outdated = [earlier for earlier in past.partitions if earlier < run][:-1]
+    listed = main_rows(fresh.withColumn("polled_at", local_time(run_at)), per="polled_at")
+    past.replace_partitions(listed.withColumn("run", F.lit(run)), [run, *outdated])
+
+
 def _annotated(rows: DataFrame, store: Store) -> DataFrame:
     known = star_join(rows, *promise_and_alert(store)).fillna("", ["promise", "promise_date"])
     warned = F.col("first_alert").isNotNull().alias("warned")

@@ -24,6 +24,8 @@ LISTED_SCHEMA = """polled_at timestamp_ntz, note_id string, account_id string, o
 
 
 class Worklist(NamedTuple):
+    """The notes that were listed at one moment."""
+
     taken_at: datetime
     notes: DataFrame
 

@@ -85,6 +85,7 @@ def loan_terms(tables: Tables) -> DataFrame:
 
 
 def has_balance() -> Column:
+    """Whether anything is still owed; null for an unknown balance."""
     return F.col("balance") > 0
 
 
@@ -130,6 +131,7 @@ def board_placements(snapshots: DataFrame, officers: DataFrame, settings: Settin
 
 
 def has_board_product(settings: Settings) -> Column:
+    """Whether a loan's product is known and counts on the board."""
     product = F.col("product_code")
     return product.isNotNull() & ~product.isin(*settings.off_board_products)
 

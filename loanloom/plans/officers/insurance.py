@@ -18,6 +18,7 @@ DIRECTORY_TAB = "ASESORES"
 
 
 def insurance_book(tables: Tables) -> DataFrame:
+    """The rows of all reads of the insurance workbook."""
     return tables["sheet_rows"].where(F.col("book") == "insurance")
 
 
@@ -27,6 +28,7 @@ def last_read_per_day(book: DataFrame) -> dict[date, datetime]:
 
 
 def only_reads(book: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """The rows of the reads that were made at the given times."""
     return book.where(F.col("read_at").isin(*map(local_time, times)))
 
 

@@ -45,6 +45,7 @@ def campaign_totals(facts: DataFrame, settings: Settings, *by: str) -> DataFrame
 
 
 def has_activity() -> Column:
+    """Whether an officer's totals show anything to rank."""
     return (F.col("operations") > 0) | (F.col("net_growth") != 0)
 
 

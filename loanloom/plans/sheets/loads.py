@@ -39,6 +39,7 @@ _LINES_PER_FILE = 100_000
 
 
 def rejects_of(book: Book) -> TableSpec:
+    """The table of a book's rows that named another day or period than their read."""
     return TableSpec(
         f"{book.name}_rejects",
         "tab string, read_at timestamp_ntz, row_no bigint, verdict string, cells array<string>",

@@ -57,6 +57,7 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of partitions, for shuffles that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

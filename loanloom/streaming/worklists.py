@@ -97,6 +97,7 @@ def worklist_stay_stream(
             shelf = F.when(F.col("left_at").isNull(), OPEN_SHELF).otherwise(f"ended-{batch_id}")
             extended = _extend_stays(stays.read([OPEN_SHELF]), listed).withColumn("shelf", shelf)
             stays.replace_partitions(extended, last_poll=last_poll.isoformat())
+            stays.discard_superseded()
 
     stream = stream_table(spark, source, "arrears_polls", options.files_per_batch)
     run_snapshot_stream(stream, "polled_at", extend, store, WORKLIST_STAYS.name, options)

@@ -93,6 +93,7 @@ def test_each_run_compares_with_the_one_before_and_distrusts_an_empty_list(
     nobody, written = Bank(tmp_path / "nobody"), files_under(out)
     assert payments(nobody, 14) == [] and files_under(out) == written
     assert payments(nobody, 14, trust_empty=True) == [("full", "B")]
+    assert values(Store(spark, out).read(PAST_WORKLISTS.name), "note_id", "balance") == [("B", 40)]
 
 
 def test_sheets_are_published_in_the_layout_that_promises_are_read_from(spark):

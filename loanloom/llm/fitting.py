@@ -14,9 +14,9 @@ _WIDEST_MARGIN = 30.0
 _MOST_LABELS = 10_000
 
 
-def split_for_calibration(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_for_calibration(examples: DataFrame, by: str = "text") -> tuple[DataFrame, DataFrame]:
     """The rows to fit on and the rows to calibrate on. Copies of a text stay on one side."""
-    aside = lot("calibration", "text") < _CALIBRATION_SHARE
+    aside = lot("calibration", by) < _CALIBRATION_SHARE
     return examples.where(~aside), examples.where(aside)
 
 

@@ -46,21 +46,26 @@ def _is_card(value: Column) -> Column:
     return let(digits_of(value), lambda d: F.length(d).between(14, 19) & (luhn_remainder(d) == 0))
 
 
-def _is_phone(value: Column) -> Column:
-    return F.length(digits_of(value)).between(10, 15)
-
-
 def _has_only_octets(value: Column) -> Column:
     parts = F.regexp_extract_all(value, F.lit("[0-9]+"), 0)
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_valid(kind: Column, value: Column) -> Column:
+    return (
+        F.when(kind == "ip", _has_only_octets(value))
+        .when(kind == "card", _is_card(value))
+        .when(kind == "phone", F.length(digits_of(value)).between(10, 15))
+        .otherwise(True)
+    )
+
+
 class _Generator(NamedTuple):
-    """A match that passes ``is_certain`` is redacted whatever the model says."""
+    """A ``strict`` match that is valid for its kind is redacted whatever the model says."""
 
     kind: str
     pattern: str
-    is_certain: Callable[[Column], Column] = lambda _: F.lit(False)
+    strict: bool = False
 
 
 # Look-behinds and possessive repeats keep the time linear and the stack flat on very long runs.
@@ -68,11 +73,11 @@ _GENERATORS = (
     _Generator(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda _: F.lit(True),
+        strict=True,
     ),
-    _Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_only_octets),
-    _Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
-    _Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    _Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", strict=True),
+    _Generator("card", r"[0-9](?:[ -]?[0-9])++", strict=True),
+    _Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", strict=True),
     _Generator(
         "email", rf"(?<![\p{{L}}\w.%+-])[\p{{L}}\w.%+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z][\w-]*+)++"
     ),
@@ -91,13 +96,18 @@ _SHORTEST_SPAN = len("a@b.c")
 def candidates(text: Column) -> Column:
     """Every generator's leftmost non-overlapping matches, with offsets and the text around them."""
 
-    def proposals(has: Column) -> Column:
-        signs = (has["email" if generator.kind == "email" else "digit"] for generator in _GENERATORS)
-        found = [F.when(sign, _matches(text, by)) for sign, by in zip(signs, _GENERATORS)]
-        return F.flatten(F.array_compact(F.array(*found)))
+    def searches(has: Column) -> Column:
+        def search(generator: _Generator) -> Column:
+            values = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
+            worthwhile = has["email" if generator.kind == "email" else "digit"]
+            facts = (F.lit(fact).alias(name) for name, fact in generator._asdict().items())
+            return F.struct(*facts, F.when(worthwhile, values).alias("values"))
+
+        return F.filter(F.array(*map(search, _GENERATORS)), lambda found: F.size(found.values) > 0)
 
     email_sign = reduce(or_, map(text.contains, _EMAIL_SIGNS))
-    return let(F.struct(email_sign.alias("email"), text.rlike("[0-9]").alias("digit")), proposals)
+    signs = F.struct(email_sign.alias("email"), text.rlike("[0-9]").alias("digit"))
+    return F.flatten(F.transform(let(signs, searches), lambda found: _located(text, found)))
 
 
 def features(candidate: Column) -> Column:
@@ -122,31 +132,29 @@ def features(candidate: Column) -> Column:
     return F.array(*(measure.cast("int") for measure in measures))
 
 
-def _matches(text: Column, generator: _Generator) -> Column:
-    """Offsets come from the lengths of the matches and of the gaps between them."""
+def _located(text: Column, found: Column) -> Column:
+    """One generator's matches. Offsets come from their lengths and those of the gaps between."""
+    values = found.values
 
-    def located(values: Column, gaps: Column) -> Column:
-        def ends(length: Callable[[Column], Column]) -> Column:
-            return running(F.transform(values, lambda v, i: length(gaps[i]) + length(v)), add)
+    def among(gaps: Column) -> Column:
+        def advance(value: Column, i: Column) -> Column:
+            passed = F.concat(gaps[i], value)
+            return F.array(F.length(passed), F.octet_length(passed))
 
-        def described(end: Column, i: Column) -> Column:
+        def described(ends: Column, i: Column) -> Column:
             return F.struct(
-                F.lit(generator.kind).alias("kind"),
-                (end["chars"] - F.length(values[i])).alias("start"),
-                end["chars"].alias("end"),
-                (end["bytes"] - F.octet_length(values[i])).alias("byte_start"),
-                end["bytes"].alias("byte_end"),
-                generator.is_certain(values[i]).alias("certain"),
+                found.kind.alias("kind"),
+                (ends[0] - F.length(values[i])).alias("start"),
+                ends[0].alias("end"),
+                (ends[1] - F.octet_length(values[i])).alias("byte_start"),
+                ends[1].alias("byte_end"),
+                (found.strict & _is_valid(found.kind, values[i])).alias("certain"),
                 values[i].alias("value"),
                 F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             )
 
-        both = F.arrays_zip(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
-        return F.filter(F.transform(both, described), lambda c: c.end - c.start >= _SHORTEST_SPAN)
-
-    def if_any(values: Column) -> Column:
-        gaps = F.split(text, generator.pattern)
-        return F.when(F.size(values) > 0, let(gaps, lambda gaps: located(values, gaps)))
+        ends = running(F.transform(values, advance), lambda a, b: F.zip_with(a, b, add))
+        return F.filter(F.transform(ends, described), lambda c: c.end - c.start >= _SHORTEST_SPAN)
 
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
+    return let(F.split(text, found.pattern), among)

@@ -13,6 +13,7 @@ from loanloom.llm.columns import let, running, text_or_empty
 from loanloom.llm.fitting import margin_histogram, split_for_calibration
 from loanloom.llm.pii.boosting import BoostedTrees, fit_boosted_trees
 from loanloom.llm.pii.candidates import KINDS, candidates, features
+from loanloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def fit_pii_model(labelled: DataFrame, max_rows: int = 50_000, precision: float
     lowest that reaches ``precision`` on all of a fifth of the texts, which is kept out of the fit.
     A kind that never reaches it, as with no rows at all, keeps only its certain spans.
     """
-    fitting, aside = map(_labelled_candidates, split_for_calibration(labelled))
+    fitting, aside = split_for_calibration(materialize(_labelled_candidates(labelled)), "text_hash")
     counts = F.count("*").alias("rows"), F.count_if("positive").alias("positives")
     vectors = fitting.groupBy("features").agg(*counts)
     sample = vectors.orderBy(F.xxhash64("features")).take(max_rows)
@@ -119,12 +120,14 @@ def _by_kind(values: Mapping[str, object], kind: Column) -> Column:
 
 
 def _labelled_candidates(labelled: DataFrame) -> DataFrame:
-    found = labelled.select("spans", F.explode(_text_candidates()).alias("found"))
+    hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
+    found = hashed.select("text_hash", "spans", F.explode(_text_candidates()).alias("found"))
     own = F.col("found")
     same = F.exists(
         "spans", lambda s: (s.kind == own.kind) & (s.start == own.start) & (s.end == own.end)
     )
-    return found.select("found.kind", features(own).alias("features"), same.alias("positive"))
+    described = features(own).alias("features")
+    return found.select("text_hash", "found.kind", described, same.alias("positive"))
 
 
 def _threshold(bins: list[Row], precision: float) -> float:

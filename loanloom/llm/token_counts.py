@@ -20,14 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import as_lists, offsets_of, with_computed
-from loanloom.llm.columns import let, running
+from loanloom.llm.columns import let, running, unused_name
 
 # Which section gets a token that overlaps several: the first, the last, or the one with most of
 # its characters (the first of those on a tie).
 Rule = Literal["first", "last", "most"]
 
-# The split pattern of the byte-level rank files.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of the byte-level rank files. Long white space is taken in blocks, which gives
+# the same pieces but keeps the regex engine's stack small.
+BYTE_LEVEL_PATTERN = (
+    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s"
+)
 
 _SENTENCE = r"(?s)(?=.)(?:[^.!?\n]++|[.!?]++(?!\s))*+[.!?]*+\s*+"
 _PARAGRAPH = r"[^\n]++\n*+|\n++"
@@ -122,7 +126,10 @@ def with_token_counts(
         }
 
     schema = "n_tokens bigint, section_tokens array<bigint>, n_crossing bigint, n_outside bigint"
-    return with_computed(docs, count, schema, sections)
+    # Spark cannot plan a Python call on nested lambdas; the explode keeps them in a step before.
+    listed = unused_name(docs, "_sections")
+    docs = docs.withColumn(listed, F.explode(F.array(sections)))
+    return with_computed(docs, count, schema, F.col(listed)).drop(listed)
 
 
 def _consecutive(parts: Column, gap: int = 0) -> Column:

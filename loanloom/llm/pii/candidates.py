@@ -1,6 +1,5 @@
 """Spans that might be personal data, and the features by which they are judged."""
 
-from collections.abc import Callable
 from functools import reduce
 from operator import add, or_
 from typing import NamedTuple

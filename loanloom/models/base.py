@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import two_places
-from loanloom.models.inputs import Input, encode
+from loanloom.models.inputs import Encoding, Input, encode
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class Model(ABC):
     inputs: Sequence[Input]
 
     @abstractmethod
-    def log_odds(self, values: Sequence[Column]) -> Column:
+    def log_odds(self, values: Encoding) -> Column:
         """The log-odds of arrears, from one nullable double per input."""
 
     @property
@@ -35,13 +35,8 @@ class Model(ABC):
     def contributions(self, rows: DataFrame) -> dict[str, Column]:
         """How much higher a row's log-odds are than they would be with each feature unknown."""
         values = encode(rows, self.inputs)
-        actual, unknown = self.log_odds(values), F.lit(None).cast("double")
-
-        def without(feature: str) -> Column:
-            hidden = (item.feature == feature for item in self.inputs)
-            return self.log_odds([unknown if hide else v for v, hide in zip(values, hidden)])
-
-        return {feature: actual - without(feature) for feature in self.features}
+        actual = self.log_odds(values)
+        return {name: actual - self.log_odds(values.without(name)) for name in self.features}
 
 
 def add_up(terms: Sequence[Column]) -> Column:

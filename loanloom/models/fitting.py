@@ -1,19 +1,18 @@
 """Distributed training with MLlib, giving models in this package's own form."""
 
 import math
-import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanloom.models.inputs import Input, count_indicators, encode
+from loanloom.models.inputs import Input, count_indicators, encode, look_up
 from loanloom.models.linear import LinearModel
-from loanloom.models.trees import Tree, TreeEnsemble
-
-_PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+from loanloom.models.trees import TreeEnsemble
+from loanloom.session import fresh_folder
 
 
 class TrainingSet:
@@ -31,9 +30,9 @@ class TrainingSet:
         ).first()
         shares = (count / max(size, 1) for count in indicators.values())
         self.typical = [*(mean or 0.0 for mean in means), *shares]
-        values = zip(encode(examples, self.inputs), self.typical)
-        filled = (F.coalesce(value, F.lit(usual)) for value, usual in values)
-        self.vectors = examples.select("label", array_to_vector(F.array(*filled)).alias("features"))
+        filled = zip(encode(examples, measured), self.typical)
+        numbers = [F.coalesce(value, F.lit(usual)) for value, usual in filled]
+        self.vectors = _sparse_vectors(examples, numbers, list(indicators))
         # With only one class there is nothing to learn but a smoothed base rate.
         self._has_both_classes = 0 < positives < size
         self._base_log_odds = math.log((positives + 0.5) / (size - positives + 0.5))
@@ -50,24 +49,43 @@ class TrainingSet:
             return TreeEnsemble(self.inputs, [], self._base_log_odds)
         booster = GBTClassifier(maxIter=count, maxDepth=depth, stepSize=step, seed=0)
         fitted = booster.fit(self.vectors)
+        # A saved model is the one public form in which MLlib shows its nodes.
+        spark, trees = self.vectors.sparkSession, [[] for _ in fitted.treeWeights]
+        fitted.save(folder := fresh_folder(spark))
         # MLlib's margin is half the log-odds.
-        trees = zip(fitted.trees, fitted.treeWeights)
-        return TreeEnsemble(self.inputs, [self._nodes(t.toDebugString, 2 * w) for t, w in trees])
+        scales = [2 * weight for weight in fitted.treeWeights]
+        for tree, node in sorted(spark.read.parquet(f"{folder}/data").collect()):
+            trees[tree].append(self._node(node, scales[tree]))
+        return TreeEnsemble(self.inputs, trees)
+
+    def _node(self, saved: Row, scale: float) -> dict[str, float]:
+        yes, no = saved.leftChild, saved.rightChild
+        if yes < 0:
+            return {"leaf": scale * saved.prediction}
+        index = saved.split.featureIndex
+        below = math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf)
+        missing = yes if self.typical[index] < below else no
+        return dict(input=index, below=below, yes=yes, no=no, missing=missing)
 
-    def _nodes(self, printed: str, scale: float) -> Tree:
-        """A tree from MLlib's printout, which lists each split before its two sides."""
-        lines, nodes = _PRINTED_NODE.finditer(printed), []
 
-        def read_node() -> int:
-            feature, threshold, prediction = next(lines).groups()
-            at = len(nodes)
-            nodes.append({"leaf": scale * float(prediction)} if prediction else {})
-            if not prediction:
-                index, below = int(feature), math.nextafter(float(threshold), math.inf)
-                yes, no = read_node(), read_node()
-                missing = yes if self.typical[index] < below else no
-                nodes[at].update(input=index, below=below, yes=yes, no=no, missing=missing)
-            return at
+def _sparse_vectors(
+    examples: DataFrame, numbers: Sequence[Column], indicators: Sequence[Input]
+) -> DataFrame:
+    """``label`` and ``features``, in which a category takes one entry however many values it has."""
+    plain = {f"number{n}": number for n, number in enumerate(numbers)}
+    columns, categories = [value.alias(name) for name, value in plain.items()], []
+    for category, own in groupby(indicators, lambda item: item.feature):
+        places = {item.value: place for place, item in enumerate(own)}
+        missing = places.pop(None)
+        # The place after the last stands for the value without an indicator; the encoder drops it.
+        place = F.when(F.col(category).isNull(), missing).otherwise(look_up(category, places))
+        sized = {"ml_attr": {"type": "nominal", "num_vals": missing + 2}}
+        columns.append(F.coalesce(place, F.lit(missing + 1)).alias(category, metadata=sized))
+        categories.append(category)
 
-        read_node()
-        return nodes
+    rows, encoded = examples.select("label", *columns), [f"{name}_vector" for name in categories]
+    if categories:
+        rows = OneHotEncoder(inputCols=categories, outputCols=encoded).fit(rows).transform(rows)
+    assembler = VectorAssembler(inputCols=[*plain, *encoded], outputCol="features")
+    # Without their metadata, trees split indicators by threshold like any other number.
+    return assembler.transform(rows).select("label", "features").withMetadata("features", {})

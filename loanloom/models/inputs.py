@@ -4,17 +4,20 @@ The list is learnt once, from the training rows, and saved with the model. Scori
 it, so a row's vector never depends on which other rows are scored with it.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Literal
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-MAX_INDICATORS = 20_000
+_VALUES_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -37,12 +40,71 @@ class Input:
         return holds.cast("double")
 
 
-def encode(rows: DataFrame, inputs: Sequence[Input]) -> list[Column]:
-    """One double per input, in order. A missing number stays null; an absent feature is 0."""
+class Encoding(Sequence[Column]):
+    """One double per input, in order. A missing number stays null; an absent feature is 0.
+
+    A column is built only when asked for, and a category's indicators can be taken together as one
+    lookup, so the size of a plan does not depend on the number of values.
+    """
+
+    def __init__(self, inputs: Sequence[Input], fixed: Mapping[str, float | None]):
+        self.inputs, self._fixed = inputs, fixed
+
+    def __len__(self) -> int:
+        return len(self.inputs)
+
+    def __getitem__(self, index: int) -> Column:
+        item = self.inputs[index]
+        if item.feature in self._fixed:
+            return F.lit(self._fixed[item.feature]).cast("double")
+        return item.column()
+
+    def without(self, feature: str) -> "Encoding":
+        """The same, with one feature unknown."""
+        return Encoding(self.inputs, {**self._fixed, feature: None})
+
+    def groups(self) -> list[tuple[str | None, list[int]]]:
+        """The inputs in order: each run of one category's values under its name, others under none."""
+
+        def category(index: int) -> str | None:
+            item = self.inputs[index]
+            return item.feature if item.kind == "equals" and item.feature not in self._fixed else None
+
+        return [(name, list(run)) for name, run in groupby(range(len(self)), category)]
+
+    def as_array(self) -> Column:
+        """All inputs as one array."""
+
+        def part(category: str | None, indices: list[int]) -> Column:
+            if category is None:
+                return F.array(*(self[index] for index in indices))
+            places = {self.inputs[index].value: place for place, index in enumerate(indices)}
+            before = F.coalesce(look_up(category, places), F.lit(len(indices))).cast("int")
+            zeros = (F.array_repeat(F.lit(0.0), count) for count in (before, len(indices) - before))
+            return F.slice(F.concat(next(zeros), F.lit([1.0]), next(zeros)), 1, len(indices))
+
+        return F.concat(*(part(*group) for group in self.groups()))
+
+
+def encode(rows: DataFrame, inputs: Sequence[Input]) -> Encoding:
+    """The inputs as columns of these rows."""
     absent = {item.feature for item in inputs} - set(rows.columns)
     if absent:
         log.warning("these model inputs are not available and count as 0: %s", sorted(absent))
-    return [F.lit(0.0) if item.feature in absent else item.column() for item in inputs]
+    return Encoding(inputs, dict.fromkeys(absent, 0.0))
+
+
+def look_up(category: str, numbers: Mapping[str, float]) -> Column:
+    """The number for a row's value of the category; null for any other value.
+
+    Spark searches a map from its start, so the values are hashed into many small maps.
+    """
+    buckets = [{} for _ in range(len(numbers) // _VALUES_PER_BUCKET + 1)]
+    for value, number in numbers.items():
+        buckets[crc32(value.encode()) % len(buckets)][value] = number
+    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+    value = F.col(category).cast("string")
+    return F.try_element_at(maps[(F.crc32(value.cast("binary")) % len(buckets)).cast("int")], value)
 
 
 def learn_inputs(
@@ -56,9 +118,7 @@ def count_indicators(rows: DataFrame, categories: Sequence[str]) -> dict[Input,
     """Per category, indicators for all values but the first and for null, with their row counts."""
     cells = rows.unpivot([], list(categories), "feature", "value")
     seen = cells.groupBy("feature", "value").count()
-    counts = {(name, value): n for name, value, n in seen.take(MAX_INDICATORS + 1)}
-    if len(counts) > MAX_INDICATORS:
-        raise ValueError(f"categories with over {MAX_INDICATORS} values are no code lists")
+    counts = {(name, value): n for name, value, n in seen.collect()}
 
     indicators = {}
     for category in categories:

@@ -1,14 +1,14 @@
 """Logistic models, scored as a plain column expression."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.base import Model, add_up
-from loanloom.models.inputs import encode
+from loanloom.models.inputs import Encoding, encode, look_up
 
 
 @dataclass(frozen=True)
@@ -23,15 +23,25 @@ class LinearModel(Model):
         if not len(self.inputs) == len(self.weights) == len(self.typical):
             raise ValueError("the model does not match its column list")
 
-    def log_odds(self, values: Sequence[Column]) -> Column:
-        terms = zip(values, self.weights, self.typical)
-        weighted = (F.coalesce(value, F.lit(usual)) * weight for value, weight, usual in terms)
-        return add_up([F.lit(self.intercept), *weighted])
+    def log_odds(self, values: Encoding) -> Column:
+        return add_up([F.lit(self.intercept), *(term for _, term in self._terms(values))])
 
     def contributions(self, rows: DataFrame) -> dict[str, Column]:
         """In closed form. They add up to the row's distance from the typical row's log-odds."""
-        moves = defaultdict(list)
-        terms = zip(self.inputs, encode(rows, self.inputs), self.weights, self.typical)
-        for item, value, weight, usual in terms:
-            moves[item.feature].append(F.coalesce(value - usual, F.lit(0.0)) * weight)
-        return {feature: add_up(parts) for feature, parts in moves.items()}
+        terms, usual = defaultdict(list), defaultdict(float)
+        for feature, term in self._terms(encode(rows, self.inputs)):
+            terms[feature].append(term)
+        for item, weight, typical in zip(self.inputs, self.weights, self.typical):
+            usual[item.feature] += weight * typical
+        return {feature: add_up(own) - usual[feature] for feature, own in terms.items()}
+
+    def _terms(self, values: Encoding) -> Iterator[tuple[str, Column]]:
+        """Each feature's weighted inputs; a category's values make one term, however many they are."""
+        for category, indices in values.groups():
+            if category:
+                weights = {self.inputs[i].value: self.weights[i] for i in indices}
+                yield category, F.coalesce(look_up(category, weights), F.lit(0.0))
+                continue
+            for i in indices:
+                filled = F.coalesce(values[i], F.lit(self.typical[i]))
+                yield self.inputs[i].feature, filled * self.weights[i]

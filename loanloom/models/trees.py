@@ -65,6 +65,10 @@ def _walk_in_batches(trees: Sequence[Tree], values: Sequence[Column]) -> Column:
     forest = [
         {name: np.array([node.get(name, -1) for node in tree]) for name in fields} for tree in trees
     ]
+    # Only the inputs that some split asks for are sent to Python.
+    used = sorted({node["input"] for tree in trees for node in tree if "leaf" not in node})
+    for tree in forest:
+        tree["column"] = np.searchsorted(used, tree["input"])
 
     @F.pandas_udf("double")
     def leaf_sum(vectors: pd.Series) -> pd.Series:
@@ -75,11 +79,11 @@ def _walk_in_batches(trees: Sequence[Tree], values: Sequence[Column]) -> Column:
             walking = np.flatnonzero(tree["input"][position] >= 0)
             while walking.size:
                 at = position[walking]
-                value = matrix[walking, tree["input"][at]]
+                value = matrix[walking, tree["column"][at]]
                 child = np.where(value < tree["below"][at], tree["yes"][at], tree["no"][at])
                 position[walking] = np.where(np.isnan(value), tree["missing"][at], child)
                 walking = walking[tree["input"][position[walking]] >= 0]
             margin += tree["leaf"][position]
         return pd.Series(margin)
 
-    return leaf_sum(F.array(*(F.coalesce(value, F.lit(float("nan"))) for value in values)))
+    return leaf_sum(F.array(*(F.coalesce(values[i], F.lit(float("nan"))) for i in used)))

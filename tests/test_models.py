@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.models import Input, LinearModel, TreeEnsemble, load_model, save_model, supplied_model
 from loanloom.models.files import save_inputs
 from loanloom.models.fitting import TrainingSet
-from loanloom.models.inputs import MAX_INDICATORS, encode, learn_inputs
+from loanloom.models.inputs import encode, learn_inputs
 from loanloom.sources.schemas import small_table
 from tests.comparing import values
 
@@ -20,15 +20,23 @@ def test_encoding_does_not_depend_on_the_scoring_batch(spark):
     training = small_table(spark, [("A",), ("B",), ("C",), (None,)], "code string")
     inputs = learn_inputs(training, ["size", "absent"], ["code"])
     batch = small_table(spark, [(1, "B"), (2, "unseen"), (None, None)], "size int, code string")
-    assert values(batch.select(encode(batch, inputs))) == [
+    assert values(batch.select(*encode(batch, inputs))) == [
         (None, 0, 0, 0, 1), (1, 0, 1, 0, 0), (2, 0, 0, 0, 0),
     ]
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    names = spark.range(MAX_INDICATORS + 1).selectExpr("string(id) AS name")
-    with pytest.raises(ValueError, match="no code lists"):
-        learn_inputs(names, [], ["name"])
+def test_a_category_of_many_values_is_encoded_trained_on_and_scored(spark):
+    examples = spark.range(0, 25_000, numPartitions=2).selectExpr(
+        "id", "format_string('v%05d', id) AS code", "int(id % 3 = 0) AS label"
+    )
+    training, some = TrainingSet(examples, [], ["code"]), examples.where("id IN (0, 1, 24999)")
+    vectors = values(some.select("id", encode(some, training.inputs).as_array()))
+    assert [(len(own), np.flatnonzero(own).tolist()) for _, own in vectors] == [
+        (25_000, []), (25_000, [0]), (25_000, [24_998]),
+    ]
+    assert len(training.vectors.take(2)[1].features.indices) == 1
+    scored = training.fit_linear().score(examples.where("id > 0"))
+    assert scored.where("int(probability > 50) != label").isEmpty()
 
 
 @pytest.mark.parametrize("name", ["scorecard", "boosted_trees"])

@@ -32,7 +32,7 @@ _OPTIONS = {
     "excluded_users": dict(nargs="*", metavar="LOGIN", help="logins that no report counts"),
     "campaign_periods": dict(nargs="+", metavar="YYYYMM", help="the months of the competition"),
     "model": dict(help="a model folder to use instead of the default model"),
-    "run_at": dict(type=datetime.fromisoformat, help="the time of this run, for several in a day"),
+    "run_at": dict(type=datetime.fromisoformat, help="the time to stamp this run with"),
     "dates": dict(nargs="+", type=date.fromisoformat, help="the closing days to load"),
     "book": dict(required=True, help="the name of the workbook"),
     "read_at": dict(required=True, type=datetime.fromisoformat, help="when it was exported"),
@@ -46,8 +46,7 @@ _OPTIONS = {
     "trust_empty": dict(action=_SWITCH, help="take an empty worklist to mean that everybody paid"),
     "every": dict(help="keep running at this interval, such as '2 minutes'"),
     "files_per_batch": dict(type=int, help="the most files to take in one batch"),
-    "lateness": dict(help="how far out of posting order loans may arrive"),
-    "split_snapshots": dict(action=_SWITCH, help="a poll or read may be spread over batches"),
+    "split_snapshots": dict(action=_SWITCH, help="wait until a poll or read is known to be whole"),
 }
 # Parameters that bundle several options.
 _BUNDLES = {

@@ -1,6 +1,6 @@
 """Which branch an officer works for, and how branches are shown."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.settings import Settings
@@ -34,3 +34,8 @@ def branch_name(branch: Column, settings: Settings) -> Column:
     """The display name configured for a branch, else the branch as given."""
     names = (F.when(branch == code, name) for code, name in settings.branch_names.items())
     return F.coalesce(*names, branch)
+
+
+def with_branch_name(rows: DataFrame, settings: Settings, code: str = "branch") -> DataFrame:
+    """Add ``branch_name`` for the branch in the column ``code``."""
+    return rows.withColumn("branch_name", branch_name(F.col(code), settings))

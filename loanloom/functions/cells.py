@@ -27,3 +27,15 @@ def fixed_width(width: int, overwrite: Mapping[int, str] | None = None) -> Colum
     return F.array(
         *(F.lit(overwrite[i]) if i in overwrite else stored_cell(i) for i in range(width))
     )
+
+
+def overwritten(texts: Mapping[int, str]) -> Column:
+    """The row with new text at the given positions, padded to reach them and never cut."""
+    width = max(texts) + 1
+    return F.concat(fixed_width(width, texts), F.slice("cells", width + 1, F.size("cells")))
+
+
+def without_trailing_blanks() -> Column:
+    """The row up to its last cell that is not ''."""
+    filled = F.transform("cells", lambda text, index: F.when(text != "", index + 1))
+    return F.slice("cells", 1, F.coalesce(F.array_max(filled), F.lit(0)))

@@ -1,11 +1,13 @@
 """Days, yyyyMM periods and local times. Nothing here depends on the session's time zone."""
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
+_TIME_NAME = "%Y%m%d-%H%M%S-%f"
 
 
 def local_time(moment: datetime) -> Column:
@@ -13,6 +15,16 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def time_name(moment: datetime) -> str:
+    """A time as the name of a stored partition. Such names sort in time order."""
+    return moment.strftime(_TIME_NAME)
+
+
+def named_time(name: str) -> datetime:
+    """The time of a ``time_name``."""
+    return datetime.strptime(name, _TIME_NAME)
+
+
 def later_than(name: str, bookmark: str | None) -> Column:
     """Whether a time column lies after a stored ISO time; always true without one."""
     return F.col(name) > local_time(datetime.fromisoformat(bookmark)) if bookmark else F.lit(True)
@@ -55,6 +67,12 @@ def closing_day(period: Column, as_of: date) -> Column:
     return F.when(period == f"{as_of:%Y%m}", F.lit(as_of)).otherwise(F.last_day(first_day(period)))
 
 
+def month_end(period: str) -> date:
+    """The last day of a period's month."""
+    year, month = divmod(int(period), 100)
+    return date(year, month, monthrange(year, month)[1])
+
+
 def typed_date(text: Column) -> Column:
     """A date typed as d/M/yyyy, d-M-yyyy, yyyy-MM-dd or d/M/yy; null for anything else."""
     full_year = F.regexp_replace(text, r"\A(\d\d?/\d\d?/)(\d\d)\z", r"$1\20$2")
@@ -72,10 +90,5 @@ def next_tick(moment: Column, seconds: int) -> Column:
     return F.timestamp_add("MICROSECOND", wait, moment)
 
 
-def event_time(moment: Column) -> Column:
-    """A local time as an instant, which is the only kind of column that a watermark accepts."""
-    return F.timestamp_micros(_microseconds(moment))
-
-
 def _microseconds(moment: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", local_time(_EPOCH), moment)

@@ -12,6 +12,7 @@ from loanloom.plans.collections.payment_log import payment_log_append
 from loanloom.plans.collections.polls import payment_detection
 from loanloom.plans.collections.promises import promise_outcomes, promise_upsert
 from loanloom.plans.collections.results import recovery_by_officer, worklist_exit_causes
+from loanloom.plans.collections.sheets import collect_promises
 from loanloom.plans.collections.worklist import (
     arrears_worklist,
     branch_worklist_export,
@@ -23,11 +24,8 @@ from loanloom.plans.deposits.term_deposits import (
     term_deposits_refresh,
 )
 from loanloom.plans.ingest.databases import extract_and_load
-from loanloom.plans.ingest.text_files import (
-    ingest_loan_extract,
-    ingest_sheet_export,
-    ingest_workbook,
-)
+from loanloom.plans.ingest.text_files import ingest_loan_extract, ingest_sheet_export
+from loanloom.plans.ingest.workbooks import ingest_workbook, workbook_ingest
 from loanloom.plans.members.contacts import (
     frequent_phones_approx,
     member_contacts,
@@ -57,6 +55,7 @@ from loanloom.plans.refresh import refresh_all_jobs
 from loanloom.plans.sheets.attainment import daily_goal_attainment, monthly_goal_attainment
 from loanloom.plans.sheets.books import sheet_row_validation
 from loanloom.plans.sheets.changes import sheet_change_detection
+from loanloom.plans.sheets.exports import cleared_sheets_export
 from loanloom.plans.sheets.loads import (
     load_daily_goals,
     load_managers,
@@ -64,6 +63,7 @@ from loanloom.plans.sheets.loads import (
     monthly_goal_history,
 )
 from loanloom.plans.sheets.resets import reset_projections, roll_month
+from loanloom.plans.summary import branch_daily_summary
 from loanloom.plans.warning.alerts import (
     alert_history_merge,
     early_warning_alerts,
@@ -105,7 +105,10 @@ __all__ = [
     "board_publish",
     "borrower_concentration",
     "branch_balance_bridge",
+    "branch_daily_summary",
     "branch_worklist_export",
+    "cleared_sheets_export",
+    "collect_promises",
     "collections_cycle",
     "daily_goal_attainment",
     "deposit_maturity_ladder",
@@ -174,6 +177,7 @@ __all__ = [
     "warning_score_backtest",
     "warning_score_calibration",
     "warning_score_stream",
+    "workbook_ingest",
     "worklist_exit_causes",
     "worklist_stay_stream",
 ]

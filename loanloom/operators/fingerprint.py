@@ -19,6 +19,12 @@ def fingerprint(line: Column, content: Column) -> Column:
     return F.concat_ws("-", F.count(line), *halves)
 
 
+def content_mark(*columns: str) -> Column:
+    """Aggregate: a text that changes when a group's rows do, whatever their order. Repeats count."""
+    gaps = (F.col(name).isNull() for name in columns)
+    return F.concat_ws(":", F.count("*"), F.sum(F.hash(*columns, *gaps)))
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often, in any order."""
     both = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))

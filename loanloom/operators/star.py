@@ -4,6 +4,7 @@ Adaptive execution finds hot keys by compressed size, and repeated rows compress
 nothing. So hot keys are found here by counting rows, and only they are salted.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
@@ -21,6 +22,7 @@ _MOST_HOT_KEYS = 500
 # A key gets salts in proportion to its rows, up to a few per shuffle partition.
 _SALTS_WHEN_BARELY_HOT = 10
 _SALTS_PER_PARTITION = 4
+_DIMENSION_SALTS = 32
 
 
 class Side(NamedTuple):
@@ -52,14 +54,34 @@ def star_join(facts: DataFrame, *sides: Side) -> DataFrame:
     return facts.drop(*map(_salt, salts))
 
 
+def join_dimension(rows: DataFrame, side: Side, spread_by: str = "note_id") -> DataFrame:
+    """Join a table that is far smaller than ``rows``, such as the officers, without a hot task.
+
+    Unless the table can be broadcast, each of its rows is copied to a few salts, over which the
+    rows of its key are dealt by ``spread_by``. That needs no look at ``rows``, so they may be derived.
+    """
+    if _fits_broadcast(side.rows):
+        return rows.join(*side)
+    salt = _salt(side.key)
+    copies = side.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1))))
+    dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), _DIMENSION_SALTS))
+    return dealt.join(copies, [side.key, salt], side.how).drop(salt)
+
+
 def _salt(key: str) -> str:
     return f"_salt_{key}"
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its threshold; PySpark has no call for either."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark's own size estimate is within its threshold; not if there is no estimate."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting.lower()).groups()
+    try:
+        # PySpark has no public call for the estimate, and a remote session has no plan to ask.
+        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return False
+    return estimate <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict[str | None, int]]:

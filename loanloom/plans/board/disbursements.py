@@ -1,11 +1,12 @@
 """What each branch has disbursed, and which loans the board never showed."""
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.branches import is_known
+from loanloom.functions.branches import is_known, with_branch_name
 from loanloom.functions.dates import day_of, first_day
 from loanloom.operators.branch_totals import branch_totals
 from loanloom.operators.fingerprint import same_rows
@@ -17,6 +18,7 @@ from loanloom.plans.loanbook import (
     grant_month_rows,
     has_board_product,
     roster,
+    with_officer,
 )
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 
 DISBURSEMENT_BOARD = TableSpec(
     "disbursement_board",
-    """position int, board_date date, period string, branch string, loan_count bigint,
-    loan_amount decimal(28,2)""",
+    """position int, board_date date, period string, branch string, branch_name string,
+    loan_count bigint, loan_amount decimal(28,2)""",
 )
 INCLUSIVE_LOANS = TableSpec(
     "inclusive_loans", "position int, branch string, inclusive_count bigint"
@@ -64,13 +66,14 @@ def store_disbursement_board(
 ) -> DataFrame:
     """Store today's board if it differs from the stored one, and return the stored board."""
     table = Store(spark, out).table(DISBURSEMENT_BOARD)
-    publish_if_changed(table, disbursement_board(spark, source, settings=settings))
+    board = disbursement_board(spark, source, settings=settings)
+    publish_if_changed(table, with_branch_name(board, settings), settings.as_of)
     return table.read()
 
 
-def inclusive_loan_keys(loans: DataFrame, settings: Settings) -> DataFrame:
-    """The keys of the loans of inclusive products."""
-    return loans.where(F.col("product_code").isin(*settings.inclusive_products)).select(LOAN_KEY)
+def is_inclusive(settings: Settings) -> Column:
+    """Whether a loan is of an inclusive product."""
+    return F.col("product_code").isin(*settings.inclusive_products)
 
 
 def active_officer_branches(officers: DataFrame, settings: Settings) -> DataFrame:
@@ -85,24 +88,27 @@ def inclusive_loans(
     tables = open_tables(spark, source)
     month_to_date = day_of("granted_at").between(settings.as_of.replace(day=1), settings.as_of)
     placed = (
-        inclusive_loan_keys(tables["loans"].where(month_to_date), settings)
+        tables["loans"]
+        .where(month_to_date & is_inclusive(settings))
+        .select(LOAN_KEY)
         .join(grant_month_rows(current_snapshot(tables, settings)), LOAN_KEY)
-        .join(active_officer_branches(tables["officers"], settings), "officer_id")
+        .transform(with_officer, active_officer_branches(tables["officers"], settings))
     )
     counts = branch_totals(placed, {"inclusive_count": F.sum("copies")}, settings)
     table = Store(spark, out).table(INCLUSIVE_LOANS)
-    publish_if_changed(table, counts)
+    publish_if_changed(table, counts, settings.as_of)
     return table.read()
 
 
-def publish_if_changed(table: Table, rows: DataFrame) -> bool:
+def publish_if_changed(table: Table, rows: DataFrame, as_of: date) -> bool:
     """Replace the table unless it already holds these rows, and tell whether it was replaced."""
     if table.exists:
         rows = materialize(rows)
         if same_rows(rows, table.read()):
             log.info("%s is unchanged", table.spec.name)
+            table.record(as_of=as_of.isoformat())
             return False
-    table.replace(rows)
+    table.replace(rows, as_of=as_of.isoformat())
     return True
 
 
@@ -115,7 +121,7 @@ def loans_missing_from_board(
     credit_officers = roster(tables["officers"], settings).where("credit_officer")
     evidence = (
         grant_month_rows(tables["loan_months"])
-        .join(credit_officers, "officer_id", "left")
+        .transform(with_officer, credit_officers, "left")
         .groupBy(LOAN_KEY)
         .agg(
             F.count("credit_officer").alias("by_credit_officer"),

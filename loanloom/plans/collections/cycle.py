@@ -1,16 +1,17 @@
 """One collections run, from the typed promises to each branch's new sheets."""
 
 import logging
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.branches import is_known
-from loanloom.functions.dates import local_time
+from loanloom.functions.dates import local_time, named_time, time_name
 from loanloom.functions.messages import tagged_member
 from loanloom.models import Model
-from loanloom.operators.star import star_join
+from loanloom.operators.fingerprint import content_mark
 from loanloom.plans.collections.annotations import promise_and_alert
 from loanloom.plans.collections.feed import publish_feeds
 from loanloom.plans.collections.payment_log import (
@@ -26,7 +27,8 @@ from loanloom.plans.collections.polls import (
     first_worklist,
     poll_times,
 )
-from loanloom.plans.collections.promises import PROMISES, save_promises
+from loanloom.plans.collections.promises import save_promises
+from loanloom.plans.collections.sheets import publish_worklist
 from loanloom.plans.collections.worklist import worklist_rows
 from loanloom.plans.loanbook import main_rows
 from loanloom.plans.warning.alerts import ALERT_LIST, early_warning_alerts
@@ -42,14 +44,6 @@ log = logging.getLogger(__name__)
 # One partition per run. A run that is repeated still finds the list that came before it.
 PAST_WORKLISTS = TableSpec("past_worklists", f"run string, {LISTED_SCHEMA}", partition_by="run")
 
-# The note, the promise and its date stand in the cells from which promises are read back.
-COLLECTION_SHEETS = TableSpec(
-    "collection_sheets",
-    """branch string, line bigint, note_id string, account_id string, member string,
-    product string, officer string, balance decimal(18,2), overdue int, dpd int,
-    instalment decimal(18,2), mobile1 string, mobile2 string, phone1 string, phone2 string,
-    promise string, promise_date string""",
-)
 ALERT_SHEETS = TableSpec(
     "alert_sheets",
     """branch string, line bigint, note_id string, account_id string, member string,
@@ -58,7 +52,6 @@ ALERT_SHEETS = TableSpec(
 
 _SUMMARY_SCHEMA = """section string, branch string, note_id string, balance decimal(18,2),
     paid decimal(18,2), promise string, promise_date string, warned boolean"""
-_RUN_NAME = "%Y%m%d-%H%M%S-%f"
 
 
 def collections_cycle(
@@ -91,41 +84,41 @@ def run_collections(
     """Save promises, log payments since the last run and publish each branch's sheets.
 
     The result has the published rows in section 'worklist' and the payments in 'full' and
-    'partial'. ``run_at`` tells the runs of one day apart, and is the day's end by default;
-    repeating a run, finished or not, gives the same result. An empty worklist is taken for a
-    failed extract that ends the run, unless ``trust_empty`` says that everybody may have paid.
+    'partial'. A run is stamped ``run_at``, by default the day's last second. Repeating a run,
+    finished or not, gives the same result; but a different list makes a new run, even under the
+    same time. An empty worklist is taken for a failed extract that ends the run, unless
+    ``trust_empty`` says that everybody may have paid.
     """
     tables, store = open_tables(spark, source), Store(spark, out)
-    run_at = run_at or datetime.combine(settings.as_of, time(23, 59, 59))
-    promises, past = store.table(PROMISES), store.table(PAST_WORKLISTS)
+    run_at = run_at or settings.day_end.replace(microsecond=0)
+    until, past = run_at.replace(microsecond=time.max.microsecond), store.table(PAST_WORKLISTS)
 
     # The sheets are about to be replaced, so what was typed on them is saved first.
-    _, fresh, previous = concurrently(
-        spark,
-        lambda: save_promises(tables["sheet_rows"], promises, run_at, settings),
-        lambda: materialize(worklist_rows(tables, settings)),
-        lambda: _previous_worklist(tables, past, run_at, settings),
-    )
-    if fresh.isEmpty() and not trust_empty:
+    save_promises(tables["sheet_rows"], store, until, settings)
+    known = promise_and_alert(store, until)
+    worklist = _annotated(worklist_rows(tables, settings, *known))
+    size, mark = worklist.agg(F.count("*"), content_mark("note_id", "balance")).first()
+    if not size and not trust_empty:
         log.warning("the worklist is empty; nothing was published")
         return no_rows(spark, _SUMMARY_SCHEMA)
 
-    balances = fresh.groupBy("note_id").agg(F.max("balance").alias("remaining"))
+    run_at = _stamp(store, run_at, mark)
+    previous = _previous_worklist(tables, past, run_at, settings)
+    balances = worklist.groupBy("note_id").agg(F.max("balance").alias("remaining"))
     found = as_payments(previous.notes.join(balances, "note_id", "left"), local_time(run_at))
-    worklist, payments = concurrently(
-        spark, lambda: _annotated(fresh, store), lambda: _annotated(found, store)
-    )
+    payments = _annotated(reduce(lambda rows, side: rows.join(*side), known, found))
 
     described = describe_payments(payments, tables["members"])
-    logged, *_ = concurrently(
+    count, logged, *_ = concurrently(
         spark,
+        payments.count,
         lambda: _log_and_show(described, previous.taken_at, store, settings),
         lambda: _publish_worklist(worklist, store, settings),
         lambda: _publish_alerts(store, settings),
     )
     # Last of all: until this is stored, a new run still compares with the old list.
-    _remember(fresh, past, run_at)
-    log.info("found %d payments, %d of them new to the log", payments.count(), logged)
+    _remember(worklist, past, run_at)
+    log.info("found %d payments, %d of them new to the log", count, logged)
 
     published = worklist.where(is_known(F.col("branch"), settings))
     summary = published.withColumn("section", F.lit("worklist")).unionByName(
@@ -135,29 +128,37 @@ def run_collections(
     return conform(summary, _SUMMARY_SCHEMA)
 
 
+def _stamp(store: Store, run_at: datetime, mark: str) -> datetime:
+    """This run's own time. Runs that ask for the same one are numbered in its microseconds."""
+    progress, asked = store.progress("collections"), time_name(run_at)
+    number, last_mark = progress.notes.get(asked, (0, mark))
+    number += mark != last_mark
+    progress.record(**{asked: [number, mark]})
+    return run_at + timedelta(microseconds=number)
+
+
 def _previous_worklist(
     tables: Tables, past: Table, run_at: datetime, settings: Settings
 ) -> Worklist:
     """The newest list from before this run: an earlier run's, or a poll's if that is later."""
-    last_run = [run for run in past.partitions if run < run_at.strftime(_RUN_NAME)][-1:]
-    last_run_at = datetime.strptime(last_run[0], _RUN_NAME) if last_run else datetime.min
-    since = [polled_at for polled_at in poll_times(tables) if last_run_at < polled_at < run_at]
+    last_run = [run for run in past.partitions if run < time_name(run_at)][-1:]
+    last_run_at = named_time(last_run[0]) if last_run else datetime.min
+    since = [polled_at for polled_at in poll_times(tables, last_run_at) if polled_at < run_at]
     polled = first_worklist(tables, reversed(since), settings)
     return polled or Worklist(last_run_at, past.read(last_run))
 
 
 def _remember(fresh: DataFrame, past: Table, run_at: datetime) -> None:
     """Store this run's list, and release all earlier ones but the last."""
-    run = run_at.strftime(_RUN_NAME)
+    run = time_name(run_at)
     outdated = [earlier for earlier in past.partitions if earlier < run][:-1]
     listed = main_rows(fresh.withColumn("polled_at", local_time(run_at)), per="polled_at")
     past.replace_partitions(listed.withColumn("run", F.lit(run)), [run, *outdated])
 
 
-def _annotated(rows: DataFrame, store: Store) -> DataFrame:
-    known = star_join(rows, *promise_and_alert(store)).fillna("", ["promise", "promise_date"])
-    warned = F.col("first_alert").isNotNull().alias("warned")
-    return materialize(known.select(*rows.columns, "promise", "promise_date", warned))
+def _annotated(rows: DataFrame) -> DataFrame:
+    warned = rows.withColumn("warned", F.col("first_alert").isNotNull())
+    return materialize(warned.fillna("", ["promise", "promise_date"]))
 
 
 def _log_and_show(payments: DataFrame, since: datetime, store: Store, settings: Settings) -> int:
@@ -167,10 +168,9 @@ def _log_and_show(payments: DataFrame, since: datetime, store: Store, settings:
     return logged
 
 
-def _publish_worklist(worklist: DataFrame, store: Store, settings: Settings) -> int:
+def _publish_worklist(worklist: DataFrame, store: Store, settings: Settings) -> None:
     tagged = worklist.withColumn("member", tagged_member(F.col("member"), F.col("warned")))
-    sheets = BranchSheets(store, COLLECTION_SHEETS, settings)
-    return sheets.publish(tagged, [F.desc("balance"), "note_id"])
+    publish_worklist(tagged, store, settings)
 
 
 def _publish_alerts(store: Store, settings: Settings) -> int:

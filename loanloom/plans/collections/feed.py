@@ -7,7 +7,7 @@ from loanloom.functions.branches import is_known
 from loanloom.functions.dates import day_of
 from loanloom.functions.messages import NO_PAYMENTS, feed_heading, payment_text
 from loanloom.operators.branch_totals import branch_totals
-from loanloom.plans.collections.polls import payments_since
+from loanloom.plans.collections.polls import detect_payments, worklists_since
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.branch_sheets import BranchSheets
@@ -58,7 +58,8 @@ def payment_feed(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every branch's two-day payment feed straight from the polls, and return the feeds."""
-    payments = payments_since(open_tables(spark, source), settings.yesterday, settings)
+    listed = worklists_since(open_tables(spark, source), settings.yesterday, settings)
+    payments = detect_payments(listed)
     text = payment_text(F.concat(F.lit("Note "), "note_id"))
     return publish_feeds(payments.withColumn("text", text), Store(spark, out), settings).read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import day_of, local_time
 from loanloom.functions.messages import payment_text
+from loanloom.functions.money import or_zero
 from loanloom.functions.text import blank_if_word, short_name
 from loanloom.operators.joins import latest_as_of
 from loanloom.operators.ordering import rows_before
@@ -38,15 +39,17 @@ def describe_payments(payments: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def not_logged_since(payments: DataFrame, payment_log: Table, since: datetime) -> DataFrame:
-    """Leave out payments that were logged after the worklist of ``since`` was taken.
+    """Leave out what was logged after the worklist of ``since`` was taken.
 
     A run that stops after logging leaves that worklist in force, so the next run finds the same
-    payments again, perhaps on another day.
+    payments again, perhaps on another day and perhaps grown. Only the growth is then news.
     """
     days = [day for day in payment_log.partitions if day >= since.date().isoformat()]
     logged = payment_log.read(days).where(F.col("polled_at") > local_time(since))
-    keys = ("note_id", "paid", "remaining")
-    return payments.join(logged, [payments[key].eqNullSafe(logged[key]) for key in keys], "anti")
+    lowest = logged.groupBy("note_id").agg(F.min(or_zero("remaining")).alias("logged"))
+    paid = F.least("previous_balance", "logged") - F.col("remaining")
+    has_fallen = F.col("logged").isNull() | (or_zero("remaining") < F.col("logged"))
+    return payments.join(lowest, "note_id", "left").where(has_fallen).withColumn("paid", paid)
 
 
 def log_payments(

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import day_of, local_time
+from loanloom.functions.dates import day_of, later_than, local_time
 from loanloom.functions.loans import in_potential_arrears
 from loanloom.functions.money import MONEY
-from loanloom.plans.loanbook import open_main_rows, roster
+from loanloom.plans.loanbook import open_main_rows, roster, with_officer
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.tables import Source, Tables, open_tables
@@ -41,7 +41,7 @@ def listed_notes(polls: DataFrame, officers: DataFrame, settings: Settings) -> D
     return (
         open_main_rows(polls, per="polled_at")
         .where(in_potential_arrears(F.col("polled_at")))
-        .join(collectors(officers, settings), "officer_id")
+        .transform(with_officer, collectors(officers, settings))
         .select("polled_at", "note_id", "account_id", "officer_id", "branch", "balance", "dpd")
     )
 
@@ -51,10 +51,10 @@ def all_worklists(tables: Tables, settings: Settings) -> DataFrame:
     return materialize(listed_notes(tables["arrears_polls"], tables["officers"], settings))
 
 
-def poll_times(tables: Tables) -> list[datetime]:
+def poll_times(tables: Tables, after: datetime | None = None) -> list[datetime]:
     """When the polls were taken, in order. There are a few a day."""
-    distinct = tables["arrears_polls"].select("polled_at").distinct()
-    return sorted(row.polled_at for row in distinct.collect())
+    polls = tables["arrears_polls"].where(later_than("polled_at", after and after.isoformat()))
+    return sorted(row.polled_at for row in polls.select("polled_at").distinct().collect())
 
 
 def first_worklist(
@@ -74,14 +74,12 @@ def poll_calendar(listed: DataFrame) -> DataFrame:
 
     A poll that lists nobody is a failed reading, not a day on which everybody paid, so it is not
     in the calendar. There are a few polls a day whatever the data's size, which is why their
-    times may be gathered in one list and broadcast.
+    times may be gathered in one list.
     """
     times = listed.agg(F.sort_array(F.collect_set("polled_at")).alias("times"))
     following = F.col("index") + 1
-    return F.broadcast(
-        times.select("times", F.posexplode("times").alias("index", "polled_at")).select(
-            "polled_at", following.alias("poll_no"), F.get("times", following).alias("next_poll")
-        )
+    return times.select("times", F.posexplode("times").alias("index", "polled_at")).select(
+        "polled_at", following.alias("poll_no"), F.get("times", following).alias("next_poll")
     )
 
 
@@ -115,14 +113,14 @@ def detect_payments(listed: DataFrame) -> DataFrame:
     return as_payments(compared.dropna(subset="next_poll"), F.col("next_poll"))
 
 
-def payments_since(tables: Tables, day: date, settings: Settings) -> DataFrame:
-    """The payments found from ``day`` on. Of the earlier polls, only the last worklist is read."""
+def worklists_since(tables: Tables, day: date, settings: Settings) -> DataFrame:
+    """The worklists that show the payments from ``day`` on: that day's, later ones and one before."""
     earlier = [polled_at for polled_at in poll_times(tables) if polled_at.date() < day]
     recent = tables["arrears_polls"].where(day_of("polled_at") >= day)
     listed = materialize(listed_notes(recent, tables["officers"], settings))
     if before := first_worklist(tables, reversed(earlier), settings):
         listed = listed.unionByName(before.notes)
-    return detect_payments(listed)
+    return listed
 
 
 def payment_detection(

@@ -14,7 +14,7 @@ from loanloom.plans.collections.polls import (
     detect_payments,
     poll_calendar,
 )
-from loanloom.plans.loanbook import has_balance, main_rows
+from loanloom.plans.loanbook import has_balance, main_rows, with_officer
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.tables import Source, open_tables
@@ -57,7 +57,7 @@ def worklist_exit_causes(
     )
     notes = materialize(
         main_rows(tables["arrears_polls"], per="polled_at")
-        .join(collectors(tables["officers"], settings), "officer_id", "left")
+        .transform(with_officer, collectors(tables["officers"], settings), "left")
         .select("polled_at", "note_id", "officer_id", "balance", standing.alias("standing"))
     )
     is_listed = F.col("standing") == "listed"

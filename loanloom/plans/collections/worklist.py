@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.branches import with_branch_name
 from loanloom.functions.loans import in_potential_arrears, is_late, overdue_amount
 from loanloom.functions.members import PHONE_COLUMNS, phone_list, phone_text
 from loanloom.functions.text import or_blank
 from loanloom.operators.keyed import top_rows
 from loanloom.operators.ordering import with_rank
+from loanloom.operators.star import Side
 from loanloom.plans.collections.polls import first_worklist, poll_times
 from loanloom.plans.loanbook import (
     LOAN_KEY,
@@ -22,6 +24,9 @@ from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.store import Store, TableSpec
 from loanloom.sources.tables import Source, Tables, open_tables
 
+ARREARS_WORKLIST = TableSpec(
+    "arrears_worklist", "position bigint, branch string, branch_name string", open_ended=True
+)
 BRANCH_WORKLISTS = TableSpec(
     "branch_worklists",
     """branch string, line bigint, note_id string, account_id string, member string,
@@ -29,14 +34,15 @@ BRANCH_WORKLISTS = TableSpec(
 )
 
 
-def worklist_rows(tables: Tables, settings: Settings) -> DataFrame:
+def worklist_rows(tables: Tables, settings: Settings, *more: Side) -> DataFrame:
     """Today's live rows of credit officers that are in potential arrears, with contact details."""
     overdue = current_snapshot(tables, settings).where(in_potential_arrears(F.lit(settings.as_of)))
-    rows = live_rows(overdue, tables, settings).where("credit_officer")
+    rows = live_rows(overdue, tables, settings, *more).where("credit_officer")
     return with_product(rows, tables["products"]).select(
         "branch", "note_id", "account_id", "member", "product", "officer_id", "officer",
         "balance", "overdue", "dpd", "instalment",
         *(or_blank(F.trim(name)).alias(name) for name in PHONE_COLUMNS),
+        *(name for side in more for name in side.rows.columns if name != side.key),
     )
 
 
@@ -49,6 +55,16 @@ def arrears_worklist(
     return with_rank(rows, priority, "position").select("position", *rows.columns)
 
 
+def store_arrears_worklist(
+    spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replace the stored worklist by today's, with branch names, and return it."""
+    table = Store(spark, out).table(ARREARS_WORKLIST)
+    worklist = with_branch_name(arrears_worklist(spark, source, settings=settings), settings)
+    table.replace(worklist, as_of=settings.as_of.isoformat())
+    return table.read()
+
+
 def top_debtors_per_officer(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:
@@ -68,26 +84,20 @@ def top_debtors_per_officer(
     )
 
 
-def export_worklist(listed: DataFrame, members: DataFrame, sheets: BranchSheets) -> int:
+def export_worklist(listed: DataFrame, members: DataFrame, store: Store, settings: Settings) -> int:
     """Replace every branch's list by its notes of one poll, largest balance first."""
     named = listed.join(member_profiles(members), "account_id", "left").select(
         "branch", "note_id", "account_id", or_blank("member").alias("member"), "balance", "dpd"
     )
+    sheets = BranchSheets(store, BRANCH_WORKLISTS, settings)
     return sheets.publish(named, [F.desc("balance"), "note_id"])
 
 
 def branch_worklist_export(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace each branch's exported worklist by the latest one, and read the files back.
-
-    A folder that holds no export yet is opened with the earliest worklist.
-    """
-    tables = open_tables(spark, source)
-    sheets = BranchSheets(Store(spark, out), BRANCH_WORKLISTS, settings)
-    oldest_first = poll_times(tables)
-    newest_first = oldest_first[::-1]
-    for times in [newest_first] if sheets.exists else [oldest_first, newest_first]:
-        if worklist := first_worklist(tables, times, settings):
-            export_worklist(worklist.notes, tables["members"], sheets)
-    return sheets.read()
+    """Replace each branch's exported worklist by the latest poll's, and read the files back."""
+    tables, store = open_tables(spark, source), Store(spark, out)
+    if worklist := first_worklist(tables, reversed(poll_times(tables)), settings):
+        export_worklist(worklist.notes, tables["members"], store, settings)
+    return BranchSheets(store, BRANCH_WORKLISTS, settings).read()

@@ -1,16 +1,13 @@
-"""Reading comma-separated exports of the workbooks and of the loan table."""
+"""Reading comma-separated exports of the sheet rows and of the loan table."""
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import local_time
 from loanloom.functions.money import or_zero, parse_double, parse_money
 from loanloom.functions.text import or_blank
-from loanloom.operators.ordering import with_row_number
 from loanloom.plans.loanbook import LOAN_KEY
 from loanloom.sources.delimited import EXTRACT_OPTIONS, READ_OPTIONS
 from loanloom.sources.schemas import SOURCE_SCHEMAS, column_types
@@ -19,9 +16,6 @@ from loanloom.sources.store import Store, TableSpec
 log = logging.getLogger(__name__)
 
 SHEET_GRID = TableSpec("sheet_grid", SOURCE_SCHEMAS["sheet_rows"])
-WORKBOOK_READS = TableSpec(
-    "workbook_reads", f"read string, {SOURCE_SCHEMAS['sheet_rows']}", partition_by="read"
-)
 # ``record`` keeps a rejected row's fields as they were written, for whoever repairs it.
 LOAN_EXTRACT = TableSpec(
     "loan_extract",
@@ -56,42 +50,6 @@ def ingest_sheet_export(
     return grid.read()
 
 
-def ingest_workbook(
-    spark: SparkSession,
-    source: str,
-    out: str | None = None,
-    *,
-    book: str,
-    read_at: datetime,
-    skip_tabs: Sequence[str] = (),
-    width: int = 16,
-) -> DataFrame:
-    """Store a workbook that was saved as plain CSV as one more read of it, and return that read.
-
-    In ``source`` a tab is a file ``<tab>.csv``, or a folder of that name whose files follow each
-    other in name order. Records are numbered from 1 as they stand; a blank line is no record.
-    """
-    cells = [f"cell{index}" for index in range(width)]
-    reader = spark.read.schema(_all_text(cells)).options(recursiveFileLookup="true", **READ_OPTIONS)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    # A file with quoted line breaks is never split, so ids rise along it.
-    records = reader.csv(str(source)).select(
-        F.regexp_extract(path, r"/([^/]+)\.csv(/[^/]+)?\z", 1).alias("tab"),
-        F.col("_metadata.file_name").alias("file"),
-        F.monotonically_increasing_id().alias("id"),
-        # Where records end in CRLF, the CR is left on the last cell.
-        F.array(*(F.rtrim(or_blank(name), F.lit("\r")) for name in cells)).alias("cells"),
-    )
-    wanted = records.where(~F.col("tab").isin("", *skip_tabs))
-    read = f"{book} {read_at}"
-    rows = with_row_number(wanted, ["tab"], ["file", "id"], "row_no").withColumns(
-        {"read": F.lit(read), "book": F.lit(book), "read_at": local_time(read_at)}
-    )
-    reads = Store(spark, out).table(WORKBOOK_READS)
-    log.info("stored %d rows of %s", reads.replace_partitions(rows, [read]), read)
-    return reads.read([read]).drop("read")
-
-
 def ingest_loan_extract(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Store a text extract of the loans, usable and rejected rows apart, and return both.
 

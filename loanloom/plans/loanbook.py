@@ -17,7 +17,7 @@ from loanloom.functions.money import money_total, total
 from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
 from loanloom.operators.keyed import keep_last
-from loanloom.operators.star import Side, star_join
+from loanloom.operators.star import Side, join_dimension, star_join
 from loanloom.settings import Settings
 from loanloom.sources.tables import Tables
 
@@ -56,12 +56,17 @@ def _officer_rules(settings: Settings) -> dict[str, Column]:
     return {"branch_id": branch, "branch": branch_label(branch, settings), **never_null}
 
 
+def with_officer(rows: DataFrame, officers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join officers to rows whose repeats were reduced, with the busiest ones spread by note."""
+    return join_dimension(rows, Side(officers, "officer_id", how))
+
+
 def with_branch(
     rows: DataFrame, officers: DataFrame, settings: Settings, *, raw: bool = False
 ) -> DataFrame:
     """Add the label of the officer's branch; a row without an officer gets the catch-all one.
 
-    ``raw`` is for rows straight from a source table, whose repeats have not been reduced.
+    The rows are sums per officer, or with ``raw`` come straight from a source table.
     """
     labels = Side(roster(officers, settings).select("officer_id", "branch"), "officer_id", "left")
     labelled = star_join(rows, labels) if raw else rows.join(*labels)
@@ -123,11 +128,16 @@ def grant_month_rows(snapshots: DataFrame) -> DataFrame:
     return first_month.groupBy(*LOAN_KEY, "period", "officer_id").agg(F.count("*").alias("copies"))
 
 
-def board_placements(snapshots: DataFrame, officers: DataFrame, settings: Settings) -> DataFrame:
-    """The grant-month rows of credit officers of known branches, with that ``branch``."""
+def board_officers(officers: DataFrame, settings: Settings) -> DataFrame:
+    """The credit officers of known branches, with that ``branch``."""
     on_board = F.col("credit_officer") & is_known(F.col("branch_id"), settings)
-    placers = roster(officers, settings).where(on_board).select("officer_id", "branch")
-    return grant_month_rows(snapshots).join(placers, "officer_id").drop("officer_id")
+    return roster(officers, settings).where(on_board).select("officer_id", "branch")
+
+
+def board_placements(snapshots: DataFrame, officers: DataFrame, settings: Settings) -> DataFrame:
+    """The grant-month rows of the board's officers, with their ``branch``."""
+    placers = board_officers(officers, settings)
+    return with_officer(grant_month_rows(snapshots), placers).drop("officer_id")
 
 
 def has_board_product(settings: Settings) -> Column:

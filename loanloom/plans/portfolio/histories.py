@@ -7,6 +7,7 @@ than the calendar.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.branches import OTHER_BRANCH
 from loanloom.functions.dates import month_number, next_period
 from loanloom.functions.loans import is_late
 from loanloom.functions.money import money_total
@@ -15,7 +16,7 @@ from loanloom.plans.loanbook import (
     main_rows,
     neighbouring_month,
     open_main_rows,
-    with_branch,
+    roster,
 )
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.tables import Source, open_tables
@@ -91,26 +92,44 @@ def branch_balance_bridge(
     closing = opening + entered - exited + moved_in - moved_out + increased - repaid
     """
     tables = open_tables(spark, source)
-    notes = with_branch(open_main_rows(tables["loan_months"]), tables["officers"], settings)
-    held = ["branch", "balance"]
-    notes = notes.withColumn("was", neighbouring_month(held, -1))
-    notes = notes.withColumn("next", neighbouring_month(held, 1))
+    before, after = (neighbouring_month(["officer_id", "balance"], step) for step in (-1, 1))
+    notes = open_main_rows(tables["loan_months"]).withColumns({"was": before, "next": after})
     change = F.col("balance") - F.col("was.balance")
+    # Notes are summed per chain of officers first, so few rows go into the lookups of branches.
+    chains = notes.groupBy(
+        "period",
+        F.col("officer_id").alias("branch"),
+        F.col("was.officer_id").alias("branch_before"),
+        F.col("next.officer_id").alias("branch_after"),
+        F.col("was").isNull().alias("is_new"),
+        F.col("next").isNull().alias("is_last"),
+    ).agg(
+        F.sum("balance").alias("balance"),
+        F.sum("was.balance").alias("balance_before"),
+        money_total(change, change > 0).alias("rise"),
+        money_total(-change, change < 0).alias("fall"),
+    )
+    labels = roster(tables["officers"], settings).select("officer_id", "branch")
+    for column in ("branch", "branch_before", "branch_after"):
+        labelled = chains.join(labels.toDF(column, "label"), column, "left")
+        chains = labelled.withColumn(column, F.coalesce("label", F.lit(OTHER_BRANCH))).drop("label")
+
+    moves_on = ~F.col("is_last") & (F.col("branch_after") != F.col("branch"))
     # A month's rows explain how that month closed, and how the next one opened.
     closing = {
         "closing": money_total("balance"),
-        "entered": money_total("balance", F.col("was").isNull()),
-        "moved_in": money_total("was.balance", F.col("was.branch") != F.col("branch")),
-        "increased": money_total(change, change > 0),
-        "repaid": money_total(-change, change < 0),
+        "entered": money_total("balance", F.col("is_new")),
+        "moved_in": money_total("balance_before", F.col("branch_before") != F.col("branch")),
+        "increased": money_total("rise"),
+        "repaid": money_total("fall"),
     }
     opening = {
         "opening": money_total("balance"),
-        "exited": money_total("balance", F.col("next").isNull()),
-        "moved_out": money_total("balance", F.col("next.branch") != F.col("branch")),
+        "exited": money_total("balance", F.col("is_last")),
+        "moved_out": money_total("balance", moves_on),
     }
     figures = (
-        notes.groupBy("period", "branch")
+        chains.groupBy("period", "branch")
         .agg(*(figure.alias(name) for name, figure in (closing | opening).items()))
         .unpivot(["period", "branch"], list(_BRIDGE), "figure", "amount")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import day_of
 from loanloom.functions.money import money_total, total
-from loanloom.plans.loanbook import LOAN_KEY, grant_month_rows
+from loanloom.plans.loanbook import LOAN_KEY, grant_month_rows, with_officer
 from loanloom.plans.warning.features import granted_applications
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.tables import Source, open_tables
@@ -40,7 +40,7 @@ def warehouse_reconciliation(
     tables = open_tables(spark, source)
     placed_by = (
         grant_month_rows(tables["loan_months"])
-        .join(tables["officers"].dropna(subset="user_id"), "officer_id")
+        .transform(with_officer, tables["officers"].dropna(subset="user_id"))
         .select(*LOAN_KEY, "period", "user_id")
         .distinct()
     )

@@ -40,8 +40,9 @@ def refresh_all_jobs(
 ) -> DataFrame:
     """Run every daily job for ``settings.as_of``, and report each one's status and row count.
 
-    Independent jobs run side by side. A job that fails takes down only those that need its
-    output. Every job can be repeated, so after a failure or a stop it is enough to run again.
+    Independent jobs run side by side. A job that fails stops no other: those that follow it
+    work from what earlier runs stored. Every job can be repeated, so after a failure or a stop it
+    is enough to run again.
     """
     tables, out = open_tables(spark, source), Store(spark, out).path
     jobs: dict[str, Callable[..., DataFrame]] = {
@@ -62,12 +63,11 @@ def refresh_all_jobs(
     row_counts: dict[str, int] = {}
 
     def run_in_turn(names: Sequence[str]) -> None:
-        for position, name in enumerate(names, start=1):
+        for name in names:
             try:
                 row_counts[name] = jobs[name](spark, tables, out).count()
             except Exception:
-                log.exception("%s failed; not started after it: %s", name, list(names[position:]))
-                return
+                log.exception("%s failed", name)
 
     chains = [_IN_SEQUENCE, *([name] for name in jobs if name not in _IN_SEQUENCE)]
     concurrently(spark, *(partial(run_in_turn, chain) for chain in chains))

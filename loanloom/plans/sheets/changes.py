@@ -1,9 +1,11 @@
 """Telling which reads of a sheet brought something new.
 
 Sheets are read again and again, mostly unchanged. Any number of reads are compared in one job,
-with the outcome that taking them one at a time would have.
+with the outcome that taking them one at a time would have. Usually only the reads after a bookmark
+are compared. When rows turn up before it, all reads are, since each is judged by the one before.
 """
 
+import logging
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -18,9 +20,12 @@ from loanloom.operators.keyed import upsert
 from loanloom.operators.ordering import max_before, sum_before, with_row_number, with_running
 from loanloom.plans.sheets.books import ACCEPTED, Book, is_data
 from loanloom.session import materialize
+from loanloom.sources.arrivals import take_stock
 from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import Source, open_tables
 
+log = logging.getLogger(__name__)
+
 SHEET_FINGERPRINTS = TableSpec(
     "sheet_fingerprints", "book string, tab string, read_at timestamp_ntz, digest string"
 )
@@ -35,6 +40,8 @@ class Bookmark:
     last_load: str | None = None
     digest: str | None = None
     loads: int = 0
+    # The rows that had arrived by then, by which late ones are noticed.
+    ledger: dict | None = None
 
     @classmethod
     def of(cls, table: Table) -> Self:
@@ -55,6 +62,11 @@ class Comparison:
     after: Bookmark
     rejects: int = 0
 
+    @property
+    def starts_over(self) -> bool:
+        """Whether these are all the reads, so that the outcome replaces whatever is stored."""
+        return self.before.last_read is None and self.after.last_read is not None
+
     @property
     def has_changes(self) -> bool:
         return self.after.loads > self.before.loads
@@ -64,6 +76,16 @@ class Comparison:
         return self.reads.where(F.col("action") == "loaded")
 
 
+def resume(book: Book, sheet_rows: DataFrame, table: Table) -> Bookmark:
+    """The table's bookmark with an up-to-date ledger; a blank one if rows have arrived late."""
+    stored = Bookmark.of(table)
+    rows = sheet_rows.where(F.col("book") == book.name)
+    ledger, late_from = take_stock(rows, "read_at", stored.ledger)
+    if late_from:
+        log.warning("%s: rows of %s arrived late; comparing all reads again", book.name, late_from)
+    return replace(Bookmark() if late_from else stored, ledger=ledger)
+
+
 def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Bookmark) -> DataFrame:
     """The classified, fixed-width rows of the reads after the bookmark.
 
@@ -121,7 +143,7 @@ def compare_reads(
 
 def compare_new_reads(book: Book, sheet_rows: DataFrame, table: Table) -> Comparison:
     """Compare, by their data rows, the book's reads that the table has not seen."""
-    bookmark = Bookmark.of(table)
+    bookmark = resume(book, sheet_rows, table)
     return compare_reads(numbered_rows(book, sheet_rows, bookmark), bookmark)
 
 

@@ -5,13 +5,13 @@ inserting them would duplicate what that other day or period already holds.
 """
 
 import logging
-from dataclasses import asdict
-from datetime import datetime
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import later_than, local_time
+from loanloom.functions.dates import later_than
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import sum_before
 from loanloom.plans.sheets.books import DAILY_GOALS, MANAGERS, MONTHLY_GOALS, REJECTED, Book
@@ -21,6 +21,7 @@ from loanloom.plans.sheets.changes import (
     compare_new_reads,
     compare_reads,
     numbered_rows,
+    resume,
 )
 from loanloom.session import concurrently, shuffle_partitions
 from loanloom.settings import DEFAULTS, Settings
@@ -60,14 +61,14 @@ def load_daily_goals(
     ignores the clock and the change check, and takes the read that was seen last once more.
     """
     store, sheet_rows = Store(spark, out), open_tables(spark, source)["sheet_rows"]
-    bookmark = Bookmark.of(store.table(DAILY_GOALS.table))
+    bookmark = resume(DAILY_GOALS, sheet_rows, store.table(DAILY_GOALS.table))
     if not force:
         sheet_rows = sheet_rows.where(
             (F.dayofweek("read_at") != _SUNDAY) & (F.hour("read_at") >= settings.goals_ready_hour)
         )
     elif bookmark.last_read:
-        seen_last = local_time(datetime.fromisoformat(bookmark.last_read))
-        sheet_rows, bookmark = sheet_rows.where(F.col("read_at") >= seen_last), Bookmark()
+        just_before = datetime.fromisoformat(bookmark.last_read) - timedelta.resolution
+        bookmark = replace(bookmark, last_read=just_before.isoformat())
     rows = numbered_rows(DAILY_GOALS, sheet_rows, bookmark)
     return load_changes(DAILY_GOALS, compare_reads(rows, bookmark, by="line", force=force), store)
 
@@ -97,18 +98,15 @@ def load_changes(book: Book, comparison: Comparison, store: Store) -> DataFrame:
     last. After a failure the same reads are compared again, and nothing is appended twice.
     """
     table = store.table(book.table)
-    if comparison.after == comparison.before:
-        return table.read()
-
-    side_outputs = []
-    if comparison.rejects:
-        side_outputs.append(lambda: _append_rejects(comparison, store.table(rejects_of(book))))
+    side_outputs = [lambda: _append_rejects(comparison, store.table(rejects_of(book)))]
     if book is MONTHLY_GOALS:
         side_outputs.append(lambda: _append_versions(comparison, store.table(GOAL_HISTORY)))
     concurrently(store.spark, *side_outputs)
 
     loaded, bookmark = 0, asdict(comparison.after)
-    if comparison.has_changes:
+    if comparison.starts_over:
+        loaded = table.replace(_rows_in_force(book, comparison), **bookmark)
+    elif comparison.has_changes:
         loaded = table.replace_partitions(_rows_in_force(book, comparison), **bookmark)
     else:
         table.record(**bookmark)
@@ -132,27 +130,29 @@ def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
 
 
 def _append_rejects(comparison: Comparison, rejects: Table) -> None:
-    unseen = later_than("read_at", rejects.notes.get("last_read"))
-    rejected = comparison.rows.where(unseen & F.col("verdict").isin(*REJECTED))
-    rejects.append(rejected, last_read=comparison.after.last_read)
+    rejected = comparison.rows.where(F.col("verdict").isin(*REJECTED))
+    if comparison.starts_over and rejects.exists:
+        rejects.replace(rejected, last_read=comparison.after.last_read)
+    elif comparison.rejects:
+        unseen = later_than("read_at", rejects.notes.get("last_read"))
+        rejects.append(rejected.where(unseen), last_read=comparison.after.last_read)
 
 
 def _append_versions(comparison: Comparison, history: Table) -> None:
     # The history is ahead of a load that failed after appending to it.
-    if Bookmark.of(history) != comparison.before:
-        comparison = compare_reads(comparison.rows, Bookmark.of(history))
-    if not comparison.has_changes:
+    own = replace(Bookmark.of(history), ledger=comparison.before.ledger)
+    if own != comparison.before and not comparison.starts_over:
+        comparison = compare_reads(comparison.rows, own)
+    if not comparison.has_changes and not comparison.starts_over:
         history.record(**asdict(comparison.after))
         return
     changes = comparison.changed_reads.select("book", "read_at")
     versions = along_reads(changes, ["book"], earlier=sum_before(F.lit(1)))
-    lines = comparison.rows.dropna(subset="data_line").join(versions, "read_at")
-    history.append(
-        lines.select(
-            (comparison.before.loads + F.col("earlier") + 1).alias("version"),
-            F.col("data_line").alias("line"),
-            F.col("read_at").alias("changed_at"),
-            "cells",
-        ),
-        **asdict(comparison.after),
+    lines = comparison.rows.dropna(subset="data_line").join(versions, "read_at").select(
+        (comparison.before.loads + F.col("earlier") + 1).alias("version"),
+        F.col("data_line").alias("line"),
+        F.col("read_at").alias("changed_at"),
+        "cells",
     )
+    write = history.replace if comparison.starts_over else history.append
+    write(lines, **asdict(comparison.after))

@@ -24,7 +24,8 @@ RESET_PROJECTIONS = TableSpec(
     input2 string, cleared boolean""",
 )
 
-_GOAL_CELLS = range(3, MONTHLY_GOALS.width)
+PROJECTIONS = "projections"
+INPUT_CELLS = (1, 2)
 
 
 def roll_month(
@@ -59,25 +60,31 @@ def reset_projections(
     """
     table, today = Store(spark, out).table(RESET_PROJECTIONS), settings.as_of.isoformat()
     if table.notes.get("reset_on", "") < today:
-        rows = open_tables(spark, source)["sheet_rows"].where(F.col("book") == "projections")
-        rows = with_landmarks(rows, ["read_at"], end=first_row_no(_ends_branch_rows(cell(0))))
+        rows = open_tables(spark, source)["sheet_rows"].where(F.col("book") == PROJECTIONS)
+        rows = with_landmarks(rows, ["read_at"], end=first_row_no(ends_branch_rows(cell(0))))
         is_branch_row = F.col("end").isNull() | (F.col("row_no") < F.col("end"))
         cleared = is_branch_row & F.lit(not keep_inputs)
-        inputs = {f"input{i}": F.when(cleared, "").otherwise(stored_cell(i)) for i in (1, 2)}
+        inputs = {f"input{i}": F.when(cleared, "").otherwise(stored_cell(i)) for i in INPUT_CELLS}
         reset = rows.withColumns({"label": stored_cell(0), **inputs, "cleared": cleared})
         table.replace(reset, reset_on=today)
     return table.read()
 
 
-def _ends_branch_rows(branch_cell: Column) -> Column:
+def ends_branch_rows(branch_cell: Column) -> Column:
+    """Whether a row is the empty or total row below a sheet's branch rows."""
     return (branch_cell == "") | mentions(branch_cell, TOTAL_MARK)
 
 
+def new_goal_cells(period: str) -> dict[int, str]:
+    """What a new month writes into a branch row of the goals sheet."""
+    return {0: period} | dict.fromkeys(range(3, MONTHLY_GOALS.width), "")
+
+
 def _rolled(sheet_rows: DataFrame, period: str, *, spare_current: bool) -> DataFrame:
     is_goal = F.col("book") == MONTHLY_GOALS.name
     rows = sheet_rows.where(F.col("book").isin(MONTHLY_GOALS.name, MANAGERS.name))
     rows = with_row_number(rows, ["book", "read_at"], ["row_no", "tab"], "line", row_block())
-    before_end = F.min(F.when(is_goal & _ends_branch_rows(cell(1)), F.col("line") - 1))
+    before_end = F.min(F.when(is_goal & ends_branch_rows(cell(1)), F.col("line") - 1))
     rows = with_landmarks(
         materialize(rows),
         ["read_at"],
@@ -86,9 +93,8 @@ def _rolled(sheet_rows: DataFrame, period: str, *, spare_current: bool) -> DataF
     )
     spared = F.col("is_current") & F.lit(spare_current)
     rolled = (F.col("line") <= F.col("branch_rows")) & ~spared
-    new_goals = {0: period} | dict.fromkeys(_GOAL_CELLS, "")
     cells = (
-        F.when(is_goal & rolled, fixed_width(MONTHLY_GOALS.width, new_goals))
+        F.when(is_goal & rolled, fixed_width(MONTHLY_GOALS.width, new_goal_cells(period)))
         .when(is_goal, fixed_width(MONTHLY_GOALS.width))
         .when(rolled, fixed_width(MANAGERS.width, {0: period}))
         .otherwise(fixed_width(MANAGERS.width))

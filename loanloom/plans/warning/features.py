@@ -128,5 +128,5 @@ def warning_feature_encoding(
     save_inputs(spark, learn_inputs(training, NUMBERS, CATEGORIES), folder)
 
     rows = model_view(warning_features(spark, tables, settings=settings))
-    vector = F.array(*encode(rows, load_inputs(spark, folder)))
+    vector = encode(rows, load_inputs(spark, folder)).as_array()
     return rows.select("note_id", "account_id", vector.alias("features"))

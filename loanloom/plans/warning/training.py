@@ -12,6 +12,7 @@ from loanloom.models import Model, load_model, save_model
 from loanloom.models.fitting import TrainingSet
 from loanloom.models.quality import score_quality
 from loanloom.operators.keyed import keep_last
+from loanloom.operators.star import Side, star_join
 from loanloom.plans.loanbook import (
     LOAN_KEY,
     current_snapshot,
@@ -21,6 +22,7 @@ from loanloom.plans.loanbook import (
     member_profiles,
     neighbouring_month,
     roster,
+    with_officer,
     with_product,
 )
 from loanloom.plans.warning.features import (
@@ -166,9 +168,10 @@ def _featured_examples(tables: Tables, settings: Settings) -> DataFrame:
     """Examples with the features that scoring uses; none of them looks past the example's month."""
     branches = roster(tables["officers"], settings).select("officer_id", "branch_id")
     # Member and evaluation go onto the loans, of which there are far fewer than examples.
-    loans = loan_terms(tables).join(member_profiles(tables["members"]), "account_id", "left")
+    members = Side(member_profiles(tables["members"]), "account_id", "left")
+    loans = star_join(loan_terms(tables), members)
     rows = labelled_examples(tables["loan_months"], loans.join(*best_evaluation(tables)), settings)
-    rows = with_product(rows, tables["products"]).join(branches, "officer_id", "left")
+    rows = with_officer(with_product(rows, tables["products"]), branches, "left")
     features = model_view(with_features(rows))
     return materialize(
         features.select("period", "note_id", "label", *NUMBERS, *DERIVED_NUMBERS, *CATEGORIES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, time, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 
@@ -21,7 +21,7 @@ class Settings:
     first_period: str = "202512"
 
     branches: tuple[str, ...] = tuple(f"{number:02d}" for number in range(1, 14))
-    # Display names for the published board; a branch without one shows its code.
+    # Display names for the stored boards and lists; a branch without one shows its code.
     branch_names: Mapping[str, str] = field(default_factory=dict, hash=False)
     # Some officers are filed under another office and told apart by how their login ends:
     # (stored branch, login ending, real branch).
@@ -80,6 +80,10 @@ class Settings:
         """The open month, as yyyyMM."""
         return self.months_back(0)
 
+    @property
+    def day_end(self) -> datetime:
+        return datetime.combine(self.as_of, time.max)
+
     @property
     def yesterday(self) -> date:
         return self.as_of - timedelta(days=1)

@@ -12,6 +12,9 @@ from loanloom.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
 from loanloom.sources.schemas import conform
 from loanloom.sources.store import Store, Table, TableSpec
 
+# Few enough for a spreadsheet program, and for a task that reads a file back whole.
+_ROWS_PER_FILE = 100_000
+
 
 class BranchSheets(Table):
     """A table stored as ``branch=<code>/*.csv``; the files do not repeat the branch column."""
@@ -34,7 +37,7 @@ class BranchSheets(Table):
 
     def _save(self, rows: DataFrame, version: str) -> dict[str, list[str]]:
         writer = rows.write.partitionBy("branch").options(header="true", **WRITE_OPTIONS)
-        writer.csv(f"{self._files.path}/{version}")
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(f"{self._files.path}/{version}")
         folders = {code: f"{version}/branch={code}" for code in self._settings.branches}
         for folder in folders.values():
             self._files.make_subfolder(folder)

@@ -41,6 +41,7 @@ SOURCE_SCHEMAS = {
     "officer_months": "user_id string, period string, name string, branch_id string, title string",
     "sheet_rows": """
         book string, tab string, read_at timestamp_ntz, row_no bigint, cells array<string>""",
+    "workbook_files": "file_id bigint, folder string, name string, content string",
 }
 
 

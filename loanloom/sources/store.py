@@ -137,6 +137,14 @@ class Table:
             self.record(**notes)
         return new.rows
 
+    def compact(self, most_folders: int = 32) -> None:
+        """Rewrite the partitions to which appends have added more than ``most_folders`` folders."""
+        scattered = [name for name, own in self._latest().folders.items() if len(own) > most_folders]
+        if scattered:
+            paths = [f"{self._files.path}/{p}" for n in scattered for p in self._known.folders[n]]
+            self.replace_partitions(self._scan(paths, self._known.schema).hint("rebalance"))
+            self.discard_superseded()
+
     def record(self, **notes: object) -> None:
         """Update the notes and leave the rows as they are."""
         base = self._latest()
@@ -203,6 +211,10 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def progress(self, job: str) -> Table:
+        """A table without rows, whose notes say how far a job has come."""
+        return self.table(TableSpec(f"_progress/{job}", schema=""))
+
     def read(self, name: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows of a Parquet table that a job has stored, for reports and notebooks."""
         table = self.table(TableSpec(name, schema=""))

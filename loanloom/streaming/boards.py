@@ -1,55 +1,42 @@
-"""The disbursement boards, kept up to date from streams of loans."""
+"""The disbursement boards, kept up to date from streams of loans and their snapshot rows.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Each batch adds its own sums to the stored ones, so the order of arrival never matters, and a past
+month is not read again unless a late row belongs to it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import day_of, event_time, next_tick, period_of
+from loanloom.functions.dates import day_of, next_tick
 from loanloom.functions.money import money_total
 from loanloom.operators.branch_totals import branch_totals
-from loanloom.operators.keyed import upsert
-from loanloom.plans.board.disbursements import active_officer_branches, inclusive_loan_keys
+from loanloom.plans.board.disbursements import active_officer_branches, is_inclusive
 from loanloom.plans.board.publishing import deltas
-from loanloom.plans.loanbook import (
-    LOAN_KEY,
-    board_figures,
-    board_placements,
-    has_board_product,
-    in_grant_month,
-)
-from loanloom.session import materialize
+from loanloom.plans.loanbook import board_figures, board_officers, has_board_product
 from loanloom.settings import DEFAULTS, Settings
-from loanloom.sources.store import Store, Table, TableSpec
-from loanloom.sources.tables import open_tables, stream_table
-from loanloom.streaming.runner import (
-    UNTIL_IDLE,
-    StreamOptions,
-    has_batch,
-    run_stream,
-    update_periods,
-)
-
-_ARRIVAL_KEY = ["board_date", "branch", "tick"]
-_ARRIVALS = """period string, board_date date, branch string, tick timestamp_ntz,
-    new_count bigint, new_amount decimal(28,2)"""
+from loanloom.sources.store import Store, TableSpec
+from loanloom.sources.tables import open_tables
+from loanloom.streaming.placements import run_placement_stream
+from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions, update_periods
 
-HOURLY_ARRIVALS = TableSpec("hourly_arrivals", _ARRIVALS, partition_by="period")
 DAILY_BOARDS = TableSpec(
-    "daily_boards", "board_date date, branch string, loan_count bigint, loan_amount decimal(28,2)"
+    "daily_boards",
+    "period string, board_date date, branch string, loan_count bigint, loan_amount decimal(28,2)",
+    partition_by="period",
 )
 BOARD_CHANGES = TableSpec(
     "board_changes",
-    f"""{_ARRIVALS}, loan_count bigint, loan_amount decimal(28,2), delta_count bigint,
+    """period string, board_date date, branch string, tick timestamp_ntz, new_count bigint,
+    new_amount decimal(28,2), loan_count bigint, loan_amount decimal(28,2), delta_count bigint,
     delta_amount decimal(28,2)""",
     partition_by="period",
 )
 INCLUSIVE_COUNTS = TableSpec(
-    "inclusive_counts", "granted_on date, branch string, inclusive_count bigint"
+    "inclusive_counts",
+    "period string, board_date date, branch string, loan_count bigint",
+    partition_by="period",
 )
 
-# Snapshot rows of one loan are spread over this many state keys. It is part of the stream's
-# state, so changing it needs a new output folder.
-_SALTS = 8
-
 
 def live_board_stream(
     spark: SparkSession,
@@ -61,20 +48,19 @@ def live_board_stream(
 ) -> DataFrame:
     """Keep every day's board up to date. A loan posted after its grant day never counts."""
     store = Store(spark, out)
-    hours, boards = store.table(HOURLY_ARRIVALS), store.table(DAILY_BOARDS)
-    figures = {"loan_count": F.sum("new_count"), "loan_amount": money_total("new_amount")}
+    boards = store.table(DAILY_BOARDS)
+    sums = {"loan_count": F.sum("loan_count"), "loan_amount": money_total("loan_amount")}
 
-    def update_boards(arrivals: DataFrame, batch_id: int) -> None:
-        if update_periods(hours, arrivals, batch_id, _merge_arrivals):
-            # At most a row per hour and branch goes in, however many loans there are.
-            boards.replace(
-                branch_totals(hours.read(), figures, settings, by=["board_date"], grand_total=True)
-            )
-            boards.discard_superseded()
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new)
+        return branch_totals(both, sums, settings, by=["period", "board_date"], grand_total=True)
 
-    stream = _arrivals(source, hours, 3600, settings, options)
-    run_stream(stream, update_boards, store, DAILY_BOARDS.name, options, "update")
-    return boards.read()
+    def add_loans(pairs: DataFrame, batch_id: int) -> None:
+        officers = board_officers(open_tables(spark, source)["officers"], settings)
+        update_periods(boards, _daily_sums(pairs, officers), batch_id, merge)
+
+    run_placement_stream(source, _shows(settings), add_loans, store, DAILY_BOARDS.name, options)
+    return boards.read().drop("period")
 
 
 def board_changes_stream(
@@ -88,23 +74,26 @@ def board_changes_stream(
     """Record a branch's running totals of the day at each refresh that changes them."""
     store = Store(spark, out)
     changes = store.table(BOARD_CHANGES)
+    tick = next_tick(F.col("posted_at"), settings.refresh_seconds).alias("tick")
+    added = {"loan_count": "new_count", "loan_amount": "new_amount"}
     # One row per refresh of one day.
     day_so_far = Window.partitionBy("board_date", "branch").orderBy("tick")
-    running = {
-        "loan_count": F.sum("new_count").over(day_so_far),
-        "loan_amount": F.sum("new_amount").over(day_so_far),
-    }
 
-    def merge(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        totals = _merge_arrivals(stored, arrivals).withColumns(running)
-        return totals.withColumns(deltas(day_so_far))
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new.withColumnsRenamed(added), allowMissingColumns=True)
+            .groupBy("period", "board_date", "branch", "tick")
+            .agg(*(F.sum(name).alias(name) for name in added.values()))
+            .withColumns({total: F.sum(name).over(day_so_far) for total, name in added.items()})
+            .withColumns(deltas(day_so_far))
+        )
 
-    def update_changes(arrivals: DataFrame, batch_id: int) -> None:
-        update_periods(changes, arrivals, batch_id, merge)
+    def add_loans(pairs: DataFrame, batch_id: int) -> None:
+        officers = board_officers(open_tables(spark, source)["officers"], settings)
+        update_periods(changes, _daily_sums(pairs, officers, tick), batch_id, merge)
 
-    stream = _arrivals(source, changes, settings.refresh_seconds, settings, options)
-    run_stream(stream, update_changes, store, BOARD_CHANGES.name, options, "update")
-    return changes.read().drop("period", "new_count", "new_amount")
+    run_placement_stream(source, _shows(settings), add_loans, store, BOARD_CHANGES.name, options)
+    return changes.read().drop("period", *added.values())
 
 
 def inclusive_loans_stream(
@@ -117,75 +106,34 @@ def inclusive_loans_stream(
 ) -> DataFrame:
     """Count inclusive loans per month and branch while loans and snapshot rows both arrive.
 
-    Either side may be months late, so the join has no watermark. Its state is kept narrow instead:
-    the keys of inclusive loans, and of each loan's first snapshot month. Counts are stored per
-    grant day, so a loan that is dated ahead starts to count when ``as_of`` reaches it.
+    Counts are stored per grant day, so a loan that is dated ahead starts to count when ``as_of``
+    reaches it.
     """
     store = Store(spark, out)
-    counts = store.table(INCLUSIVE_COUNTS)
-    officers = active_officer_branches(open_tables(spark, source)["officers"], settings)
-    summed = F.sum("inclusive_count").alias("inclusive_count")
-
-    def add_pairs(pairs: DataFrame, batch_id: int) -> None:
-        days = pairs.groupBy(day_of("granted_at").alias("granted_on"), "officer_id")
-        # Computed even for a replayed batch, since that is what advances the join's state.
-        new = materialize(days.agg(F.count("*").alias("inclusive_count")))
-        if not has_batch(counts, batch_id):
-            both = counts.read().unionByName(officers.join(new, "officer_id").drop("officer_id"))
-            counts.replace(both.groupBy("granted_on", "branch").agg(summed), batch=batch_id)
-            counts.discard_superseded()
-
-    loans = stream_table(spark, source, "loans", options.files_per_batch)
-    snapshots = stream_table(spark, source, "loan_months", options.files_per_batch)
-    stream = _salted_pairs(inclusive_loan_keys(loans, settings), snapshots)
-    run_stream(stream, add_pairs, store, INCLUSIVE_COUNTS.name, options)
-
-    so_far = counts.read().where(F.col("granted_on") <= settings.as_of)
-    so_far = so_far.withColumn("period", period_of("granted_on"))
+    counts, summed = store.table(INCLUSIVE_COUNTS), F.sum("loan_count")
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new.drop("loan_amount"))
+        return both.groupBy("period", "board_date", "branch").agg(summed.alias("loan_count"))
+
+    def add_loans(pairs: DataFrame, batch_id: int) -> None:
+        officers = active_officer_branches(open_tables(spark, source)["officers"], settings)
+        update_periods(counts, _daily_sums(pairs, officers), batch_id, merge)
+
+    wanted = is_inclusive(settings)
+    run_placement_stream(source, wanted, add_loans, store, INCLUSIVE_COUNTS.name, options)
+    so_far = counts.read().where(F.col("board_date") <= settings.as_of)
     monthly = branch_totals(so_far, {"inclusive_count": summed}, settings, by=["period"])
     return monthly.drop("position")
 
 
-def _salted_pairs(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Join two streams on the loan key. Spark splits no hot key in a stream, so this is salted."""
-    salt = (F.col("_metadata.row_index") % _SALTS).cast("int").alias("salt")
-    placements = snapshots.where(in_grant_month()).select(*LOAN_KEY, "officer_id", salt)
-    for_every_salt = loans.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return for_every_salt.join(placements, [*LOAN_KEY, "salt"])
+def _shows(settings: Settings) -> Column:
+    return has_board_product(settings) & (day_of("posted_at") <= day_of("granted_at"))
 
 
-def _arrivals(
-    source: str, stored: Table, seconds: int, settings: Settings, options: StreamOptions
-) -> DataFrame:
-    """A stream of the board loans posted on time, totalled per day, branch and posting ``tick``.
-
-    The watermark follows the posting time. On the grant time, one loan dated ahead would close
-    the current day too early.
-    """
-    tables = open_tables(stored.spark, source)
-    snapshots = tables["loan_months"].where(F.col("period") >= _oldest_open_period(stored, options))
-    # Prepared once rather than per batch. Repeats are already counted, so no key is hot.
-    placements = materialize(board_placements(snapshots, tables["officers"], settings))
-    count, amount = board_figures().values()
-
-    loans = stream_table(stored.spark, source, "loans", options.files_per_batch)
-    return (
-        loans.where(has_board_product(settings) & (day_of("posted_at") <= day_of("granted_at")))
-        .select(*LOAN_KEY, "amount", next_tick(F.col("posted_at"), seconds).alias("tick"))
-        .withColumn("event_time", event_time(F.col("tick")))
-        .withWatermark("event_time", options.lateness)
-        .join(placements, LOAN_KEY)
-        .groupBy("event_time", "tick", "period", day_of("granted_at").alias("board_date"), "branch")
-        .agg(count.alias("new_count"), amount.alias("new_amount"))
-        .drop("event_time")
-    )
-
-
-def _oldest_open_period(stored: Table, options: StreamOptions) -> str:
-    """The oldest month for which a loan can still be posted on time; '' on the first start."""
-    watermark = F.max("tick") - F.expr(f"INTERVAL {options.lateness}")
-    return stored.read().agg(period_of(F.date_sub(watermark, 1))).first()[0] or ""
-
-
-def _merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return upsert(stored.select(arrivals.columns), arrivals, _ARRIVAL_KEY)
+def _daily_sums(pairs: DataFrame, officers: DataFrame, *also_by: Column) -> DataFrame:
+    """Sum per officer first, so that the busiest one brings few rows to the lookup of branches."""
+    figures = (figure.alias(name) for name, figure in board_figures().items())
+    day = day_of("granted_at").alias("board_date")
+    per_officer = pairs.groupBy("period", day, *also_by, "officer_id").agg(*figures)
+    return per_officer.join(officers, "officer_id").drop("officer_id")

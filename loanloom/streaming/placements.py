@@ -1,0 +1,63 @@
+"""Pairing loans with the snapshot rows that say who placed them, while both keep arriving.
+
+Either side may be months late, so no watermark could release the state of a streaming join. Both
+sides are filed by grant month instead, and a batch meets only the stored rows of its own grant days.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loanloom.functions.dates import day_of, period_of
+from loanloom.plans.loanbook import LOAN_KEY, in_grant_month
+from loanloom.session import materialize
+from loanloom.sources.store import Store, Table, TableSpec
+from loanloom.sources.tables import stream_table
+from loanloom.streaming.runner import BatchHandler, StreamOptions, has_batch, run_stream
+
+# A loan has a posting time; a snapshot row has none.
+_SIDES = """period string, note_id string, account_id string, granted_at timestamp_ntz,
+    posted_at timestamp_ntz, amount decimal(18,2), officer_id string, copies bigint"""
+
+
+def run_placement_stream(
+    source: str, wanted: Column, handle: BatchHandler, store: Store, name: str, options: StreamOptions
+) -> None:
+    """Pass ``handle`` each pair of a ``wanted`` loan and a grant-month row, in exactly one batch.
+
+    A pair has the loan's key, ``period``, ``posted_at`` and ``amount``, and the row's ``officer_id``.
+    Repeated rows are counted as ``copies`` before the join, so no key is hot.
+    """
+    sides = store.table(TableSpec(f"{name}_sides", _SIDES, partition_by="period"))
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(sides, batch_id):
+            return
+        new = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")))
+        handle(_new_pairs(_of_same_days(sides, new), new), batch_id)
+        # Only now: a batch that is replayed must not meet itself among the stored rows.
+        sides.append(new, batch=batch_id)
+        sides.compact()
+
+    loans, snapshots = (
+        stream_table(store.spark, source, table, options.files_per_batch)
+        for table in ("loans", "loan_months")
+    )
+    loans = loans.where(wanted).select(*LOAN_KEY, "posted_at", "amount")
+    snapshots = snapshots.where(in_grant_month()).select(*LOAN_KEY, "officer_id")
+    both = loans.unionByName(snapshots, allowMissingColumns=True)
+    run_stream(both.withColumn("period", period_of("granted_at")), pair_up, store, name, options)
+
+
+def _of_same_days(sides: Table, new: DataFrame) -> DataFrame:
+    if not sides.exists:
+        return sides.read()
+    days = [day for (day,) in new.select(day_of("granted_at")).distinct().collect()]
+    return sides.read({f"{day:%Y%m}" for day in days}).where(day_of("granted_at").isin(days))
+
+
+def _new_pairs(stored: DataFrame, new: DataFrame) -> DataFrame:
+    rows = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    is_loan = F.col("posted_at").isNotNull()
+    loans = rows.where(is_loan).drop("officer_id", "copies").withColumnRenamed("new", "new_loan")
+    placements = rows.where(~is_loan).select(*LOAN_KEY, "officer_id", "copies", "new")
+    return loans.join(placements, LOAN_KEY).where("new OR new_loan").drop("new", "new_loan")

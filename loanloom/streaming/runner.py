@@ -1,19 +1,22 @@
-"""Running a stream into stored tables."""
+"""Running a stream into stored tables, which are the only state that these streams have."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import local_time
+from loanloom.functions.dates import later_than, local_time
 from loanloom.session import materialize
-from loanloom.sources.store import Store, Table, TableSpec
-
-log = logging.getLogger(__name__)
+from loanloom.sources.arrivals import take_stock
+from loanloom.sources.files import Folder
+from loanloom.sources.store import Store, Table
+from loanloom.sources.tables import open_tables, stream_table
 
 BatchHandler = Callable[[DataFrame, int], None]
+SnapshotHandler = Callable[[DataFrame, date | None], None]
 
 
 @dataclass(frozen=True)
@@ -24,29 +27,31 @@ class StreamOptions:
     every: str | None = None
     # Files are taken in order of modification time; by default all that are waiting at once.
     files_per_batch: int | None = None
-    # How far out of posting order loans may arrive. State that is older is released.
-    lateness: str = "1 day"
-    # Set when a poll or a sheet read can be spread over batches. The newest one is then held
-    # back until a later one proves it complete.
+    # By default half a poll or read is used at once, and the result is corrected when the rest
+    # comes. With this set, the newest one waits for a later one, or for its time to be written
+    # into the file <table>.complete beside the table.
     split_snapshots: bool = False
 
 
 UNTIL_IDLE = StreamOptions()
 
 
+class Snapshots(NamedTuple):
+    """The ``wanted`` rows of a source table, in which all rows of one ``taken_at`` belong together."""
+
+    source: str
+    table: str
+    taken_at: str
+    wanted: Column | str = "true"
+
+
 def run_stream(
-    stream: DataFrame,
-    handle: BatchHandler,
-    store: Store,
-    name: str,
-    options: StreamOptions,
-    output_mode: str = "append",
+    stream: DataFrame, handle: BatchHandler, store: Store, name: str, options: StreamOptions
 ) -> None:
     """Pass every batch to ``handle``. After a crash, the last batch is passed again."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
@@ -55,37 +60,50 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%s ignored rows that came over %s out of order", name, options.lateness)
 
 
 def run_snapshot_stream(
-    stream: DataFrame,
-    taken_at: str,
-    handle: BatchHandler,
-    store: Store,
-    name: str,
-    options: StreamOptions,
+    snapshots: Snapshots, handle: SnapshotHandler, store: Store, name: str, options: StreamOptions
 ) -> None:
-    """Like ``run_stream``, but ``handle`` only sees whole snapshots: all rows of one ``taken_at``.
+    """Call ``handle(rows, None)`` with the snapshots that follow all earlier ones.
 
-    That matters wherever the absence of a row means something, such as a payment.
+    When rows arrive for a time already passed, it is called with all snapshots so far and the
+    first day that they change, and must work its result out again. Any call may be repeated.
     """
-    held = store.table(TableSpec(f"{name}_held_back", stream.schema.toDDL()))
-
-    def hold_back_newest(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(held, batch_id):
-            return
-        rows = materialize(held.read().unionByName(batch))
+    source, table, taken_at, wanted = snapshots
+    spark, progress = store.spark, store.progress(name)
+
+    def advance(rows: DataFrame) -> None:
+        before = progress.notes.get("ledger", {})
+        ledger, late_from = take_stock(rows, taken_at, before)
+        if late_from or ledger["through"] != before.get("through"):
+            following = rows.where(later_than(taken_at, before.get("through")))
+            handle(rows if late_from else following, late_from)
+            progress.record(ledger=ledger)
+
+    def arrived() -> DataFrame:
+        return open_tables(spark, source)[table].where(wanted)
+
+    def take_batch(batch: DataFrame, _: int) -> None:
+        if through := progress.notes.get("ledger", {}).get("through"):
+            first, last = batch.agg(F.min(taken_at), F.max(taken_at)).first()
+            if first and first <= (passed := datetime.fromisoformat(through)):
+                batch = arrived().where(F.col(taken_at) <= local_time(max(last, passed)))
+        advance(batch)
+
+    def take_complete(*_: object) -> None:
+        # The mark is read before the files are listed, so it never vouches for an unlisted one.
+        folder, mark = Folder(spark, source), f"{table}.complete"
+        marked = folder.read_text(mark).strip() if folder.exists(mark) else None
+        rows = arrived()
         if newest := rows.agg(F.max(taken_at)).first()[0]:
-            is_newest = F.col(taken_at) == local_time(newest)
-            handle(rows.where(~is_newest), batch_id)
-            held.replace(rows.where(is_newest), batch=batch_id)
-            held.discard_superseded()
+            is_open = (F.col(taken_at) == local_time(newest)) & later_than(taken_at, marked)
+            advance(rows.where(~is_open))
 
-    handler = hold_back_newest if options.split_snapshots else handle
-    run_stream(stream, handler, store, name, options)
+    stream = stream_table(spark, source, table, options.files_per_batch).where(wanted)
+    run_stream(stream, take_complete if options.split_snapshots else take_batch, store, name, options)
+    if options.split_snapshots:
+        take_complete()
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -98,14 +116,15 @@ def update_periods(
     batch: DataFrame,
     batch_id: int,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> bool:
-    """Rewrite the periods that the batch touches as ``merge(stored, batch)``.
-
-    The result tells whether there were any.
-    """
-    batch = materialize(batch)
-    periods = [row.period for row in batch.select("period").distinct().collect()]
-    if periods and not has_batch(table, batch_id):
-        table.replace_partitions(merge(table.read(periods), batch), batch=batch_id)
-        table.discard_superseded()
-    return bool(periods)
+) -> None:
+    """Rewrite the periods that the batch touches as ``merge(stored, batch)``, once per batch."""
+    if has_batch(table, batch_id):
+        return
+    periods = []
+    if table.exists:
+        batch = materialize(batch)
+        periods = [row.period for row in batch.select("period").distinct().collect()]
+        if not periods:
+            return
+    table.replace_partitions(merge(table.read(periods), batch), batch=batch_id)
+    table.discard_superseded()

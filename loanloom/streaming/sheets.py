@@ -1,24 +1,27 @@
 """The goal and manager books as a stream of reads."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.dates import later_than
 from loanloom.operators.grids import along_reads
 from loanloom.operators.ordering import max_before
 from loanloom.plans.sheets.books import BOOKS
 from loanloom.plans.sheets.changes import Comparison, compare_new_reads
 from loanloom.plans.sheets.loads import load_changes
 from loanloom.session import concurrently
-from loanloom.sources.store import Store, TableSpec
-from loanloom.sources.tables import stream_table
-from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions, has_batch, run_snapshot_stream
+from loanloom.sources.store import Store, Table, TableSpec
+from loanloom.streaming.runner import UNTIL_IDLE, Snapshots, StreamOptions, run_snapshot_stream
 
 SHEET_READS = TableSpec(
     "sheet_reads",
     "book string, read_at timestamp_ntz, data_rows bigint, action string, in_force timestamp_ntz",
+    partition_by="book",
 )
 
 
@@ -29,22 +32,34 @@ def sheet_load_stream(
     store = Store(spark, out)
     read_log = store.table(SHEET_READS)
 
-    def load_changed(rows: DataFrame, batch_id: int) -> None:
+    def load_changed(rows: DataFrame, _: date | None) -> None:
         steps = (partial(compare_new_reads, book, rows, store.table(book.table)) for book in BOOKS)
-        comparisons = concurrently(spark, *steps)
+        comparisons = dict(zip((book.name for book in BOOKS), concurrently(spark, *steps)))
         # The log goes first: once a book is loaded, a replay no longer finds its reads new.
-        if not has_batch(read_log, batch_id):
-            read_log.append(_log_entries(comparisons), batch=batch_id)
-        loads = (partial(load_changes, *pair, store) for pair in zip(BOOKS, comparisons))
+        _log_reads(comparisons, read_log)
+        loads = (partial(load_changes, book, comparisons[book.name], store) for book in BOOKS)
         concurrently(spark, *loads)
 
-    stream = stream_table(spark, source, "sheet_rows", options.files_per_batch)
-    books = stream.where(F.col("book").isin([book.name for book in BOOKS]))
-    run_snapshot_stream(books, "read_at", load_changed, store, SHEET_READS.name, options)
+    wanted = F.col("book").isin([book.name for book in BOOKS])
+    reads = Snapshots(source, "sheet_rows", "read_at", wanted)
+    run_snapshot_stream(reads, load_changed, store, SHEET_READS.name, options)
     return read_log.read()
 
 
-def _log_entries(comparisons: Sequence[Comparison]) -> DataFrame:
+def _log_reads(comparisons: Mapping[str, Comparison], read_log: Table) -> None:
+    """Append each book's reads after the last one logged; a book that starts over is logged anew."""
+    if anew := [book for book, each in comparisons.items() if each.starts_over and read_log.exists]:
+        read_log.replace_partitions(read_log.read([]), anew, **dict.fromkeys(anew))
+    unlogged = (
+        (F.col("book") == book) & later_than("read_at", read_log.notes.get(book))
+        for book in comparisons
+    )
+    entries = _log_entries(comparisons.values()).where(reduce(or_, unlogged))
+    read_log.append(entries, **{book: each.after.last_read for book, each in comparisons.items()})
+    read_log.compact()
+
+
+def _log_entries(comparisons: Iterable[Comparison]) -> DataFrame:
     """The compared reads, each with the read that is in force after it."""
     reads = (
         each.reads.withColumn("carried_over", F.lit(each.before.last_load).cast("timestamp_ntz"))

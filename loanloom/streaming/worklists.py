@@ -1,16 +1,17 @@
 """Collections as streams: payments and stays from arriving polls, promises from arriving reads.
 
 A note that is missing from a poll sends no event to any keyed state. So these streams compare
-whole snapshots with joins and windows, and keep what they must remember in stored tables.
+whole snapshots with joins and windows, and keep what they must remember in stored tables. A late
+snapshot, or the late rest of one, corrects the result to that of one run over all rows.
 """
 
-import logging
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import later_than, local_time
+from loanloom.functions.dates import later_than, local_time, time_name
 from loanloom.functions.money import or_zero
 from loanloom.operators.keyed import keep_last
 from loanloom.plans.collections.payment_log import log_payments
@@ -19,15 +20,14 @@ from loanloom.plans.collections.polls import (
     detect_payments,
     listed_notes,
     poll_calendar,
+    worklists_since,
 )
-from loanloom.plans.collections.promises import promises_per_read
+from loanloom.plans.collections.promises import COLLECTIONS, promises_per_read
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, Table, TableSpec
-from loanloom.sources.tables import open_tables, stream_table
-from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions, has_batch, run_snapshot_stream
-
-log = logging.getLogger(__name__)
+from loanloom.sources.tables import Tables, open_tables
+from loanloom.streaming.runner import UNTIL_IDLE, Snapshots, StreamOptions, run_snapshot_stream
 
 LAST_WORKLIST = TableSpec("last_worklist", LISTED_SCHEMA)
 STREAMED_PAYMENTS = TableSpec(
@@ -43,10 +43,12 @@ WORKLIST_STAYS = TableSpec(
     left_at timestamp_ntz, polls int, entry_balance decimal(18,2), last_balance decimal(18,2)""",
     partition_by="shelf",
 )
+# Likewise, the open shelf repeats each note's latest version, and changes are filed by batch.
 PROMISE_CHANGES = TableSpec(
     "promise_changes",
-    """note_id string, version int, changed_at timestamp_ntz, promise string, promise_date string,
-    previous_date string""",
+    """shelf string, note_id string, version int, changed_at timestamp_ntz, promise string,
+    promise_date string, previous_date string""",
+    partition_by="shelf",
 )
 
 OPEN_SHELF = "open"
@@ -61,21 +63,27 @@ def payment_stream(
     options: StreamOptions = UNTIL_IDLE,
 ) -> DataFrame:
     """Compare each arriving worklist with the one before, and log every payment once."""
-    store, officers = Store(spark, out), open_tables(spark, source)["officers"]
+    store = Store(spark, out)
     remembered, payments = store.table(LAST_WORKLIST), store.table(STREAMED_PAYMENTS)
 
-    def compare(polls: DataFrame, _: int) -> None:
-        listed, last_poll = _unseen_worklists(polls, remembered, officers, settings)
-        if last_poll:
-            found = detect_payments(remembered.read().unionByName(listed))
-            log_payments(found, payments, details=("paid", "remaining"))
-            # Only after the log has them: a crash in between finds the same payments again.
-            newest = listed.where(F.col("polled_at") == local_time(last_poll))
-            remembered.replace(newest, last_poll=last_poll.isoformat())
-            remembered.discard_superseded()
-
-    stream = stream_table(spark, source, "arrears_polls", options.files_per_batch)
-    run_snapshot_stream(stream, "polled_at", compare, store, STREAMED_PAYMENTS.name, options)
+    def compare(polls: DataFrame, late_from: date | None) -> None:
+        tables = open_tables(spark, source).replacing(arrears_polls=polls)
+        if late_from:
+            outdated = [day for day in payments.partitions if day >= late_from.isoformat()]
+            payments.replace_partitions(payments.read([]), outdated)
+            listed = worklists_since(tables, late_from, settings)
+        else:
+            unseen = _worklists_after(remembered.notes.get("last_poll"), tables, settings)
+            listed = remembered.read().unionByName(unseen)
+        log_payments(detect_payments(listed), payments, details=("paid", "remaining"))
+        # Only after the log has them: a crash in between finds the same payments again.
+        last_poll = listed.agg(F.max("polled_at")).first()[0] or datetime.min
+        newest = listed.where(F.col("polled_at") == local_time(last_poll))
+        remembered.replace(newest, last_poll=last_poll.isoformat())
+        remembered.discard_superseded()
+
+    polls = Snapshots(source, "arrears_polls", "polled_at")
+    run_snapshot_stream(polls, compare, store, STREAMED_PAYMENTS.name, options)
     return payments.read()
 
 
@@ -88,19 +96,21 @@ def worklist_stay_stream(
     options: StreamOptions = UNTIL_IDLE,
 ) -> DataFrame:
     """Track each note's unbroken stays on the worklist, open ones included."""
-    store, officers = Store(spark, out), open_tables(spark, source)["officers"]
+    store = Store(spark, out)
     stays = store.table(WORKLIST_STAYS)
 
-    def extend(polls: DataFrame, batch_id: int) -> None:
-        listed, last_poll = _unseen_worklists(polls, stays, officers, settings)
-        if last_poll:
-            shelf = F.when(F.col("left_at").isNull(), OPEN_SHELF).otherwise(f"ended-{batch_id}")
-            extended = _extend_stays(stays.read([OPEN_SHELF]), listed).withColumn("shelf", shelf)
-            stays.replace_partitions(extended, last_poll=last_poll.isoformat())
+    def extend(polls: DataFrame, late_from: date | None) -> None:
+        tables = open_tables(spark, source).replacing(arrears_polls=polls)
+        open_stays, seen, write = _resume(stays, late_from)
+        listed = _worklists_after(seen, tables, settings)
+        if last_poll := _last_time(polls, "polled_at", seen):
+            shelf = F.when(F.col("left_at").isNull(), OPEN_SHELF).otherwise(time_name(last_poll))
+            extended = _extend_stays(open_stays, listed).withColumn("shelf", shelf)
+            write(extended, through=last_poll.isoformat())
             stays.discard_superseded()
 
-    stream = stream_table(spark, source, "arrears_polls", options.files_per_batch)
-    run_snapshot_stream(stream, "polled_at", extend, store, WORKLIST_STAYS.name, options)
+    polls = Snapshots(source, "arrears_polls", "polled_at")
+    run_snapshot_stream(polls, extend, store, WORKLIST_STAYS.name, options)
     return stays.read().drop("shelf")
 
 
@@ -116,27 +126,37 @@ def promise_changes_stream(
     store = Store(spark, out)
     changes = store.table(PROMISE_CHANGES)
 
-    def append_changes(reads: DataFrame, batch_id: int) -> None:
-        if not has_batch(changes, batch_id):
-            new = _new_versions(changes.read(), promises_per_read(reads, settings))
-            changes.append(new, batch=batch_id)
+    def append_changes(reads: DataFrame, late_from: date | None) -> None:
+        current, seen, write = _resume(changes, late_from)
+        if last_read := _last_time(reads, "read_at", seen):
+            typed = promises_per_read(reads.where(later_than("read_at", seen)), settings)
+            new = materialize(_new_versions(current, typed).select(current.columns))
+            latest = keep_last(current.unionByName(new), ["note_id"], ["version"])
+            shelves = latest.withColumn("shelf", F.lit(OPEN_SHELF)).unionByName(
+                new.withColumn("shelf", F.lit(time_name(last_read)))
+            )
+            write(shelves, through=last_read.isoformat())
+            changes.discard_superseded()
+
+    tabs = Snapshots(source, "sheet_rows", "read_at", F.col("book") == COLLECTIONS)
+    run_snapshot_stream(tabs, append_changes, store, PROMISE_CHANGES.name, options)
+    return changes.read(set(changes.partitions) - {OPEN_SHELF}).drop("shelf")
+
+
+def _resume(shelves: Table, late_from: date | None) -> tuple[DataFrame, str | None, Callable]:
+    """The open shelf, the time that it is good for, and how to write; afresh after late rows."""
+    if late_from:
+        return shelves.read([]), None, shelves.replace
+    return shelves.read([OPEN_SHELF]), shelves.notes.get("through"), shelves.replace_partitions
+
 
-    stream = stream_table(spark, source, "sheet_rows", options.files_per_batch)
-    tabs = stream.where(F.col("book") == "collections")
-    run_snapshot_stream(tabs, "read_at", append_changes, store, PROMISE_CHANGES.name, options)
-    return changes.read()
+def _last_time(rows: DataFrame, column: str, after: str | None) -> datetime | None:
+    return rows.where(later_than(column, after)).agg(F.max(column)).first()[0]
 
 
-def _unseen_worklists(
-    polls: DataFrame, state: Table, officers: DataFrame, settings: Settings
-) -> tuple[DataFrame, datetime | None]:
-    """The listed notes of the polls that the state has not seen, and the last such poll."""
-    last_poll = state.notes.get("last_poll")
-    is_unseen = later_than("polled_at", last_poll)
-    if last_poll and not polls.where(~is_unseen).isEmpty():
-        log.warning("ignoring rows of polls up to %s, which were compared already", last_poll)
-    listed = materialize(listed_notes(polls.where(is_unseen), officers, settings))
-    return listed, listed.agg(F.max("polled_at")).first()[0]
+def _worklists_after(last_poll: str | None, tables: Tables, settings: Settings) -> DataFrame:
+    unseen = tables["arrears_polls"].where(later_than("polled_at", last_poll))
+    return materialize(listed_notes(unseen, tables["officers"], settings))
 
 
 def _extend_stays(open_stays: DataFrame, listed: DataFrame) -> DataFrame:
@@ -170,14 +190,14 @@ def _extend_stays(open_stays: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _new_versions(emitted: DataFrame, typed: DataFrame) -> DataFrame:
-    """The typed promises that differ from their note's previous one, numbered after ``emitted``."""
+def _new_versions(current: DataFrame, typed: DataFrame) -> DataFrame:
+    """The typed promises that differ from their note's previous one, numbered after ``current``."""
     note = Window.partitionBy("note_id")
     history = note.orderBy(F.asc_nulls_last("version"), "changed_at")
     content = F.struct("promise", "promise_date")
     return (
-        keep_last(emitted, ["note_id"], ["version"])
-        .unionByName(typed.withColumnRenamed("read_at", "changed_at"), allowMissingColumns=True)
+        typed.withColumnRenamed("read_at", "changed_at")
+        .unionByName(current, allowMissingColumns=True)
         .withColumns(
             {
                 "differs": ~content.eqNullSafe(F.lag(content).over(history)),

@@ -1,6 +1,7 @@
 """Collections runs and their state. Promises and names are made up."""
 
 import logging
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,14 +10,10 @@ from pyspark.sql import functions as F
 
 from loanloom import jobs
 from loanloom.plans.collections import promises
-from loanloom.plans.collections.cycle import (
-    ALERT_SHEETS,
-    COLLECTION_SHEETS,
-    PAST_WORKLISTS,
-    run_collections,
-)
+from loanloom.plans.collections.cycle import ALERT_SHEETS, PAST_WORKLISTS, run_collections
 from loanloom.plans.collections.feed import PAYMENT_FEEDS
 from loanloom.plans.collections.payment_log import PAYMENT_LOG
+from loanloom.plans.collections.sheets import COLLECTION_SHEETS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.schemas import column_types
@@ -77,6 +74,23 @@ def test_a_run_on_the_day_after_a_stop_logs_no_payment_again(spark, bank, out, s
     assert values(Store(spark, out).read("payment_log"), "detected") == [DEFAULTS.yesterday] * 2
 
 
+@pytest.mark.parametrize("first_run_stops", [False, True])
+def test_runs_of_one_day_are_told_apart_by_their_lists(
+    spark, out, tmp_path, stop_before_commit, first_run_stops
+):
+    morning, noon = (
+        Bank(tmp_path / name).staffed().poll("2026-11-17 08:00", B=100, N=5) for name in "ab"
+    )
+    with stop_before_commit(PAST_WORKLISTS.name if first_run_stops else "nothing"), suppress(OSError):
+        run_collections(spark, morning.lend(overdue("B", 80), overdue("N", 5)), out)
+    summary = values(run_collections(spark, noon.lend(overdue("B", 50)), out))
+
+    assert values(run_collections(spark, noon, out)) == summary
+    assert values(Store(spark, out).read("payment_log"), "note_id", "kind", "paid") == [
+        ("B", "partial", 20), ("B", "partial", 30), ("N", "full", None),
+    ]
+
+
 def test_each_run_compares_with_the_one_before_and_distrusts_an_empty_list(
     spark, bank, out, tmp_path
 ):

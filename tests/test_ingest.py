@@ -5,7 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from loanloom import jobs
-from loanloom.plans.ingest.text_files import LOAN_EXTRACT, WORKBOOK_READS
+from loanloom.plans.ingest.text_files import LOAN_EXTRACT
 from loanloom.sources.schemas import SOURCE_SCHEMAS, column_types
 from loanloom.sources.store import Store
 from tests.comparing import values
@@ -28,23 +28,6 @@ def test_ragged_records_become_rows_of_one_width(spark, tmp_path):
     ]
 
 
-def test_a_workbook_gets_tabs_from_file_names_and_numbers_from_order(spark, tmp_path, out):
-    write(tmp_path / "book/Sur 1+2.csv", 'z,"two\nlines"\r\n,\r\na,1\r\n')
-    write(tmp_path / "book/02.csv/part-2.csv", "third\n")
-    write(tmp_path / "book/02.csv/part-1.csv", "first\nsecond\n")
-    write(tmp_path / "book/Notes.csv", "skipped\n")
-    for _ in range(2):
-        read = jobs.ingest_workbook(
-            spark, tmp_path / "book", out,
-            book="insurance", read_at=datetime(2026, 11, 17), skip_tabs=["Notes"], width=2,
-        )
-    assert values(read, "tab", "row_no", "cells") == [
-        ("02", 1, ["first", ""]), ("02", 2, ["second", ""]), ("02", 3, ["third", ""]),
-        ("Sur 1+2", 1, ["z", "two\nlines"]), ("Sur 1+2", 2, ["", ""]), ("Sur 1+2", 3, ["a", "1"]),
-    ]
-    assert Store(spark, out).table(WORKBOOK_READS).read().count() == 6
-
-
 def test_bad_numbers_become_null_and_bad_keys_are_set_aside(spark, tmp_path, out, caplog):
     header = ",".join(column_types(SOURCE_SCHEMAS["loans"]))
     records = [

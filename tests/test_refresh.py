@@ -8,8 +8,9 @@ import pytest
 from loanloom import Settings, jobs
 from loanloom.__main__ import main
 from loanloom.plain_sql import plain_sql
-from loanloom.plans.collections.cycle import ALERT_SHEETS, COLLECTION_SHEETS, PAST_WORKLISTS
+from loanloom.plans.collections.cycle import ALERT_SHEETS, PAST_WORKLISTS
 from loanloom.plans.collections.feed import PAYMENT_FEEDS
+from loanloom.plans.collections.sheets import COLLECTION_SHEETS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.store import Store, TableSpec
@@ -33,9 +34,7 @@ def test_a_failure_spares_independent_jobs_and_restarts_change_nothing(
     with stop_before_commit(PAST_WORKLISTS.name):
         assert main([*command, "--save", saved]) == 1
     failed = spark.read.parquet(saved).where("status = 'failed'")
-    assert values(failed, "job", "row_count") == [
-        ("collections_cycle", None), ("risk_snapshot", None)
-    ]
+    assert values(failed, "job", "row_count") == [("collections_cycle", None)]
     before_restart = stored_tables(spark, out)
 
     report = values(jobs.refresh_all_jobs(spark, folder, out))
@@ -49,6 +48,15 @@ def test_a_failure_spares_independent_jobs_and_restarts_change_nothing(
     assert stored_tables(spark, out) == finished
 
 
+def test_collections_and_the_snapshot_run_after_a_scoring_failure(spark, bank, out):
+    bank.staffed().lend(dict(note_id="late", overdue=2, dpd=60), dict(note_id="healthy"))
+    # Corrupted on purpose.
+    (bank.folder / "applications.parquet/broken.parquet").write_text("not a Parquet file")
+    report = {job: rows for _, job, _, rows in values(jobs.refresh_all_jobs(spark, bank, out))}
+    assert [job for job, rows in report.items() if rows is None] == ["early_warning_alerts"]
+    assert (report["collections_cycle"], report["risk_snapshot"]) == (1, 2)
+
+
 def test_consecutive_days_share_an_output_folder_across_a_month_end(spark, datasets, out):
     days = [date(2026, 10, 31), DEFAULTS.as_of]
     for day in days:

@@ -113,3 +113,13 @@ def test_branch_sheets_are_ordered_files_that_keep_text_intact(spark, store):
     ]
     assert [int(record["line"]) for record in records] == list(range(1, 291))
     assert "branch" not in records[0]
+
+
+def test_compaction_rewrites_only_scattered_partitions(spark, out):
+    table = Store(spark, out).table(TableSpec("log", "kind string, id bigint", "kind"))
+    for kind in "aaab":
+        table.append(spark.range(1).selectExpr("id", f"'{kind}' AS kind"))
+    untouched = table.paths(["b"])
+    table.compact(most_folders=2)
+    assert len(table.paths(["a"])) == 1 and table.paths(["b"]) == untouched
+    assert values(table.read(), "kind") == list("aaab")

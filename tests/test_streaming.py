@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +12,11 @@ from loanloom import Settings, jobs
 from loanloom.models import Input, LinearModel
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.sheets.books import MANAGERS
-from loanloom.sources.store import Store
-from loanloom.streaming.boards import DAILY_BOARDS
+from loanloom.sources.store import Store, Table
 from loanloom.streaming.runner import StreamOptions
 from loanloom.streaming.worklists import LAST_WORKLIST, OPEN_SHELF, WORKLIST_STAYS
 from tests.awkward import awkward_tables
-from tests.bank import Bank
+from tests.bank import Bank, promise_cells
 from tests.comparing import assert_matches_sql, values
 
 # The tables that each job streams, with the column in whose order their rows arrive.
@@ -71,18 +71,38 @@ def test_batches_restarts_and_a_replay_give_the_same_result(interrupted_runs, na
     interrupted_runs[name].result()
 
 
-def test_board_state_is_released_and_a_loan_dated_ahead_closes_no_day(spark, bank, out):
-    bank.staffed()
-    for number, (granted, posted) in enumerate(
-        [(2, "02 09:00"), (25, "17 09:00"), (17, "17 09:00")]
-    ):
-        times = dict(granted_at=f"2026-11-{granted:02d} 08:00", posted_at=f"2026-11-{posted}")
-        bank.lend(dict(note_id=number, **times))
-    boards = jobs.live_board_stream(spark, str(bank), out, options=StreamOptions(files_per_batch=1))
+def test_a_loan_counts_before_its_snapshot_row_and_after_one_posted_ahead(spark, bank, out):
+    def loan(note_id: str, day: int) -> dict:
+        return dict(note_id=note_id, granted_at=f"2026-11-{day}", posted_at=f"2026-11-{day}")
+
+    bank.staffed().lend(loan("ahead", 20)).add("loans", loan("early", 17))
+    jobs.live_board_stream(spark, str(bank), out)
+    bank.lend(loan("on time", 17)).add("loan_months", loan("early", 17))
+    boards = jobs.live_board_stream(spark, str(bank), out).where("branch = '01'")
+    assert values(boards, "board_date", "loan_count") == [
+        (date(2026, 11, 17), 2), (date(2026, 11, 20), 1),
+    ]
+
 
-    assert [day.day for day in values(boards.where("branch = '01'"), "board_date")] == [2, 17, 25]
-    state = spark.read.format("statestore").load(f"{out}/_checkpoints/{DAILY_BOARDS.name}")
-    assert {tick.day for tick in values(state, "key.tick")} == {17}
+@pytest.mark.parametrize(
+    "name", ["live_board_stream", "inclusive_loans_stream", "promise_changes_stream"]
+)
+def test_a_batch_reads_no_history_and_spark_keeps_no_state(spark, bank, out, monkeypatch, name):
+    scan, scanned = Table._scan, []
+
+    def watched(table: Table, paths: list[str], schema: str):
+        if current_thread() is not main_thread():
+            scanned.extend(path.rpartition("=")[2] for path in paths)
+        return scan(table, paths, schema)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    bank.staffed()
+    for day in ("2026-10-05", "2026-11-05", "2026-11-06"):
+        bank.lend(dict(note_id=day, granted_at=day, posted_at=day, product_code="42"))
+        bank.read("collections", day, promise_cells("A", day), tab="01")
+    getattr(jobs, name)(spark, str(bank), out, options=StreamOptions(files_per_batch=1))
+    assert set(scanned) in ({"202611"}, {OPEN_SHELF})
+    assert not list(Path(out).glob("_checkpoints/*/state"))
 
 
 def test_a_tick_that_is_split_over_batches_gives_one_row(spark, bank, out):
@@ -114,6 +134,8 @@ def test_half_a_poll_is_not_taken_for_payments(spark, bank, out):
     assert log() == []
     bank.poll("2026-11-17 12:00", B=9).poll("2026-11-17 14:00", A=9)
     assert log() == ["C"]
+    (bank.folder / "arrears_polls.complete").write_text("2026-11-17 14:00")
+    assert log() == ["B", "C"]
 
 
 def test_a_stop_between_log_and_worklist_repeats_no_payment(spark, bank, out, stop_before_commit):

@@ -10,7 +10,7 @@ import pytest
 from loanloom import jobs
 from loanloom.models import Input, LinearModel, TreeEnsemble, load_model, supplied_model
 from loanloom.plain_sql import with_terms
-from loanloom.plans.warning.alerts import ALERT_HISTORY
+from loanloom.plans.warning.history import ALERT_HISTORY
 from loanloom.plans.warning.training import MODEL_FOLDER, MODEL_TESTS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.store import Store

@@ -12,7 +12,7 @@ from loanloom.llm.pii import KINDS, fit_pii_model, made_up_examples, with_pii
 from loanloom.llm.sharding import assign_shards
 from loanloom.llm.simhash import near_duplicate_groups
 from loanloom.llm.token_counts import SpanTokenizer, sentences, with_token_counts
-from loanloom.llm.toxicity import fit_toxicity_model, with_toxicity
+from loanloom.llm.toxicity import fit_toxicity_model, labelled_documents, with_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -102,8 +102,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's toxicity, by a model that learned from four fifths of the labels."""
     docs, held_out = read_table(spark, folder), _in_fold(0, of=5)
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").dropna()
-    labelled = docs.select("doc_id", "text", "lang").join(labels, "doc_id").where(~held_out)
+    labelled = labelled_documents(docs.where(~held_out), read_table(spark, folder, "labels"))
     return with_toxicity(docs, fit_toxicity_model(labelled)).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -21,6 +21,9 @@ from loanloom.llm.fitting import (
 from loanloom.llm.folding import fold
 from loanloom.llm.language_id import LanguageIdentifier, fit_language_identifier
 from loanloom.llm.text_cnn import TextCnn, fit_text_cnn
+from loanloom.session import materialize
+
+_MOST_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,17 @@ class ToxicityModel:
         return {"toxicity": score, "is_toxic": score >= 0.5}
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text`` and ``lang`` of the documents that have a ``toxic`` label, with that label.
+
+    Training reads these several times, so the texts are shuffled once or, for few labels, never.
+    """
+    docs, labels = docs.select("doc_id", "text", "lang"), labels.select("doc_id", "toxic").dropna()
+    if labels.count() <= _MOST_BROADCAST_LABELS:
+        return docs.join(F.broadcast(labels), "doc_id")
+    return materialize(docs.join(labels, "doc_id"))
+
+
 def fit_toxicity_model(
     labelled: DataFrame, max_rows: int = 20_000, max_chars: int = 16_000_000
 ) -> ToxicityModel:

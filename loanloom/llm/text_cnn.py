@@ -18,6 +18,7 @@ _BASE = 0x100000001B3
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 # A bucket that fewer training texts use could only serve to memorise them.
 _FEWEST_TEXTS = 3
+_MOST_USES_PER_TEXT = 8
 
 
 @dataclass
@@ -70,10 +71,12 @@ def fit_text_cnn(
     mask = (np.arange(width * dimensions)[:, None] < reach * dimensions).astype(np.float32)
     filters = random.normal(0, 0.1, mask.shape).astype(np.float32)
     # Max pooling passes gradient to one window only, so the filters start out on the telling words.
-    filters[::dimensions] += 1 / reach
-    embeddings = np.zeros((len(evidence), dimensions), np.float32)
-    embeddings[:, 0] = evidence
-    weights = np.full(len(reach), 1 / len(reach), np.float32)
+    # Each watches its own share of them, which lets several different ones add up.
+    watched = np.arange(len(filters))[:, None] % dimensions == np.arange(len(reach)) % dimensions
+    filters += watched / reach
+    embeddings, every = np.zeros((len(evidence), dimensions), np.float32), np.arange(len(evidence))
+    embeddings[every, every % dimensions] = evidence
+    weights = np.full(len(reach), 1 / len(widths), np.float32)
     net = TextCnn(width, embeddings, filters * mask, np.zeros_like(weights), weights, -2.0)
 
     for step, at in enumerate(np.resize(random.permutation(len(labels)), steps if examples else 0)):
@@ -118,12 +121,13 @@ def _word_buckets(texts: Folded, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _bucket_evidence(
     examples: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A cautious log ratio of each bucket's use by positive and negative texts, and if it is common."""
-    uses = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
+    """Per bucket: a cautious log ratio of positive to negative uses, and whether it is common."""
+    uses, texts = np.zeros((2, 1 << _BUCKET_BITS), np.float32), np.zeros(1 << _BUCKET_BITS)
     for buckets, label in zip(examples, labels):
-        uses[label, np.unique(buckets)] += 1
-    uses[:, 0] = 0
-    common = uses.sum(axis=0) >= _FEWEST_TEXTS
+        used, times = np.unique(buckets[buckets > 0], return_counts=True)
+        uses[label, used] += np.minimum(times, _MOST_USES_PER_TEXT)
+        texts[used] += 1
+    common = texts >= _FEWEST_TEXTS
     exposure = uses.sum(axis=1, keepdims=True) + 1
     negative, positive = uses / (exposure / exposure.sum()) + 2
     doubt = 2 / np.sqrt(uses[1] + 0.5)

@@ -113,7 +113,9 @@ class WordBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. Special tokens that a text spells out count as such; none is added."""
         ids_of = self._chunks.__getitem__
-        packed = [b"".join(map(ids_of, text.split())) for text in texts.cast(pa.binary()).to_pylist()]
+        packed = [
+            b"".join(map(ids_of, text.split())) for text in texts.cast(pa.binary()).to_pylist()
+        ]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets)
 
@@ -189,7 +191,9 @@ def with_round_trip(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
         digests = [sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids]
         return {"token_ids": ids, "ids_sha256": digests, "decoded": tokenizer.decode(ids)}
 
-    return with_computed(docs, round_trip, "token_ids array<int>, ids_sha256 string, decoded string")
+    return with_computed(
+        docs, round_trip, "token_ids array<int>, ids_sha256 string, decoded string"
+    )
 
 
 class _Remembered(dict):

@@ -126,7 +126,7 @@ class _Matcher:
         return {"matches": [sorted(found.items(), key=_nulls_first) for found in closest]}
 
     def _likely_starts(self, text: str, points: np.ndarray) -> Iterator[list[int]]:
-        """(item, where it would start, where the hit starts) for hits whose stretch is there too."""
+        """The item, where it would start and where the hit starts, if the stretch is there."""
         if not self.patterns:
             return
         automaton, pieces, masks = self._index

@@ -60,7 +60,9 @@ def margin_histogram(scored: DataFrame, *groups: str) -> list[Row]:
     return sorted(scored.groupBy(*groups, centre).agg(*counts).collect())
 
 
-def calibrate(bins: list[Row], prior: Calibration = Calibration(), pull: float = 4.0) -> Calibration:
+def calibrate(
+    bins: list[Row], prior: Calibration = Calibration(), pull: float = 4.0
+) -> Calibration:
     """Fit a calibration to a margin histogram. With few rows it stays near ``prior``."""
     if not bins:
         return prior

@@ -34,7 +34,7 @@ def balanced_partition(
     nodes = materialize(nodes.select("node", "size"))
     placed, loads = _spread_evenly(nodes, shards)
     ends = edges.select("a", "b").where("a != b")
-    both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    both_ways = F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")
     links = materialize(ends.select(F.inline(both_ways)).groupBy("node", "other").count())
 
     for turn in range(rounds):
@@ -116,7 +116,9 @@ def _grant(batches: Sequence[Row], loads: np.ndarray, slack: float) -> tuple[lis
         if batch in granted:
             toggle(batch)
     for batch in best_first:
-        room = min(most[batch.target] - loads[batch.target], loads[batch.shard] - least[batch.shard])
+        room = min(
+            most[batch.target] - loads[batch.target], loads[batch.shard] - least[batch.shard]
+        )
         if batch not in granted and batch.size <= room:
             toggle(batch)
     return sorted(granted), loads

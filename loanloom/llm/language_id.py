@@ -136,7 +136,8 @@ def _subword_buckets(points: np.ndarray) -> np.ndarray:
         hashed = (hashed ^ last) * np.uint32(0x9E3779B1)
         if length > 2:
             unbroken = unbroken & (shifted[length - 2] != SPACE)
-        buckets.append((hashed >> (32 - _BUCKET_BITS)) * (unbroken if length > 1 else last != SPACE))
+        is_subword = unbroken if length > 1 else last != SPACE
+        buckets.append((hashed >> (32 - _BUCKET_BITS)) * is_subword)
     return np.stack(buckets)
 
 

@@ -17,7 +17,9 @@ CUES = {
     "ip": ("ip", "address", "host", "server", "client", "gateway"),
     "card": ("card", "visa", "mastercard", "amex", "credit", "debit", "tarjeta", "carte", "karte"),
     "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "whatsapp", "celular", "telefon"),
-    "other": ("version", "build", "order", "invoice", "isbn", "id", "serial", "total", "date", "ref"),
+    "other": (
+        "version", "build", "order", "invoice", "isbn", "id", "serial", "total", "date", "ref"
+    ),
 }
 
 _CONTEXT_CHARS = 24
@@ -84,7 +86,9 @@ _GENERATORS = (
     _Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])"),
     _Generator("card", r"(?<!\d)\d{13,19}(?!\d)"),
     _Generator("card", r"(?<![\d-])\d{4}([ ./-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\d)"),
-    _Generator("phone", r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    _Generator(
+        "phone", r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    ),
     _Generator("phone", r"(?<![\w+])(?:\+|0)\d{1,4}(?:[ ./-]\(?\d{1,8}\)?){1,5}(?![.]?\d)"),
 )
 
@@ -115,6 +119,8 @@ def features(candidate: Column) -> Column:
     cued = {name: before.rlike(rf"(?i)\b(?:{'|'.join(words)})\b") for name, words in CUES.items()}
     counted = (r"\d", r"\d+", r"\p{L}", r"\.", "-", " ", ":", "/", r"[\[(]", "@", r"^\+", "(?i)dot")
     measured = (r"\d+", r"(?<!\d)\d++$", r"(?<!\p{L})\p{L}++$")
+    leading = (r"\d\)? ", r"[\d)][./:-]?", r"[\p{L}_$#+]-?")
+    following = (r" \(?\d", r"[)./:,-]\d", r"[\p{L}_@)]")
     measures = [
         *(kind == name for name in KINDS),
         F.length(value),
@@ -123,8 +129,8 @@ def features(candidate: Column) -> Column:
         F.ascii(digits_of(value)) % 16,
         _is_card(value),
         _has_only_octets(value),
-        *(before.rlike(pattern + r"\z") for pattern in (r"\d\)? ", r"[\d)][./:-]?", r"[\p{L}_$#+]-?")),
-        *(after.rlike("^" + pattern) for pattern in (r" \(?\d", r"[)./:,-]\d", r"[\p{L}_@)]")),
+        *(before.rlike(rf"{pattern}\z") for pattern in leading),
+        *(after.rlike(f"^{pattern}") for pattern in following),
         reduce(or_, ((kind == name) & cued[name] for name in KINDS)),
         cued["other"],
     ]

@@ -35,7 +35,9 @@ def fit_pii_model(labelled: DataFrame, max_rows: int = 50_000, precision: float
     counts = F.count("*").alias("rows"), F.count_if("positive").alias("positives")
     vectors = fitting.groupBy("features").agg(*counts)
     sample = vectors.orderBy(F.xxhash64("features")).take(max_rows)
-    trees = fit_boosted_trees(*(np.array([row[name] for row in sample]) for name in vectors.columns))
+    trees = fit_boosted_trees(
+        *(np.array([row[name] for row in sample]) for name in vectors.columns)
+    )
 
     bins = margin_histogram(aside.withColumn("margin", trees.margin(F.col("features"))), "kind")
     per_kind = {kind: [row for row in bins if row.kind == kind] for kind in KINDS}

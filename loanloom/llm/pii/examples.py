@@ -19,8 +19,8 @@ _FORMATS = {
     "|+%# ## #### ####|+%# 9## ### ###|00%# ### #######|0% ## ## ## ##|0%## #######|+%##########",
     "other": "#.#.#|%##.%##.%##.%##|#.#.#.#.##|20##-0%-1#|0%/1#/20##|0%.1#.20##|1#:3#:4#|##########"
     "|978-#-###-#####-#|978##########|%###############|%### #### #### ####|%## ### ###|$%##.##"
-    "|19## 19## 20## 20##|0.########|~ at ~.com|&##########&&|&##############&|20##-20##|~-####-####"
-    "|&:##:##|%###|1# 2# 3# 4# 5#|0# 0# 1#|+#.##",
+    "|19## 19## 20## 20##|0.########|~ at ~.com|&##########&&|&##############&|20##-20##"
+    "|~-####-####|&:##:##|%###|1# 2# 3# 4# 5#|0# 0# 1#|+#.##",
 }
 # Formats that count as personal data only after a cue: a mistyped card, a bare phone number.
 _CUED_FORMATS = _FORMATS | {

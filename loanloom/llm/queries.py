@@ -23,10 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and a digest of each text's certain spans of personal data, and a list of all spans."""
+    """Counts and a digest of each text's certain spans of personal data, and all its spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
@@ -42,7 +44,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each text holds benchmark items, and which, as ``item:distance``."""
-    found = with_benchmark_matches(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    found = with_benchmark_matches(
+        read_table(spark, folder), read_table(spark, folder, "benchmark")
+    )
     items = F.transform("matches", lambda match: F.concat_ws(":", match.item_id, match.distance))
     return found.select(
         "doc_id",

@@ -47,13 +47,17 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     after the smallest ``doc_id`` that links reach. Null and wordless texts form one component.
-    Repeated rows stay repeated. A null id names nothing, so a component of null ids has a null name.
+    Repeated rows stay repeated. A component that has only null ids has a null name.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
-    return grouped.select("identity.doc_id", "simhash", F.col("leader.doc_id").alias("component_id"))
+    return grouped.select(
+        "identity.doc_id", "simhash", F.col("leader.doc_id").alias("component_id")
+    )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row of each component, unchanged: that with the smallest id, null ids last."""
     grouped = _with_leaders(docs, shingle_words, max_distance)
     leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")

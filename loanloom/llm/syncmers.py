@@ -41,7 +41,8 @@ def syncmer_anchors(text: Column, k: int = 8, s: int = 2, symbol: str = WORDS) -
 
     def anchors(inner: Column) -> Column:
         def is_closed(i: Column) -> Column:
-            return F.least(inner[i], inner[i + (k - s)]) == F.array_min(F.slice(inner, i + 1, inner_runs))
+            at_edge = F.least(inner[i], inner[i + (k - s)])
+            return at_edge == F.array_min(F.slice(inner, i + 1, inner_runs))
 
         def anchor(i: Column) -> Column:
             kmer = F.xxhash64(F.slice(inner, i + 1, inner_runs))
@@ -64,9 +65,11 @@ def as_fingerprint(anchors: Column) -> Column:
 
 
 def likeness(ours: Column, theirs: Column) -> Column:
-    """The Jaccard similarity of two documents' anchors, wherever they stand; 1 if neither has any."""
+    """The Jaccard similarity of two texts' anchors, wherever they stand; 1 if neither has any."""
     shared = F.size(F.array_intersect(ours.hash, theirs.hash))
-    return F.coalesce(F.try_divide(shared, F.size(F.array_union(ours.hash, theirs.hash))), F.lit(1.0))
+    return F.coalesce(
+        F.try_divide(shared, F.size(F.array_union(ours.hash, theirs.hash))), F.lit(1.0)
+    )
 
 
 def matched_positions(ours: Column, theirs: Column) -> Column:
@@ -86,7 +89,11 @@ def matched_positions(ours: Column, theirs: Column) -> Column:
         """Sorted together, the two first occurrences of a hash end up side by side."""
         return F.transform(
             anchors,
-            lambda a: F.struct(a.hash, F.lit(side).alias("side"), (a.position * side).alias("order")),
+            lambda a: F.struct(
+                a.hash, F.lit(side).alias("side"), (a.position * side).alias("order")
+            ),
         )
 
-    return F.sort_array(let(F.sort_array(F.concat(tagged(ours, -1), tagged(theirs, 1))), neighbours))
+    return F.sort_array(
+        let(F.sort_array(F.concat(tagged(ours, -1), tagged(theirs, 1))), neighbours)
+    )

@@ -138,7 +138,9 @@ def _consecutive(parts: Column, gap: int = 0) -> Column:
         return F.zip_with(
             lengths,
             ends,
-            lambda length, end: F.struct((end - gap - length).alias("start"), (end - gap).alias("end")),
+            lambda length, end: F.struct(
+                (end - gap - length).alias("start"), (end - gap).alias("end")
+            ),
         )
 
     return let(F.transform(parts, lambda part: F.length(part)), sections)

@@ -38,7 +38,9 @@ def table_of(texts: Sequence[str | None], ids: Sequence | None = None, **columns
     )
 
 
-def documents(spark: SparkSession, texts: Sequence, ids: Sequence | None = None, **columns) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Sequence, ids: Sequence | None = None, **columns
+) -> DataFrame:
     return spark.createDataFrame(table_of(texts, ids, **columns)).coalesce(2)
 
 
@@ -48,7 +50,9 @@ def odd_table() -> pa.Table:
     ids = [*range(len(ODD_TEXTS)), 3, 5, None, None]
     lang = pa.array([("en", "de", None)[n % 3] for n in range(len(ids))])
     n_chars = pa.array([text and len(text) or None for text in texts], pa.int64())
-    return table_of(texts, ids, lang=lang, n_chars=n_chars, **dict.fromkeys(CLASHING, ["x"] * len(ids)))
+    return table_of(
+        texts, ids, lang=lang, n_chars=n_chars, **dict.fromkeys(CLASHING, ["x"] * len(ids))
+    )
 
 
 def save_tables(folder: Path, **tables: pa.Table) -> str:
@@ -57,7 +61,9 @@ def save_tables(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
-def prose(draw: random.Random, words: int, syllables: str = "ka lo mi ten ru sa vo pel di nu") -> str:
+def prose(
+    draw: random.Random, words: int, syllables: str = "ka lo mi ten ru sa vo pel di nu"
+) -> str:
     parts = syllables.split()
     return " ".join("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(words))
 

@@ -56,12 +56,16 @@ def test_held_out_languages_are_recognised_and_unknown_ones_rejected(spark):
 
     texts, languages = tagged(draw, 100)
     texts.append(prose(draw, 2_000, SYLLABLES["ka"]) + " " + prose(draw, 20_000, SYLLABLES["zu"]))
-    docs = documents(spark, [*texts, "привет как ваши дела", None, "", "12 ²!"], rejected=["x"] * 105)
+    docs = documents(
+        spark, [*texts, "привет как ваши дела", None, "", "12 ²!"], rejected=["x"] * 105
+    )
     *known, foreign, null, empty, digits = sorted(with_language(docs, identifier).collect())
     assert [row.lang_pred for row in known] == [*languages, "zu"]
     assert all(0.5 < row.lang_score <= 1 and not row.rejected for row in known)
     assert foreign.rejected and foreign.lang_pred in SYLLABLES
-    assert {(r.lang_pred, r.lang_score, r.rejected) for r in (null, empty, digits)} == {("und", 0, True)}
+    assert {
+        (r.lang_pred, r.lang_score, r.rejected) for r in (null, empty, digits)
+    } == {("und", 0, True)}
     assert by_id(drop_rejected(docs, identifier), "rejected") == ["x"] * 101
 
 

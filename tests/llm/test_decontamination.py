@@ -53,8 +53,12 @@ def test_matches_equal_brute_force(spark, rate, block_chars):
     # An item that is split over two neighbouring documents is in neither.
     texts += [items[-1][:100].strip(), items[-1][100:].strip()]
 
-    found = with_benchmark_matches(documents(spark, texts), benchmark(spark, items), rate, block_chars)
-    distances = ([(n, plain_distance(item, text)) for n, item in enumerate(items)] for text in texts)
+    found = with_benchmark_matches(
+        documents(spark, texts), benchmark(spark, items), rate, block_chars
+    )
+    distances = (
+        [(n, plain_distance(item, text)) for n, item in enumerate(items)] for text in texts
+    )
     expected = [[(n, d) for n, d in own if d <= int(rate * len(items[n]))] for own in distances]
     assert by_id(found, "matches") == expected
     assert 20 < sum(map(bool, expected)) < len(texts) - 2

@@ -24,14 +24,18 @@ def test_the_gradient_equals_finite_differences(network):
     draw = np.random.default_rng(2)
     window = *draw.integers(len(COUNTS), size=(2, 6, 5)), draw.normal(size=(3, 5))
     loss, gradient, _ = shape.backpropagate(weights, *window)
-    nudged = [shape.backpropagate(weights + step, *window)[0] for step in 1e-6 * np.eye(len(weights))]
+    nudged = [
+        shape.backpropagate(weights + step, *window)[0] for step in 1e-6 * np.eye(len(weights))
+    ]
     assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-3)
 
 
 def test_the_factored_output_is_a_distribution(network):
     shape, weights = network
     after = np.array([[3]])
-    losses = [shape.backpropagate(weights, after, after * 0 + s, np.ones((3, 1)))[0] for s in range(10)]
+    losses = [
+        shape.backpropagate(weights, after, after * 0 + s, np.ones((3, 1)))[0] for s in range(10)
+    ]
     assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
 
 
@@ -67,9 +71,13 @@ def test_counts_are_exact_for_tabled_and_joined_words(spark):
 
 def test_averaged_copies_learn_word_order(spark):
     draw = random.Random(5)
-    counting = [[f"n{(start + i) % 30}" for i in range(draw.randint(40, 90))] for start in range(600)]
+    counting = [
+        [f"n{(start + i) % 30}" for i in range(draw.randint(40, 90))] for start in range(600)
+    ]
     model = fit_language_model(documents(spark, [" ".join(words) for words in counting[1:]]))
     held_out = counting[0], draw.sample(counting[0], len(counting[0]))
-    ordered, shuffled = sorted(score_documents(documents(spark, [*map(" ".join, held_out)]), model).collect())
+    ordered, shuffled = sorted(
+        score_documents(documents(spark, [*map(" ".join, held_out)]), model).collect()
+    )
     assert ordered.unigram_score == pytest.approx(shuffled.unigram_score)
     assert shuffled.score < ordered.unigram_score < 3 * ordered.score

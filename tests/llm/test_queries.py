@@ -31,7 +31,7 @@ ODD_TABLES = {
 
 @pytest.fixture(scope="module", params=["odd", "empty"])
 def outcomes(request, spark, tmp_path_factory):
-    """The input's ids, and each job's rows. Jobs run side by side, as each mostly plans and waits."""
+    """The input's ids, and each job's rows. Jobs mostly plan and wait, so run side by side."""
     size = None if request.param == "odd" else 0
     tables = {name: table[:size] for name, table in ODD_TABLES.items()}
     folder = save_tables(tmp_path_factory.mktemp(request.param), **tables)
@@ -67,7 +67,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         f"{private} ana@example.org",
     ]
     docs = table_of(texts, lang=["ka", "sh"] * 10 + [None] * 5, n_chars=[*map(len, texts)])
-    folder = save_tables(tmp_path, documents=docs, benchmark=pa.table({"item_id": [7], "text": [item]}))
+    folder = save_tables(
+        tmp_path, documents=docs, benchmark=pa.table({"item_id": [7], "text": [item]})
+    )
     encoded = corpus_pipeline.run(spark, folder, f"{folder}/out")
 
     *stages, _ = (spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES)
@@ -88,4 +90,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
 
     assert held_out(queries.languages, "documents", "avg(int(lang_pred = lang))") > 0.98
     assert held_out(queries.toxicity_scores, "labels", "avg(int(predicted = toxic))") > 0.95
-    assert held_out(queries.language_model_scores, "documents", "avg(int(score > base_score))") > 0.9
+    assert held_out(
+        queries.language_model_scores, "documents", "avg(int(score > base_score))"
+    ) > 0.9

@@ -37,7 +37,9 @@ def test_copies_and_shared_passages_meet_and_only_an_oversized_group_is_split(sp
         rows = sorted(assign_shards(documents(spark, texts), shards=4).collect())
 
     raw = [(text or "").encode() for text in texts]
-    assert [(row.size, row.text_crc32) for row in rows] == [(len(b) + 1, zlib.crc32(b)) for b in raw]
+    assert [
+        (row.size, row.text_crc32) for row in rows
+    ] == [(len(b) + 1, zlib.crc32(b)) for b in raw]
     homes, share = defaultdict(set), sum(row.size for row in rows) / 4
     for text, row in zip(texts, rows):
         homes[text].add(row.shard)

@@ -40,9 +40,13 @@ def test_unrelated_words_rarely_share_a_key():
 def test_fingerprints_equal_a_vote_over_sparks_own_hashes(spark):
     texts = [*ODD_TEXTS, "a b c d", prose(random.Random(1), 70_000)]
     words = [[word.decode() for word in (text or "").encode().lower().split()] for text in texts]
-    shingles = [[" ".join(own[i : i + 3]) for i in range(max(len(own) - 2, bool(own)))] for own in words]
+    shingles = [
+        [" ".join(own[i : i + 3]) for i in range(max(len(own) - 2, bool(own)))] for own in words
+    ]
     docs = documents(spark, texts, shingles=shingles)
-    hashed = by_id(docs.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s))), "hashes")
+    hashed = by_id(
+        docs.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s))), "hashes"
+    )
     expected = [
         sum(1 << bit for bit in range(64) if 2 * (own >> bit & 1).sum() > len(own))
         for own in (np.array(hashes, np.int64) for hashes in hashed)
@@ -66,7 +70,9 @@ def test_crowded_buckets_are_striped_and_lose_no_link(spark, monkeypatch, distan
     monkeypatch.setattr(simhash, "_STRIPE_SIZE", 40)
     crowd = random.Random(3).sample(range(1 << (7 + 4 * distance)), 400)
     fingerprints = spark.createDataFrame(pa.table({"simhash": crowd})).coalesce(1)
-    links = [map(crowd.index, link) for link in simhash.spanning_links(fingerprints, distance).collect()]
+    links = [
+        map(crowd.index, link) for link in simhash.spanning_links(fingerprints, distance).collect()
+    ]
     expected = smallest_reachable(400, close_pairs(crowd, distance))
     assert smallest_reachable(400, links) == expected and 1 < len(set(expected)) < 300
 

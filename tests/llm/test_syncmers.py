@@ -32,7 +32,9 @@ def closed_positions(symbols: list[str], k: int, s: int) -> list[int]:
     return [at for at, own in enumerate(kmers, 1 - k) if symbols and min(own) in (own[0], own[-1])]
 
 
-@pytest.mark.parametrize("k, s, symbol, split", [(8, 2, WORDS, str.split), (12, 4, CHARACTERS, list)])
+@pytest.mark.parametrize(
+    "k, s, symbol, split", [(8, 2, WORDS, str.split), (12, 4, CHARACTERS, list)]
+)
 def test_anchors_equal_brute_force_and_leave_no_long_gap(spark, k, s, symbol, split):
     draw = random.Random(1)
     texts = ["", "a", "la " * 30, *(prose(draw, size) for size in range(2, 60, 5))]
@@ -46,11 +48,15 @@ def test_anchors_equal_brute_force_and_leave_no_long_gap(spark, k, s, symbol, sp
 def test_a_passage_matches_at_its_shift_in_any_context(spark):
     draw = random.Random(2)
     passage = prose(draw, 100)
-    texts = [f"{prose(draw, 10)} {passage}", f"{prose(draw, 35)} {passage} end", prose(draw, 100), ""]
+    texts = [
+        f"{prose(draw, 10)} {passage}", f"{prose(draw, 35)} {passage} end", prose(draw, 100), ""
+    ]
     ours, moved, other, empty = map(F.col, "abcd")
     anchors = spark.range(1).select(*(syncmer_anchors(F.lit(text)) for text in texts)).toDF(*"abcd")
     pairs = (ours, ours), (ours, moved), (ours, other), (ours, empty), (empty, empty)
-    matches, *near = anchors.select(matched_positions(ours, moved), *(likeness(*p) for p in pairs)).first()
+    matches, *near = anchors.select(
+        matched_positions(ours, moved), *(likeness(*p) for p in pairs)
+    ).first()
     assert {match.theirs - match.ours for match in matches} == {25} and len(matches) >= 93 // 6
     assert near == [1, pytest.approx(0.6, abs=0.15), 0, 0, 1]
 

@@ -94,15 +94,20 @@ def test_attribution_equals_brute_force_over_another_librarys_offsets(spark, rul
     cuts = [sorted(draw.choices(range(len(text or "") + 3), k=14)) for text in texts]
     sections = [draw.sample([dict(start=a, end=b) for a, b in pairwise(own)], 10) for own in cuts]
     docs = documents(spark, texts, parts=sections).coalesce(1)
-    counted = with_token_counts(docs, F.col("parts"), SpanTokenizer(tokenizer_file(BYTE_TOKENIZER)), rule)
+    counted = with_token_counts(
+        docs, F.col("parts"), SpanTokenizer(tokenizer_file(BYTE_TOKENIZER)), rule
+    )
 
     for row in counted.collect():
         spans = other.encode(row.text or "", add_special_tokens=False).offsets
+        section_at = {at: n for n, s in enumerate(row.parts) for at in range(s.start, s.end)}
         counts, crossing = [0] * 10, 0
         for start, end in spans:
-            hit = [n for at in range(start, end) for n, s in enumerate(row.parts) if s.start <= at < s.end]
+            hit = [section_at[at] for at in range(start, end) if at in section_at]
             if hit:
-                counts[{"first": hit[0], "last": hit[-1], "most": max(hit, key=hit.count)}[rule]] += 1
+                counts[
+                    {"first": hit[0], "last": hit[-1], "most": max(hit, key=hit.count)}[rule]
+                ] += 1
             crossing += len(set(hit)) > 1
         assert (row.n_tokens, row.section_tokens, row.n_crossing) == (len(spans), counts, crossing)
         assert row.n_outside == len(spans) - sum(counts)
@@ -111,7 +116,9 @@ def test_attribution_equals_brute_force_over_another_librarys_offsets(spark, rul
 def test_fields_and_unusable_sections(spark):
     tokenizer = SpanTokenizer(tokenizer_file(BYTE_TOKENIZER))
     text, fields = joined_fields(["title", "note", "body"], "\n")
-    form = documents(spark, [""], title=["A title"], note=pa.nulls(1, pa.string()), body=["one two three"])
+    form = documents(
+        spark, [""], title=["A title"], note=pa.nulls(1, pa.string()), body=["one two three"]
+    )
     counted = with_token_counts(form.withColumn("text", text), fields, tokenizer)
     assert counted.select("section_tokens", "n_outside").collect() == [([2, 0, 3], 2)]
 

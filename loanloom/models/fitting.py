@@ -71,7 +71,7 @@ class TrainingSet:
 def _sparse_vectors(
     examples: DataFrame, numbers: Sequence[Column], indicators: Sequence[Input]
 ) -> DataFrame:
-    """``label`` and ``features``, in which a category takes one entry however many values it has."""
+    """``label`` and ``features``, in which a category of any size takes one entry."""
     plain = {f"number{n}": number for n, number in enumerate(numbers)}
     columns, categories = [value.alias(name) for name, value in plain.items()], []
     for category, own in groupby(indicators, lambda item: item.feature):

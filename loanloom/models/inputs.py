@@ -64,11 +64,12 @@ class Encoding(Sequence[Column]):
         return Encoding(self.inputs, {**self._fixed, feature: None})
 
     def groups(self) -> list[tuple[str | None, list[int]]]:
-        """The inputs in order: each run of one category's values under its name, others under none."""
+        """The inputs in order: each run of a category's values under its name, others unnamed."""
 
         def category(index: int) -> str | None:
             item = self.inputs[index]
-            return item.feature if item.kind == "equals" and item.feature not in self._fixed else None
+            is_value = item.kind == "equals" and item.feature not in self._fixed
+            return item.feature if is_value else None
 
         return [(name, list(run)) for name, run in groupby(range(len(self)), category)]
 

@@ -36,7 +36,7 @@ class LinearModel(Model):
         return {feature: add_up(own) - usual[feature] for feature, own in terms.items()}
 
     def _terms(self, values: Encoding) -> Iterator[tuple[str, Column]]:
-        """Each feature's weighted inputs; a category's values make one term, however many they are."""
+        """Each feature's weighted inputs; all values of a category make one term."""
         for category, indices in values.groups():
             if category:
                 weights = {self.inputs[i].value: self.weights[i] for i in indices}

@@ -20,7 +20,7 @@ def fingerprint(line: Column, content: Column) -> Column:
 
 
 def content_mark(*columns: str) -> Column:
-    """Aggregate: a text that changes when a group's rows do, whatever their order. Repeats count."""
+    """Aggregate: a text that changes when a group's rows do, in any order. Repeats count."""
     gaps = (F.col(name).isNull() for name in columns)
     return F.concat_ws(":", F.count("*"), F.sum(F.hash(*columns, *gaps)))
 

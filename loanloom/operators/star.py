@@ -58,12 +58,14 @@ def join_dimension(rows: DataFrame, side: Side, spread_by: str = "note_id") -> D
     """Join a table that is far smaller than ``rows``, such as the officers, without a hot task.
 
     Unless the table can be broadcast, each of its rows is copied to a few salts, over which the
-    rows of its key are dealt by ``spread_by``. That needs no look at ``rows``, so they may be derived.
+    rows of its key are dealt by ``spread_by``. ``rows`` are not sampled, so may be derived.
     """
     if _fits_broadcast(side.rows):
         return rows.join(*side)
     salt = _salt(side.key)
-    copies = side.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1))))
+    copies = side.rows.withColumn(
+        salt, F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1)))
+    )
     dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), _DIMENSION_SALTS))
     return dealt.join(copies, [side.key, salt], side.how).drop(salt)
 

@@ -114,7 +114,7 @@ def detect_payments(listed: DataFrame) -> DataFrame:
 
 
 def worklists_since(tables: Tables, day: date, settings: Settings) -> DataFrame:
-    """The worklists that show the payments from ``day`` on: that day's, later ones and one before."""
+    """The worklists from ``day`` on and the last one before, which show the payments since."""
     earlier = [polled_at for polled_at in poll_times(tables) if polled_at.date() < day]
     recent = tables["arrears_polls"].where(day_of("polled_at") >= day)
     listed = materialize(listed_notes(recent, tables["officers"], settings))

@@ -32,7 +32,7 @@ def csv_tabs(files: DataFrame) -> DataFrame:
 
 
 def file_rows(files: DataFrame) -> DataFrame:
-    """One row per record of each file's ``content``, with its ``row_no`` from 1 and its ``cells``."""
+    """One row per record of each file's ``content``, with ``row_no`` from 1 and ``cells``."""
     others = [name for name in files.columns if name != "content"]
     records = F.posexplode(csv_records(F.col("content"))).alias("index", "record")
     return files.select(*others, records).select(
@@ -43,7 +43,7 @@ def file_rows(files: DataFrame) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Store every line and cell of the CSV files in the table ``workbook_files``, and return them."""
+    """Store every line and cell of the CSV files in ``workbook_files``, and return them."""
     rows = file_rows(csv_tabs(open_tables(spark, source)["workbook_files"]))
     table = Store(spark, out).table(WORKBOOK_ROWS)
     log.info("stored %d workbook rows", table.replace(rows))
@@ -72,7 +72,9 @@ def read_workbook(
 
     is_header = F.col("published") & (F.col("row_no") == 1)
     earlier = {"rows": sum_before((~is_header).cast("int")), "lines": sum_before(F.lit(1))}
-    counted = with_running(file_rows(files.where("tab != ''")), ["tab"], ["file", "row_no"], earlier)
+    counted = with_running(
+        file_rows(files.where("tab != ''")), ["tab"], ["file", "row_no"], earlier
+    )
     below_header = (F.col("lines") > F.col("rows")).cast("int")
     return counted.where(~is_header | (F.col("lines") == 0)).select(
         F.lit(book).alias("book"),

@@ -8,7 +8,13 @@ from loanloom.functions.cells import cell
 from loanloom.functions.loans import in_potential_arrears, is_scorable, risk_tier
 from loanloom.functions.money import typed_number, typing_doubt
 from loanloom.models import Model, supplied_model
-from loanloom.plans.loanbook import current_snapshot, has_balance, open_main_rows, roster, with_officer
+from loanloom.plans.loanbook import (
+    current_snapshot,
+    has_balance,
+    open_main_rows,
+    roster,
+    with_officer,
+)
 from loanloom.plans.sheets.books import ACCEPTED, DAILY_GOALS, MONTHLY_GOALS, Book
 from loanloom.plans.warning.alerts import scores_in
 from loanloom.settings import DEFAULTS, Settings

@@ -29,7 +29,9 @@ class SheetFiles(Table):
 
     def publish(self, rows: DataFrame, **notes: object) -> None:
         """Replace all files. Each sheet came as one value, so its lines fit into one again."""
-        lines = F.sort_array(F.collect_list(F.struct("row_no", csv_line(F.col("cells")).alias("text"))))
+        lines = F.sort_array(
+            F.collect_list(F.struct("row_no", csv_line(F.col("cells")).alias("text")))
+        )
         content = F.array_join(lines["text"], "\n").alias("content")
         self.replace(rows.groupBy(*_FILE).agg(content), **notes)
 
@@ -44,7 +46,7 @@ class SheetFiles(Table):
 def cleared_sheets_export(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the saved goal sheets rolled to this month and the projections reset, and read them back.
+    """Write the goal sheets rolled to this month and the projections reset, and read them back.
 
     Every other cell and line stays as it was. Goals are rolled once a month and projections reset
     once a day, so a second run leaves alone what has been typed into the files since.
@@ -93,5 +95,7 @@ def _of_file(aggregate: Column) -> Column:
 
 
 def _overwrite_leading(rows: DataFrame, texts: dict[int, str]) -> DataFrame:
-    cells = F.when(F.col("row_no") <= F.col("leading"), overwritten(texts)).otherwise(F.col("cells"))
+    cells = F.when(
+        F.col("row_no") <= F.col("leading"), overwritten(texts)
+    ).otherwise(F.col("cells"))
     return rows.withColumn("cells", cells)

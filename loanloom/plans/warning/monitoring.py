@@ -10,7 +10,14 @@ from loanloom.functions.money import money_total, ratio, total
 from loanloom.models import Model, supplied_model
 from loanloom.models.quality import score_histogram, score_quality
 from loanloom.operators.ordering import group_sum, sum_before, with_running
-from loanloom.plans.loanbook import LOAN_KEY, current_snapshot, loan_terms, open_main_rows, roster, with_officer
+from loanloom.plans.loanbook import (
+    LOAN_KEY,
+    current_snapshot,
+    loan_terms,
+    open_main_rows,
+    roster,
+    with_officer,
+)
 from loanloom.plans.warning.alerts import alerts_in
 from loanloom.plans.warning.training import labelled_examples
 from loanloom.session import materialize

@@ -139,10 +139,10 @@ class Table:
 
     def compact(self, most_folders: int = 32) -> None:
         """Rewrite the partitions to which appends have added more than ``most_folders`` folders."""
-        scattered = [name for name, own in self._latest().folders.items() if len(own) > most_folders]
-        if scattered:
-            paths = [f"{self._files.path}/{p}" for n in scattered for p in self._known.folders[n]]
-            self.replace_partitions(self._scan(paths, self._known.schema).hint("rebalance"))
+        base = self._latest()
+        scattered = (own for own in base.folders.values() if len(own) > most_folders)
+        if paths := [f"{self._files.path}/{path}" for own in scattered for path in own]:
+            self.replace_partitions(self._scan(paths, base.schema).hint("rebalance"))
             self.discard_superseded()
 
     def record(self, **notes: object) -> None:

@@ -1,7 +1,7 @@
 """Pairing loans with the snapshot rows that say who placed them, while both keep arriving.
 
 Either side may be months late, so no watermark could release the state of a streaming join. Both
-sides are filed by grant month instead, and a batch meets only the stored rows of its own grant days.
+sides are filed by grant month instead, and a batch meets only the stored rows of its grant days.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,16 @@ _SIDES = """period string, note_id string, account_id string, granted_at timesta
 
 
 def run_placement_stream(
-    source: str, wanted: Column, handle: BatchHandler, store: Store, name: str, options: StreamOptions
+    source: str,
+    wanted: Column,
+    handle: BatchHandler,
+    store: Store,
+    name: str,
+    options: StreamOptions,
 ) -> None:
     """Pass ``handle`` each pair of a ``wanted`` loan and a grant-month row, in exactly one batch.
 
-    A pair has the loan's key, ``period``, ``posted_at`` and ``amount``, and the row's ``officer_id``.
+    A pair has the loan's key, ``period``, ``posted_at`` and ``amount``, and the row's officer.
     Repeated rows are counted as ``copies`` before the join, so no key is hot.
     """
     sides = store.table(TableSpec(f"{name}_sides", _SIDES, partition_by="period"))

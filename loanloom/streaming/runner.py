@@ -37,7 +37,7 @@ UNTIL_IDLE = StreamOptions()
 
 
 class Snapshots(NamedTuple):
-    """The ``wanted`` rows of a source table, in which all rows of one ``taken_at`` belong together."""
+    """The ``wanted`` rows of a source table, whose rows of one ``taken_at`` belong together."""
 
     source: str
     table: str
@@ -101,7 +101,8 @@ def run_snapshot_stream(
             advance(rows.where(~is_open))
 
     stream = stream_table(spark, source, table, options.files_per_batch).where(wanted)
-    run_stream(stream, take_complete if options.split_snapshots else take_batch, store, name, options)
+    take = take_complete if options.split_snapshots else take_batch
+    run_stream(stream, take, store, name, options)
     if options.split_snapshots:
         take_complete()
 

@@ -47,7 +47,7 @@ def sheet_load_stream(
 
 
 def _log_reads(comparisons: Mapping[str, Comparison], read_log: Table) -> None:
-    """Append each book's reads after the last one logged; a book that starts over is logged anew."""
+    """Append each book's reads after the last one logged; one that starts over is logged anew."""
     if anew := [book for book, each in comparisons.items() if each.starts_over and read_log.exists]:
         read_log.replace_partitions(read_log.read([]), anew, **dict.fromkeys(anew))
     unlogged = (

@@ -81,7 +81,8 @@ def test_runs_of_one_day_are_told_apart_by_their_lists(
     morning, noon = (
         Bank(tmp_path / name).staffed().poll("2026-11-17 08:00", B=100, N=5) for name in "ab"
     )
-    with stop_before_commit(PAST_WORKLISTS.name if first_run_stops else "nothing"), suppress(OSError):
+    stop_at = PAST_WORKLISTS.name if first_run_stops else "no table"
+    with stop_before_commit(stop_at), suppress(OSError):
         run_collections(spark, morning.lend(overdue("B", 80), overdue("N", 5)), out)
     summary = values(run_collections(spark, noon.lend(overdue("B", 50)), out))
 

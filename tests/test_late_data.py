@@ -1,4 +1,4 @@
-"""A used output folder ends up with the result of one run over all the data. All rows are made up."""
+"""A used output folder gets the result of one run over all the data. All rows are made up."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date

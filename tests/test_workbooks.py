@@ -25,7 +25,9 @@ def test_files_are_read_like_pythons_csv_module_reads_them(spark, bank, sample_d
     draw = random.Random(1)
     noise = ["".join(draw.choices('aé ,,""\r\n\\', k=size % 30)) for size in range(600)]
     contents = [None, "﻿", '﻿"a"', '"' + 'x""' * 30_000, *noise]
-    files = [dict(file_id=-n, folder="f", name="t.csv", content=c) for n, c in enumerate(contents, 1)]
+    files = [
+        dict(file_id=-n, folder="f", name="t.csv", content=c) for n, c in enumerate(contents, 1)
+    ]
     files += pq.read_table(sample_data / "sf0.001/workbook_files.parquet").to_pylist()
     assert values(jobs.workbook_ingest(spark, bank.add("workbook_files", *files))) == sorted(
         (file["file_id"], file["folder"], file["name"][:-4], row_no, cells)
@@ -68,11 +70,14 @@ def test_sheets_are_cleared_once_and_keep_everything_else(spark, bank, out):
     bank.add("workbook_files", *rows)
 
     def export(day: int) -> list:
-        cleared = jobs.cleared_sheets_export(spark, bank, out, settings=Settings(date(2026, 11, day)))
+        cleared = jobs.cleared_sheets_export(
+            spark, bank, out, settings=Settings(date(2026, 11, day))
+        )
         return values(cleared, "file_id", "row_no", "cells")
 
     expected = [
-        (0, 1, [" Sur ", "", "", 'x,"y"']), (0, 2, ["Norte"]), (0, 3, []), (0, 4, ["Este", "3", "4"]),
+        (0, 1, [" Sur ", "", "", 'x,"y"']), (0, 2, ["Norte"]), (0, 3, []),
+        (0, 4, ["Este", "3", "4"]),
         (1, 1, ["202611", "01", "Sur", *[""] * 8, "nota"]), (1, 2, ["", "Subtotal", "", "9"]),
         (1, 3, []), (2, 1, ["202611", "01"]), (2, 2, ["202611", "02"]),
         (3, 1, ["202611", "01", "Eva"]), (3, 2, ["202610", "02", "Jo"]),
@@ -85,7 +90,7 @@ def test_sheets_are_cleared_once_and_keep_everything_else(spark, bank, out):
     assert export(18) == expected
 
 
-def test_a_promise_typed_into_a_published_file_shows_in_the_next_cycle(spark, bank, out, monkeypatch):
+def test_a_promise_typed_into_a_sheet_file_shows_in_the_next_cycle(spark, bank, out, monkeypatch):
     monkeypatch.setattr(branch_sheets, "_ROWS_PER_FILE", 1)
     bank.staffed().lend(*(dict(note_id=note_id, overdue=2, dpd=60) for note_id in "AB"))
     run_collections(spark, bank, out, settings=Settings(branch_names={"01": "Centro"}))

@@ -1,4 +1,4 @@
-"""Results worked out by hand, for the nulls, ties and boundaries of each job. All rows are made up."""
+"""Results worked out by hand, for nulls, ties and boundaries. All rows are made up."""
 
 from datetime import datetime
 
@@ -12,7 +12,9 @@ LATE = dict(overdue=1, dpd=17)
 
 def months(note_id: str, **by_month: dict) -> list[dict]:
     """Snapshot rows of one note in 2026, given as ``m09=dict(...)``."""
-    return [dict(note_id=note_id, period=f"2026{name[1:]}", **row) for name, row in by_month.items()]
+    return [
+        dict(note_id=note_id, period=f"2026{name[1:]}", **row) for name, row in by_month.items()
+    ]
 
 
 def test_arrears_worklist(spark, bank):
@@ -40,7 +42,9 @@ def test_arrears_worklist(spark, bank):
 
 def test_warning_features(spark, bank):
     bank.add("officers", {}).add("members", dict(joined="2026-01-31")).lend(
-        dict(note_id="A", granted_at="2026-02-28", dpd=16, overdue=2, instalment=30, kind="A", term=6),
+        dict(
+            note_id="A", granted_at="2026-02-28", dpd=16, overdue=2, instalment=30, kind="A", term=6
+        ),
         dict(note_id="B", granted_at="2026-03-01", overdue=None, refinanced="1", kind="x"),
         dict(note_id="too late", dpd=17),
         dict(note_id="unknown delay", dpd=None),
@@ -50,7 +54,9 @@ def test_warning_features(spark, bank):
         dict(application_id=2, note_id="A ", status="3"),
         dict(application_id=3, note_id="B", status="2", income=1),
     )
-    shown = ("member_type", "term", "overdue_amount", "income", "surplus", "loan_type", "restructured")
+    shown = (
+        "member_type", "term", "overdue_amount", "income", "surplus", "loan_type", "restructured"
+    )
     assert values(jobs.warning_features(spark, bank), "note_id", *shown) == [
         ("A", "NUEVO", 6, 60, 0, 0, "AMPLIACION", "NO"),
         ("A", "NUEVO", 6, 60, 900, -5, "AMPLIACION", "NO"),
@@ -62,9 +68,12 @@ def test_live_portfolio(spark, bank):
     bank.add("officers", dict(raw_branch="98", user_id="JO12 ", group_name=None))
     bank.add("members", dict(company=" "), dict(account_id="M2", surname2=None))
     bank.add("products", dict(product_code="10", name="Agro"))
-    bank.lend(dict(note_id="A", instalment=5), dict(note_id="B", account_id="M2", product_code="99"))
-    reused = dict(note_id="A", account_id="M9", amount=7), dict(note_id="B", account_id="M9", balance=0)
-    bank.add("loans", *reused).add("loan_months", dict(note_id="A", period="202610"))
+    bank.lend(
+        dict(note_id="A", instalment=5), dict(note_id="B", account_id="M2", product_code="99")
+    )
+    bank.add("loans", dict(note_id="A", account_id="M9", amount=7))
+    bank.add("loans", dict(note_id="B", account_id="M9", balance=0))
+    bank.add("loan_months", dict(note_id="A", period="202610"))
     shown = ("note_id", "branch_id", "user_id", "member", "product", "amount", "instalment")
     assert values(jobs.live_portfolio(spark, bank), *shown) == [
         ("A", "12", "JO12", " ", "Agro", 7, 0),
@@ -109,7 +118,9 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, bank, out):
     bank.add("arrears_polls", dict(note_id="007", polled_at="2026-11-17", account_id="?"))
     exported = jobs.branch_worklist_export(spark, bank, out)
     assert values(exported, "branch", "line", "note_id", "member") == [
-        ("01", 1, "007", ""), ("01", 2, "A", "Rojas Vega, Ana Luz"), ("01", 3, "B", "Rojas Vega, Ana Luz"),
+        ("01", 1, "007", ""),
+        ("01", 2, "A", "Rojas Vega, Ana Luz"),
+        ("01", 3, "B", "Rojas Vega, Ana Luz"),
     ]
 
 
@@ -150,10 +161,11 @@ def test_feature_vectors_follow_last_months_categories(spark, bank):
         *(dict(note_id=str(code), frequency=code) for code in ("D", "Q", "S", None)),
     )
     numbers = [500, 0, 0, 1000, 0, 20, 0, 0, None, None]
+    indicators = {"D": [0, 0, 0], "None": [0, 0, 1], "Q": [0, 1, 0], "S": [0, 0, 0]}
     # Branch, product, member type and trade have only an indicator for null; so have the last two.
     assert values(jobs.warning_feature_encoding(spark, bank), "note_id", "features") == [
         (note_id, [*numbers, 0, 1, 0, 1, *frequency, 0, 0])
-        for note_id, frequency in [("D", [0, 0, 0]), ("None", [0, 0, 1]), ("Q", [0, 1, 0]), ("S", [0, 0, 0])]
+        for note_id, frequency in indicators.items()
     ]
 
 
@@ -167,7 +179,9 @@ def test_unwatched_loans_name_the_first_rule_that_hides_them(spark, bank):
         dict(note_id="5", dpd=17),
         dict(note_id="6", officer_id="A2", **LATE),
     ).add("loan_months", dict(note_id="3"))
-    assert [reason for _, reason in values(jobs.unwatched_loans(spark, bank), "note_id", "reason")] == [
+    assert [
+        reason for _, reason in values(jobs.unwatched_loans(spark, bank), "note_id", "reason")
+    ] == [
         "no_analyst", "no_member", "no_open_loan", "delay_unknown", "late_without_instalment",
         "no_credit_officer",
     ]

@@ -1,10 +1,10 @@
 """Shards of even size in which related documents lie together.
 
 Keeping copies and shared passages in one shard lets a shard be held out without leaking into the
-others, and lets it compress well. Only hashes and sizes are shuffled, never the texts.
+others, and lets it compress well. Placing them shuffles only hashes and sizes, never the texts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.columns import salted_lookup, text_or_empty
@@ -13,6 +13,7 @@ from loanloom.operators.ordering import sorted_and_numbered
 from loanloom.session import materialize
 
 _PIECES_PER_SHARE = 16
+_DESCRIBED_BY = ("doc_id", "size", "text_crc32")
 
 
 def assign_shards(
@@ -30,9 +31,7 @@ def assign_shards(
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= passage_bytes)
     facts = docs.select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
+        *_description(),
         F.xxhash64(text).alias("text_hash"),
         F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))).alias("passages"),
         F.monotonically_increasing_id().alias("row"),
@@ -42,11 +41,35 @@ def assign_shards(
     homes = balanced_partition(nodes, _passage_links(facts), shards, rounds, slack)
 
     placed = salted_lookup(facts, homes.select("node", "shard"), "node", "row")
-    placed = materialize(placed.select("doc_id", "size", "text_crc32", "shard"))
-    numbered = sorted_and_numbered(placed, "shard", ["doc_id", "size", "text_crc32"], "slot")
+    placed = materialize(placed.select(*_DESCRIBED_BY, "shard"))
+    numbered = sorted_and_numbered(placed, "shard", _DESCRIBED_BY, "slot")
     return numbered.withColumn("slot", F.col("slot") - 1)
 
 
+def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
+    """Write all rows to a new Parquet folder, with a subfolder per shard and files in slot order.
+
+    ``assignment`` is what ``assign_shards`` gave for them; its ``shard`` and ``slot`` replace any
+    columns of those names. A shard is written by as many tasks as its size calls for.
+    """
+
+    def keyed(rows: DataFrame, description: list, name: str) -> DataFrame:
+        packed = rows.select(F.struct(*description).alias("key"), F.struct("*").alias(name))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col(name).cast("string")))
+        return packed.withColumn("copy", copy)
+
+    rows = keyed(docs.drop("shard", "slot"), _description(), "row")
+    placed = rows.join(keyed(assignment, list(_DESCRIBED_BY), "place"), ["key", "copy"])
+    ordered = placed.select("row.*", "place.shard", "place.slot").orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
+def _description() -> list[Column]:
+    raw = text_or_empty().cast("binary")
+    size = (F.length(raw) + 1).cast("long")
+    return [F.col("doc_id"), size.alias("size"), F.crc32(raw).alias("text_crc32")]
+
+
 def _with_nodes(facts: DataFrame, shards: int) -> DataFrame:
     share = (facts.agg(F.sum("size")).first()[0] or 0) / shards
     groups = facts.groupBy("text_hash").agg(F.sum("size").alias("size"))

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 
 from loanloom.llm.label_propagation import balanced_partition
-from loanloom.llm.sharding import assign_shards
+from loanloom.llm.sharding import assign_shards, write_shards
+from tests.comparing import values
 from tests.conditions import as_if_large
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, odd_table, prose
 
 
 def test_propagation_cuts_fewer_edges_and_keeps_the_quotas(spark):
@@ -49,3 +50,13 @@ def test_copies_and_shared_passages_meet_and_only_an_oversized_group_is_split(sp
         own = [row for row in rows if row.shard == shard]
         assert [row.slot for row in own] == list(range(len(own)))
         assert 0.98 * share <= sum(row.size for row in own) <= 1.02 * share
+
+
+def test_written_shards_hold_every_row_once(spark, out):
+    docs = spark.createDataFrame(odd_table()).coalesce(2)
+    assignment = assign_shards(docs, shards=3, rounds=1)
+    write_shards(docs, assignment, out)
+    written = spark.read.parquet(out)
+    assert values(written.drop("shard", "slot")) == values(docs.drop("shard"))
+    place = "doc_id", "shard", "slot"
+    assert values(written, *place) == values(assignment, *place)

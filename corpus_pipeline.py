@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. All but the last return
 with null texts, repeated rows and empty tables handled as their operators describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.llm.decontamination import drop_contaminated
@@ -11,7 +13,7 @@ from loanloom.llm.language_id import drop_rejected, fit_language_identifier
 from loanloom.llm.pii import fit_pii_model, made_up_examples, redact_documents
 from loanloom.llm.queries import read_table, tokenized
 from loanloom.llm.simhash import drop_near_duplicates
-from loanloom.session import fresh_folder
+from loanloom.session import build_session, fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the result of each stage")
+    given = parser.parse_args()
+    run(build_session(), given.source, given.out)

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 17
+# The fixed logit of one more class, "none of these", which every language has to beat.
+_NONE_OF_THESE = 1.0
 _WINDOWS_PER_STEP = 64
 _WINDOW_LENGTHS = (8, 16, 32, 64)
 
@@ -36,7 +38,7 @@ class LanguageIdentifier:
     """``embeddings`` has a row per hash bucket; its last column is 1 and so counts the subwords.
 
     Bucket 0 stands for no subword and is all zero. Unseen subwords have a zero embedding, so text
-    in an unknown script is equally likely in every language.
+    in an unknown script is unlikely in every language.
     """
 
     languages: tuple[str, ...]
@@ -45,7 +47,7 @@ class LanguageIdentifier:
     calibration: Calibration = Calibration()
 
     def predict(self, texts: Folded) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likeliest language, and its log odds against all the others."""
+        """Each text's likeliest language, and its log odds against all others and none."""
         points = np.pad(texts.points, (0, _LONGEST_SUBWORD), constant_values=SPACE)
 
         def embedded(low: int, high: int) -> np.ndarray:
@@ -56,7 +58,7 @@ class LanguageIdentifier:
         reduce_runs(np.add, sums, texts.offsets, embedded, block=1 << 12)
         logits = sums[:, :-1] / np.maximum(sums[:, -1:], 1) @ self.weights
         ranked = np.sort(logits, axis=1)
-        margins = ranked[:, -1] - np.logaddexp.reduce(ranked[:, :-1], axis=1)
+        margins = ranked[:, -1] - _log_total(ranked[:, :-1])
         return np.array(self.languages, object)[logits.argmax(axis=1)], margins
 
 
@@ -124,6 +126,10 @@ def _with_margin(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     return with_computed(docs, predict, "lang_pred string, lang_score double")
 
 
+def _log_total(logits: np.ndarray) -> np.ndarray:
+    return np.logaddexp.reduce(logits, axis=1, initial=_NONE_OF_THESE)
+
+
 def _subword_buckets(points: np.ndarray) -> np.ndarray:
     """Per subword length, the bucket of the subword that starts at each place along the last axis.
 
@@ -151,7 +157,7 @@ def _descend(
     weights = random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
     sizes = np.maximum(np.diff(corpora.offsets), 1)
 
-    for step in range(steps if len(languages) > 1 else 0):
+    for step in range(steps):
         truth = random.integers(len(languages), size=_WINDOWS_PER_STEP)
         span = np.arange(_WINDOW_LENGTHS[step % len(_WINDOW_LENGTHS)] + _LONGEST_SUBWORD - 1)
         places = (random.integers(sizes[truth])[:, None] + span) % sizes[truth, None]
@@ -161,7 +167,7 @@ def _descend(
         mean = sums[:, :-1] / subwords
 
         logits = mean @ weights
-        error = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+        error = np.exp(logits - _log_total(logits)[:, None])
         error[np.arange(len(truth)), truth] -= 1
         rate = 1 - step / steps
         change = -2 * rate * (error @ weights.T) / subwords

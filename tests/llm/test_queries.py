@@ -45,6 +45,9 @@ def outcomes(request, spark, tmp_path_factory):
 def test_every_row_gets_one_complete_answer(outcomes, report):
     ids, rows = outcomes[0], outcomes[1][report].result()
     assert sorted(str(row[0]) for row in rows) == sorted(map(str, ids))
+    if report is queries.near_duplicates:
+        assert all((doc_id is None) == (component is None) for doc_id, _, component in rows)
+        rows = [row for row in rows if row[0] is not None]
     answers = slice(1, -1) if report is queries.shard_assignment else slice(1, None)
     assert all(value is not None and value == value for row in rows for value in row[answers])
 

@@ -83,27 +83,31 @@ def _classify_monthly_goals(rows: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("row_no") == F.col("total_row"), "total")
         .when(F.col("row_no") > F.col("total_row"), "below_total")
-        .when(cell(1) == "", "blank")
         .otherwise(_period_verdict())
     )
-    marked = with_landmarks(
-        rows, ["read_at"], total_row=total_row, target=_first_period(cell(1) != "")
-    )
-    return marked.withColumn("verdict", verdict).drop("total_row")
+    rows = _with_own_facts(rows, skipped=F.when(cell(1) == "", "blank"))
+    marked = with_landmarks(rows, ["read_at"], total_row=total_row, target=_first_period())
+    return marked.withColumn("verdict", verdict).drop("total_row", "skipped", "named")
 
 
 def _classify_managers(rows: DataFrame) -> DataFrame:
     skipped = F.when(cell(0) == "", "blank").when(mentions(cell(0), CHIEF_MARK), "chief")
-    marked = with_landmarks(rows, ["read_at"], target=_first_period(skipped.isNull()))
-    return marked.withColumn("verdict", F.coalesce(skipped, _period_verdict()))
+    marked = with_landmarks(_with_own_facts(rows, skipped), ["read_at"], target=_first_period())
+    return marked.withColumn("verdict", _period_verdict()).drop("skipped", "named")
+
+
+def _with_own_facts(rows: DataFrame, skipped: Column) -> DataFrame:
+    """What a verdict needs of the cells, so that these need not go through the join."""
+    return rows.withColumns({"skipped": skipped, "named": cell(0)})
 
 
-def _first_period(is_candidate: Column) -> Column:
-    return F.min_by(cell(0), F.when(is_candidate, F.col("row_no")))
+def _first_period() -> Column:
+    return F.min_by("named", F.when(F.col("skipped").isNull(), F.col("row_no")))
 
 
 def _period_verdict() -> Column:
-    return F.when(cell(0) == F.col("target"), ACCEPTED).otherwise("off_period")
+    dated = F.when(F.col("named") == F.col("target"), ACCEPTED).otherwise("off_period")
+    return F.coalesce("skipped", dated)
 
 
 DAILY_GOALS = Book(

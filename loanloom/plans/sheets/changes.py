@@ -30,6 +30,8 @@ SHEET_FINGERPRINTS = TableSpec(
     "sheet_fingerprints", "book string, tab string, read_at timestamp_ntz, digest string"
 )
 
+_MOST_BROADCAST_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Bookmark:
@@ -48,6 +50,22 @@ class Bookmark:
         return cls(**table.notes)
 
 
+@dataclass(frozen=True)
+class NumberedRows:
+    """Classified rows with a hash of their ``content``; the cells stay behind in the source.
+
+    Within a read, ``data_line`` numbers the data rows and ``line`` the accepted ones.
+    """
+
+    hashed: DataFrame
+    cells: DataFrame
+
+    def with_cells(self, chosen: DataFrame, at_most: int) -> DataFrame:
+        """Fetch the fixed-width cells of some of the rows, of which there are ``at_most``."""
+        chosen = F.broadcast(chosen) if at_most <= _MOST_BROADCAST_ROWS else chosen
+        return self.cells.join(chosen, ["read_at", "tab", "row_no"])
+
+
 @dataclass(frozen=True)
 class Comparison:
     """The outcome of comparing a book's reads between two bookmarks.
@@ -56,11 +74,12 @@ class Comparison:
     and an ``action``: 'empty', 'unchanged' or 'loaded'.
     """
 
-    rows: DataFrame
+    rows: NumberedRows
     reads: DataFrame
     before: Bookmark
     after: Bookmark
     rejects: int = 0
+    changed_rows: int = 0
 
     @property
     def starts_over(self) -> bool:
@@ -86,34 +105,35 @@ def resume(book: Book, sheet_rows: DataFrame, table: Table) -> Bookmark:
     return replace(Bookmark() if late_from else stored, ledger=ledger)
 
 
-def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Bookmark) -> DataFrame:
-    """The classified, fixed-width rows of the reads after the bookmark.
-
-    Within a read, ``data_line`` numbers the data rows and ``line`` the accepted ones.
-    """
+def numbered_rows(book: Book, sheet_rows: DataFrame, bookmark: Bookmark) -> NumberedRows:
+    """The rows of the book's reads after the bookmark."""
     counted = {"data_line": is_data(), "line": F.col("verdict") == ACCEPTED}
-    unseen = sheet_rows.where(later_than("read_at", bookmark.last_read))
-    classified = book.classified_rows(unseen).withColumn("cells", fixed_width(book.width))
+    is_unseen = (F.col("book") == book.name) & later_than("read_at", bookmark.last_read)
+    unseen, cells = sheet_rows.where(is_unseen), fixed_width(book.width)
+    classified = book.classify(unseen.withColumn("content", F.md5(F.to_json(cells)))).drop("cells")
     earlier = {name: sum_before(counts.cast("int")) for name, counts in counted.items()}
     lines = {name: F.when(counts, F.col(name) + 1) for name, counts in counted.items()}
     numbered = with_running(classified, ["read_at"], ["row_no", "tab"], earlier, row_block())
-    return materialize(numbered.withColumns(lines))
+    return NumberedRows(
+        materialize(numbered.withColumns(lines)),
+        unseen.select("read_at", "tab", "row_no", cells.alias("cells")),
+    )
 
 
 def compare_reads(
-    rows: DataFrame, bookmark: Bookmark, *, by: str = "data_line", force: bool = False
+    rows: NumberedRows, bookmark: Bookmark, *, by: str = "data_line", force: bool = False
 ) -> Comparison:
     """Compare each read after the bookmark with the last loaded one.
 
     A read's content is its rows that are numbered in the column ``by``. With ``force``, a read
     counts as changed whenever it has any.
     """
-    unseen = rows.where(later_than("read_at", bookmark.last_read))
+    unseen = rows.hashed.where(later_than("read_at", bookmark.last_read))
     reads = unseen.groupBy("book", "read_at").agg(
         F.count("data_line").alias("data_rows"),
         F.count("line").alias("accepted_rows"),
         F.max(F.when(F.col("line").isNotNull(), F.col("target"))).alias("target"),
-        F.when(F.count(by) > 0, fingerprint(F.col(by), F.col("cells"))).alias("digest"),
+        F.when(F.count(by) > 0, fingerprint(F.col(by), F.array("content"))).alias("digest"),
     )
     # An unchanged read equals the last loaded one, so the previous non-empty read serves as well.
     content = F.when(F.col("digest").isNotNull(), F.struct("read_at", "digest"))
@@ -127,18 +147,19 @@ def compare_reads(
     reads = materialize(compared.withColumn("action", action).drop("previous"))
 
     is_loaded = F.col("action") == "loaded"
-    last_read, last_load, changes, rejects = reads.agg(
+    last_read, last_load, changes, rejects, changed_rows = reads.agg(
         F.max("read_at"),
         F.max(F.when(is_loaded, content)),
         F.count_if(is_loaded),
         F.sum(F.col("data_rows") - F.col("accepted_rows")),
+        F.sum(F.when(is_loaded, F.col("data_rows")).otherwise(0)),
     ).first()
     if last_read is None:
         return Comparison(rows, reads, bookmark, bookmark)
     after = replace(bookmark, last_read=last_read.isoformat(), loads=bookmark.loads + changes)
     if last_load:
         after = replace(after, last_load=last_load.read_at.isoformat(), digest=last_load.digest)
-    return Comparison(rows, reads, bookmark, after, rejects)
+    return Comparison(rows, reads, bookmark, after, rejects, changed_rows)
 
 
 def compare_new_reads(book: Book, sheet_rows: DataFrame, table: Table) -> Comparison:

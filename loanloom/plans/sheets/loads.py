@@ -122,7 +122,8 @@ def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
     """The accepted rows of the last changed read of each day or period."""
     targeted = comparison.changed_reads.where(F.col("target") != "")
     last_reads = targeted.groupBy("target").agg(F.max("read_at").alias("read_at"))
-    accepted = comparison.rows.dropna(subset="line").join(last_reads, "read_at", "left_semi")
+    accepted = comparison.rows.hashed.dropna(subset="line").join(last_reads, "read_at", "left_semi")
+    accepted = comparison.rows.with_cells(accepted, comparison.changed_rows)
     # One file per day or period, rather than one per task that happens to hold a row of it.
     file_number = F.floor(F.col("line") / _LINES_PER_FILE)
     filed = accepted.repartition(shuffle_partitions(accepted.sparkSession), "target", file_number)
@@ -130,7 +131,8 @@ def _rows_in_force(book: Book, comparison: Comparison) -> DataFrame:
 
 
 def _append_rejects(comparison: Comparison, rejects: Table) -> None:
-    rejected = comparison.rows.where(F.col("verdict").isin(*REJECTED))
+    rejected = comparison.rows.hashed.where(F.col("verdict").isin(*REJECTED))
+    rejected = comparison.rows.with_cells(rejected, comparison.rejects)
     if comparison.starts_over and rejects.exists:
         rejects.replace(rejected, last_read=comparison.after.last_read)
     elif comparison.rejects:
@@ -148,7 +150,8 @@ def _append_versions(comparison: Comparison, history: Table) -> None:
         return
     changes = comparison.changed_reads.select("book", "read_at")
     versions = along_reads(changes, ["book"], earlier=sum_before(F.lit(1)))
-    lines = comparison.rows.dropna(subset="data_line").join(versions, "read_at").select(
+    lines = comparison.rows.hashed.dropna(subset="data_line").join(versions, "read_at")
+    lines = comparison.rows.with_cells(lines, comparison.changed_rows).select(
         (comparison.before.loads + F.col("earlier") + 1).alias("version"),
         F.col("data_line").alias("line"),
         F.col("read_at").alias("changed_at"),

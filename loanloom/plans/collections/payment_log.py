@@ -12,11 +12,12 @@ from loanloom.functions.money import or_zero
 from loanloom.functions.text import blank_if_word, short_name
 from loanloom.operators.joins import latest_as_of
 from loanloom.operators.ordering import rows_before
-from loanloom.plans.collections.polls import all_worklists, detect_payments
+from loanloom.plans.collections.polls import all_worklists, detect_payments, worklists_since
 from loanloom.plans.collections.promises import promises_per_read
 from loanloom.plans.loanbook import member_profiles
 from loanloom.session import materialize
 from loanloom.settings import DEFAULTS, Settings
+from loanloom.sources.arrivals import take_stock
 from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import Source, open_tables
 
@@ -89,11 +90,20 @@ def log_payments(
 def payment_log_append(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Log the payments of all polls, each with the promise then in force, and return the log."""
-    tables = open_tables(spark, source)
-    payments = detect_payments(all_worklists(tables, settings))
+    """Log the payments of all polls, each with the promise then in force, and return the log.
+
+    A later run starts at the day on which the last one ended, or at that of a poll that came late.
+    """
+    tables, payment_log = open_tables(spark, source), Store(spark, out).table(PAYMENT_LOG)
+    before = payment_log.notes.get("ledger", {})
+    ledger, late_from = take_stock(tables["arrears_polls"], "polled_at", before)
+    if through := before.get("through"):
+        since = late_from or datetime.fromisoformat(through).date()
+        listed = worklists_since(tables, since, settings)
+    else:
+        listed = all_worklists(tables, settings)
     promises = promises_per_read(tables["sheet_rows"], settings).drop("promise_date")
-    promised = latest_as_of(payments, promises, "note_id", "polled_at", "read_at")
-    payment_log = Store(spark, out).table(PAYMENT_LOG)
+    promised = latest_as_of(detect_payments(listed), promises, "note_id", "polled_at", "read_at")
     log_payments(describe_payments(promised, tables["members"]), payment_log)
+    payment_log.record(ledger=ledger)
     return payment_log.read()

@@ -78,14 +78,16 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
             yield pa.record_batch({"a": a, "b": b})
 
     keyed = fingerprints.select("simhash").mapInArrow(_keyed, "key bigint, simhash bigint")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    stripe = F.pmod(F.xxhash64("simhash"), F.ceil(F.col("size") / _STRIPE_SIZE)).alias("stripe")
-    members = F.collect_list("simhash").alias("members")
-    stripes = materialize(attach(keyed, sizes, "key").groupBy("key", stripe).agg(members))
-    meetings = stripes.toDF("key", "i", "left").join(stripes.toDF("key", "j", "right"), "key")
-    partitions = shuffle_partitions(fingerprints.sparkSession)
-    spread = meetings.where("i <= j").repartition(partitions, "key", "i", "j")
-    return spread.select("left", "right").mapInArrow(verify, "a bigint, b bigint")
+    shared = keyed.groupBy("key").count().where("count > 1")
+    sizes = shared.select("key", F.ceil(F.col("count") / _STRIPE_SIZE).alias("stripes"))
+    stripe = F.pmod(F.xxhash64("simhash"), F.col("stripes")).alias("stripe")
+    dealt = attach(keyed, sizes, "key").groupBy("key", "stripes", stripe)
+    stripes = materialize(dealt.agg(F.collect_list("simhash").alias("right")))
+    # Each stripe visits itself and those after it, so the join has no hot key.
+    onwards = F.explode(F.sequence("stripe", F.col("stripes") - 1)).alias("stripe")
+    visitors = stripes.select("key", onwards, F.col("right").alias("left"))
+    meetings = visitors.join(stripes, ["key", "stripe"]).select("left", "right")
+    return meetings.mapInArrow(verify, "a bigint, b bigint")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -18,7 +18,7 @@ from loanloom.session import materialize
 
 _CELLS_PER_SHARD = 256
 # Wishes to move are granted in batches: by route, by level of gain, and by a lottery ticket.
-_GAIN_LEVELS, _TICKETS = 6, 32
+_GAIN_LEVELS, _TICKETS_PER_SHARD = 6, 512
 _BATCH = ("shard", "target", "level", "ticket")
 
 
@@ -78,13 +78,14 @@ def _with_wishes(placed: DataFrame, links: DataFrame, shards: int, turn: int) ->
     held = F.sum(F.when(shard == target, F.col("pull")).otherwise(0))
     weighed = placed.join(pulls, "node", "left").groupBy("node", "size", "shard")
     weighed = weighed.agg(best["target"].alias("target"), (best["pull"] - held).alias("gain"))
+    tickets = max(_TICKETS_PER_SHARD // shards, 1)
     return weighed.select(
         "node",
         "size",
         "shard",
         F.when(F.col("gain") > 0, target).alias("target"),
         F.least(F.floor(F.log2("gain")), F.lit(_GAIN_LEVELS - 1)).alias("level"),
-        F.pmod(F.xxhash64("node", F.lit(turn)), _TICKETS).alias("ticket"),
+        F.pmod(F.xxhash64("node", F.lit(turn)), tickets).alias("ticket"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from datetime import datetime, time, timedelta
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,15 @@ def collections_cycle(
     trust_empty: bool = False,
 ) -> DataFrame:
     """Bring the alerts up to date, then save promises, log payments and publish the worklists."""
-    tables, out = open_tables(spark, source), Store(spark, out).path
-    early_warning_alerts(spark, tables, out, settings=settings, model=model, catch_up=True)
+    tables, store = open_tables(spark, source), Store(spark, out)
+    score = partial(early_warning_alerts, settings=settings, model=model, catch_up=True)
+    concurrently(
+        spark,
+        lambda: score(spark, tables, store.path),
+        lambda: save_promises(tables["sheet_rows"], store, run_at or settings.day_end, settings),
+    )
     return run_collections(
-        spark, tables, out, settings=settings, run_at=run_at, trust_empty=trust_empty
+        spark, tables, store.path, settings=settings, run_at=run_at, trust_empty=trust_empty
     )
 
 
@@ -93,20 +98,26 @@ def run_collections(
     run_at = run_at or settings.day_end.replace(microsecond=0)
     until, past = run_at.replace(microsecond=time.max.microsecond), store.table(PAST_WORKLISTS)
 
-    # The sheets are about to be replaced, so what was typed on them is saved first.
-    save_promises(tables["sheet_rows"], store, until, settings)
-    known = promise_and_alert(store, until)
-    worklist = _annotated(worklist_rows(tables, settings, *known))
+    def fresh_worklist() -> DataFrame:
+        # The sheets are about to be replaced, so what was typed on them is saved first.
+        save_promises(tables["sheet_rows"], store, until, settings)
+        return _annotated(worklist_rows(tables, settings, *promise_and_alert(store, until)))
+
+    worklist, previous = concurrently(
+        spark, fresh_worklist, lambda: _previous_worklist(tables, past, run_at, settings)
+    )
     size, mark = worklist.agg(F.count("*"), content_mark("note_id", "balance")).first()
     if not size and not trust_empty:
         log.warning("the worklist is empty; nothing was published")
         return no_rows(spark, _SUMMARY_SCHEMA)
 
-    run_at = _stamp(store, run_at, mark)
-    previous = _previous_worklist(tables, past, run_at, settings)
+    if number := _run_number(store, run_at, mark):
+        run_at += timedelta(microseconds=number)
+        previous = _previous_worklist(tables, past, run_at, settings)
     balances = worklist.groupBy("note_id").agg(F.max("balance").alias("remaining"))
     found = as_payments(previous.notes.join(balances, "note_id", "left"), local_time(run_at))
-    payments = _annotated(reduce(lambda rows, side: rows.join(*side), known, found))
+    promises, alerts = promise_and_alert(store, until)
+    payments = _annotated(found.join(*promises).join(*alerts))
 
     described = describe_payments(payments, tables["members"])
     count, logged, *_ = concurrently(
@@ -128,13 +139,13 @@ def run_collections(
     return conform(summary, _SUMMARY_SCHEMA)
 
 
-def _stamp(store: Store, run_at: datetime, mark: str) -> datetime:
-    """This run's own time. Runs that ask for the same one are numbered in its microseconds."""
+def _run_number(store: Store, run_at: datetime, mark: str) -> int:
+    """How many runs came before this one under the same time. The same list is the same run."""
     progress, asked = store.progress("collections"), time_name(run_at)
     number, last_mark = progress.notes.get(asked, (0, mark))
     number += mark != last_mark
     progress.record(**{asked: [number, mark]})
-    return run_at + timedelta(microseconds=number)
+    return number
 
 
 def _previous_worklist(

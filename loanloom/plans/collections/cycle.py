@@ -32,7 +32,7 @@ from loanloom.plans.collections.sheets import publish_worklist
 from loanloom.plans.collections.worklist import worklist_rows
 from loanloom.plans.loanbook import main_rows
 from loanloom.plans.warning.alerts import ALERT_LIST, early_warning_alerts
-from loanloom.session import concurrently, materialize
+from loanloom.session import concurrently, materialize_and_measure
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.schemas import conform, no_rows
@@ -98,15 +98,15 @@ def run_collections(
     run_at = run_at or settings.day_end.replace(microsecond=0)
     until, past = run_at.replace(microsecond=time.max.microsecond), store.table(PAST_WORKLISTS)
 
-    def fresh_worklist() -> DataFrame:
+    def fresh_worklist() -> tuple[DataFrame, list]:
         # The sheets are about to be replaced, so what was typed on them is saved first.
         save_promises(tables["sheet_rows"], store, until, settings)
-        return _annotated(worklist_rows(tables, settings, *promise_and_alert(store, until)))
+        rows = _annotated(worklist_rows(tables, settings, *promise_and_alert(store, until)))
+        return materialize_and_measure(rows, F.count("*"), content_mark("note_id", "balance"))
 
-    worklist, previous = concurrently(
+    (worklist, (size, mark)), previous = concurrently(
         spark, fresh_worklist, lambda: _previous_worklist(tables, past, run_at, settings)
     )
-    size, mark = worklist.agg(F.count("*"), content_mark("note_id", "balance")).first()
     if not size and not trust_empty:
         log.warning("the worklist is empty; nothing was published")
         return no_rows(spark, _SUMMARY_SCHEMA)
@@ -117,12 +117,12 @@ def run_collections(
     balances = worklist.groupBy("note_id").agg(F.max("balance").alias("remaining"))
     found = as_payments(previous.notes.join(balances, "note_id", "left"), local_time(run_at))
     promises, alerts = promise_and_alert(store, until)
-    payments = _annotated(found.join(*promises).join(*alerts))
+    found = _annotated(found.join(*promises).join(*alerts))
+    payments, (count,) = materialize_and_measure(found, F.count("*"))
 
     described = describe_payments(payments, tables["members"])
-    count, logged, *_ = concurrently(
+    logged, *_ = concurrently(
         spark,
-        payments.count,
         lambda: _log_and_show(described, previous.taken_at, store, settings),
         lambda: _publish_worklist(worklist, store, settings),
         lambda: _publish_alerts(store, settings),
@@ -169,7 +169,7 @@ def _remember(fresh: DataFrame, past: Table, run_at: datetime) -> None:
 
 def _annotated(rows: DataFrame) -> DataFrame:
     warned = rows.withColumn("warned", F.col("first_alert").isNotNull())
-    return materialize(warned.fillna("", ["promise", "promise_date"]))
+    return warned.fillna("", ["promise", "promise_date"])
 
 
 def _log_and_show(payments: DataFrame, since: datetime, store: Store, settings: Settings) -> int:

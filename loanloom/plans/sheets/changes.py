@@ -19,7 +19,7 @@ from loanloom.operators.grids import along_reads, row_block
 from loanloom.operators.keyed import upsert
 from loanloom.operators.ordering import max_before, sum_before, with_row_number, with_running
 from loanloom.plans.sheets.books import ACCEPTED, Book, is_data
-from loanloom.session import materialize
+from loanloom.session import materialize, materialize_and_measure
 from loanloom.sources.arrivals import take_stock
 from loanloom.sources.store import Store, Table, TableSpec
 from loanloom.sources.tables import Source, open_tables
@@ -144,16 +144,15 @@ def compare_reads(
         .when(repeats & F.lit(not force), "unchanged")
         .otherwise("loaded")
     )
-    reads = materialize(compared.withColumn("action", action).drop("previous"))
-
     is_loaded = F.col("action") == "loaded"
-    last_read, last_load, changes, rejects, changed_rows = reads.agg(
+    reads, (last_read, last_load, changes, rejects, changed_rows) = materialize_and_measure(
+        compared.withColumn("action", action).drop("previous"),
         F.max("read_at"),
         F.max(F.when(is_loaded, content)),
         F.count_if(is_loaded),
         F.sum(F.col("data_rows") - F.col("accepted_rows")),
         F.sum(F.when(is_loaded, F.col("data_rows")).otherwise(0)),
-    ).first()
+    )
     if last_read is None:
         return Comparison(rows, reads, bookmark, bookmark)
     after = replace(bookmark, last_read=last_read.isoformat(), loads=bookmark.loads + changes)

@@ -21,7 +21,7 @@ _FILE_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in _FILE.items(
 
 
 class SheetFiles(Table):
-    """A table stored as one CSV file per sheet, in ``folder=<workbook>/tab=<tab>/file_id=<id>``."""
+    """A table stored as one file of CSV text per sheet, in ``folder=…/tab=…/file_id=…``."""
 
     def __init__(self, store: Store, name: str):
         spec = TableSpec(name, f"{_FILE_SCHEMA}, content string")

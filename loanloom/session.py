@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, with some aggregates of the rows from the same pass."""
+    measured, names = Observation(), [f"figure{n}" for n in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    rows = materialize(rows.observe(measured, *named))
+    figures = measured.get
+    return rows, [figures[name] for name in names]
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together and return their results in order.
 

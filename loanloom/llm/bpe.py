@@ -29,10 +29,11 @@ from loanloom.llm.batches import as_lists, offsets_of, with_computed
 
 # Words are spelt in 512 symbols: the bytes, and the bytes again where they end a word.
 _AT_WORD_END = 256
-# Below this character, normalising is mere lower-casing in every version of Unicode.
-_END_OF_LATIN = "ɐ"
-_MOST_REMEMBERED = 300_000
+# Only for Latin text is normalising mere lower-casing, whatever the version of Unicode.
+_BEYOND_LATIN = r"[^\x00-\x{24F}]"
+_MOST_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
+_SLICE_BYTES = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -59,22 +60,36 @@ class MergeTable:
             if reachable[rank]:
                 self._automaton.add_word(spellings[rank], rank)
         self._automaton.make_automaton()
+        self._forget_verdicts()
 
     def encode(self, word: str) -> list[int]:
         """The ranks of the word's tokens."""
-        lengths, unlimited = self._lengths, len(self._lengths)
-        last = []
+        if self._verdict_count > _MOST_REMEMBERED:
+            self._forget_verdicts()
+        lengths, verdicts, last, solved = self._lengths, self._verdicts, [], 0
         for end, token in self._automaton.iter(word):
-            if end == len(last):
-                before = end - lengths[token]
-                if before < 0 or self._compatible(last[before], token, unlimited):
-                    last.append(token)
+            if end < solved:
+                continue
+            if end >= lengths[token]:
+                previous = last[end - lengths[token]]
+                if (fits := verdicts[token].get(previous)) is None:
+                    fits = self._compatible(previous, token, len(lengths))
+                    verdicts[token][previous] = fits
+                    self._verdict_count += 1
+                if not fits:
+                    continue
+            last.append(token)
+            solved += 1
         tokens, end = [], len(word) - 1
         while end >= 0:
             tokens.append(last[end])
             end -= lengths[last[end]]
         return tokens[::-1]
 
+    def _forget_verdicts(self) -> None:
+        """Start afresh the record, per token, of which tokens may stand before it."""
+        self._verdicts, self._verdict_count = [{} for _ in self._lengths], 0
+
     def _compatible(self, left: int, right: int, limit: int) -> bool:
         """Whether no merge below ``limit`` would ever join the two tokens' texts at their border.
 
@@ -106,18 +121,18 @@ class WordBpe:
         self._word_end = config["model"].get("end_of_word_suffix")
         if steps != ["NFC", "Replace", "Lowercase"] or not self._word_end or config["decoder"]:
             raise ValueError(f"{path} is not a lower-casing BPE tokenizer with word ends")
-        self._words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        word = config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._word_or_line_end = regex.compile(rf"\n|{word}")
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         self._special = regex.compile(r"(\L<names>)", names=list(self._special_ids))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. Special tokens that a text spells out count as such; none is added."""
-        ids_of = self._chunks.__getitem__
-        packed = [
-            b"".join(map(ids_of, text.split())) for text in texts.cast(pa.binary()).to_pylist()
-        ]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets)
+
+        def ids_of_chunks(chunks: pa.Array) -> pa.ListArray:
+            return _expand_distinct(self._words_of(chunks), self._ids_of_words)
+
+        return _expand_distinct(pc.ascii_split_whitespace(texts), ids_of_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' names with spaces between them. Unknown and null ids are skipped."""
@@ -132,36 +147,54 @@ class WordBpe:
         ids = json.loads(self._source)["model"]["vocab"] | self._special_ids
         return pa.array(sorted(ids, key=ids.get))
 
+    def _words_of(self, chunks: pa.Array) -> pa.ListArray:
+        """The normalised words of each stretch of text between ASCII white space."""
+        unusual = pc.match_substring_regex(chunks, _BEYOND_LATIN)
+        for name in self._special_ids:
+            unusual = pc.or_(unusual, pc.match_substring(chunks, name))
+        # The usual ones are split in one go, with a line end to show where each of them ends.
+        lines = "\n".join([*chunks.filter(pc.invert(unusual)).to_numpy(False), ""])
+        found = pa.array(self._word_or_line_end.findall(lines.lower()), pa.string())
+        is_end = pc.equal(found, "\n").to_numpy(False)
+        usual = as_lists(found.filter(~is_end), np.append(0, np.cumsum(~is_end)[is_end]))
+        others = map(self._split_by_own_rules, chunks.filter(unusual).to_pylist())
+        words = pa.concat_arrays([usual, pa.array(others, usual.type)])
+        return words.take(np.argsort(np.argsort(unusual.to_numpy(False), kind="stable")))
+
+    def _split_by_own_rules(self, chunk: str) -> list[str]:
+        """Split by the file's own rules. A space, which no word has, marks a special token."""
+        (rules, byte_of), words = self._rules, []
+        for place, part in enumerate(self._special.split(chunk)):
+            if place % 2:
+                words.append(" " + part)
+            else:
+                split = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(part))
+                words += (bytes(map(byte_of.get, word)).decode() for word, _ in split)
+        return words
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        packed = list(map(self._packed_ids.__getitem__, words.cast(pa.binary()).to_numpy(False)))
+        offsets = offsets_of(list(map(len, packed))) // 4
+        return as_lists(np.frombuffer(b"".join(packed), "<i4"), offsets)
+
     @cached_property
-    def _chunks(self) -> "_Remembered":
-        """The packed ids of any stretch of bytes between ASCII white space."""
+    def _rules(self) -> tuple[Tokenizer, dict[str, int]]:
         config = json.loads(self._source)
-        table, ids = _merge_table(config["model"], self._word_end)
         config["model"] |= {"vocab": {}, "merges": []}
-        rules, byte_of = Tokenizer.from_str(json.dumps(config)), _byte_alphabet()
+        return Tokenizer.from_str(json.dumps(config)), _byte_alphabet()
+
+    @cached_property
+    def _packed_ids(self) -> "_Remembered":
+        table, ids = _merge_table(json.loads(self._source)["model"], self._word_end)
+        special_ids = self._special_ids
 
         def encode_word(word: bytes) -> bytes:
+            if word.startswith(b" "):
+                return struct.pack("<i", special_ids[word[1:].decode()])
             ranks = table.encode(word[:-1].decode("latin-1") + chr(_AT_WORD_END + word[-1]))
             return struct.pack(f"<{len(ranks)}i", *map(ids.__getitem__, ranks))
 
-        words = _Remembered(encode_word)
-
-        def encode_plain(text: str) -> bytes:
-            if text.isascii() or max(text) < _END_OF_LATIN:
-                return b"".join([words[w.encode()] for w in self._words.findall(text.lower())])
-            # Other scripts depend on Unicode tables, so the file's own rules split them.
-            split = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(text))
-            return b"".join(words[bytes(map(byte_of.get, word))] for word, _ in split)
-
-        def encode_chunk(chunk: bytes) -> bytes:
-            if chunk.isalpha():
-                return words[chunk.lower()]
-            parts = self._special.split(chunk.decode())
-            parts[1::2] = [struct.pack("<i", self._special_ids[name]) for name in parts[1::2]]
-            parts[::2] = map(encode_plain, parts[::2])
-            return b"".join(parts)
-
-        return _Remembered(encode_chunk)
+        return _Remembered(encode_word)
 
 
 def with_token_ids(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -169,9 +202,11 @@ def with_token_ids(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
 
     Null, empty and blank texts have no ids. Repeated rows get equal ids, and no rows give no rows.
     """
-    return with_computed(
-        docs, lambda texts: {"token_ids": tokenizer.encode(texts)}, "token_ids array<int>"
-    )
+
+    def encode(texts: pa.Array) -> dict:
+        return {"token_ids": tokenizer.encode(texts)}
+
+    return with_computed(docs, encode, "token_ids array<int>", slice_bytes=_SLICE_BYTES)
 
 
 def with_decoded(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -191,9 +226,16 @@ def with_round_trip(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
         digests = [sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids]
         return {"token_ids": ids, "ids_sha256": digests, "decoded": tokenizer.decode(ids)}
 
-    return with_computed(
-        docs, round_trip, "token_ids array<int>, ids_sha256 string, decoded string"
-    )
+    schema = "token_ids array<int>, ids_sha256 string, decoded string"
+    return with_computed(docs, round_trip, schema, slice_bytes=_SLICE_BYTES)
+
+
+def _expand_distinct(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
+    """Replace every value in the lists by what ``expand`` makes of it, asking once per value."""
+    values = lists.flatten().dictionary_encode()
+    expanded = expand(values.dictionary).take(values.indices)
+    firsts = offsets_of(lists.value_lengths().to_numpy())
+    return as_lists(expanded.flatten(), offsets_of(expanded.value_lengths().to_numpy())[firsts])
 
 
 class _Remembered(dict):

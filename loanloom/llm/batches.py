@@ -1,11 +1,13 @@
 """Running array code over the texts of a DataFrame, a bounded slice at a time."""
 
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,12 +31,15 @@ def with_computed(
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
+    # Hashed models are mostly zeros, and every executor keeps a copy on its disk.
+    packed = zlib.compress(cloudpickle.dumps(compute), 1)
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        unpacked = cloudpickle.loads(zlib.decompress(packed))
         for batch in batches:
             for rows in slices(batch.field(0), slice_bytes):
-                found = compute(*batch[rows].flatten())
+                found = unpacked(*batch[rows].flatten())
                 columns = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 

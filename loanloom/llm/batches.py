@@ -44,10 +44,15 @@ def with_computed(
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
     # The flag only keeps the optimizer from repeating the call in a filter on its result.
-    record = computed.asNondeterministic()(F.struct(text_or_empty(), *inputs))
+    record = computed.asNondeterministic()(F.struct(decodable_text(), *inputs))
     return with_fields(docs, record, result_type.names)
 
 
+def decodable_text() -> Column:
+    """The text as Python can take it. Spark lets broken UTF-8 through; it becomes U+FFFD here."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut the rows into runs of whole texts; a run exceeds ``most_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -48,7 +48,8 @@ def with_benchmark_matches(
 
     Null and wordless texts and items match nothing. Repeated documents each get their matches,
     repeated items are listed once, and null ids are carried along. Matches are sorted by item.
-    An empty benchmark gives empty lists.
+    An empty benchmark gives empty lists. No item is too short to count, so leave out any that
+    ordinary text holds by chance.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")

@@ -20,7 +20,8 @@ def with_successor(
 
     Rows follow each other by id, null first, then by text; after the last comes the first. They are
     dealt out in ranges of ids, and the first row of each range is also copied to the range before.
-    ``prepare`` runs after that shuffle, so what it adds is computed once and never moved.
+    ``prepare`` runs after that shuffle, so what it adds is computed once and never moved. Rows that
+    share an id share a range, so ids should be distinct for the most part.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_BEFORE_ALL_IDS))
     rows = docs.select("doc_id", "text", key.alias("key"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.columns import let, text_or_empty
 
 # Symbols are words, cut after 32 characters, and single characters in scripts without spaces.
-WORDS = r"[^\s฀-໿⺀-鿿]{1,32}|\S"
+WORDS = r"[^\s\u0E00-\u0EFF\u2E80-\u9FFF]{1,32}|\S"
 CHARACTERS = r"(?s)."
 
 

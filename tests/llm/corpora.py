@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "Two  WORDS",
     "12 34 !!",
     "a\x00b\x1cc\x85d\xa0e f",
-    "Ünï ΟΔΟΣ İß é J̌ 😀👍🏽 你好世界",
+    "Ünï ΟΔΟΣ İß é J\u030C 😀👍🏽 你好世界",
     "it's <|endoftext|>don't<|startoftext|> <|ENDOFTEXT|> </w>",
     "z" * 20_000,
     "la " * 3_000,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from loanloom.llm.batches import reduce_runs
+from loanloom.llm.batches import reduce_runs, with_computed
 from loanloom.llm.fitting import balanced_sample, calibrate, sigmoid
 from loanloom.llm.folding import as_text, fold
 from loanloom.llm.language_id import drop_rejected, fit_language_identifier, with_language
@@ -28,6 +28,13 @@ def test_folding_keeps_each_texts_words():
     assert texts == ["", " strasse ab1", "", " é x", ""]
 
 
+def test_broken_utf8_reaches_python_as_replacement_characters(spark):
+    # Corrupted on purpose: an "a" and half of an "é".
+    docs = spark.range(1).selectExpr("CAST(X'61C3' AS string) AS text")
+    echoed = with_computed(docs, lambda texts: {"echo": texts.to_pylist()}, "echo string")
+    assert echoed.select("echo").collect() == [("a\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_runs_are_reduced_across_blocks():
     rows, offsets = np.arange(20.0)[:, None], np.array([0, 0, 3, 4, 4, 17, 20, 20])
     totals = reduce_runs(np.add, np.zeros((7, 1)), offsets, lambda a, b: rows[a:b], block=4)

@@ -15,7 +15,7 @@ _RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r\n?|\n|\z)"
 
 def csv_records(content: Column) -> Column:
     """A file's records as text, without their line ends. A final line end starts no record."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"\A﻿", ""), F.lit(_RECORD), 1)
+    return F.regexp_extract_all(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit(_RECORD), 1)
 
 
 def csv_cells(record: Column) -> Column:
@@ -35,6 +35,6 @@ def csv_line(cells: Column) -> Column:
 
     def written(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n﻿]'), quoted).otherwise(cell)
+        return F.when(cell.rlike(r'[",\r\n\uFEFF]'), quoted).otherwise(cell)
 
     return F.array_join(F.transform(cells, written), ",")

@@ -18,13 +18,13 @@ from tests.test_ingest import write
 
 
 def records(content: str | None) -> list[list[str]]:
-    return list(csv.reader(io.StringIO((content or "").removeprefix("﻿"), newline="")))
+    return list(csv.reader(io.StringIO((content or "").removeprefix("\uFEFF"), newline="")))
 
 
 def test_files_are_read_like_pythons_csv_module_reads_them(spark, bank, sample_data):
     draw = random.Random(1)
     noise = ["".join(draw.choices('aé ,,""\r\n\\', k=size % 30)) for size in range(600)]
-    contents = [None, "﻿", '﻿"a"', '"' + 'x""' * 30_000, *noise]
+    contents = [None, "\uFEFF", '\uFEFF"a"', '"' + 'x""' * 30_000, *noise]
     files = [
         dict(file_id=-n, folder="f", name="t.csv", content=c) for n, c in enumerate(contents, 1)
     ]

@@ -1,7 +1,7 @@
 """A gated recurrent network that predicts the next symbol, for use inside Spark tasks.
 
-The cell is that of Cho et al. (2014). The output is factored as in Goodman, "Classes for fast
-maximum entropy training" (2001): first a class of symbols, then a symbol within that class.
+The cell is that of Cho et al. (2014), with an algebraic sigmoid. The output is factored as in
+Goodman, "Classes for fast maximum entropy training" (2001): first a class, then a symbol in it.
 Hidden states are laid out with one column per lane, so that every gate is a contiguous block.
 """
 
@@ -20,7 +20,9 @@ END = 0
 _WINDOW_STEPS = 16
 _MOST_LANES = 512
 _FEWEST_UPDATES = 128
-_SCORING_WINDOW = 1 << 14
+_SCORING_LANES, _SCORING_WINDOW = 1 << 10, 1 << 14
+# States lie between -1 and 1, so these bounds on the output weights keep every exponential finite.
+_MOST_FROM_STATE, _MOST_FROM_BIAS = 50.0, 28.0
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,13 @@ class Gru:
         random = np.random.default_rng(0)
         weights = np.zeros(sum(map(prod, self._shapes().values())), np.float32)
         net = self._parts(weights)
-        for part in (net.embedding, net.input, net.recurrent):
+        for part in (net.embedding, net.gates, net.proposal):
             part[:] = random.normal(0, part.shape[1] ** -0.5, part.shape)
         # The update gates start out keeping the state for a range of time scales.
-        net.gate_bias[self.hidden : 2 * self.hidden, 0] = np.linspace(-1, 4, self.hidden)
+        net.gates[self.hidden :, -1] = np.linspace(-0.5, 4, self.hidden)
         class_counts = np.add.reduceat(counts, self.class_starts[:-1])
-        net.output_bias[:, 0] = np.log(np.concatenate([counts, class_counts]))
+        in_class = counts / np.repeat(class_counts, np.diff(self.class_starts))
+        net.output[:, -1] = np.log(np.concatenate([in_class, class_counts / counts.sum()]))
         return weights
 
     def train(self, weights: np.ndarray, symbols: np.ndarray, rate: float) -> None:
@@ -61,12 +64,16 @@ class Gru:
         shape = lanes, -(-len(symbols) // lanes)
         inputs, targets = np.resize(np.roll(symbols, 1), shape).T, np.resize(symbols, shape).T
         state, power = np.zeros((self.hidden, lanes), weights.dtype), np.zeros_like(weights)
+        output = self._parts(weights).output
+        most = np.append(np.full(self.hidden, _MOST_FROM_STATE / self.hidden), _MOST_FROM_BIAS)
+        most = np.tile(most.astype(weights.dtype), (len(output), 1))
         for update, low in enumerate(range(0, len(targets), _WINDOW_STEPS), 1):
             window = slice(low, low + _WINDOW_STEPS)
             _, gradient, state = self.backpropagate(weights, inputs[window], targets[window], state)
             power += max(0.02, 1 / update) * (gradient * gradient - power)
             pace = rate * min(update / 10, 1 - low / len(targets))
             weights -= pace * gradient / (np.sqrt(power) + 0.1)
+            np.minimum(np.maximum(output, -most), most, out=output)
 
     def backpropagate(
         self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -74,30 +81,32 @@ class Gru:
         """The loss of one window of steps by lanes, its gradient, and the state to carry on."""
         gradient = np.zeros_like(weights)
         net, slope, size = self._parts(weights), self._parts(gradient), self.hidden
-        tape, states = [], np.empty((*inputs.shape, size), weights.dtype)
+        tape, states = [], np.ones((*inputs.shape, size + 1), weights.dtype)
         for step, symbols in enumerate(inputs):
             kept = (symbols != END).astype(weights.dtype)
-            before = state * kept
-            state, inside = self._cell(net, symbols, before)
-            states[step] = state.T
-            tape.append((kept, before, *inside))
-        scores, from_output = self._output(net, states.reshape(-1, size), targets.ravel(), slope)
+            state, inside = self._cell(net, symbols, state * kept)
+            states[step, :, :size] = state.T
+            tape.append((kept, *inside))
+        scores, from_output = self._output(
+            net, states.reshape(-1, size + 1), targets.ravel(), slope
+        )
 
         from_output, back = from_output.reshape(states.shape), np.zeros_like(state)
         to_vectors = np.empty((*inputs.shape, self.embedding), weights.dtype)
         for step in reversed(range(len(tape))):
-            kept, before, vectors, gates, echo, proposal = tape[step]
-            back += from_output[step].T
-            held = back * gates[size:]
-            to_proposal = (back - held) * (1 - proposal * proposal)
-            to_sums = np.concatenate([to_proposal * echo, back * (before - proposal), to_proposal])
-            to_sums[: 2 * size] *= gates * (1 - gates)
-            slope.input += to_sums @ vectors
-            slope.gate_bias += to_sums.sum(axis=1, keepdims=True)
-            to_vectors[step] = to_sums.T @ net.input
-            to_sums[2 * size :] *= gates[:size]
-            slope.recurrent += to_sums @ before.T
-            back = (held + net.recurrent.T @ to_sums) * kept
+            kept, seen, gates, proposal = tape[step]
+            back += from_output[step, :, :size].T
+            before, held = seen[:size], back * gates[size:]
+            to_proposal = (back - held) * _squash_slope(proposal)
+            slope.proposal += to_proposal @ seen[size:].T
+            from_proposal = net.proposal.T @ to_proposal
+            to_gates = 0.5 * _squash_slope(2 * gates - 1)
+            to_gates[:size] *= from_proposal[-size:] * before
+            to_gates[size:] *= back * (before - proposal)
+            slope.gates += to_gates @ seen[:-size].T
+            from_gates = net.gates.T @ to_gates
+            to_vectors[step] = (from_gates[size:-1] + from_proposal[: self.embedding]).T
+            back = (held + from_gates[:size] + from_proposal[-size:] * gates[:size]) * kept
         cells = inputs[..., None].astype(np.intp) * self.embedding + np.arange(self.embedding)
         np.add.at(slope.embedding.reshape(-1), cells.ravel(), to_vectors.ravel())
         return -scores.sum(), gradient, state
@@ -111,32 +120,46 @@ class Gru:
         """
         net, lengths = self._parts(weights), np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
-        starts, totals = offsets[order], np.zeros(len(order))
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        state, window, waiting = np.zeros((self.hidden, len(order)), weights.dtype), [], 0
-        for step, lanes in enumerate(running.tolist()):
-            places = starts[:lanes] + step
-            state, _ = self._cell(net, symbols[places - 1], state[:, :lanes])
-            window.append((state.T, symbols[places], order[:lanes]))
-            waiting += lanes
-            if waiting >= _SCORING_WINDOW or step == len(running) - 1:
-                states, targets, owners = map(np.concatenate, zip(*window))
-                scores, _ = self._output(net, np.ascontiguousarray(states), targets)
-                totals += np.bincount(owners, scores, len(totals))
-                window, waiting = [], 0
+        totals = np.zeros(len(order))
+        for low in range(0, len(order), _SCORING_LANES):
+            docs = order[low : low + _SCORING_LANES]
+            totals[docs] = self._score_lanes(net, symbols, offsets[docs], lengths[docs])
+        return totals
+
+    def _score_lanes(
+        self, net: SimpleNamespace, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        running = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        state, totals = np.zeros((self.hidden, len(starts)), net.gates.dtype), np.zeros(len(starts))
+        _, cuts = np.unique(np.cumsum(running) // _SCORING_WINDOW, return_index=True)
+        for steps in np.split(np.arange(len(running)), cuts[1:]):
+            bounds = offsets_of(running[steps])
+            lanes = np.arange(bounds[-1]) - np.repeat(bounds[:-1], running[steps])
+            places = starts[lanes] + np.repeat(steps, running[steps])
+            inputs = symbols[places - 1]
+            states = np.ones((len(places), self.hidden + 1), state.dtype)
+            for low, high in pairwise(bounds.tolist()):
+                state, _ = self._cell(net, inputs[low:high], state[:, : high - low])
+                states[low:high, :-1] = state.T
+            totals += np.bincount(lanes, self._output(net, states, symbols[places])[0], len(totals))
         return totals
 
     def _cell(
         self, net: SimpleNamespace, symbols: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, tuple]:
-        """The next state, and the values that backpropagation needs."""
-        size, vectors = self.hidden, net.embedding.take(symbols, axis=0)
-        drive, echo = net.input @ vectors.T + net.gate_bias, net.recurrent @ state
-        with np.errstate(over="ignore"):
-            gates = 1 / (1 + np.exp(-drive[: 2 * size] - echo[: 2 * size]))
-        proposal = np.tanh(drive[2 * size :] + gates[:size] * echo[2 * size :])
-        inside = vectors, gates, echo[2 * size :], proposal
-        return proposal + gates[size:] * (state - proposal), inside
+        """The next state, and the values that backpropagation needs.
+
+        ``seen`` stacks the state, the input, a 1 for the biases and the state after the reset gate.
+        The gates read all but the last of these, and the proposal all but the first.
+        """
+        size = self.hidden
+        seen = np.empty((2 * size + self.embedding + 1, len(symbols)), state.dtype)
+        seen[:size], seen[-size - 1] = state, 1
+        seen[size : -size - 1] = net.embedding.take(symbols, axis=0).T
+        gates = 0.5 + 0.5 * _squashed(net.gates @ seen[:-size])
+        np.multiply(gates[:size], seen[:size], out=seen[-size:])
+        proposal = _squashed(net.proposal @ seen[size:])
+        return proposal + gates[size:] * (seen[:size] - proposal), (seen, gates, proposal)
 
     def _output(
         self,
@@ -144,51 +167,65 @@ class Gru:
         states: np.ndarray,
         targets: np.ndarray,
         slope: SimpleNamespace | None = None,
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability. Given ``slope``, add to it and return the states' too."""
-        vocabulary, classes = self.class_starts[-1], len(self.class_starts) - 1
-        of_target = np.repeat(np.arange(classes, dtype=np.int16), np.diff(self.class_starts))[targets]
-        by_class = np.argsort(of_target, kind="stable")
-        members = np.split(by_class, np.cumsum(np.bincount(of_target, minlength=classes)))
-        choices = [(slice(vocabulary, None), slice(None), of_target)] + [
-            (slice(low, high), at, targets[at] - low)
-            for (low, high), at in zip(pairwise(self.class_starts), members)
-            if high - low > 1 and len(at)
-        ]
-
-        scores, to_states = np.zeros(len(targets)), np.zeros_like(states)
-        for rivals, at, chosen in choices:
-            seen, picks = states[at], (chosen, np.arange(len(chosen)))
-            logits = net.output[rivals] @ seen.T
-            logits += net.output_bias[rivals]
-            logits -= logits.max(axis=0)
-            picked = logits[picks]
-            chances = np.exp(logits, out=logits)
-            total = chances.sum(axis=0)
+        scores = np.zeros(len(targets))
+        # In the order of their targets, the states of each class lie together.
+        order = np.argsort(targets, kind="stable")
+        states, targets = states.take(order, axis=0), targets[order]
+        bounds, vocabulary = np.searchsorted(targets, self.class_starts), self.class_starts[-1]
+        classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+        def choose(rivals: slice, at: slice, chosen: np.ndarray) -> np.ndarray | None:
+            seen, picks = states[at], chosen * len(chosen) + np.arange(len(chosen))
+            chances = net.output[rivals] @ seen.T
+            picked = chances.take(picks)
+            total = np.exp(chances, out=chances).sum(axis=0)
             scores[at] += picked - np.log(total)
-            if slope:
-                chances *= 1 / total
-                chances[picks] -= 1
-                slope.output[rivals] += chances @ seen
-                slope.output_bias[rivals] += chances.sum(axis=1, keepdims=True)
-                to_states[at] += chances.T @ net.output[rivals]
-        return scores, to_states
+            if not slope:
+                return None
+            chances *= 1 / total
+            chances.reshape(-1)[picks] -= 1
+            slope.output[rivals] += chances @ seen
+            return chances.T @ net.output[rivals]
+
+        back = choose(slice(vocabulary, None), slice(None), classes)
+        for (low, high), (first, end) in zip(pairwise(self.class_starts), pairwise(bounds)):
+            if high - low > 1 and first < end:
+                within = choose(slice(low, high), slice(first, end), targets[first:end] - low)
+                if slope:
+                    back[first:end] += within
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return scores[places], slope and back.take(places, axis=0)
 
     def _shapes(self) -> dict[str, tuple[int, int]]:
-        """Gate rows are reset, update, proposal. Output rows are the symbols, then the classes."""
-        symbols = int(self.class_starts[-1])
-        outputs = symbols + len(self.class_starts) - 1
+        """Gate rows are reset, then update. Output rows are the symbols, then the classes."""
+        symbols, read = int(self.class_starts[-1]), self.hidden + self.embedding + 1
         return {
             "embedding": (symbols, self.embedding),
-            "input": (3 * self.hidden, self.embedding),
-            "recurrent": (3 * self.hidden, self.hidden),
-            "gate_bias": (3 * self.hidden, 1),
-            "output": (outputs, self.hidden),
-            "output_bias": (outputs, 1),
+            "gates": (2 * self.hidden, read),
+            "proposal": (self.hidden, read),
+            "output": (symbols + len(self.class_starts) - 1, self.hidden + 1),
         }
 
     def _parts(self, weights: np.ndarray) -> SimpleNamespace:
         """Named views into the flat vector."""
         shapes = self._shapes()
         pieces = np.split(weights, offsets_of([prod(shape) for shape in shapes.values()])[1:-1])
-        return SimpleNamespace(**{name: at.reshape(shapes[name]) for name, at in zip(shapes, pieces)})
+        return SimpleNamespace(
+            **{name: at.reshape(shapes[name]) for name, at in zip(shapes, pieces)}
+        )
+
+
+def _squashed(sums: np.ndarray) -> np.ndarray:
+    """x / sqrt(1 + x^2), in place: shaped like tanh, without an exponential."""
+    scale = sums * sums
+    scale += 1
+    sums /= np.sqrt(scale, out=scale)
+    return sums
+
+
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    room = np.abs(1 - squashed * squashed)
+    return room * np.sqrt(room)

@@ -24,7 +24,8 @@ from loanloom.llm.gru import END, Gru
 from loanloom.session import materialize
 
 _RARE, _FIRST_WORD = END + 1, END + 2
-_LONGEST_TABLED_WORD = 64
+# A long word takes several places in the table that goes to the tasks, which bounds its bytes.
+_BYTES_PER_PLACE, _LONGEST_TABLED_WORD = 64, 1 << 16
 # Words are split off in small slices, but the network needs many documents to fill its lanes.
 _SPLIT_BYTES, _NETWORK_BYTES = 1 << 22, 1 << 25
 # Each round trains on its own share of the documents, at its own rate. The first is short: it
@@ -49,10 +50,12 @@ class _Lexicon:
             missing.append(words.filter(places.is_null()))
             found = places.fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
             entries.append(np.insert(found, ends, END))
+        pa.default_memory_pool().release_unused()
         return np.concatenate(entries), pa.concat_arrays(missing)
 
     def as_symbols(self, entries: np.ndarray) -> np.ndarray:
-        return np.where(entries < self.symbols, entries, _RARE)
+        symbols = np.where(entries < self.symbols, entries, _RARE)
+        return symbols.astype(np.min_scalar_type(self.symbols))
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,8 @@ def fit_language_model(
     partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
     of_ends = F.sum(F.when(F.col("word").isNull(), F.col("count")))
-    tokens, distinct, ends = (n or 0 for n in counts.agg(F.sum("count"), F.count("*"), of_ends).first())
+    totals = counts.agg(F.sum("count"), F.count("*"), of_ends).first()
+    tokens, distinct, ends = (total or 0 for total in totals)
 
     table = _most_frequent(counts, tabled_words)
     symbols = _FIRST_WORD + min(vocabulary, len(table))
@@ -164,7 +168,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = pieces.flatten()
     empty = pc.binary_length(words).to_numpy() == 0
     ends = np.cumsum(pieces.value_lengths().to_numpy())
-    return words.filter(~empty), ends - np.searchsorted(np.flatnonzero(empty), ends)
+    kept = words.filter(~empty) if empty.any() else words
+    return kept, ends - np.searchsorted(np.flatnonzero(empty), ends)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +182,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` short words: all from the lowest count on at which they still fit."""
+    """All words from the lowest count on at which they still fit into ``most`` places."""
     short = counts.where(F.octet_length("word") <= _LONGEST_TABLED_WORD)
-    ties = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most)
-    fitting = np.searchsorted(np.cumsum([words for _, words in ties]), most, "right")
+    places = F.sum(F.ceil(F.octet_length("word") / _BYTES_PER_PLACE))
+    ties = short.groupBy("count").agg(places).orderBy(F.desc("count")).take(most)
+    fitting = np.searchsorted(np.cumsum([taken for _, taken in ties]), most, "right")
     table = short.where(F.col("count") >= ties[fitting - 1][0] if fitting else F.lit(False))
     return table.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
@@ -193,7 +199,7 @@ def _trained_and_averaged(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, tokens = start.copy(), 0
         for batch in batches:
-            symbols, _ = lexicon.look_up(batch["text"])
+            symbols = lexicon.as_symbols(lexicon.look_up(batch["text"])[0])
             network.train(weights, symbols, rate)
             tokens += len(symbols)
         if tokens:

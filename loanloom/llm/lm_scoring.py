@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import as_lists, offsets_of, slices, with_computed
-from loanloom.llm.columns import lot, text_or_empty
+from loanloom.llm.batches import as_lists, decodable_text, offsets_of, slices, with_computed
+from loanloom.llm.columns import lot
 from loanloom.llm.gru import END, Gru
 from loanloom.session import materialize
 
@@ -85,7 +85,7 @@ def fit_language_model(
     the ``vocabulary`` most frequent ones, and at most ``tabled_words`` are sent to the tasks.
     Counts are exact. The weights also depend on how the rows are partitioned.
     """
-    texts = docs.select(text_or_empty().alias("text"))
+    texts = docs.select(decodable_text().alias("text"))
     partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
     of_ends = F.sum(F.when(F.col("word").isNull(), F.col("count")))

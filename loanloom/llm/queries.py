@@ -1,10 +1,12 @@
-"""Each corpus operator applied to a folder of tables, as a report with one row per document."""
+"""Each corpus operator applied to a folder of tables, as a report on its documents or vectors."""
+
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.bpe import WordBpe, tokenizer_file, with_round_trip
-from loanloom.llm.columns import text_or_empty
+from loanloom.llm.columns import salted_lookup, text_or_empty
 from loanloom.llm.decontamination import with_benchmark_matches
 from loanloom.llm.language_id import fit_language_identifier, with_language
 from loanloom.llm.lm_scoring import fit_language_model, score_documents
@@ -13,6 +15,9 @@ from loanloom.llm.sharding import assign_shards
 from loanloom.llm.simhash import near_duplicate_groups
 from loanloom.llm.token_counts import SpanTokenizer, sentences, with_token_counts
 from loanloom.llm.toxicity import fit_toxicity_model, labelled_documents, with_toxicity
+from loanloom.llm.vector_codes import fit_codebooks, with_codes
+from loanloom.llm.whitening import fit_whitening, with_whitened
+from loanloom.session import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -146,6 +151,40 @@ def sentence_token_counts(
     )
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, beside the summed error of its label."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    digest = sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    # Inside a struct, null labels are equal to each other.
+    coded = with_codes(vectors, books).withColumn("label", F.struct("label"))
+    coded = materialize(coded.select("vec_id", "label", "code", "code_error"))
+    per_label = coded.groupBy("label").agg(F.try_sum("code_error").alias("label_error"))
+    return salted_lookup(coded, per_label, "label", "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        F.col("code_error").alias("error"),
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's first four whitened coordinates, one row per component."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=4, scale=256)
+    coordinates = F.posexplode("whitened").alias("index", "whitened")
+    return with_whitened(vectors, model).select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.mean.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A fixed split by id that any other tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -13,9 +13,14 @@ _CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r\n?|\n|\z)"
 
 
-def csv_records(content: Column) -> Column:
-    """A file's records as text, without their line ends. A final line end starts no record."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit(_RECORD), 1)
+def without_mark(content: Column) -> Column:
+    """A file's text without the byte-order mark that it may begin with."""
+    return F.regexp_replace(content, r"\A\uFEFF", "")
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a text, without their line ends. A final line end starts no record."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
 def csv_cells(record: Column) -> Column:

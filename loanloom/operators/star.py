@@ -4,7 +4,6 @@ Adaptive execution finds hot keys by compressed size, and repeated rows compress
 nothing. So hot keys are found here by counting rows, and only they are salted.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
@@ -12,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.session import shuffle_partitions
+from loanloom.session import bytes_setting, shuffle_partitions
 
 # A key is hot from about this many rows on, as estimated from this share of them.
 _HOT_ROWS = 50_000
@@ -76,14 +75,12 @@ def _salt(key: str) -> str:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its threshold; not if there is no estimate."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting.lower()).groups()
     try:
         # PySpark has no public call for the estimate, and a remote session has no plan to ask.
         estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except AttributeError:
         return False
-    return estimate <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return estimate <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict[str | None, int]]:

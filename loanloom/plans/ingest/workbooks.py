@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_text import csv_cells, csv_records
 from loanloom.functions.dates import local_time
 from loanloom.operators.ordering import sum_before, with_running
-from loanloom.sources.delimited import WHOLE_FILE_OPTIONS
+from loanloom.sources.csv_files import read_csv_files, spread_file_rows
 from loanloom.sources.schemas import SOURCE_SCHEMAS
 from loanloom.sources.store import Store, TableSpec
 from loanloom.sources.tables import Source, open_tables
@@ -24,6 +23,9 @@ WORKBOOK_READS = TableSpec(
     "workbook_reads", f"read string, {SOURCE_SCHEMAS['sheet_rows']}", partition_by="read"
 )
 
+_PUBLISHED_TAB = r"/branch=([^/]+)/[^/]+\z"
+_NAMED_TAB = r"(?i)/([^/]+)\.csv(/[^/]+)?\z"
+
 
 def csv_tabs(files: DataFrame) -> DataFrame:
     """The files whose ``name`` ends in .csv, in any case, with the rest of the name as ``tab``."""
@@ -31,50 +33,37 @@ def csv_tabs(files: DataFrame) -> DataFrame:
     return named.withColumn("tab", F.left("name", F.length("name") - len(".csv"))).drop("name")
 
 
-def file_rows(files: DataFrame) -> DataFrame:
-    """One row per record of each file's ``content``, with ``row_no`` from 1 and ``cells``."""
-    others = [name for name in files.columns if name != "content"]
-    records = F.posexplode(csv_records(F.col("content"))).alias("index", "record")
-    return files.select(*others, records).select(
-        *others,
-        (F.col("index") + 1).cast("bigint").alias("row_no"),
-        csv_cells(F.col("record")).alias("cells"),
-    )
-
-
 def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Store every line and cell of the CSV files in ``workbook_files``, and return them."""
-    rows = file_rows(csv_tabs(open_tables(spark, source)["workbook_files"]))
+    rows = spread_file_rows(csv_tabs(open_tables(spark, source)["workbook_files"]))
     table = Store(spark, out).table(WORKBOOK_ROWS)
     log.info("stored %d workbook rows", table.replace(rows))
     return table.read()
 
 
+def tab_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The rows of every ``file`` that is a ``tab`` or a part of one, numbered within the file."""
+    branch, named = (F.regexp_extract("path", form, 1) for form in (_PUBLISHED_TAB, _NAMED_TAB))
+    return read_csv_files(spark, folders, f"{_PUBLISHED_TAB}|{_NAMED_TAB}").select(
+        F.when(branch != "", branch).otherwise(named).alias("tab"),
+        (branch != "").alias("published"),
+        F.col("path").alias("file"),
+        "row_no",
+        "cells",
+    )
+
+
 def read_workbook(
     spark: SparkSession, folders: Sequence[str], book: str, read_at: datetime
 ) -> DataFrame:
     """The files in the folders as one read of a book, in the layout of ``sheet_rows``.
 
     A tab is a file ``<tab>.csv``, or a folder of that name whose files follow each other in name
-    order, or a published folder ``branch=<tab>`` whose files each begin with the header. A file is
-    read by one task, so a large tab should come as a folder.
+    order, or a published folder ``branch=<tab>`` whose files each begin with the header.
     """
-    reader = spark.read.options(recursiveFileLookup="true", **WHOLE_FILE_OPTIONS)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    branch = F.regexp_extract(path, r"/branch=([^/]+)/[^/]+\z", 1)
-    named = F.regexp_extract(path, r"(?i)/([^/]+)\.csv(/[^/]+)?\z", 1)
-    files = reader.format("text").load(list(map(str, folders))).select(
-        F.when(branch != "", branch).otherwise(named).alias("tab"),
-        (branch != "").alias("published"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("value").alias("content"),
-    )
-
     is_header = F.col("published") & (F.col("row_no") == 1)
     earlier = {"rows": sum_before((~is_header).cast("int")), "lines": sum_before(F.lit(1))}
-    counted = with_running(
-        file_rows(files.where("tab != ''")), ["tab"], ["file", "row_no"], earlier
-    )
+    counted = with_running(tab_files(spark, folders), ["tab"], ["file", "row_no"], earlier)
     below_header = (F.col("lines") > F.col("rows")).cast("int")
     return counted.where(~is_header | (F.col("lines") == 0)).select(
         F.lit(book).alias("book"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -61,6 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting that is a size, such as '10m', in bytes."""
+    size = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", spark.conf.get(name).lower())
+    return int(size[1]) * 1024 ** ["", *"kmgtp"].index(size[2])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)

@@ -18,10 +18,11 @@ _READING = _QUOTING | {"nullValue": chr(0xFFFF)}
 READ_OPTIONS = _READING | _LINE_FEEDS | {"multiLine": "true"}
 # For extracts of any size with one record per line, under a header that must name the columns.
 EXTRACT_OPTIONS = _READING | {"header": "true", "enforceSchema": "false"}
-# For the text source: a row per file. People edit these files, so the checksums that Spark keeps
-# beside local files are not consulted.
-WHOLE_FILE_OPTIONS = {
-    "wholetext": "true",
+# Whatever the session says, an input that cannot be read stops the job.
+NO_SKIPPED_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# For the text source. People edit these files, so the checksums that Spark keeps beside local files
+# are not consulted.
+EDITED_FILE_OPTIONS = NO_SKIPPED_FILES | {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }

@@ -1,5 +1,7 @@
 """Handing the cleared goal and projection sheets back to their typists as CSV files."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,40 +9,26 @@ from loanloom.functions.cells import cell, overwritten, without_trailing_blanks
 from loanloom.functions.csv_text import csv_line
 from loanloom.operators.grids import first_row_no
 from loanloom.operators.joins import attach
-from loanloom.plans.ingest.workbooks import csv_tabs, file_rows
+from loanloom.plans.ingest.workbooks import csv_tabs
 from loanloom.plans.sheets.books import MANAGERS, MONTHLY_GOALS
 from loanloom.plans.sheets.resets import INPUT_CELLS, PROJECTIONS, ends_branch_rows, new_goal_cells
-from loanloom.session import concurrently
+from loanloom.session import materialize_and_measure
 from loanloom.settings import DEFAULTS, Settings
-from loanloom.sources.delimited import WHOLE_FILE_OPTIONS
-from loanloom.sources.store import Store, Table, TableSpec
+from loanloom.sources.csv_files import file_rows, read_csv_files
+from loanloom.sources.files import Folder
+from loanloom.sources.named_files import file_name, write_named_files
+from loanloom.sources.store import Store, TableSpec
 from loanloom.sources.tables import Source, open_tables
 
-_FILE = {"folder": "string", "tab": "string", "file_id": "bigint"}
-_FILE_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in _FILE.items())
-
-
-class SheetFiles(Table):
-    """A table stored as one file of CSV text per sheet, in ``folder=…/tab=…/file_id=…``."""
-
-    def __init__(self, store: Store, name: str):
-        spec = TableSpec(name, f"{_FILE_SCHEMA}, content string")
-        super().__init__(store.spark, f"{store.path}/{name}", spec)
-
-    def publish(self, rows: DataFrame, **notes: object) -> None:
-        """Replace all files. Each sheet came as one value, so its lines fit into one again."""
-        lines = F.sort_array(
-            F.collect_list(F.struct("row_no", csv_line(F.col("cells")).alias("text")))
-        )
-        content = F.array_join(lines["text"], "\n").alias("content")
-        self.replace(rows.groupBy(*_FILE).agg(content), **notes)
+log = logging.getLogger(__name__)
 
-    def _save(self, rows: DataFrame, version: str) -> dict[str, list[str]]:
-        rows.write.partitionBy(*_FILE).text(f"{self._files.path}/{version}")
-        return {"": [version] if self._files.subfolders(version) else []}
-
-    def _scan(self, paths: list[str], schema: str) -> DataFrame:
-        return self.spark.read.options(**WHOLE_FILE_OPTIONS).load(paths, "text", schema)
+EXPORT_FOLDER = "cleared_sheets"
+# Which files have been handed out for which month or day, and where.
+CLEARED_FILES = TableSpec(
+    "cleared_files",
+    "cleared_for string, file_id bigint, folder string, tab string, path string",
+    partition_by="cleared_for",
+)
 
 
 def cleared_sheets_export(
@@ -48,24 +36,45 @@ def cleared_sheets_export(
 ) -> DataFrame:
     """Write the goal sheets rolled to this month and the projections reset, and read them back.
 
-    Every other cell and line stays as it was. Goals are rolled once a month and projections reset
-    once a day, so a second run leaves alone what has been typed into the files since.
+    Each input, an empty one too, becomes ``cleared_sheets/<month or day>/<workbook>/<file
+    id>/<tab>.csv``, and ``ingest_workbook`` reads such a workbook's folder as it is. Every other
+    cell and line stays. A file is cleared once for its month or day: a later run adds those that
+    have arrived since, and leaves alone what has been typed into the others.
     """
-    store, today = Store(spark, out), settings.as_of.isoformat()
-    goals, projections = SheetFiles(store, "goal_files"), SheetFiles(store, "projection_files")
-    rows = file_rows(csv_tabs(open_tables(spark, source)["workbook_files"]))
-
-    def roll() -> None:
-        if goals.notes.get("period", "") < settings.period:
-            goals.publish(_rolled(rows, settings.period), period=settings.period)
+    store, stamps = Store(spark, out), [settings.period, settings.as_of.isoformat()]
+    handed_out, exports = store.table(CLEARED_FILES), Folder(spark, f"{store.path}/{EXPORT_FOLDER}")
+    files = csv_tabs(open_tables(spark, source)["workbook_files"])
+    files = files.where(F.col("tab").isin(PROJECTIONS, MONTHLY_GOALS.name, MANAGERS.name))
+
+    stamp = F.when(F.col("tab") == PROJECTIONS, stamps[1]).otherwise(stamps[0])
+    name = F.concat("tab", F.lit(".csv"))
+    path = F.concat_ws("/", stamp, file_name(F.col("folder")), "file_id", name)
+    due = files.drop("content").join(handed_out.read(stamps), "file_id", "left_anti")
+    due = due.withColumns({"cleared_for": stamp, "path": path})
+    due, (count,) = materialize_and_measure(due, F.count("*"))
+    if count:
+        written = write_named_files(_cleared_lines(files, due, settings.period), exports.path)
+        handed_out.append(due)
+        log.info("cleared %d sheets", written)
+
+    folders = [f"{exports.path}/{name}" for name in stamps if exports.exists(name)]
+    parts = F.split("path", "/")
+    return read_csv_files(spark, folders, r"/[0-9-]+/[^/]+\.csv\z").select(
+        F.element_at(parts, -2).try_cast("bigint").alias("file_id"),
+        F.substring_index(F.element_at(parts, -1), ".csv", 1).alias("tab"),
+        "row_no",
+        without_trailing_blanks().alias("cells"),
+    )
 
-    def reset() -> None:
-        if projections.notes.get("reset_on", "") < today:
-            projections.publish(_reset(rows), reset_on=today)
 
-    concurrently(spark, roll, reset)
-    written = file_rows(goals.read().unionByName(projections.read()))
-    return written.select("file_id", "tab", "row_no", without_trailing_blanks().alias("cells"))
+def _cleared_lines(files: DataFrame, due: DataFrame, period: str) -> DataFrame:
+    """The lines of the due files. Managers follow their workbook's goals, which may not be due."""
+    rows = file_rows(files.join(due.select("folder").distinct(), "folder", "left_semi"))
+    cleared = _rolled(rows, period).unionByName(_reset(rows))
+    lines = cleared.join(due.select("file_id", "path"), "file_id").select(
+        "path", F.col("row_no").alias("line_no"), csv_line(F.col("cells")).alias("line")
+    )
+    return lines.unionByName(due.select("path"), allowMissingColumns=True)
 
 
 def _reset(rows: DataFrame) -> DataFrame:

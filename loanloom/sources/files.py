@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self) -> tuple[str, str, str]:
+        """The scheme, the host or bucket, and the absolute path."""
+        uri = self._system.makeQualified(self._at("")).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 

@@ -7,13 +7,16 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from loanloom import Settings, jobs
 from loanloom.plans.collections.cycle import run_collections
 from loanloom.plans.ingest.workbooks import WORKBOOK_READS
-from loanloom.sources import branch_sheets
+from loanloom.plans.sheets.exports import CLEARED_FILES
+from loanloom.sources import branch_sheets, csv_files
+from loanloom.sources.named_files import write_named_files
 from loanloom.sources.store import Store
-from tests.comparing import values
+from tests.comparing import files_under, values
 from tests.test_ingest import write
 
 
@@ -55,6 +58,86 @@ def test_a_workbook_keeps_every_cell_and_line_and_gets_tabs_from_names(spark, tm
     assert Store(spark, out).table(WORKBOOK_READS).read().count() == 6
 
 
+def noisy_files(count: int) -> list[str]:
+    """Quotes that span many lines or never close, stray marks, and every kind of line end."""
+    draw, marks = random.Random(2), ['"', '""', ',"', '",', "\r", "\r\n", "\uFEFF", *"aé,\n\n\n"]
+    ends = ["", "\n", ',"open', ',"open\n']
+    return [
+        "\uFEFF" * (n % 3 == 0) + "x" + "".join(draw.choices(marks, k=900)) + ends[n % 4]
+        for n in range(count)
+    ] + ['a,"' + "one cell\n" * 200 + '",b\nc']
+
+
+def test_a_large_file_is_read_by_many_tasks_to_the_same_rows(
+    spark, tmp_path, configure, many_partitions, monkeypatch
+):
+    contents = {f"{n}.csv": text for n, text in enumerate([*noisy_files(24), "small,file"])}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_files, "_BLOCK_LINES", 3)
+
+    rows = csv_files.read_csv_files(spark, [tmp_path])
+    found = values(rows.selectExpr("*", "spark_partition_id()"))
+    assert [row[:3] for row in found] == sorted(
+        (f"file:{tmp_path}/{name}", row_no, cells)
+        for name, text in contents.items()
+        for row_no, cells in enumerate(records(text), 1)
+    )
+    assert len({row[3] for row in found if row[0].endswith("/0.csv")}) > 4
+
+
+def test_a_long_content_is_parsed_in_blocks_to_the_same_rows(spark, bank, monkeypatch):
+    monkeypatch.setattr(csv_files, "_MOST_BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(csv_files, "_BLOCK_CHARS", 7)
+    contents = dict(enumerate([*noisy_files(24), "small,file", None]))
+    files = (dict(file_id=n, folder="f", name="t.csv", content=c) for n, c in contents.items())
+    rows = jobs.workbook_ingest(spark, bank.add("workbook_files", *files))
+    assert values(rows, "file_id", "row_no", "cells") == [
+        (n, *row) for n, text in contents.items() for row in enumerate(records(text), 1)
+    ]
+
+
+def test_named_files_appear_whole_and_are_never_replaced(spark, tmp_path):
+    def written(*lines: tuple) -> int:
+        rows = spark.createDataFrame(lines, "path string, line_no int, line string")
+        return write_named_files(rows.coalesce(1), str(tmp_path / "50% más"))
+
+    assert written(("a/b.csv", 2, "é"), ("a/b.csv", 1, ""), ("empty.csv", None, None)) == 2
+    assert written(("a/b.csv", 1, "again"), ("c.gz", 1, "plain")) == 1
+    texts = {path.name: path.read_text() for path in files_under(tmp_path / "50% más")}
+    assert texts == {"b.csv": "\né\n", "empty.csv": "", "c.gz": "plain\n"}
+    with pytest.raises(Exception, match="names no file below"):
+        written(("../outside", 1, "x"))
+
+
+def test_every_input_is_exported_on_the_day_it_comes_and_ingests_again(
+    spark, bank, out, stop_before_commit
+):
+    def add(file_id: int, folder: str, tab: str, content: str | None) -> None:
+        bank.add("workbook_files", dict(file_id=file_id, folder=folder, name=tab, content=content))
+
+    add(1, "Sur", "monthly_goals.CSV", "202610,01,Sur,5\n")
+    add(2, "../_x.csv", "projections.csv", None)
+    add(3, "é" * 300, "managers.csv", "")
+    with stop_before_commit(CLEARED_FILES.name), pytest.raises(OSError):
+        jobs.cleared_sheets_export(spark, bank, out)
+    workbook = Path(out) / "cleared_sheets/202611/Sur"
+    (workbook / "1/monthly_goals.csv").write_text("202611,01,Sur,typed\n")
+    jobs.cleared_sheets_export(spark, bank, out)
+
+    add(4, "Sur", "managers.csv", "202610,01,,Eva\n202610,02")
+    assert jobs.cleared_sheets_export(spark, bank, out).count() == 3
+    assert sorted(path.name for path in files_under(f"{out}/cleared_sheets")) == [
+        "managers.csv", "managers.csv", "monthly_goals.csv", "projections.csv",
+    ]
+    read = jobs.ingest_workbook(spark, workbook, book="goals", read_at=datetime(2026, 11, 17))
+    assert values(read, "tab", "row_no", "cells") == [
+        ("managers", 1, ["202611", "01", "", "Eva"]), ("managers", 2, ["202610", "02"]),
+        ("monthly_goals", 1, ["202611", "01", "Sur", "typed"]),
+    ]
+
+
 def test_sheets_are_cleared_once_and_keep_everything_else(spark, bank, out):
     files = [
         ("a/50%", "projections.CSV", ' Sur ,1,2,"x,""y"""\nNorte\n\nEste,3,4\n'),
@@ -84,7 +167,7 @@ def test_sheets_are_cleared_once_and_keep_everything_else(spark, bank, out):
         (4, 1, [" 202611", "01", "Sur", "5"]), (5, 1, ["202610", "01"]), (6, 1, ["202609"]),
     ]
     assert export(17) == expected
-    (projections,) = Path(out).glob("**/tab=projections/*/part-*")
+    (projections,) = Path(out).glob("**/projections.csv")
     projections.write_text("Sur,7,8\n")
     assert export(17) == [(0, 1, ["Sur", "7", "8"]), *expected[4:]]
     assert export(18) == expected

@@ -166,16 +166,19 @@ class Table:
     def _save(self, rows: DataFrame, version: str) -> dict[str, list[str]]:
         """Write a new version's files and return its folders by partition."""
         path = f"{self._files.path}/{version}"
-        if self.spec.partition_by is None:
+        if (names := self._folder_names()) is None:
             rows.write.parquet(path)
             return {"": [version]}
-        named = rows.withColumn(_PART, _folder_name_column(self.spec))
-        named.write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, names).write.partitionBy(_PART).parquet(path)
         return {
             name.removeprefix(f"{_PART}="): [f"{version}/{name}"]
             for name in self._files.subfolders(version)
         }
 
+    def _folder_names(self) -> Column | None:
+        """The partition that each row is filed under, if the table has any."""
+        return _folder_name_column(self.spec) if self.spec.partition_by else None
+
     def _write(self, rows: DataFrame, base: _Commit) -> _Version:
         counter = Observation()
         rows = conform(rows, self.spec.schema, keep_others=self.spec.open_ended)

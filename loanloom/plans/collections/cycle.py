@@ -1,6 +1,7 @@
 """One collections run, from the typed promises to each branch's new sheets."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, time, timedelta
 from functools import partial
 
@@ -28,8 +29,9 @@ from loanloom.plans.collections.polls import (
     poll_times,
 )
 from loanloom.plans.collections.promises import save_promises
-from loanloom.plans.collections.sheets import publish_worklist
-from loanloom.plans.collections.worklist import worklist_rows
+from loanloom.plans.collections.rescue import rescue_promises
+from loanloom.plans.collections.tabs import CollectionTabs
+from loanloom.plans.collections.worklist import ARREARS_WORKLIST, store_worklist, worklist_rows
 from loanloom.plans.loanbook import main_rows
 from loanloom.plans.warning.alerts import ALERT_LIST, early_warning_alerts
 from loanloom.session import concurrently, materialize_and_measure
@@ -66,15 +68,10 @@ def collections_cycle(
 ) -> DataFrame:
     """Bring the alerts up to date, then save promises, log payments and publish the worklists."""
     tables, store = open_tables(spark, source), Store(spark, out)
-    score = partial(early_warning_alerts, settings=settings, model=model, catch_up=True)
-    concurrently(
-        spark,
-        lambda: score(spark, tables, store.path),
-        lambda: save_promises(tables["sheet_rows"], store, run_at or settings.day_end, settings),
-    )
-    return run_collections(
-        spark, tables, store.path, settings=settings, run_at=run_at, trust_empty=trust_empty
-    )
+    scoring = {"settings": settings, "model": model, "catch_up": True}
+    score = partial(early_warning_alerts, spark, tables, store.path, **scoring)
+    options = {"settings": settings, "run_at": run_at, "trust_empty": trust_empty}
+    return run_collections(spark, tables, store.path, score=score, **options)
 
 
 def run_collections(
@@ -85,9 +82,13 @@ def run_collections(
     settings: Settings = DEFAULTS,
     run_at: datetime | None = None,
     trust_empty: bool = False,
+    score: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Save promises, log payments since the last run and publish each branch's sheets.
 
+    Promises come from the reads of the collections book and from what was typed into the published
+    files. ``score`` may bring the alerts up to date meanwhile.
+
     The result has the published rows in section 'worklist' and the payments in 'full' and
     'partial'. A run is stamped ``run_at``, by default the day's last second. Repeating a run,
     finished or not, gives the same result; but a different list makes a new run, even under the
@@ -95,17 +96,21 @@ def run_collections(
     ``trust_empty`` says that everybody may have paid.
     """
     tables, store = open_tables(spark, source), Store(spark, out)
-    run_at = run_at or settings.day_end.replace(microsecond=0)
+    stated_time, run_at = run_at, run_at or settings.day_end.replace(microsecond=0)
     until, past = run_at.replace(microsecond=time.max.microsecond), store.table(PAST_WORKLISTS)
 
-    def fresh_worklist() -> tuple[DataFrame, list]:
-        # The sheets are about to be replaced, so what was typed on them is saved first.
+    def gather_promises() -> None:
         save_promises(tables["sheet_rows"], store, until, settings)
-        rows = _annotated(worklist_rows(tables, settings, *promise_and_alert(store, until)))
-        return materialize_and_measure(rows, F.count("*"), content_mark("note_id", "balance"))
+        rescue_promises(store, settings, stated_time)
 
-    (worklist, (size, mark)), previous = concurrently(
-        spark, fresh_worklist, lambda: _previous_worklist(tables, past, run_at, settings)
+    previous, *_ = concurrently(
+        spark, lambda: _previous_worklist(tables, past, run_at, settings), gather_promises, score
+    )
+    promises, alerts = promise_and_alert(store, until)
+    worklist, (size, mark) = materialize_and_measure(
+        _annotated(worklist_rows(tables, settings, promises, alerts)),
+        F.count("*"),
+        content_mark("note_id", "balance"),
     )
     if not size and not trust_empty:
         log.warning("the worklist is empty; nothing was published")
@@ -116,7 +121,6 @@ def run_collections(
         previous = _previous_worklist(tables, past, run_at, settings)
     balances = worklist.groupBy("note_id").agg(F.max("balance").alias("remaining"))
     found = as_payments(previous.notes.join(balances, "note_id", "left"), local_time(run_at))
-    promises, alerts = promise_and_alert(store, until)
     found = _annotated(found.join(*promises).join(*alerts))
     payments, (count,) = materialize_and_measure(found, F.count("*"))
 
@@ -181,7 +185,10 @@ def _log_and_show(payments: DataFrame, since: datetime, store: Store, settings:
 
 def _publish_worklist(worklist: DataFrame, store: Store, settings: Settings) -> None:
     tagged = worklist.withColumn("member", tagged_member(F.col("member"), F.col("warned")))
-    publish_worklist(tagged, store, settings)
+    CollectionTabs(store, settings).publish_worklist(tagged)
+    # Where reports read the worklist as a table, it must not fall behind the tabs.
+    if store.table(ARREARS_WORKLIST).exists:
+        store_worklist(worklist, store, settings)
 
 
 def _publish_alerts(store: Store, settings: Settings) -> int:

@@ -1,50 +1,71 @@
-"""The branch tabs that collectors work on: publishing them, and reading back what was typed."""
+"""Publishing the branch tabs without losing what was typed into the ones that they replace."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.branches import with_branch_name
-from loanloom.plans.collections.promises import COLLECTIONS, save_promises, stored_promises
-from loanloom.plans.ingest.workbooks import read_workbook
+from loanloom.plans.collections.polls import first_worklist, poll_times
+from loanloom.plans.collections.promises import save_promises, stored_promises
+from loanloom.plans.collections.rescue import RESCUED_PROMISES, confirm_promises, rescue_promises
+from loanloom.plans.collections.tabs import CollectionTabs
 from loanloom.settings import DEFAULTS, Settings
-from loanloom.sources.branch_sheets import BranchSheets
-from loanloom.sources.schemas import no_rows
-from loanloom.sources.store import Store, TableSpec
+from loanloom.sources.store import Store
+from loanloom.sources.tables import Source, open_tables
 
-# The note, the promise and its date stand in the cells from which promises are read back.
-COLLECTION_SHEETS = TableSpec(
-    "collection_sheets",
-    """branch string, line bigint, note_id string, account_id string, member string,
-    product string, officer string, balance decimal(18,2), overdue int, dpd int,
-    instalment decimal(18,2), mobile1 string, mobile2 string, phone1 string, phone2 string,
-    promise string, promise_date string, branch_name string""",
-)
 
+def publish_poll(
+    listed: DataFrame, store: Store, settings: Settings, run_at: datetime | None = None
+) -> CollectionTabs:
+    """Rescue the typed promises, then publish the notes that a poll listed with their promises."""
+    rescue_promises(store, settings, run_at)
+    tabs = CollectionTabs(store, settings)
+    tabs.publish_worklist(listed.join(stored_promises(store), "note_id", "left"))
+    return tabs
 
-def publish_worklist(worklist: DataFrame, store: Store, settings: Settings) -> BranchSheets:
-    """Replace every branch's tab, largest balance first. Columns that the rows lack stay empty."""
-    layout = no_rows(store.spark, COLLECTION_SHEETS.schema)
-    rows = layout.unionByName(with_branch_name(worklist, settings), allowMissingColumns=True)
-    sheets = BranchSheets(store, COLLECTION_SHEETS, settings)
-    sheets.publish(rows.select(layout.columns).drop("line"), [F.desc("balance"), "note_id"])
-    return sheets
 
+def promise_rescue(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Publish the latest poll's tabs, first rescuing the promises typed into the present ones.
+
+    The result has every note that is stored or published, with its tab as ``branch``. ``rescued``
+    tells whether its promise was taken from a tab, and ``conflict`` whether that overwrote one
+    which the typist had not been shown.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out)
+    save_promises(tables["sheet_rows"], store, run_at or settings.day_end, settings)
+    if latest := first_worklist(tables, reversed(poll_times(tables)), settings):
+        publish_poll(latest.notes, store, settings, run_at)
+    else:
+        rescue_promises(store, settings, run_at)
 
-def publish_poll(listed: DataFrame, store: Store, settings: Settings) -> BranchSheets:
-    """Publish the notes that a poll listed, each with its stored promise."""
-    return publish_worklist(listed.join(stored_promises(store), "note_id", "left"), store, settings)
+    taken = store.table(RESCUED_PROMISES).read().withColumnRenamed("read_at", "updated_at")
+    origins = taken.groupBy("note_id", "updated_at").agg(
+        F.lit(True).alias("rescued"), F.max_by("conflict", "publication").alias("conflict")
+    )
+    promises = stored_promises(store).join(origins, ["note_id", "updated_at"], "left")
+    published = CollectionTabs(store, settings).read().select("note_id", "branch").distinct()
+    return (
+        published.join(promises, "note_id", "full")
+        .select("note_id", "branch", "promise", "promise_date", "rescued", "conflict")
+        .fillna({"promise": "", "promise_date": "", "rescued": False, "conflict": False})
+    )
 
 
 def collect_promises(
     spark: SparkSession, out: str, *, read_at: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the promises that stand in the published sheet files, and return all stored promises.
+    """Take the published tabs as one whole read, and return all stored promises.
 
-    Where collectors type into those files, run this before anything publishes them anew.
+    Every promise on them counts as confirmed at ``read_at``, retyped or not. This is optional:
+    whatever replaces the tabs rescues the retyped ones by itself.
     """
     store = Store(spark, out)
-    if tabs := BranchSheets(store, COLLECTION_SHEETS, settings).paths():
-        save_promises(read_workbook(spark, tabs, COLLECTIONS, read_at), store, read_at, settings)
+    confirm_promises(store, settings, read_at)
     return stored_promises(store)

@@ -33,14 +33,19 @@ BRANCH_WORKLISTS = TableSpec(
     balance decimal(18,2), dpd int""",
 )
 
+_SHOWN = (
+    "branch", "note_id", "account_id", "member", "product", "officer", "balance", "overdue", "dpd",
+    "instalment",
+)
+
 
 def worklist_rows(tables: Tables, settings: Settings, *more: Side) -> DataFrame:
     """Today's live rows of credit officers that are in potential arrears, with contact details."""
     overdue = current_snapshot(tables, settings).where(in_potential_arrears(F.lit(settings.as_of)))
     rows = live_rows(overdue, tables, settings, *more).where("credit_officer")
     return with_product(rows, tables["products"]).select(
-        "branch", "note_id", "account_id", "member", "product", "officer_id", "officer",
-        "balance", "overdue", "dpd", "instalment",
+        *_SHOWN,
+        "officer_id",
         *(or_blank(F.trim(name)).alias(name) for name in PHONE_COLUMNS),
         *(name for side in more for name in side.rows.columns if name != side.key),
     )
@@ -50,21 +55,30 @@ def arrears_worklist(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Loans overdue since before this month; ``position`` puts the largest balance first."""
-    rows = worklist_rows(open_tables(spark, source), settings).drop("officer_id")
-    priority = F.struct(-F.col("balance"), "note_id")
-    return with_rank(rows, priority, "position").select("position", *rows.columns)
+    return _by_priority(worklist_rows(open_tables(spark, source), settings))
 
 
 def store_arrears_worklist(
     spark: SparkSession, source: Source, out: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the stored worklist by today's, with branch names, and return it."""
-    table = Store(spark, out).table(ARREARS_WORKLIST)
-    worklist = with_branch_name(arrears_worklist(spark, source, settings=settings), settings)
-    table.replace(worklist, as_of=settings.as_of.isoformat())
+    rows = worklist_rows(open_tables(spark, source), settings)
+    return store_worklist(rows, Store(spark, out), settings)
+
+
+def store_worklist(rows: DataFrame, store: Store, settings: Settings) -> DataFrame:
+    """Replace the stored worklist by some ``worklist_rows``, and return it."""
+    table = store.table(ARREARS_WORKLIST)
+    table.replace(with_branch_name(_by_priority(rows), settings), as_of=settings.as_of.isoformat())
     return table.read()
 
 
+def _by_priority(rows: DataFrame) -> DataFrame:
+    shown = rows.select(*_SHOWN, *PHONE_COLUMNS)
+    priority = F.struct(-F.col("balance"), "note_id")
+    return with_rank(shown, priority, "position").select("position", *shown.columns)
+
+
 def top_debtors_per_officer(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:

@@ -23,7 +23,9 @@ class BranchSheets(Table):
         super().__init__(store.spark, f"{store.path}/{spec.name}", spec)
         self._settings = settings
 
-    def publish(self, rows: DataFrame, order: Sequence[Column | str], line: str = "line") -> int:
+    def publish(
+        self, rows: DataFrame, order: Sequence[Column | str], line: str = "line", **notes: object
+    ) -> int:
         """Replace every known branch's list, numbered along ``order`` in the column ``line``.
 
         Rows of other branches are not published. A large branch is written by many tasks, and
@@ -31,7 +33,7 @@ class BranchSheets(Table):
         """
         known = rows.where(is_known(F.col("branch"), self._settings))
         numbered = sorted_and_numbered(known, "branch", order, line)
-        count = self.replace(numbered.sortWithinPartitions("branch", line))
+        count = self.replace(numbered.sortWithinPartitions("branch", line), **notes)
         self.discard_superseded()
         return count
 

@@ -13,7 +13,7 @@ from loanloom.plans.collections import promises
 from loanloom.plans.collections.cycle import ALERT_SHEETS, PAST_WORKLISTS, run_collections
 from loanloom.plans.collections.feed import PAYMENT_FEEDS
 from loanloom.plans.collections.payment_log import PAYMENT_LOG
-from loanloom.plans.collections.sheets import COLLECTION_SHEETS
+from loanloom.plans.collections.tabs import COLLECTION_SHEETS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.schemas import column_types

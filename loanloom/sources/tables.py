@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.sources.delimited import NO_SKIPPED_FILES
 from loanloom.sources.files import Folder
 from loanloom.sources.schemas import SOURCE_SCHEMAS
 
@@ -19,23 +20,37 @@ class Tables:
     """The source tables by name, as in ``tables["loans"]``.
 
     A table is opened with ``read`` on first use and has its keys trimmed, unless it is given
-    among those that are ``clean`` already.
+    among those that are ``clean`` already. Those named as ``stored`` are plain scans, which hold
+    all rows of their files and nothing else.
     """
 
     def __init__(
-        self, read: Callable[[str], DataFrame], clean: Mapping[str, DataFrame] | None = None
+        self,
+        read: Callable[[str], DataFrame],
+        clean: Mapping[str, DataFrame] | None = None,
+        stored: Collection[str] = (),
     ):
         self._read = read
         self._opened = dict(clean or {})
+        self._stored = frozenset(stored)
+        self._files: dict[str, list[str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = _with_clean_keys(self._read(name))
+            # Jobs that open a table at the same time must end up with the same list of files.
+            self._opened.setdefault(name, _with_clean_keys(self._read(name)))
         return self._opened[name]
 
+    def files(self, name: str) -> list[str]:
+        """The URIs of the files that a stored table was opened with; none for any other table."""
+        if name in self._stored and name not in self._files:
+            self._files[name] = self[name].inputFiles()
+        return self._files.get(name, [])
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones taken from elsewhere."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        stored = self._stored - frames.keys()
+        return Tables(lambda name: frames[name] if name in frames else self[name], stored=stored)
 
 
 Source = str | os.PathLike | Tables
@@ -45,9 +60,12 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a folder that holds a file or subfolder ``<name>.parquet`` for each."""
     if isinstance(source, Tables):
         return source
-    return Tables(
-        lambda name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
-    )
+
+    def read(name: str) -> DataFrame:
+        reader = spark.read.schema(SOURCE_SCHEMAS[name]).options(**NO_SKIPPED_FILES)
+        return reader.parquet(f"{source}/{name}.parquet")
+
+    return Tables(read, stored=SOURCE_SCHEMAS)
 
 
 def stream_table(
@@ -58,11 +76,19 @@ def stream_table(
     if Folder(spark, folder).is_file(entry):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         entry = "{" + entry + "}"
+    files = stream_files(spark, f"{folder}/{entry}", SOURCE_SCHEMAS[name], files_per_batch)
+    return _with_clean_keys(files)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream."""
     # By default a file that arrives with a modification time over a week old is ignored.
-    files = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
+    files = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         files = files.option("maxFilesPerTrigger", files_per_batch)
-    return _with_clean_keys(files.parquet(f"{folder}/{entry}"))
+    return files.parquet(path)
 
 
 def _with_clean_keys(rows: DataFrame) -> DataFrame:

@@ -29,11 +29,6 @@ def save_inputs(spark: SparkSession, inputs: Sequence[Input], folder: str) -> No
     Folder(spark, folder).create_text(_COLUMNS_FILE, text)
 
 
-def load_inputs(spark: SparkSession, folder: str) -> tuple[Input, ...]:
-    """The column list saved in a folder."""
-    return _read_inputs(Folder(spark, folder).read_text)
-
-
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Save a model and its column list into a folder that holds no model yet."""
     kind = next(name for name, model_class in _KINDS.items() if isinstance(model, model_class))

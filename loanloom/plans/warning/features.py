@@ -14,8 +14,12 @@ from loanloom.functions.loans import (
     restructured,
 )
 from loanloom.functions.money import MONEY, or_zero, ratio
-from loanloom.models.files import load_inputs, save_inputs
-from loanloom.models.inputs import encode, learn_inputs
+from loanloom.models.column_table import (
+    COLUMN_TABLE_SCHEMA,
+    as_dense,
+    learn_column_table,
+    with_sparse_inputs,
+)
 from loanloom.operators.keyed import keep_last
 from loanloom.operators.star import Side
 from loanloom.plans.loanbook import current_snapshot, live_rows, with_product
@@ -32,9 +36,9 @@ CATEGORIES = (
 )
 # Worked out from the features above by ``model_view``, for models that want them.
 DERIVED_NUMBERS = ("already_late", "instalment_burden")
+FROM_EVALUATION = {"income", "surplus", "instalment_burden"}
 
 _ZERO_FILLED = ("term", "instalment", "income", "surplus")
-_FROM_EVALUATION = {"income", "surplus", "instalment_burden"}
 _GRANTED = "3"
 
 
@@ -81,7 +85,7 @@ def feature_rows(
 
     A table that supplies none of the ``needed`` features is not read.
     """
-    if _FROM_EVALUATION.intersection(needed):
+    if FROM_EVALUATION.intersection(needed):
         evaluations = Side(granted_applications(tables), "note_id", "left")
         rows = scorable_rows(snapshots, tables, settings, evaluations)
     else:
@@ -125,8 +129,12 @@ def warning_feature_encoding(
     last_month = tables["loan_months"].where(F.col("period") == settings.months_back(1))
     training = feature_rows(last_month, tables, settings, needed=CATEGORIES)
     folder = Store(spark, out).new_folder("warning_columns")
-    save_inputs(spark, learn_inputs(training, NUMBERS, CATEGORIES), folder)
+    learn_column_table(training, NUMBERS, CATEGORIES).write.parquet(folder)
 
     rows = model_view(warning_features(spark, tables, settings=settings))
-    vector = encode(rows, load_inputs(spark, folder)).as_array()
-    return rows.select("note_id", "account_id", vector.alias("features"))
+    encoded, width = with_sparse_inputs(
+        rows.select("note_id", "account_id", *NUMBERS, *CATEGORIES),
+        spark.read.schema(COLUMN_TABLE_SCHEMA).parquet(folder),
+    )
+    vector = as_dense(F.col("inputs"), width)
+    return encoded.select("note_id", "account_id", vector.alias("features"))

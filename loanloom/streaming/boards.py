@@ -1,7 +1,6 @@
 """The disbursement boards, kept up to date from streams of loans and their snapshot rows.
 
-Each batch adds its own sums to the stored ones, so the order of arrival never matters, and a past
-month is not read again unless a late row belongs to it.
+Each batch replaces the grant days that it touches, so a corrected loan lowers its board.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +14,9 @@ from loanloom.plans.board.publishing import deltas
 from loanloom.plans.loanbook import board_figures, board_officers, has_board_product
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, TableSpec
-from loanloom.sources.tables import open_tables
-from loanloom.streaming.placements import run_placement_stream
-from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions, update_periods
+from loanloom.sources.tables import Tables
+from loanloom.streaming.grant_days import run_day_stream
+from loanloom.streaming.runner import UNTIL_IDLE, StreamOptions
 
 DAILY_BOARDS = TableSpec(
     "daily_boards",
@@ -26,9 +25,8 @@ DAILY_BOARDS = TableSpec(
 )
 BOARD_CHANGES = TableSpec(
     "board_changes",
-    """period string, board_date date, branch string, tick timestamp_ntz, new_count bigint,
-    new_amount decimal(28,2), loan_count bigint, loan_amount decimal(28,2), delta_count bigint,
-    delta_amount decimal(28,2)""",
+    """period string, board_date date, branch string, tick timestamp_ntz, loan_count bigint,
+    loan_amount decimal(28,2), delta_count bigint, delta_amount decimal(28,2)""",
     partition_by="period",
 )
 INCLUSIVE_COUNTS = TableSpec(
@@ -46,21 +44,16 @@ def live_board_stream(
     settings: Settings = DEFAULTS,
     options: StreamOptions = UNTIL_IDLE,
 ) -> DataFrame:
-    """Keep every day's board up to date. A loan posted after its grant day never counts."""
-    store = Store(spark, out)
-    boards = store.table(DAILY_BOARDS)
+    """Keep every day's board up to date. What is posted after its grant day never counts."""
     sums = {"loan_count": F.sum("loan_count"), "loan_amount": money_total("loan_amount")}
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
-        return branch_totals(both, sums, settings, by=["period", "board_date"], grand_total=True)
+    def boards(placed: DataFrame, tables: Tables) -> DataFrame:
+        shown = _board_sums(placed, tables, settings)
+        return branch_totals(shown, sums, settings, by=["period", "board_date"], grand_total=True)
 
-    def add_loans(pairs: DataFrame, batch_id: int) -> None:
-        officers = board_officers(open_tables(spark, source)["officers"], settings)
-        update_periods(boards, _daily_sums(pairs, officers), batch_id, merge)
-
-    run_placement_stream(source, _shows(settings), add_loans, store, DAILY_BOARDS.name, options)
-    return boards.read().drop("period")
+    store, today = Store(spark, out), settings.as_of
+    table = run_day_stream(source, _in_time(), boards, store, DAILY_BOARDS, today, options)
+    return table.read().drop("period")
 
 
 def board_changes_stream(
@@ -72,28 +65,19 @@ def board_changes_stream(
     options: StreamOptions = UNTIL_IDLE,
 ) -> DataFrame:
     """Record a branch's running totals of the day at each refresh that changes them."""
-    store = Store(spark, out)
-    changes = store.table(BOARD_CHANGES)
     tick = next_tick(F.col("posted_at"), settings.refresh_seconds).alias("tick")
-    added = {"loan_count": "new_count", "loan_amount": "new_amount"}
     # One row per refresh of one day.
     day_so_far = Window.partitionBy("board_date", "branch").orderBy("tick")
+    totals = [F.sum(F.sum(name)).over(day_so_far).alias(name) for name in board_figures()]
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(new.withColumnsRenamed(added), allowMissingColumns=True)
-            .groupBy("period", "board_date", "branch", "tick")
-            .agg(*(F.sum(name).alias(name) for name in added.values()))
-            .withColumns({total: F.sum(name).over(day_so_far) for total, name in added.items()})
-            .withColumns(deltas(day_so_far))
-        )
-
-    def add_loans(pairs: DataFrame, batch_id: int) -> None:
-        officers = board_officers(open_tables(spark, source)["officers"], settings)
-        update_periods(changes, _daily_sums(pairs, officers, tick), batch_id, merge)
+    def changes(placed: DataFrame, tables: Tables) -> DataFrame:
+        shown = _board_sums(placed, tables, settings, tick)
+        running = shown.groupBy("period", "board_date", "branch", "tick").agg(*totals)
+        return running.withColumns(deltas(day_so_far))
 
-    run_placement_stream(source, _shows(settings), add_loans, store, BOARD_CHANGES.name, options)
-    return changes.read().drop("period", *added.values())
+    store, today = Store(spark, out), settings.as_of
+    table = run_day_stream(source, _in_time(), changes, store, BOARD_CHANGES, today, options)
+    return table.read().drop("period")
 
 
 def inclusive_loans_stream(
@@ -109,26 +93,29 @@ def inclusive_loans_stream(
     Counts are stored per grant day, so a loan that is dated ahead starts to count when ``as_of``
     reaches it.
     """
-    store = Store(spark, out)
-    counts, summed = store.table(INCLUSIVE_COUNTS), F.sum("loan_count")
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new.drop("loan_amount"))
-        return both.groupBy("period", "board_date", "branch").agg(summed.alias("loan_count"))
+    summed = F.sum("loan_count")
 
-    def add_loans(pairs: DataFrame, batch_id: int) -> None:
-        officers = active_officer_branches(open_tables(spark, source)["officers"], settings)
-        update_periods(counts, _daily_sums(pairs, officers), batch_id, merge)
+    def per_day(placed: DataFrame, tables: Tables) -> DataFrame:
+        officers = active_officer_branches(tables["officers"], settings)
+        counted = _daily_sums(placed.where(is_inclusive(settings)), officers)
+        return counted.groupBy("period", "board_date", "branch").agg(summed.alias("loan_count"))
 
-    wanted = is_inclusive(settings)
-    run_placement_stream(source, wanted, add_loans, store, INCLUSIVE_COUNTS.name, options)
+    store, today = Store(spark, out), settings.as_of
+    counts = run_day_stream(source, F.lit(True), per_day, store, INCLUSIVE_COUNTS, today, options)
     so_far = counts.read().where(F.col("board_date") <= settings.as_of)
     monthly = branch_totals(so_far, {"inclusive_count": summed}, settings, by=["period"])
     return monthly.drop("position")
 
 
-def _shows(settings: Settings) -> Column:
-    return has_board_product(settings) & (day_of("posted_at") <= day_of("granted_at"))
+def _in_time() -> Column:
+    return day_of("posted_at") <= day_of("granted_at")
+
+
+def _board_sums(
+    placed: DataFrame, tables: Tables, settings: Settings, *also_by: Column
+) -> DataFrame:
+    officers = board_officers(tables["officers"], settings)
+    return _daily_sums(placed.where(has_board_product(settings)), officers, *also_by)
 
 
 def _daily_sums(pairs: DataFrame, officers: DataFrame, *also_by: Column) -> DataFrame:

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.cells import cell, stored_cell
 from loanloom.functions.dates import day_of, local_time
-from loanloom.functions.text import normal_name
+from loanloom.functions.text import normal_name, or_blank
 from loanloom.operators.spelling import nearest_spelling
+from loanloom.plans.ingest.workbooks import csv_tabs, workbook_ingest
 from loanloom.session import materialize
+from loanloom.sources.csv_files import spread_file_rows
+from loanloom.sources.store import Store, TableSpec
 from loanloom.sources.tables import Source, Tables, open_tables
 
 # The tab that lists a login in cell 0 and one spelling of its name in cell 1.
 DIRECTORY_TAB = "ASESORES"
 
+WORKBOOK_SALES = TableSpec(
+    "workbook_insurance_sales",
+    "folder string, user_id string, insurance_sales bigint, names_used bigint",
+)
+
 
 def insurance_book(tables: Tables) -> DataFrame:
     """The rows of all reads of the insurance workbook."""
@@ -32,18 +40,20 @@ def only_reads(book: DataFrame, times: Sequence[datetime]) -> DataFrame:
     return book.where(F.col("read_at").isin(*map(local_time, times)))
 
 
-def typed_names(book: DataFrame) -> DataFrame:
-    """Per read and normal ``name``: its ``sales``, and the ``user_id`` that they earn, if any.
+def typed_names(
+    book: DataFrame, copy: str = "read_at", order: Sequence[str] = ("row_no",)
+) -> DataFrame:
+    """Per ``copy`` of the book and normal ``name``: its ``sales``, and the ``user_id`` they earn.
 
     The directory's last row for a name decides. Sales and directory meet in one aggregation
     rather than a join, so a name with most of the sales is reduced before the shuffle.
     """
     in_directory = F.col("tab") == DIRECTORY_TAB
     name = normal_name(F.when(in_directory, stored_cell(1)).otherwise(stored_cell(0)))
-    login = F.max_by(cell(0), F.when(in_directory, F.col("row_no")))
+    login = F.max_by(cell(0), F.when(in_directory, F.struct(*order)))
     return (
         book.where(F.col("row_no") > 1)
-        .groupBy("read_at", name.alias("name"))
+        .groupBy(copy, name.alias("name"))
         .agg(F.count_if(~in_directory).alias("sales"), F.nullif(login, F.lit("")).alias("user_id"))
         .where(F.col("name") != "")
     )
@@ -64,6 +74,46 @@ def insurance_sales_by_officer(spark: SparkSession, source: Source) -> DataFrame
     return sales_per_officer(insurance_book(open_tables(spark, source)))
 
 
+def workbook_insurance_sales(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
+    """Ingest the CSV workbooks, and store and return each officer's insurance sales in each one.
+
+    An insurance workbook is a folder with a directory tab, even an empty one. The sales that earn
+    nobody anything are counted under the ``user_id`` ''. A workbook's stored counts are replaced
+    whenever its folder is in the source, and stay when it has left.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out)
+    files, table = csv_tabs(tables["workbook_files"]), store.table(WORKBOOK_SALES)
+    counts = _sales_per_folder(workbook_ingest(spark, tables, store.path))
+    fresh = counts.join(files.where(F.col("tab") == DIRECTORY_TAB), "folder", "left_semi")
+    table.replace(table.read().join(files, "folder", "left_anti").unionByName(fresh))
+    return table.read()
+
+
+def sales_in_workbook(tables: Tables, store: Store, folder: str) -> DataFrame:
+    """One workbook's sales per login, from its files or else from its stored counts.
+
+    Raises LookupError for an unknown workbook, which would otherwise give everybody no sales.
+    """
+    is_named = F.col("folder") == folder
+    files = csv_tabs(tables["workbook_files"]).where(is_named)
+    if not files.where(F.col("tab") == DIRECTORY_TAB).isEmpty():
+        counts = _sales_per_folder(spread_file_rows(files))
+    elif (counts := store.table(WORKBOOK_SALES).read().where(is_named)).isEmpty():
+        raise LookupError(f"there is no insurance workbook {folder!r}")
+    return counts.where(F.col("user_id") != "")
+
+
+def _sales_per_folder(grid: DataFrame) -> DataFrame:
+    return (
+        typed_names(grid, "folder", ["file_id", "row_no"])
+        .where(F.col("sales") > 0)
+        .groupBy("folder", or_blank("user_id").alias("user_id"))
+        .agg(F.sum("sales").alias("insurance_sales"), F.count("*").alias("names_used"))
+    )
+
+
 def unmatched_insurance_names(spark: SparkSession, source: Source) -> DataFrame:
     """The latest read's seller names that earn nobody a sale, with the name probably meant."""
     book = insurance_book(open_tables(spark, source))

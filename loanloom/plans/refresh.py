@@ -13,6 +13,7 @@ from loanloom.plans.collections.cycle import run_collections
 from loanloom.plans.deposits.term_deposits import term_deposits_refresh
 from loanloom.plans.officers.leaderboard import officer_leaderboard
 from loanloom.plans.portfolio.snapshot import load_risk_snapshot
+from loanloom.plans.sheets.branch_names import with_typed_names
 from loanloom.plans.sheets.loads import load_daily_goals, load_managers, load_monthly_goals
 from loanloom.plans.sheets.resets import roll_month
 from loanloom.plans.warning.alerts import early_warning_alerts
@@ -45,6 +46,10 @@ def refresh_all_jobs(
     is enough to run again.
     """
     tables, out = open_tables(spark, source), Store(spark, out).path
+    try:
+        settings = with_typed_names(tables, settings)
+    except Exception:
+        log.exception("the branch names could not be read; the outputs will show codes")
     jobs: dict[str, Callable[..., DataFrame]] = {
         "early_warning_alerts": partial(
             early_warning_alerts, settings=settings, model=model, catch_up=True

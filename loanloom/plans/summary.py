@@ -1,14 +1,12 @@
 """One line per branch that unites the day's results of the other jobs."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.branches import is_known, with_branch_name
-from loanloom.functions.cells import cell
 from loanloom.functions.money import total
 from loanloom.models import Model
 from loanloom.plans.board.disbursements import (
@@ -21,7 +19,7 @@ from loanloom.plans.collections.worklist import ARREARS_WORKLIST, store_arrears_
 from loanloom.plans.deposits.term_deposits import TERM_DEPOSITS, term_deposits_refresh
 from loanloom.plans.officers.leaderboard import LEADERBOARD, officer_leaderboard
 from loanloom.plans.portfolio.snapshot import RISK_SNAPSHOT, risk_snapshot
-from loanloom.plans.sheets.books import MONTHLY_GOALS
+from loanloom.plans.sheets.branch_names import rename_branches, with_typed_names
 from loanloom.plans.sheets.loads import load_managers
 from loanloom.plans.warning.alerts import ALERT_LIST, early_warning_alerts
 from loanloom.session import concurrently
@@ -43,13 +41,8 @@ _SUMMED = (
     "loan_count", "loan_amount", "inclusive_count", "worklist_rows", "worklist_balance",
     "alert_rows", "portfolio_balance", "deposit_principal",
 )
-
-
-def typed_branch_names(sheet_rows: DataFrame, settings: Settings) -> dict[str, str]:
-    """The name that the monthly goals last gave each known branch."""
-    named = MONTHLY_GOALS.data_rows(sheet_rows).where(is_known(cell(1), settings) & (cell(2) != ""))
-    last_name = F.max_by(cell(2), F.struct("read_at", "tab", "row_no"))
-    return dict(named.groupBy(cell(1)).agg(last_name).collect())
+# The outputs that show branch names, with the column of the code.
+_NAMED = {DISBURSEMENT_BOARD: "branch", ARREARS_WORKLIST: "branch", LEADERBOARD: "branch_id"}
 
 
 def branch_daily_summary(
@@ -63,15 +56,17 @@ def branch_daily_summary(
     """Store and return each branch's board, collections, alerts, balances and best officer.
 
     The figures come from what the jobs have stored for the date; a job that has not run yet is run.
-    Branches are named as on the goals sheet, unless ``settings.branch_names`` says otherwise.
+    Branches are named as on the goals sheet, unless ``settings.branch_names`` says otherwise,
+    and so they are in the stored board, worklist and leaderboard, whichever job stored those.
     """
     tables, store = open_tables(spark, source), Store(spark, out)
-    names = typed_branch_names(tables["sheet_rows"], settings) | dict(settings.branch_names)
-    settings, today = replace(settings, branch_names=names), settings.as_of.isoformat()
+    settings, today = with_typed_names(tables, settings), settings.as_of.isoformat()
 
     def output(spec: TableSpec, job: Callable[..., DataFrame], **options: object) -> DataFrame:
         table = store.table(spec)
         if today in table.partitions or table.notes.get("as_of") == today:
+            if spec in _NAMED:
+                rename_branches(table, _NAMED[spec], settings)
             return table.read([today] if spec.partition_by else None)
         return job(spark, tables, store.path, settings=settings, **options)
 

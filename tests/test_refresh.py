@@ -10,7 +10,7 @@ from loanloom.__main__ import main
 from loanloom.plain_sql import plain_sql
 from loanloom.plans.collections.cycle import ALERT_SHEETS, PAST_WORKLISTS
 from loanloom.plans.collections.feed import PAYMENT_FEEDS
-from loanloom.plans.collections.sheets import COLLECTION_SHEETS
+from loanloom.plans.collections.tabs import COLLECTION_SHEETS
 from loanloom.settings import DEFAULTS
 from loanloom.sources.branch_sheets import BranchSheets
 from loanloom.sources.store import Store, TableSpec
@@ -70,6 +70,28 @@ def test_consecutive_days_share_an_output_folder_across_a_month_end(spark, datas
     assert_matches_sql(today, datasets["awkward"], plain_sql()["risk_snapshot"])
 
 
+def test_stored_outputs_show_branch_names_and_the_summary_follows_the_cycle(spark, bank, out):
+    def names_of_first_branch(*tables: tuple[str, str]) -> set:
+        stored = (Store(spark, out).read(name).where(f"{code} = '01'") for name, code in tables)
+        return {tuple(set(values(rows, "branch_name"))) for rows in stored}
+
+    def listed(**options) -> list:
+        summary = jobs.branch_daily_summary(spark, bank, out, **options)
+        return values(summary.where("branch = '01'"), "branch_name", "worklist_rows")
+
+    bank.staffed().lend(dict(note_id="A", overdue=2, dpd=60))
+    bank.add("officer_months", dict(user_id="U"))
+    bank.add("officer_facts", dict(user_id="U", operations=1))
+    bank.read("monthly_goals", "2026-11-01 08:00", ["202611", "01", "Centro"])
+    daily = ("disbursement_board", "branch"), ("leaderboard", "branch_id")
+    jobs.refresh_all_jobs(spark, bank, out)
+    assert names_of_first_branch(*daily) == {("Centro",)} and listed() == [("Centro", 1)]
+
+    jobs.collections_cycle(spark, bank.lend(dict(note_id="B", overdue=2, dpd=60)), out)
+    assert listed(settings=Settings(branch_names={"01": "Norte"})) == [("Norte", 2)]
+    assert names_of_first_branch(*daily, ("arrears_worklist", "branch")) == {("Norte",)}
+
+
 def test_options_override_the_settings_file(spark, bank, tmp_path):
     bank.staffed().lend(dict(note_id="A", period="202603"))
     rules = tmp_path / "rules.toml"

@@ -37,6 +37,9 @@ _OPTIONS = {
     "book": dict(required=True, help="the name of the workbook"),
     "read_at": dict(required=True, type=datetime.fromisoformat, help="when it was exported"),
     "skip_tabs": dict(nargs="+", metavar="TAB", help="tabs to leave out"),
+    "workbook": dict(help="the folder of the CSV workbook that has today's insurance sales"),
+    "changes": dict(required=True, help="the folder in which the loan changes arrive"),
+    "grace_days": dict(type=int, help="how many days longer to keep a day's loans"),
     "count": dict(type=int, help="how many rows to keep per group"),
     "months": dict(type=int, help="how many months to cover"),
     "catch_up": dict(action=_SWITCH, help="first make up for runs that were missed"),

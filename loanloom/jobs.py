@@ -12,7 +12,7 @@ from loanloom.plans.collections.payment_log import payment_log_append
 from loanloom.plans.collections.polls import payment_detection
 from loanloom.plans.collections.promises import promise_outcomes, promise_upsert
 from loanloom.plans.collections.results import recovery_by_officer, worklist_exit_causes
-from loanloom.plans.collections.sheets import collect_promises
+from loanloom.plans.collections.sheets import collect_promises, promise_rescue
 from loanloom.plans.collections.worklist import (
     arrears_worklist,
     branch_worklist_export,
@@ -33,7 +33,11 @@ from loanloom.plans.members.contacts import (
 )
 from loanloom.plans.members.exposure import member_exposure
 from loanloom.plans.officers.eligibility import officer_eligibility
-from loanloom.plans.officers.insurance import insurance_sales_by_officer, unmatched_insurance_names
+from loanloom.plans.officers.insurance import (
+    insurance_sales_by_officer,
+    unmatched_insurance_names,
+    workbook_insurance_sales,
+)
 from loanloom.plans.officers.leaderboard import leaderboard_movement, officer_leaderboard
 from loanloom.plans.officers.metrics import officer_metrics
 from loanloom.plans.portfolio.composition import (
@@ -66,6 +70,7 @@ from loanloom.plans.sheets.resets import reset_projections, roll_month
 from loanloom.plans.summary import branch_daily_summary
 from loanloom.plans.warning.alerts import (
     alert_history_merge,
+    alert_history_repair,
     early_warning_alerts,
     tree_model_scoring,
 )
@@ -86,6 +91,7 @@ from loanloom.streaming.boards import (
     inclusive_loans_stream,
     live_board_stream,
 )
+from loanloom.streaming.corrections import board_corrections_stream
 from loanloom.streaming.scoring import warning_score_stream
 from loanloom.streaming.sheets import sheet_load_stream
 from loanloom.streaming.worklists import (
@@ -96,12 +102,14 @@ from loanloom.streaming.worklists import (
 
 __all__ = [
     "alert_history_merge",
+    "alert_history_repair",
     "alert_reasons",
     "arrears_forecast",
     "arrears_quantiles_approx",
     "arrears_spells",
     "arrears_worklist",
     "board_changes_stream",
+    "board_corrections_stream",
     "board_publish",
     "borrower_concentration",
     "branch_balance_bridge",
@@ -146,6 +154,7 @@ __all__ = [
     "portfolio_at_risk",
     "promise_changes_stream",
     "promise_outcomes",
+    "promise_rescue",
     "promise_upsert",
     "recovery_by_officer",
     "refresh_all_jobs",
@@ -178,6 +187,7 @@ __all__ = [
     "warning_score_calibration",
     "warning_score_stream",
     "workbook_ingest",
+    "workbook_insurance_sales",
     "worklist_exit_causes",
     "worklist_stay_stream",
 ]

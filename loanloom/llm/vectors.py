@@ -5,7 +5,10 @@ partitioned nor on which tasks had to be run again.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import operator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 from loanloom.llm.columns import with_fields
 
 _BLOCK_ROWS = 1024
+_FAN_IN = 16
 _LARGEST_STEP = 1 << 44
 
 
@@ -91,30 +95,32 @@ def sum_over_blocks(
     column: str,
     term: Callable[[pa.Array], np.ndarray],
     shape: tuple[int, ...],
-    number: type[int] | type[float] = int,
+    dtype: type = object,
 ) -> np.ndarray:
-    """The sum of the arrays that ``term`` gives for all blocks of a column; integers stay exact.
+    """The sum of the arrays that ``term`` gives for all blocks of a column.
 
-    Each task sends one sum into the shuffle, and only an array of ``shape`` reaches the driver.
+    By default they add up as Python integers, which cannot overflow. Each task sends on a single
+    array, and these meet in a tree, so neither a task nor the driver gets more than a few.
     """
-    in_numpy, in_arrow, in_sql = {
-        int: (object, pa.decimal128(38, 0), "decimal(38,0)"),
-        float: (np.float64, pa.float64(), "double"),
-    }[number]
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(math.prod(shape), in_numpy)
-        for batch in batches:
-            for block in _blocks(batch.column(0)):
-                total += term(block).ravel()
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "value": pa.array(total[places], in_arrow)})
-
-    partial = rows.select(column).mapInArrow(task_sum, f"place long, value {in_sql}")
-    places, sums = partial.groupBy("place").sum("value").toArrow().columns
-    result = np.zeros(math.prod(shape), in_numpy)
-    result[places.to_numpy()] = list(map(number, sums.to_pylist()))
-    return result.reshape(shape)
+    def added(terms: Iterable[np.ndarray]) -> np.ndarray:
+        return reduce(operator.iadd, terms, np.zeros(shape, dtype))
+
+    def sent(total: np.ndarray) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"total": [pickle.dumps(total)]})]
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from sent(added(term(block) for batch in batches for block in _blocks(batch[0])))
+
+    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from sent(added(pickle.loads(own.as_py()) for batch in batches for own in batch[0]))
+
+    totals = rows.select(column).mapInArrow(of_task, "total binary")
+    count = totals.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = -(-count // _FAN_IN)
+        totals = totals.repartition(count).mapInArrow(of_tasks, "total binary")
+    return added(pickle.loads(row.total) for row in totals.collect())
 
 
 def as_binary(block: np.ndarray) -> pa.Array:

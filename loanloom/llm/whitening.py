@@ -4,6 +4,7 @@ Spark reduces the distinct vectors to their exact centred scatter. Only that mat
 pair of dimensions, reaches the driver and is decomposed there. Projecting shuffles nothing.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -87,11 +88,11 @@ def fit_whitening(
     packed = with_block_results(usable, vector, pack, "packed binary")
     distinct = materialize(packed.select("packed").distinct())
 
-    def total(term, shape: tuple[int, ...], number: type = int) -> np.ndarray:
+    def total(term: Callable, shape: tuple[int, ...], dtype: type = object) -> np.ndarray:
         def of_block(values: pa.Array) -> np.ndarray:
             return term(from_binary(values, narrow).astype(np.int64) + grid.lowest)
 
-        return sum_over_blocks(distinct, "packed", of_block, shape, number)
+        return sum_over_blocks(distinct, "packed", of_block, shape, dtype)
 
     *sums, count = total(lambda block: np.append(block.sum(axis=0), len(block)), (width + 1,))
     n = max(count, 1)

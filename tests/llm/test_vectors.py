@@ -116,7 +116,7 @@ def test_codes_stay_exact_where_a_plain_product_would_round(spark, tmp_path):
 def test_codes_restore_their_vectors_to_within_their_error(spark):
     rows = spark.createDataFrame(table_of(np.random.default_rng(3).normal(size=(200, 6))))
     books = fit_codebooks(rows, parts=3, entries=32, rounds=2)
-    again = fit_codebooks(rows.repartition(5), parts=3, entries=32, rounds=2)
+    again = fit_codebooks(rows.repartition(20), parts=3, entries=32, rounds=2)
     assert (books.entries == again.entries).all()
     for row in with_restored(with_codes(rows, books), books).collect():
         apart = np.floor(np.array(row.embedding) * 1024) - np.floor(np.array(row.restored) * 1024)

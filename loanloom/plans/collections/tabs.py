@@ -21,7 +21,7 @@ COLLECTION_SHEETS = TableSpec(
 )
 # Collectors edit the tabs, so what these first said is kept apart.
 PUBLISHED_PROMISES = TableSpec(
-    "_published_promises",
+    "_progress/published_promises",
     "publication bigint, note_id string, promise string, promise_date string",
     partition_by="publication",
 )

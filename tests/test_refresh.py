@@ -72,7 +72,11 @@ def test_consecutive_days_share_an_output_folder_across_a_month_end(spark, datas
 
 def test_stored_outputs_show_branch_names_and_the_summary_follows_the_cycle(spark, bank, out):
     def names_of_first_branch(*tables: tuple[str, str]) -> set:
-        stored = (Store(spark, out).read(name).where(f"{code} = '01'") for name, code in tables)
+        today = {"leaderboard": [DEFAULTS.as_of]}
+        stored = (
+            Store(spark, out).read(name, today.get(name)).where(f"{code} = '01'")
+            for name, code in tables
+        )
         return {tuple(set(values(rows, "branch_name"))) for rows in stored}
 
     def listed(**options) -> list:

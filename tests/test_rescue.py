@@ -86,7 +86,7 @@ def test_only_retyped_cells_are_taken_and_nothing_is_deleted(spark, bank, store)
 def test_a_typed_promise_survives_a_stop_at_every_step(spark, bank, store, stop_before_commit):
     run_collections(spark, bank.staffed().lend(overdue("A", 9), overdue("B", 5)), store.path)
     type_in(store, A=("lunes", "23/11/26"))
-    steps = "rescued_promises", "promises_by_read", "promises", "_published_promises"
+    steps = "rescued_promises", "promises_by_read", "promises", "published_promises"
     for table in (*steps, "collection_sheets"):
         with stop_before_commit(table), pytest.raises(OSError):
             run_collections(spark, bank, store.path)

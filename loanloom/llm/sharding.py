@@ -4,6 +4,8 @@ Keeping copies and shared passages in one shard lets a shard be held out without
 others, and lets it compress well. Placing them shuffles only hashes and sizes, never the texts.
 """
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from loanloom.llm.label_propagation import balanced_partition
 from loanloom.operators.ordering import sorted_and_numbered
 from loanloom.session import materialize
 
-_PIECES_PER_SHARE = 16
+# A group is cut this much finer than the slack, as its rows fall into the pieces by chance.
+_PIECES_PER_SLACK = 4
+_LEAST_SLACK = 0.001
 _DESCRIBED_BY = ("doc_id", "size", "text_crc32")
 
 
@@ -22,8 +26,9 @@ def assign_shards(
     """Per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` there.
 
     A document's size is its UTF-8 bytes plus one for a separator. Equal texts move as one node,
-    unless they exceed a shard's share and are cut into pieces. Nodes are linked by each line of at
-    least ``passage_bytes`` that they share, and placed by ``balanced_partition``.
+    unless no shard has room for all of them: even sizes come first, and that group is cut into
+    pieces. Nodes are linked by each line of at least ``passage_bytes`` that they share, and placed
+    by ``balanced_partition``. A text is never cut, so one very long text can overfill its shard.
 
     A null text is an empty one. Slots run from 0 without gaps in the order of ids, null ids first;
     repeated rows take successive slots. Other columns are ignored, and no rows give no rows.
@@ -36,7 +41,7 @@ def assign_shards(
         F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))).alias("passages"),
         F.monotonically_increasing_id().alias("row"),
     )
-    facts = _with_nodes(materialize(facts), shards)
+    facts = _with_nodes(materialize(facts), shards, slack)
     nodes = facts.groupBy("node").agg(F.sum("size").alias("size"))
     homes = balanced_partition(nodes, _passage_links(facts), shards, rounds, slack)
 
@@ -70,15 +75,23 @@ def _description() -> list[Column]:
     return [F.col("doc_id"), size.alias("size"), F.crc32(raw).alias("text_crc32")]
 
 
-def _with_nodes(facts: DataFrame, shards: int) -> DataFrame:
+def _with_nodes(facts: DataFrame, shards: int, slack: float) -> DataFrame:
+    """Try the groups, largest first, on the emptiest shard, and cut those that overfill it."""
     share = (facts.agg(F.sum("size")).first()[0] or 0) / shards
-    groups = facts.groupBy("text_hash").agg(F.sum("size").alias("size"))
-    pieces = F.lit(1)
-    # Fewer than ``shards`` groups can exceed a share.
-    for text_hash, size in groups.where(F.col("size") > share).collect():
-        count = int(size / share * _PIECES_PER_SHARE)
-        pieces = F.when(F.col("text_hash") == text_hash, count).otherwise(pieces)
-    return facts.withColumn("node", F.xxhash64("text_hash", F.pmod("row", pieces)))
+    small = share * max(slack, _LEAST_SLACK)
+    groups = facts.groupBy("text_hash").agg(F.sum("size").alias("size")).select("size", "text_hash")
+    loads, cut = [0] * shards, {}
+    # At most shards / slack groups can be this large.
+    for size, text_hash in sorted(groups.where(F.col("size") > small).collect(), reverse=True):
+        if loads[0] + size <= share:
+            heapq.heapreplace(loads, loads[0] + size)
+        else:
+            cut[text_hash] = int(size / small * _PIECES_PER_SLACK)
+    counts = F.create_map(*(F.lit(n).cast("long") for entry in cut.items() for n in entry))
+    pieces = F.coalesce(F.try_element_at(counts, F.col("text_hash")), F.lit(1)) if cut else F.lit(1)
+    node = F.xxhash64("text_hash", F.pmod(F.xxhash64("row"), pieces))
+    # The pieces of a group cannot all meet, so their links would only use up the others' quota.
+    return facts.withColumns({"node": node, "passages": F.when(pieces == 1, F.col("passages"))})
 
 
 def _passage_links(facts: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ def test_copies_and_shared_passages_meet_and_only_an_oversized_group_is_split(sp
         assert 0.98 * share <= sum(row.size for row in own) <= 1.02 * share
 
 
+def test_groups_are_cut_only_as_far_as_even_sizes_need(spark):
+    texts = [f"made-up text {n:02d}" for n in range(17)] * 100
+    rows = sorted(assign_shards(documents(spark, texts), shards=16, rounds=1).collect())
+    loads, homes = Counter(row.shard for row in rows), defaultdict(set)
+    for text, row in zip(texts, rows):
+        homes[text].add(row.shard)
+    assert all(0.98 <= loads[shard] / (len(texts) / 16) <= 1.02 for shard in range(16))
+    assert sum(len(own) > 1 for own in homes.values()) == 1
+
+
 def test_written_shards_hold_every_row_once(spark, out):
     docs = spark.createDataFrame(odd_table()).coalesce(2)
     assignment = assign_shards(docs, shards=3, rounds=1)

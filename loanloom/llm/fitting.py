@@ -24,12 +24,12 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_chars: int) -> list[
     """Collect whole (``text``, ``label``) rows, within both bounds, with equal room for each label.
 
     Rows are drawn by a hash of their text, so neither the sample nor its order depends on the
-    partitioning, and copies of a text count once.
+    partitioning, and copies of a text count once. Raises ValueError beyond 10,000 labels.
     """
     # Every row is charged a share of the characters, so that one budget enforces both bounds.
     cost = F.greatest(F.length("text"), F.lit(-(-max_chars // max_rows))).alias("cost")
     priced = examples.select("text", "label", cost, lot("sample", "text").alias("lot"))
-    totals = priced.groupBy("label").agg(F.sum("cost")).take(_MOST_LABELS + 1)
+    totals = priced.drop("text").distinct().groupBy("label").agg(F.sum("cost")).take(_MOST_LABELS + 1)
     if len(totals) > _MOST_LABELS:
         raise ValueError(f"more than {_MOST_LABELS} different labels")
     if not totals:

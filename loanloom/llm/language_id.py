@@ -3,6 +3,7 @@
 The model is that of Joulin et al., "Bag of tricks for efficient text classification" (2017).
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,8 @@ from loanloom.llm.fitting import (
 )
 from loanloom.llm.folding import SPACE, Folded, fold
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
@@ -67,13 +70,14 @@ def fit_language_identifier(
     max_rows: int = 20_000,
     max_chars: int = 4_000_000,
     dimensions: int = 15,
-    steps: int = 600,
+    fewest_steps: int = 600,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     The weights are fitted on a sample of at most ``max_rows`` whole texts and ``max_chars``
-    characters. The confidence is then calibrated on all of a fifth of the rows that is kept out of
-    that sample. With nothing to learn from, the identifier answers ``und``.
+    characters, in enough steps to draw as many characters as it has. The confidence is then
+    calibrated on all of a fifth of the rows that is kept out of that sample. With nothing to learn
+    from, the identifier answers ``und``.
     """
     usable = docs.where(F.col("lang").isNotNull() & text_or_empty().rlike(_LETTER))
     examples = usable.select("text", F.col("lang").cast("string").alias("label"))
@@ -82,6 +86,8 @@ def fit_language_identifier(
     sample = balanced_sample(fitting, *bounds) or balanced_sample(aside, *bounds)
     languages = sorted({row.label for row in sample}) or [UNDETERMINED]
     corpora = [" ".join(row.text for row in sample if row.label == name) for name in languages]
+    per_step = _WINDOWS_PER_STEP * sum(_WINDOW_LENGTHS) // len(_WINDOW_LENGTHS)
+    steps = max(fewest_steps, sum(map(len, corpora)) // per_step)
     identifier = _descend(languages, fold(corpora), dimensions, steps)
 
     right = (F.col("lang_pred") == F.col("label")).alias("positive")
@@ -113,7 +119,13 @@ def with_language(
 def drop_rejected(
     docs: DataFrame, identifier: LanguageIdentifier, min_confidence: float = 0.5
 ) -> DataFrame:
-    """The rows that ``with_language`` does not reject, unchanged."""
+    """The rows that ``with_language`` does not reject, unchanged.
+
+    An identifier that had nothing to learn from has no grounds to reject, so all rows then stay.
+    """
+    if identifier.languages == (UNDETERMINED,):
+        log.warning("no language was learned, so no document is dropped for its language")
+        return docs
     packed = docs.select("text", F.struct("*").alias("row"))
     return with_language(packed, identifier, min_confidence).where("NOT rejected").select("row.*")
 

@@ -59,10 +59,10 @@ def fit_text_cnn(
     widths: Sequence[int] = (1, 2, 3),
     filters_per_width: int = 8,
     dimensions: int = 8,
-    steps: int = 6000,
+    fewest_steps: int = 6000,
     rate: float = 0.02,
 ) -> TextCnn:
-    """Train by stochastic gradient descent, one whole text per step."""
+    """Train by stochastic gradient descent, one whole text per step, in whole passes over all."""
     random, width = np.random.default_rng(0), max(widths)
     examples = [_word_buckets(fold([text]), width)[0] for text in texts]
     evidence, trainable = _bucket_evidence(examples, labels)
@@ -79,7 +79,8 @@ def fit_text_cnn(
     weights = np.full(len(reach), 1 / len(widths), np.float32)
     net = TextCnn(width, embeddings, filters * mask, np.zeros_like(weights), weights, -2.0)
 
-    for step, at in enumerate(np.resize(random.permutation(len(labels)), steps if examples else 0)):
+    steps = len(labels) * -(-fewest_steps // max(len(labels), 1))
+    for step, at in enumerate(np.resize(random.permutation(len(labels)), steps)):
         windows = net.windows(examples[at])
         responses = windows @ net.filters
         best = responses.argmax(axis=0)

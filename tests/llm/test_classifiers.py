@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+from loanloom.llm import language_id, text_cnn
 from loanloom.llm.batches import reduce_runs, with_computed
 from loanloom.llm.fitting import balanced_sample, calibrate, sigmoid
 from loanloom.llm.folding import as_text, fold
@@ -50,6 +51,61 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     assert 0 < sum(len(row.text) for row in balanced_sample(examples, 500, 3_000)) <= 3_000
 
 
+def test_copies_leave_the_sample_as_it_was(spark):
+    examples = documents(spark, tagged(random.Random(1), 300)[0], label=[1] * 300)
+    copies = examples.limit(1).selectExpr("*", "explode(sequence(1, 200000))").drop("col")
+    sample = balanced_sample(examples, max_rows=100, max_chars=100_000)
+    assert len(sample) == 100 and balanced_sample(examples.union(copies), 100, 100_000) == sample
+
+
+def test_the_network_trains_on_every_row_and_pools_like_a_plain_loop(monkeypatch):
+    texts, windows, trained = [*tagged(random.Random(4), 30)[0], ""], text_cnn.TextCnn.windows, []
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            text_cnn.TextCnn, "windows", lambda net, x: trained.append(id(x)) or windows(net, x)
+        )
+        net = text_cnn.fit_text_cnn(texts, np.arange(31) % 2, fewest_steps=40)
+    assert len(trained) == 62 and len(set(trained)) == 31
+
+    def margin(text: str) -> float:
+        buckets, _ = text_cnn._word_buckets(fold([text]), net.width)
+        words = [sum(net.embeddings[bucket] for bucket in own) for own in buckets.T]
+        runs = [np.concatenate(words[at : at + net.width]) for at in range(len(words) - 2)]
+        peaks = [max(run @ column for run in runs) for column in net.filters.T]
+        return net.bias + np.maximum(peaks + net.filter_bias, 0) @ net.weights
+
+    assert net.margins(fold(texts)) == pytest.approx([margin(text) for text in texts], abs=1e-4)
+
+
+def test_language_odds_equal_a_plain_loop_and_ties_go_to_the_first():
+    draw = np.random.default_rng(5)
+    embeddings = np.column_stack([draw.normal(size=(1 << 17, 3)), np.ones(1 << 17)])
+    embeddings[0], weights = 0, draw.normal(size=(3, 2))[:, [0, 1, 1]]
+    texts = tagged(random.Random(5), 20)[0]
+    found = language_id.LanguageIdentifier(tuple("abc"), embeddings, weights).predict(fold(texts))
+
+    def bucket(subword: str) -> int:
+        hashed = 0x811C9DC5
+        for letter in subword:
+            hashed = (hashed ^ ord(letter)) * 0x9E3779B1 % 2**32
+        return hashed >> 15
+
+    for text, language, margin in zip(texts, *found):
+        padded = [f" {word} " for word in text.casefold().split()]
+        parts = [w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1)]
+        buckets = [bucket(part) for part in parts if part != " " and bucket(part)]
+        first, second, _ = np.exp(embeddings[buckets, :3].mean(axis=0) @ weights)
+        best, everything = max(first, second), first + 2 * second + np.e
+        assert language == ("a" if first > second else "b")
+        assert margin == pytest.approx(np.log(best / (everything - best)))
+
+
+def test_an_untagged_corpus_is_not_emptied(spark, caplog):
+    docs = documents(spark, ["some words", None]).selectExpr("*", "string(null) AS lang")
+    assert drop_rejected(docs, fit_language_identifier(docs)).count() == 2
+    assert "no language was learned" in caplog.text
+
+
 def test_calibration_recovers_slope_and_threshold():
     margins = np.linspace(-6, 9, 60)
     bins = [Row(margin=m, rows=10_000, positives=10_000 * sigmoid(2 * (m - 1.5))) for m in margins]

@@ -6,6 +6,7 @@ chance, so a hit is first checked against its own stretch of a few pieces: by th
 some stretch of j pieces has fewer than j edits, and an intact piece inside.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -29,7 +30,13 @@ from loanloom.llm.folding import as_text, fold
 from loanloom.operators.ordering import sum_before, with_running
 from loanloom.session import materialize
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "array<struct<item_id: bigint, distance: int>>"
+# Below this many characters an item could be part of any word.
+_SHORTEST_INSIDE_WORDS = 8
+# Up to this many characters an item could be an everyday phrase.
+_LONGEST_BY_CHANCE = 32
 _PIECES_PER_STRETCH = 4
 _HITS_AT_ONCE = 1 << 14
 # The first check tells characters apart by their low byte, which can only let more hits through.
@@ -48,8 +55,8 @@ def with_benchmark_matches(
 
     Null and wordless texts and items match nothing. Repeated documents each get their matches,
     repeated items are listed once, and null ids are carried along. Matches are sorted by item.
-    An empty benchmark gives empty lists. No item is too short to count, so leave out any that
-    ordinary text holds by chance.
+    An empty benchmark gives empty lists. A text of any length is searched whole. An item of fewer
+    than eight characters matches only as whole words, unedited.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -75,8 +82,34 @@ def with_benchmark_matches(
     return packed.join(found, "digest", "left").select("row.*", listed.alias("matches"))
 
 
+def everyday_items(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, share: float = 0.01
+) -> DataFrame:
+    """The items of up to 32 characters that more than ``share`` of the distinct texts hold.
+
+    Ordinary text has those by chance, so they prove no leak. The result has each one's ``text``
+    and its number of ``holders``, two at least. Without short items the documents are not read.
+    """
+    short = benchmark.select("text").where(F.length("text") <= _LONGEST_BY_CHANCE).distinct()
+    short = short.withColumn("item_id", F.xxhash64("text"))
+    if short.isEmpty():
+        return short.select("text", F.lit(0).cast("long").alias("holders"))
+    searched = with_benchmark_matches(docs.select("text"), short, error_rate)
+    held = materialize(searched.select(F.xxhash64("text"), "matches.item_id").distinct())
+    holders = held.select(F.explode("item_id").alias("item_id")).groupBy("item_id").count()
+    common = holders.where(F.col("count") > max(share * held.count(), 1))
+    return materialize(short.join(common, "item_id").selectExpr("text", "count AS holders"))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The rows in which ``with_benchmark_matches`` finds no item, unchanged."""
+    """The rows in which ``with_benchmark_matches`` finds no item, unchanged.
+
+    The ``everyday_items`` drop nothing, and are reported in a warning instead.
+    """
+    everyday = everyday_items(docs, benchmark, error_rate)
+    if examples := [row.text for row in everyday.orderBy(F.desc("holders")).take(10)]:
+        log.warning("ignoring %d items of everyday text, such as %s", everyday.count(), examples)
+        benchmark = benchmark.join(everyday, "text", "left_anti")
     packed = docs.select("text", F.struct("*").alias("row"))
     searched = with_benchmark_matches(packed, benchmark, error_rate)
     return searched.where(F.size("matches") == 0).select("row.*")
@@ -99,8 +132,11 @@ class _Matcher:
         for item in items:
             ids[as_text(fold([item.text]).points).strip()].add(item.item_id)
         ids.pop("", None)
-        self.patterns, self.ids = list(ids), list(ids.values())
-        self.budgets = [int(len(pattern) * error_rate) for pattern in self.patterns]
+        self.ids = list(ids.values())
+        # A short item is sought with the spaces on both sides, which every folded word has.
+        self.spaced = [len(words) < _SHORTEST_INSIDE_WORDS for words in ids]
+        self.patterns = [f" {words} " if own else words for words, own in zip(ids, self.spaced)]
+        self.budgets = [0 if own else int(len(w) * error_rate) for w, own in zip(ids, self.spaced)]
 
     def search(self, texts: pa.Array) -> dict:
         points, offsets = fold(texts.to_pylist())
@@ -111,8 +147,9 @@ class _Matcher:
             doc = int(np.searchsorted(offsets, hit, "right")) - 1
             if doc == len(texts):
                 continue
-            low = max(start - self.budgets[item], offsets[doc] + 1)
-            high = min(start + len(self.patterns[item]) + self.budgets[item], offsets[doc + 1])
+            first, end = offsets[doc] + 1 - self.spaced[item], offsets[doc + 1] + self.spaced[item]
+            low = max(start - self.budgets[item], first)
+            high = min(start + len(self.patterns[item]) + self.budgets[item], end)
             known = ranges[doc, item]
             while known and low <= known[-1][1]:
                 earlier_low, earlier_high = known.pop()

@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from loanloom.llm.decontamination import drop_contaminated, with_benchmark_matches
+from loanloom.llm.decontamination import drop_contaminated, everyday_items, with_benchmark_matches
 from loanloom.llm.edit_distance import character_masks, substring_distance, substring_distances
+from tests.comparing import values
 from tests.llm.corpora import by_id, documents, odd_table, prose
 
 
@@ -64,6 +65,26 @@ def test_matches_equal_brute_force(spark, rate, block_chars):
     assert 20 < sum(map(bool, expected)) < len(texts) - 2
 
 
+def test_short_items_match_whole_words_and_everyday_ones_drop_nothing(spark, caplog):
+    docs = documents(spark, ["A", "banana", "is a", "a cat", "an x9 cat", "ax9", ""])
+    items = benchmark(spark, ["A", "X9"])
+    assert by_id(with_benchmark_matches(docs, items), "matches.item_id") == [
+        [0], [], [0], [0], [1], [], [],
+    ]
+    assert everyday_items(docs, items).collect() == [("A", 3)]
+    assert by_id(drop_contaminated(docs, items), "doc_id") == [0, 1, 2, 3, 5, 6]
+    assert "such as ['A']" in caplog.text
+
+
+def test_odd_rows_match_the_same_in_blocks(spark):
+    docs = spark.createDataFrame(odd_table()).coalesce(1)
+    items = benchmark(spark, [None, "two, words", "NO ID AT ALL", "la " * 30], [1, 4, None, 6])
+    in_blocks = with_benchmark_matches(docs, items, block_chars=60)
+    assert values(in_blocks, "doc_id", "matches") == values(
+        with_benchmark_matches(docs, items), "doc_id", "matches"
+    )
+
+
 def test_odd_rows_and_odd_items(spark):
     docs = spark.createDataFrame(odd_table()).coalesce(1)
     texts = [None, "", "?!", "two, words", "two, words", "NO ID AT ALL", "la " * 30]

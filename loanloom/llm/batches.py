@@ -1,7 +1,10 @@
 """Running array code over the texts of a DataFrame, a bounded slice at a time."""
 
+import operator
+import pickle
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +20,8 @@ from loanloom.llm.columns import text_or_empty, with_fields
 
 SLICE_BYTES = 1 << 20
 
+_FAN_IN = 16
+
 
 def with_computed(
     docs: DataFrame,
@@ -48,6 +53,38 @@ def with_computed(
     return with_fields(docs, record, result_type.names)
 
 
+def sum_over_tasks(
+    rows: DataFrame,
+    terms: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+    dtype: type,
+) -> np.ndarray:
+    """The sum of the arrays that ``terms`` makes of each task's batches.
+
+    Each task sends on a single array, and these meet in a tree, so neither a task nor the driver
+    gets more than a few.
+    """
+
+    def added(arrays: Iterable[np.ndarray]) -> np.ndarray:
+        return reduce(operator.iadd, arrays, np.zeros(shape, dtype))
+
+    def sent(total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"total": [pickle.dumps(total)]})
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield sent(added(terms(batches)))
+
+    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield sent(added(pickle.loads(own.as_py()) for batch in batches for own in batch[0]))
+
+    totals = rows.mapInArrow(of_task, "total binary")
+    count = totals.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = -(-count // _FAN_IN)
+        totals = totals.repartition(count).mapInArrow(of_tasks, "total binary")
+    return added(pickle.loads(row.total) for row in totals.collect())
+
+
 def decodable_text() -> Column:
     """The text as Python can take it. Spark lets broken UTF-8 through; it becomes U+FFFD here."""
     return F.make_valid_utf8(text_or_empty())

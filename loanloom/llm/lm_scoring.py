@@ -1,71 +1,91 @@
 """Scoring documents with a recurrent language model trained on the whole corpus.
 
-The network predicts the frequent words, the end of a document, and "some rarer word". Which rarer
-word follows from add-one counts over all training tokens, so every text gets a true probability.
+The network reads and predicts the end of a document, the frequent words, and every other word by
+the bucket that its ending hashes to. Which word of a bucket it is follows from add-one counts over
+all training tokens, so every text gets a true probability.
 
-Tasks train copies of the network on their own partitions, and Spark averages the copies. The word
+Documents are dealt by hash into rounds and groups. The groups of a round each train a copy of the
+network, and their exact average starts the next, so the layout of the input plays no part. The word
 counts stay in Spark: a bounded table of the most frequent words goes to the tasks, and only the
 remaining words, none of them frequent in training, are looked up by a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log, log10
+from dataclasses import dataclass, replace
+from itertools import groupby
+from math import ceil, log, log10, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import as_lists, decodable_text, offsets_of, slices, with_computed
-from loanloom.llm.columns import lot
+from loanloom.llm.batches import (
+    as_lists,
+    decodable_text,
+    offsets_of,
+    slices,
+    sum_over_tasks,
+    with_computed,
+)
 from loanloom.llm.gru import END, Gru
-from loanloom.session import materialize
+from loanloom.session import fresh_folder, materialize
 
-_RARE, _FIRST_WORD = END + 1, END + 2
+_UNTABLED, _FIRST_WORD = END + 1, END + 2
+_ENDING_BYTES = 3
 # A long word takes several places in the table that goes to the tasks, which bounds its bytes.
 _BYTES_PER_PLACE, _LONGEST_TABLED_WORD = 64, 1 << 16
 # Words are split off in small slices, but the network needs many documents to fill its lanes.
 _SPLIT_BYTES, _NETWORK_BYTES = 1 << 22, 1 << 25
-# Each round trains on its own share of the documents, at its own rate. The first is short: it
-# gives all copies a common direction, without which their average would mean little.
-_ROUNDS = ((0.0, 0.1, 0.02), (0.1, 1.0, 0.01))
+# The tokens that one copy of the network trains on between two averagings.
+_GROUP_TOKENS = 1 << 20
+_MOST_ROUNDS = 32
+_FIRST_RATE, _LATER_RATE = 0.02, 0.01
+# Copies are averaged as whole multiples of this, whose sum does not depend on their order.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The most frequent words in order. A token's entry is ``END``, ``_RARE`` or a word's place."""
+    """The most frequent words in order. A token's entry is ``END``, ``_UNTABLED`` or a place.
+
+    The network's symbol for a token is given per entry, or else per bucket of its ending.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    symbols: int
+    entry_symbols: np.ndarray
+    bucket_symbols: np.ndarray
 
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The entry of every token, ends included, and the words that have none of their own."""
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The entry and the symbol of every token, ends included, and the untabled words."""
         entries, missing = [], []
         for rows in slices(texts, _SPLIT_BYTES):
             words, ends = _words(texts[rows])
             places = pc.index_in(words, value_set=self.words)
             missing.append(words.filter(places.is_null()))
-            found = places.fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
+            found = places.fill_null(_UNTABLED - _FIRST_WORD).to_numpy() + _FIRST_WORD
             entries.append(np.insert(found, ends, END))
         pa.default_memory_pool().release_unused()
-        return np.concatenate(entries), pa.concat_arrays(missing)
-
-    def as_symbols(self, entries: np.ndarray) -> np.ndarray:
-        symbols = np.where(entries < self.symbols, entries, _RARE)
-        return symbols.astype(np.min_scalar_type(self.symbols))
+        entries = np.concatenate(entries)
+        symbols, endings = self.entry_symbols[entries], np.concatenate([*map(_endings, missing)])
+        symbols[entries == _UNTABLED] = self.bucket_symbols[endings % len(self.bucket_symbols)]
+        return entries, symbols, pa.concat_arrays(missing)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tokens`` and ``distinct`` count the training tokens, with each document's end as one."""
+    """``tokens`` and ``distinct`` count the training tokens, with each document's end as one.
+
+    A symbol's mass is the sum of the add-one counts of all the words that it stands for.
+    """
 
     word_counts: DataFrame
     tokens: int
     distinct: int
-    rare_mass: int
+    masses: np.ndarray
     lexicon: _Lexicon
     network: Gru
     weights: np.ndarray
@@ -74,16 +94,18 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     vocabulary: int = 4096,
+    buckets: int = 2039,
     hidden: int = 24,
     embedding: int = 16,
-    classes: int = 40,
+    classes: int = 56,
     tabled_words: int = 1 << 18,
 ) -> LanguageModel:
     """Count and learn from every word of every document, once.
 
     Words lie between ASCII white space, with A-Z lowered; a null text is empty. The network knows
-    the ``vocabulary`` most frequent ones, and at most ``tabled_words`` are sent to the tasks.
-    Counts are exact. The weights also depend on how the rows are partitioned.
+    the ``vocabulary`` most frequent ones by themselves and all others by one of ``buckets``, best
+    a prime. At most ``tabled_words`` are sent to the tasks. Counts are exact, and the same rows
+    give the same model however they are partitioned.
     """
     texts = docs.select(decodable_text().alias("text"))
     partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
@@ -93,23 +115,25 @@ def fit_language_model(
     tokens, distinct, ends = (total or 0 for total in totals)
 
     table = _most_frequent(counts, tabled_words)
-    symbols = _FIRST_WORD + min(vocabulary, len(table))
+    words, tabled = table["word"].combine_chunks(), table["count"].to_numpy()
+    own = min(vocabulary, len(words))
+    # Each bucket has one count more, which stands for its unseen words.
+    in_buckets, homes = _bucket_masses(counts, buckets) + 1, _endings(words) % buckets
+    np.subtract.at(in_buckets, homes[:own], tabled[:own] + 1)
+    # The network's classes need the symbols in the order of their masses.
+    masses = np.append(tabled[:own] + 1, in_buckets)
+    falling = np.argsort(-masses, kind="stable")
+    symbols = (np.argsort(falling) + END + 1).astype(np.min_scalar_type(len(masses)))
+    masses = np.append(ends + 1, masses[falling])
+
+    of_entries = np.concatenate([[END, END], symbols[:own], symbols[own + homes[own:]]])
     lexicon = _Lexicon(
-        table["word"].combine_chunks(), np.append([ends, 0], table["count"].to_numpy()), symbols
+        words, np.append([ends, 0], tabled), of_entries.astype(symbols.dtype), symbols[own:]
     )
-    smoothed = lexicon.counts[:symbols] + 1
-    # What add-one smoothing leaves to all other words, and to one that stands for the unseen.
-    rare_mass = tokens + distinct + 1 - int(smoothed[_FIRST_WORD:].sum()) - ends - bool(ends)
-    smoothed[_RARE] = rare_mass
-
-    network = Gru.for_counts(smoothed, hidden, embedding, classes)
-    weights = network.initial_weights(smoothed)
-    known = _Lexicon(lexicon.words.take(np.arange(symbols - _FIRST_WORD)), smoothed, symbols)
-    for low, high, rate in _ROUNDS:
-        turn = lot("round", "text")
-        share = texts.where((turn >= low) & (turn < high))
-        weights = _trained_and_averaged(share, known, network, weights, rate)
-    return LanguageModel(counts, tokens, distinct, rare_mass, lexicon, network, weights)
+    network = Gru.for_counts(masses, hidden, embedding, classes)
+    reader = replace(lexicon, words=words.take(np.arange(own)))
+    weights = _trained(docs, tokens, reader, network, network.initial_weights(masses))
+    return LanguageModel(counts, tokens, distinct, masses, lexicon, network, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,24 +144,23 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     their own row, other columns are ignored, and no rows give no rows.
     """
     lexicon, network, weights = model.lexicon, model.network, model.weights
-    log_counts = np.log10(lexicon.counts + 1)
-    is_rare = lexicon.as_symbols(np.arange(len(log_counts))) == _RARE
-    log_share_of_rare = (log_counts - log10(model.rare_mass)) * is_rare
+    log_counts, log_masses = np.log10(lexicon.counts + 1), np.log10(model.masses)
 
     def score_tabled(texts: pa.Array) -> dict:
-        entries, missing = lexicon.look_up(texts)
+        entries, symbols, missing = lexicon.look_up(texts)
         offsets = np.append(0, np.flatnonzero(entries == END) + 1)
-        predicted = network.log_likelihoods(weights, lexicon.as_symbols(entries), offsets)
+        predicted = network.log_likelihoods(weights, symbols, offsets) / log(10)
 
-        def total(per_entry: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(per_entry[entries], offsets[:-1])
+        def total(per_token: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_token, offsets[:-1])
 
+        counted = total(log_counts[entries])
         return {
             "n_tokens": np.diff(offsets),
-            "known": total(lexicon.counts > 0),
-            "log_counts": total(log_counts),
-            "score": predicted / log(10) + total(log_share_of_rare),
-            "missing": as_lists(missing, offsets_of(total(np.arange(len(log_counts)) == _RARE))),
+            "known": total((lexicon.counts > 0)[entries]),
+            "log_counts": counted,
+            "score": predicted + counted - total(log_masses[symbols]),
+            "missing": as_lists(missing, offsets_of(total(entries == _UNTABLED))),
         }
 
     schema = "n_tokens bigint, known bigint, log_counts double, score double, missing array<string>"
@@ -191,22 +214,74 @@ def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
     return table.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _trained_and_averaged(
-    texts: DataFrame, lexicon: _Lexicon, network: Gru, start: np.ndarray, rate: float
+def _endings(words: pa.Array) -> np.ndarray:
+    """Each word's last bytes as one number, just as ``_ending`` gives it."""
+    _, offsets, data = words.cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1]
+    data, numbers = np.frombuffer(data or b"\0", np.uint8), np.zeros(len(words), np.int32)
+    for back in range(_ENDING_BYTES):
+        at = bounds[1:] - 1 - back
+        numbers += (data.take(at, mode="clip") * (at >= bounds[:-1])).astype(np.int32) << 8 * back
+    return numbers
+
+
+def _ending(word: Column) -> Column:
+    return F.conv(F.right(F.hex(word), F.lit(2 * _ENDING_BYTES)), 16, 10).cast("int")
+
+
+def _bucket_masses(counts: DataFrame, buckets: int) -> np.ndarray:
+    per_bucket = counts.dropna(subset="word").groupBy(_ending(F.col("word")) % buckets)
+    masses = np.zeros(buckets, np.int64)
+    for bucket, mass in per_bucket.agg(F.sum(F.col("count") + 1)).collect():
+        masses[bucket] = mass
+    return masses
+
+
+def _trained(
+    docs: DataFrame, tokens: int, lexicon: _Lexicon, network: Gru, weights: np.ndarray
+) -> np.ndarray:
+    """Turn the texts into symbols once, filed by round, and train on one round after another."""
+    rounds = min(ceil(sqrt(tokens / _GROUP_TOKENS)), _MOST_ROUNDS) or 1
+    groups = ceil(tokens / _GROUP_TOKENS / rounds) or 1
+
+    def encode(texts: pa.Array) -> dict:
+        symbols = lexicon.look_up(texts)[1]
+        per_text = np.split(symbols, np.flatnonzero(symbols == END)[:-1] + 1)
+        return {"symbols": [own.tobytes() for own in per_text]}
+
+    encoded = with_computed(
+        docs.select("doc_id", "text"), encode, "symbols binary", slice_bytes=_SPLIT_BYTES
+    )
+    dealt = encoded.select("symbols", F.xxhash64("doc_id", "symbols").alias("lot"))
+    folder = fresh_folder(docs.sparkSession)
+    dealt.withColumn("round", F.pmod("lot", rounds)).write.parquet(folder, partitionBy="round")
+    dealt = docs.sparkSession.read.schema("symbols binary, lot long, round int").parquet(folder)
+    dealt = dealt.withColumn("group", F.pmod(F.hash("lot"), groups))
+    for number in range(rounds):
+        own = dealt.where(F.col("round") == number).repartitionById(groups, "group")
+        own = own.sortWithinPartitions("lot", "symbols").select("group", "symbols")
+        rate = _LATER_RATE if number else _FIRST_RATE
+        weights = _averaged_copies(own, lexicon.entry_symbols.dtype, network, weights, rate)
+    return weights
+
+
+def _averaged_copies(
+    in_order: DataFrame, symbol_type: np.dtype, network: Gru, start: np.ndarray, rate: float
 ) -> np.ndarray:
-    """Train one copy of the weights per partition, and average the copies by their tokens."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tokens = start.copy(), 0
-        for batch in batches:
-            symbols = lexicon.as_symbols(lexicon.look_up(batch["text"])[0])
-            network.train(weights, symbols, rate)
-            tokens += len(symbols)
-        if tokens:
-            yield pa.record_batch({"tokens": [tokens], "weights": [weights]})
-
-    copies = texts.mapInArrow(train, "tokens bigint, weights array<float>")
-    mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
-    means = copies.select("tokens", F.posexplode("weights")).groupBy("pos").agg(mean.alias("mean"))
-    averaged = means.toArrow().sort_by("pos")["mean"].to_numpy().astype(np.float32)
-    return averaged if len(averaged) else start
+    """Train one copy of the weights per group, and average the copies."""
+    most_bytes = 4 * _GROUP_TOKENS * symbol_type.itemsize
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, own in groupby(rows, itemgetter(0)):
+            weights, waiting = start.copy(), bytearray()
+            for _, symbols in own:
+                if len(waiting) >= most_bytes:
+                    network.train(weights, np.frombuffer(waiting, symbol_type), rate)
+                    waiting = bytearray()
+                waiting += symbols
+            network.train(weights, np.frombuffer(waiting, symbol_type), rate)
+            yield np.append(np.rint(weights / _WEIGHT_STEP).astype(np.int64), 1)
+
+    total = sum_over_tasks(in_order, copies, (len(start) + 1,), np.int64)
+    return (total[:-1] * _WEIGHT_STEP / total[-1]).astype(np.float32) if total[-1] else start

@@ -5,10 +5,7 @@ partitioned nor on which tasks had to be run again.
 """
 
 import math
-import operator
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.llm.batches import sum_over_tasks
 from loanloom.llm.columns import with_fields
 
 _BLOCK_ROWS = 1024
-_FAN_IN = 16
 _LARGEST_STEP = 1 << 44
 
 
@@ -97,30 +94,12 @@ def sum_over_blocks(
     shape: tuple[int, ...],
     dtype: type = object,
 ) -> np.ndarray:
-    """The sum of the arrays that ``term`` gives for all blocks of a column.
+    """The sum of ``term`` over all blocks of a column; by default as unbounded Python integers."""
 
-    By default they add up as Python integers, which cannot overflow. Each task sends on a single
-    array, and these meet in a tree, so neither a task nor the driver gets more than a few.
-    """
-
-    def added(terms: Iterable[np.ndarray]) -> np.ndarray:
-        return reduce(operator.iadd, terms, np.zeros(shape, dtype))
-
-    def sent(total: np.ndarray) -> list[pa.RecordBatch]:
-        return [pa.record_batch({"total": [pickle.dumps(total)]})]
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from sent(added(term(block) for batch in batches for block in _blocks(batch[0])))
-
-    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from sent(added(pickle.loads(own.as_py()) for batch in batches for own in batch[0]))
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (term(block) for batch in batches for block in _blocks(batch[0]))
 
-    totals = rows.select(column).mapInArrow(of_task, "total binary")
-    count = totals.rdd.getNumPartitions()
-    while count > _FAN_IN:
-        count = -(-count // _FAN_IN)
-        totals = totals.repartition(count).mapInArrow(of_tasks, "total binary")
-    return added(pickle.loads(row.total) for row in totals.collect())
+    return sum_over_tasks(rows.select(column), terms, shape, dtype)
 
 
 def as_binary(block: np.ndarray) -> pa.Array:

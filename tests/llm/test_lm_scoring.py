@@ -5,10 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loanloom.llm import gru
+from loanloom.llm import gru, lm_scoring
 from loanloom.llm.gru import END, Gru
 from loanloom.llm.lm_scoring import fit_language_model, score_documents
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 COUNTS = np.array([5, 9, 40, 20, 8, 5, 3, 2, 2, 1])
 
@@ -69,6 +69,47 @@ def test_counts_are_exact_for_tabled_and_joined_words(spark):
         assert -math.inf < row.score < 0
 
 
+def test_scores_equal_a_plain_loop_and_ignore_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GROUP_TOKENS", 700)
+    draw = random.Random(6)
+    docs = documents(spark, [*(prose(draw, 40) for _ in range(60)), "é ñu 😀"])
+    sizes = dict(vocabulary=20, buckets=13, tabled_words=200)
+    model, other = (fit_language_model(docs.repartition(n), **sizes) for n in (1, 20))
+    assert (model.weights == other.weights).all()
+
+    counts, lexicon = dict(model.word_counts.collect()), model.lexicon
+    own = dict(zip([None, "", *lexicon.words.to_pylist()[:20]], lexicon.entry_symbols))
+
+    def symbol(word: str | None) -> int:
+        ending = int.from_bytes((word or "").encode()[-3:])
+        return own.get(word, lexicon.bucket_symbols[ending % 13])
+
+    masses = Counter(lexicon.bucket_symbols)
+    for word, count in counts.items():
+        masses[symbol(word)] += count + 1
+    net, starts, size = model.network._parts(model.weights), model.network.class_starts, 24
+
+    def squashed(x: np.ndarray) -> np.ndarray:
+        return x / np.sqrt(1 + x * x)
+
+    def log_chance(text: str) -> float:
+        state, previous, total = np.zeros(size), END, 0.0
+        for word in [*text.split(), None]:
+            seen, previous = np.append(net.embedding[previous], 1), symbol(word)
+            reset, keep = np.split(0.5 + 0.5 * squashed(net.gates @ np.append(state, seen)), 2)
+            proposal = squashed(net.proposal @ np.append(seen, reset * state))
+            state = keep * state + (1 - keep) * proposal
+            odds, group = np.exp(net.output @ np.append(state, 1)), sum(starts <= previous) - 1
+            of_class = odds[starts[-1] + group] / odds[starts[-1] :].sum()
+            in_class = odds[previous] / odds[starts[group] : starts[group + 1]].sum()
+            total += math.log10(of_class * in_class * (counts.get(word, 0) + 1) / masses[previous])
+        return total
+
+    texts = [prose(draw, 50), "never seen é ñu 😀 x", ""]
+    scores = by_id(score_documents(documents(spark, texts), model), "score")
+    assert scores == pytest.approx([log_chance(text) for text in texts], rel=1e-5)
+
+
 def test_averaged_copies_learn_word_order(spark):
     draw = random.Random(5)
     counting = [

@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, redact, encode.
 
 Each stage takes the documents that the one before kept. All but the last return the same columns,
-with null texts, repeated rows and empty tables handled as their operators describe.
+extra ones too, whatever their names. Every stage reads texts whole, however long, and gives no rows
+for an empty table.
 """
 
 import argparse
@@ -17,27 +18,37 @@ from loanloom.session import build_session, fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its own tags, and drop the texts that fit none of them."""
+    """Learn the corpus's languages from its own tags, and drop the texts that fit none of them.
+
+    Null, empty and letterless texts go, as do those that tie between languages, and repeated rows
+    share their fate. If no row has a tag, nothing can be learned and every row stays.
+    """
     return drop_rejected(docs, fit_language_identifier(docs))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Null ids come last, a repeated row stays once, and null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark table."""
+    """Drop the documents that hold an item of the benchmark table, with all their repeats.
+
+    Null and empty texts stay. Short items that ordinary text holds by chance are only reported.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace email and IP addresses and card and phone numbers by tags."""
+    """Replace email and IP addresses and card and phone numbers by tags. No row is dropped."""
     return redact_documents(docs, fit_pii_model(made_up_examples(spark)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests."""
+    """Each row's token ids, with their number and digests. A null text is encoded as empty."""
     return tokenized(docs)
 
 

@@ -19,18 +19,19 @@ from loanloom.llm.columns import salted_lookup
 from loanloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from loanloom.operators.components import connected_components
 from loanloom.operators.joins import attach
-from loanloom.session import materialize, shuffle_partitions
+from loanloom.session import materialize, materialize_and_measure, shuffle_partitions
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _STRIPE_SIZE = 1024
+_MOST_BROADCAST_IDENTITIES = 1_000_000
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add ``simhash``, the 64 bits that more than half of the text's shingle hashes have set.
 
     Words lie between ASCII white space, with A-Z lowered. A text of fewer words than a shingle is
-    one shingle, and a null or wordless text has fingerprint 0.
+    one shingle, and a null or wordless text has fingerprint 0. A very long text is hashed whole.
     """
 
     def fingerprints(texts: pa.Array) -> dict:
@@ -58,13 +59,31 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each component, unchanged: that with the smallest id, null ids last."""
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
+    """Exactly one row of each component, unchanged: that with the smallest id, null ids last.
+
+    The rows to drop are found without the texts, which are shuffled only if those rows are many.
+    """
     packed = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(_content_hash()))
-    single = packed.withColumn("copy", copy).where("copy = 1")
-    return single.join(leaders, "identity", "left_semi").select("row.*")
+    copies = _with_leaders(docs, shingle_words, max_distance).groupBy("identity", "leader").count()
+    leads = F.col("identity") == F.col("leader")
+    special, (size, repeated) = materialize_and_measure(
+        copies.where(~leads | (F.col("count") > 1)).select("identity", leads.alias("leads")),
+        F.count("*"),
+        F.count_if("leads"),
+    )
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("identity").orderBy(_content_hash()))
+        return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+    if size > _MOST_BROADCAST_IDENTITIES:
+        kept = one_of_each(packed).join(special.where("NOT leads"), "identity", "left_anti")
+    else:
+        kept = packed.join(F.broadcast(special), "identity", "left_anti")
+        if repeated:
+            repeats = packed.join(F.broadcast(special.where("leads")), "identity", "left_semi")
+            kept = kept.unionByName(one_of_each(repeats))
+    return kept.select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.cells import stored_cell
 from loanloom.functions.money import or_zero, parse_double, parse_money
 from loanloom.functions.text import or_blank
 from loanloom.plans.loanbook import LOAN_KEY
-from loanloom.sources.delimited import EXTRACT_OPTIONS, READ_OPTIONS
+from loanloom.sources.csv_files import read_csv_files
+from loanloom.sources.delimited import EXTRACT_OPTIONS
 from loanloom.sources.schemas import SOURCE_SCHEMAS, column_types
 from loanloom.sources.store import Store, TableSpec
 
@@ -23,6 +25,8 @@ LOAN_EXTRACT = TableSpec(
     partition_by="status",
 )
 
+_BOOK_FOLDER = r"(?s).*/book=([^/]+)/"
+_RECORD_KEYS = ("tab", "read_at", "row_no")
 _CHECKED_NUMBERS = ("amount", "rate", "term")
 
 
@@ -37,16 +41,20 @@ def ingest_sheet_export(
     """Store exported sheets as a table of rows with exactly ``width`` cells, and return it.
 
     ``source`` has a folder ``book=<name>`` per book. A record is a tab, a read time, a row number
-    and then any number of cells, which may hold commas, quotes and line breaks.
+    and then any number of cells, which may hold commas, quotes and line breaks. A large file is
+    shared between many tasks.
     """
-    cells = [f"cell{index}" for index in range(width)]
-    layout = _all_text(["tab", "read_at", "row_no", *cells, "book"])
-    # In permissive mode a short record is padded with nulls and a long one is cut.
-    records = spark.read.schema(layout).options(mode="PERMISSIVE", **READ_OPTIONS).csv(str(source))
+    keys = [stored_cell(index).alias(name) for index, name in enumerate(_RECORD_KEYS)]
+    cells = F.array(*(stored_cell(len(keys) + index) for index in range(width)))
+    # Spark writes a folder's value with percent signs for what a name cannot hold.
+    book = F.replace(F.regexp_extract("path", _BOOK_FOLDER, 1), F.lit("+"), F.lit("%2B"))
+    records = read_csv_files(spark, [source], _BOOK_FOLDER).where(F.size("cells") > 0)
+    records = records.select(
+        F.coalesce(F.try_url_decode(book), book).alias("book"), *keys, cells.alias("cells")
+    )
     is_header = F.col("book").isin(*books_with_header) & (F.col("row_no").cast("bigint") == 1)
     grid = Store(spark, out).table(SHEET_GRID)
-    rows = records.where(~is_header).withColumn("cells", F.array(*map(or_blank, cells)))
-    log.info("stored %d sheet rows", grid.replace(rows))
+    log.info("stored %d sheet rows", grid.replace(records.where(~is_header)))
     return grid.read()
 
 

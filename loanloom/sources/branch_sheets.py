@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.branches import is_known
 from loanloom.operators.ordering import sorted_and_numbered
 from loanloom.settings import Settings
-from loanloom.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
+from loanloom.sources.delimited import EDITED_FILE_OPTIONS, READ_OPTIONS, WRITE_OPTIONS
 from loanloom.sources.schemas import conform
 from loanloom.sources.store import Store, Table, TableSpec
 
@@ -48,4 +48,4 @@ class BranchSheets(Table):
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
         version = paths[0].rpartition("/")[0]
         reader = self.spark.read.schema(schema).options(header="true", **READ_OPTIONS)
-        return conform(reader.option("basePath", version).csv(paths), schema)
+        return conform(reader.options(basePath=version, **EDITED_FILE_OPTIONS).csv(paths), schema)

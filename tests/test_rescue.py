@@ -130,6 +130,20 @@ def test_a_pair_is_rescued_once_and_a_later_read_wins_over_it(spark, bank, store
     assert rescued_and_stored() == (1, ["published"])
 
 
+def test_collecting_confirms_every_promise_and_the_next_publication_rescues_none_again(
+    spark, bank, store
+):
+    bank.staffed().poll("2026-11-17 08:00", A=9, B=5)
+    jobs.promise_rescue(spark, read(bank, "16 09:00", A="kept", unlisted="old"), store.path)
+    type_in(store, B=("typed", ""))
+    noon = datetime(2026, 11, 17, 12)
+    jobs.collect_promises(spark, store.path, read_at=noon)
+    jobs.promise_rescue(spark, bank, store.path)
+    assert values(store.read("promises"), "promise", "updated_at") == [
+        ("kept", noon), ("old", datetime(2026, 11, 16, 9)), ("typed", noon),
+    ]
+
+
 def test_running_a_past_date_saves_what_was_typed_without_backdating_it(spark, bank, store):
     run_collections(spark, bank.staffed().lend(overdue("A", 9)), store.path)
     type_in(store, A=("hoy", ""))

@@ -1,5 +1,7 @@
 """Running array code over the texts of a DataFrame, a bounded slice at a time."""
 
+import ctypes
+import gc
 import operator
 import pickle
 import zlib
@@ -47,6 +49,8 @@ def with_computed(
                 found = unpacked(*batch[rows].flatten())
                 columns = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        unpacked = batch = found = columns = None
+        _release_memory()
 
     # The flag only keeps the optimizer from repeating the call in a filter on its result.
     record = computed.asNondeterministic()(F.struct(decodable_text(), *inputs))
@@ -97,6 +101,14 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and an idle one would hold on to all that its largest took."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each run starts when runs of these lengths are laid end to end, then the total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

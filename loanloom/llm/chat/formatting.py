@@ -42,8 +42,8 @@ def format_conversations(
     the order of ``first_turn``, which counts the turns before.
 
     A null role or text is empty, and rows without an id form one conversation. Turns follow their
-    numbers, null last, and ties go by role and then text. Repeated rows are repeated turns. An
-    empty table gives no rows.
+    numbers, null last, and ties go by role and then text. Repeated rows are repeated turns; rows
+    with one number stream through one task. An empty table gives no rows.
     """
     variables["add_generation_prompt"] = add_generation_prompt
     render = compile_template(chat_format.template, chat_format.controls, variables)

@@ -29,7 +29,8 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_chars: int) -> list[
     # Every row is charged a share of the characters, so that one budget enforces both bounds.
     cost = F.greatest(F.length("text"), F.lit(-(-max_chars // max_rows))).alias("cost")
     priced = examples.select("text", "label", cost, lot("sample", "text").alias("lot"))
-    totals = priced.drop("text").distinct().groupBy("label").agg(F.sum("cost")).take(_MOST_LABELS + 1)
+    once_each = priced.drop("text").distinct()
+    totals = once_each.groupBy("label").agg(F.sum("cost")).take(_MOST_LABELS + 1)
     if len(totals) > _MOST_LABELS:
         raise ValueError(f"more than {_MOST_LABELS} different labels")
     if not totals:

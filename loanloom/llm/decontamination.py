@@ -1,25 +1,24 @@
 """Finding benchmark items in documents, even where they were edited.
 
-An item that occurs with at most k edits leaves one of any k + 1 pieces of it intact. All pieces
-are searched for at once, and only the text around a hit is compared with the item. Most hits are
-chance, so a hit is first checked against its own stretch of a few pieces: by the same argument,
-some stretch of j pieces has fewer than j edits, and an intact piece inside.
+An edited item leaves one of its pieces intact. All pieces are searched for at once, and only the
+text around a hit is compared with the item. Most hits are chance, so a hit is first checked against
+its own stretch of a few pieces.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import with_computed
-from loanloom.llm.columns import text_or_empty
+from loanloom.llm.batches import decodable_text, with_computed
+from loanloom.llm.columns import salted_lookup, text_or_empty
 from loanloom.llm.edit_distance import (
     WORD_BITS,
     character_masks,
@@ -27,17 +26,16 @@ from loanloom.llm.edit_distance import (
     substring_distances,
 )
 from loanloom.llm.folding import as_text, fold
-from loanloom.operators.ordering import sum_before, with_running
-from loanloom.session import materialize
+from loanloom.llm.piece_join import PieceFilter, likely_pairs, piece_table
+from loanloom.llm.pigeonhole import pattern_of
+from loanloom.operators.star import Side, star_join
+from loanloom.session import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
 _MATCHES = "array<struct<item_id: bigint, distance: int>>"
-# Below this many characters an item could be part of any word.
-_SHORTEST_INSIDE_WORDS = 8
 # Up to this many characters an item could be an everyday phrase.
 _LONGEST_BY_CHANCE = 32
-_PIECES_PER_STRETCH = 4
 _HITS_AT_ONCE = 1 << 14
 # The first check tells characters apart by their low byte, which can only let more hits through.
 _CHARACTER_CLASSES = 256
@@ -49,9 +47,11 @@ def with_benchmark_matches(
     """Add ``matches``: the ``item_id`` and edit ``distance`` of every item that the text contains.
 
     Texts and items (``item_id``, ``text``) are compared as their case-folded words. An item of m
-    characters may differ from a part of the text by ``floor(m * error_rate)`` edits. The benchmark
-    is sent to the executors in blocks of about ``block_chars``, with one pass over the documents
-    for each; with a single block nothing is shuffled.
+    characters may differ from a part of the text by ``floor(m * error_rate)`` edits.
+
+    The documents are read once. A benchmark of up to ``block_chars`` is sent to every task, and
+    nothing is shuffled. A larger one stays in Spark and is joined to the hits of its pieces, with
+    the same result; that keeps one copy of the documents in the shared folder.
 
     Null and wordless texts and items match nothing. Repeated documents each get their matches,
     repeated items are listed once, and null ids are carried along. Matches are sorted by item.
@@ -60,26 +60,12 @@ def with_benchmark_matches(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), decodable_text().alias("text"))
     items = items.where(F.col("text") != "").distinct()
     total_chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-
-    def searched(rows: DataFrame, block: DataFrame) -> DataFrame:
-        matcher = _Matcher(block.collect(), error_rate)
-        return with_computed(rows, matcher.search, f"matches {_MATCHES}")
-
-    if total_chars <= block_chars:
-        return searched(docs, items)
-
-    items = with_running(items, [], ["item_id", "text"], {"at": sum_before(F.length("text"))})
-    items = materialize(items.withColumn("block", F.floor(F.col("at") / block_chars)))
-    found = docs.sparkSession.createDataFrame([], f"digest string, matches {_MATCHES}")
-    for block in range(-(-total_chars // block_chars)):
-        hits = searched(docs, items.where(F.col("block") == block))
-        found = materialize(_merged(found, hits.select(_digest().alias("digest"), "matches")))
-    listed = F.coalesce(found["matches"], F.array().cast(_MATCHES))
-    packed = docs.drop("matches").select(F.struct("*").alias("row"), _digest().alias("digest"))
-    return packed.join(found, "digest", "left").select("row.*", listed.alias("matches"))
+    if total_chars > block_chars:
+        return _with_joined_matches(docs, items, error_rate, -(-total_chars // block_chars))
+    return with_computed(docs, _Matcher(items.collect(), error_rate).search, f"matches {_MATCHES}")
 
 
 def everyday_items(
@@ -115,28 +101,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return searched.where(F.size("matches") == 0).select("row.*")
 
 
-def _digest() -> Column:
-    return F.sha2(text_or_empty(), 256)
-
-
-def _merged(found: DataFrame, more: DataFrame) -> DataFrame:
-    each = found.unionByName(more).select("digest", F.explode("matches").alias("match"))
-    return each.groupBy("digest").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+def _with_joined_matches(
+    docs: DataFrame, items: DataFrame, error_rate: float, blocks: int
+) -> DataFrame:
+    """Search each distinct text for just the items that a join of the pieces finds likely in it."""
+    items = _stored(items.withColumn("item", F.xxhash64("text")))
+    pieces = _stored(piece_table(items, error_rate))
+    digest = F.sha2(text_or_empty(), 256).alias("digest")
+    packed = docs.select(F.struct("*").alias("row"), "text", digest)
+    searched = _stored(PieceFilter.of(pieces).with_hits(packed).drop("text"))
+    pairs = _stored(likely_pairs(searched, pieces))
+
+    # However many items a text resembles, one row gathers no more than a block of the benchmark.
+    shortlists = (
+        salted_lookup(pairs, items, "item", "digest")
+        .groupBy("digest", F.pmod("item", F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("shortlist"))
+    )
+    suspects = Side(_stored(pairs.select("digest").distinct()), "digest")
+    texts = star_join(searched.select("digest", "row.text"), suspects).distinct()
+
+    def verify(texts: pa.Array, shortlists: pa.Array) -> dict:
+        listed = ([(i["item_id"], i["text"]) for i in own.as_py()] for own in shortlists)
+        each = (_Matcher(own, error_rate).search(texts.slice(n, 1)) for n, own in enumerate(listed))
+        return {"matches": [found["matches"][0] for found in each]}
+
+    found = (
+        texts.join(shortlists, "digest")
+        .transform(with_computed, verify, f"matches {_MATCHES}", F.col("shortlist"))
+        .select("digest", F.explode("matches").alias("match"))
+        .groupBy("digest", "match.item_id")
+        .agg(F.min("match").alias("match"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    )
+    joined = star_join(searched.drop("hits"), Side(_stored(found), "digest", "left"))
+    listed = F.coalesce("matches", F.array().cast(_MATCHES))
+    return joined.select(F.col("row").withField("matches", listed).alias("row")).select("row.*")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Unlike a checkpoint, a written table is read by column, and has a size to plan joins by."""
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class _Matcher:
-    """One block of benchmark items. Its index is built by the task that uses it."""
+    """Some items, as ids with texts. Their index is built by the task that uses it."""
 
-    def __init__(self, items: Sequence[Row], error_rate: float):
+    def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float):
         ids = defaultdict(set)
-        for item in items:
-            ids[as_text(fold([item.text]).points).strip()].add(item.item_id)
-        ids.pop("", None)
-        self.ids = list(ids.values())
-        # A short item is sought with the spaces on both sides, which every folded word has.
-        self.spaced = [len(words) < _SHORTEST_INSIDE_WORDS for words in ids]
-        self.patterns = [f" {words} " if own else words for words, own in zip(ids, self.spaced)]
-        self.budgets = [0 if own else int(len(w) * error_rate) for w, own in zip(ids, self.spaced)]
+        for item_id, text in items:
+            ids[pattern_of(text, error_rate)].add(item_id)
+        ids.pop(None, None)
+        self.patterns, self.ids = list(ids), list(ids.values())
 
     def search(self, texts: pa.Array) -> dict:
         points, offsets = fold(texts.to_pylist())
@@ -147,9 +166,9 @@ class _Matcher:
             doc = int(np.searchsorted(offsets, hit, "right")) - 1
             if doc == len(texts):
                 continue
-            first, end = offsets[doc] + 1 - self.spaced[item], offsets[doc + 1] + self.spaced[item]
-            low = max(start - self.budgets[item], first)
-            high = min(start + len(self.patterns[item]) + self.budgets[item], end)
+            sought, budget, spaced = self.patterns[item]
+            low = max(start - budget, offsets[doc] + 1 - spaced)
+            high = min(start + len(sought) + budget, offsets[doc + 1] + spaced)
             known = ranges[doc, item]
             while known and low <= known[-1][1]:
                 earlier_low, earlier_high = known.pop()
@@ -158,8 +177,9 @@ class _Matcher:
 
         closest = [{} for _ in range(len(texts))]
         for (doc, item), known in ranges.items():
-            distance = min(substring_distance(self.patterns[item], text[a:b]) for a, b in known)
-            for item_id in self.ids[item] if distance <= self.budgets[item] else ():
+            sought, budget, _ = self.patterns[item]
+            distance = min(substring_distance(sought, text[a:b]) for a, b in known)
+            for item_id in self.ids[item] if distance <= budget else ():
                 closest[doc][item_id] = min(distance, closest[doc].get(item_id, distance))
         return {"matches": [sorted(found.items(), key=_nulls_first) for found in closest]}
 
@@ -185,15 +205,14 @@ class _Matcher:
     def _index(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
         """An automaton over all pieces, a row of facts per piece, and the masks of each stretch."""
         numbers, pieces, masks = defaultdict(list), [], []
-        for item, (pattern, budget) in enumerate(zip(self.patterns, self.budgets)):
-            bounds = _even_parts(len(pattern), budget + 1)
-            for a, b in _even_parts(len(bounds), -(-len(bounds) // _PIECES_PER_STRETCH)):
-                stretch_at = bounds[a][0]
+        for item, pattern in enumerate(self.patterns):
+            for bounds in pattern.stretches():
+                stretch_at = bounds[0][0]
                 # A stretch's beginning has no more edits than the whole of it.
-                stretch = pattern[stretch_at : bounds[b - 1][1]][:WORD_BITS]
-                facts = len(masks), stretch_at, len(stretch), b - a - 1
-                for first, end in bounds[a:b]:
-                    numbers[pattern[first:end]].append(len(pieces))
+                stretch = pattern.text[stretch_at : bounds[-1][1]][:WORD_BITS]
+                facts = len(masks), stretch_at, len(stretch), len(bounds) - 1
+                for first, end in bounds:
+                    numbers[pattern.text[first:end]].append(len(pieces))
                     pieces.append((item, first, end, *facts))
                 masks.append(np.zeros(_CHARACTER_CLASSES, np.uint64))
                 for character, bits in character_masks(stretch).items():
@@ -205,9 +224,5 @@ class _Matcher:
         return automaton, np.array(pieces), np.concatenate(masks)
 
 
-def _even_parts(length: int, parts: int) -> list[tuple[int, int]]:
-    return list(pairwise(length * part // parts for part in range(parts + 1)))
-
-
 def _nulls_first(match: tuple[int | None, int]) -> tuple:
     return match[0] is not None, match[0]

@@ -1,11 +1,15 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.llm.decontamination import drop_contaminated, everyday_items, with_benchmark_matches
 from loanloom.llm.edit_distance import character_masks, substring_distance, substring_distances
+from loanloom.llm.piece_join import PieceFilter, likely_pairs, piece_table
 from tests.comparing import values
+from tests.conditions import as_if_large
 from tests.llm.corpora import by_id, documents, odd_table, prose
 
 
@@ -42,7 +46,9 @@ def test_bit_parallel_distances_equal_the_edit_table():
     assert substring_distances(np.arange(1, 65), columns).tolist() == expected[:64]
 
 
-@pytest.mark.parametrize("rate, block_chars", [(0.1, 10**6), (0.02, 10**6), (0.25, 400)])
+@pytest.mark.parametrize(
+    "rate, block_chars", [(0.1, 10**6), (0.02, 10**6), (0.25, 400), (0.1, 100), (0.02, 400)]
+)
 def test_matches_equal_brute_force(spark, rate, block_chars):
     draw = random.Random(2)
     items = [prose(draw, words) for words in (2, 5, 9, 14, 20, 30, 45)]
@@ -94,3 +100,53 @@ def test_odd_rows_and_odd_items(spark):
         (5, [(4, 0)]), (11, [(6, 0)]), (None, [(None, 0)]), (None, [(None, 0)]),
     ]
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()
+
+
+def test_a_large_benchmark_reads_each_document_once(spark):
+    draw, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [prose(draw, 12) for _ in range(40)]
+    # Half of the rows are copies of one leak, and the last one holds the whole benchmark.
+    texts = [*(prose(draw, 30) for _ in range(60)), *[items[7]] * 60, " ".join(items)]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, texts)
+    docs = docs.mapInArrow(counted, docs.schema)
+    with as_if_large(spark):
+        found = with_benchmark_matches(docs, benchmark(spark, items), block_chars=200)
+        assert by_id(found, "matches.item_id") == [*[[]] * 60, *[[7]] * 60, list(range(40))]
+    assert reads.value == len(texts)
+
+
+def test_the_piece_join_loses_no_placing_of_the_edits_and_drops_chance_hits(spark):
+    item = "abcdefghijklmnopqrstuvwxyzłø"
+    edits = [(at, *edit) for at in range(len(item)) for edit in [(1, ""), (1, "9"), (0, "9")]]
+    leaks = set()
+    for both in product(edits, repeat=2):
+        text = item
+        for at, cut, new in both:
+            text = text[:at] + new + text[at + cut :]
+        leaks.add(text)
+    chance = [f"00 {item[:14]} 00", f"00 {item[-12:]} 00", "", "nothing alike"]
+
+    pieces = piece_table(benchmark(spark, [item]).withColumn("item", F.lit(0)), 0.1)
+    docs = documents(spark, [*leaks, *chance]).withColumn("digest", F.col("text"))
+    pairs = likely_pairs(PieceFilter.of(pieces).with_hits(docs), pieces)
+    assert set(values(pairs, "digest")) == leaks
+
+
+def test_a_large_benchmark_with_odd_items_and_clashing_columns(spark):
+    clashing = {name: F.lit(name) for name in ("matches", "row", "digest", "hits", "item")}
+    docs = documents(spark, ["an x9 cat", "ax9", None, "one item with two texts"])
+    docs = docs.withColumns(clashing)
+    texts = ["X9", "?!", "one item with two texts", "one item with two tests"]
+    items = benchmark(spark, texts, [None, 1, 2, 2])
+    joined, sent = (with_benchmark_matches(docs, items, block_chars=n) for n in (1, 100))
+    assert joined.orderBy("doc_id").collect() == sent.orderBy("doc_id").collect()
+    assert by_id(joined, "matches") == [[(None, 0)], [], [], [(2, 0)]]
+
+    wordless = items.where("item_id = 1")
+    assert with_benchmark_matches(docs.limit(0), wordless, block_chars=1).collect() == []

@@ -1,4 +1,4 @@
-"""Setting each document beside the next one, with one shuffle and no global sort."""
+"""Setting each document beside the next one, with one shuffle of the texts into even tasks."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -6,9 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.session import shuffle_partitions
+from loanloom.operators.ordering import sum_before, with_running
+from loanloom.session import bytes_setting, materialize_and_measure, shuffle_partitions
 
-_ROWS_PER_RANGE = 64
+# What a row weighs beside its text.
+_ROW_BYTES = 64
+# Beyond this many ranges they grow instead, since their bounds are part of the plan.
 _MOST_RANGES = 200_000
 _BEFORE_ALL_IDS = -(1 << 63)
 
@@ -19,9 +22,10 @@ def with_successor(
     """``doc_id``, ``text``, what ``prepare`` adds, and the next row's ``columns`` as ``next_...``.
 
     Rows follow each other by id, null first, then by text; after the last comes the first. They are
-    dealt out in ranges of ids, and the first row of each range is also copied to the range before.
-    ``prepare`` runs after that shuffle, so what it adds is computed once and never moved. Rows that
-    share an id share a range, so ids should be distinct for the most part.
+    dealt out in ranges of ids that hold equal bytes, one per task, and the first row of each range
+    is also copied to the range before. ``prepare`` runs after that shuffle, so what it adds is
+    computed once and never moved. Rows that share an id share a range, so ids should be distinct
+    for the most part.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_BEFORE_ALL_IDS))
     rows = docs.select("doc_id", "text", key.alias("key"))
@@ -33,7 +37,7 @@ def with_successor(
     rows = rows.withColumn("is_copy", F.explode(F.sequence(F.lit(0), leads_range.cast("int"))))
     rows = rows.withColumn("range", F.pmod(F.col("range") - F.col("is_copy"), len(starts)))
     order = "is_copy", "key", "text"
-    dealt = rows.repartition(shuffle_partitions(docs.sparkSession), "range")
+    dealt = rows.repartitionById(len(starts), "range")
     prepared = prepare(dealt.sortWithinPartitions("range", *order))
 
     in_range = Window.partitionBy("range").orderBy(*order)
@@ -42,11 +46,16 @@ def with_successor(
 
 
 def _range_starts(rows: DataFrame) -> list[int]:
-    """The smallest key and a bounded choice of others, all of which occur."""
-    count, smallest = rows.agg(F.count("*"), F.min("key")).first()
-    step = max(_ROWS_PER_RANGE, 2 * count // _MOST_RANGES)
-    chosen = rows.select("key").where(F.pmod(F.xxhash64("key"), step) == 0).distinct()
-    return sorted({smallest or 0, *(row.key for row in chosen.take(_MOST_RANGES))})
+    """The first key of each range. One exceeds the advisory partition size by a key at most."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES).alias("size")
+    sizes, (total,) = materialize_and_measure(rows.groupBy("key").agg(size), F.sum("size"))
+    if not total:
+        return [0]
+    advisory = bytes_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    share = max(min(advisory, total / shuffle_partitions(rows.sparkSession)), total / _MOST_RANGES)
+    placed = with_running(sizes, [], ["key"], {"at": sum_before(F.col("size"))})
+    firsts = placed.groupBy(F.floor(F.col("at") / share)).agg(F.min("key").alias("key"))
+    return sorted(row.key for row in firsts.collect())
 
 
 def _last_at_or_below(bounds: Column, size: int, key: Column) -> Column:

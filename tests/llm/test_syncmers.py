@@ -76,3 +76,17 @@ def test_every_row_meets_the_next_and_the_last_the_first(spark, count):
     texts = [f"{place:03d}" for place in range(count)]
     paired = with_successor(documents(spark, texts, ids).repartition(3), ["text"])
     assert values(paired, "text", "next_text") == list(zip(texts, texts[1:] + texts[:1]))
+
+
+def test_tasks_get_even_bytes_when_the_long_texts_lie_together(spark, configure, capsys):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    texts = ["x" * 5000] * 60 + ["y"] * 900
+
+    def with_task(rows):
+        return rows.withColumn("task", F.spark_partition_id())
+
+    paired = with_successor(documents(spark, texts), ["text"], with_task)
+    paired.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    loads = values(paired.groupBy("task").agg(F.sum(F.length("text")).alias("load")), "load")
+    assert sum(loads) == 300_900 and max(loads) <= 20 * 1024 + 5000

@@ -1,11 +1,15 @@
 """All addresses and numbers here are made up for the tests."""
 
+import json
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanloom.llm.pii import KINDS, fit_pii_model, made_up_examples, redact_documents, with_pii
+from loanloom.llm.pii.boosting import fit_boosted_trees
 from tests.llm.corpora import ODD_TEXTS, documents, odd_table
 
 STRICT = {
@@ -106,3 +110,24 @@ def test_without_labelled_rows_only_certain_spans_are_found(spark):
     untrained = fit_pii_model(made_up_examples(spark, rows=0))
     docs = documents(spark, ["a@b.co or (415) 555-0134"], n_chars=[24])
     assert redact_documents(docs, untrained).collect() == [(0, "[EMAIL] or (415) 555-0134", 25)]
+
+
+def test_the_tree_expression_equals_a_plain_walk(spark):
+    features = np.random.default_rng(1).integers(0, 40, (300, 6))
+    positive = (features[:, 0] > 10) & ((features[:, 3] > 20) | (features[:, 5] < 8))
+    trees = fit_boosted_trees(features, np.ones(300), positive * 1.0, rounds=12, depth=3)
+
+    def walked(vector: np.ndarray) -> float:
+        margin = 0.0
+        for tree in json.loads(trees.trees):
+            leaves = tree["leaves"]
+            for split in tree["splits"]:
+                low, high = np.split(np.array(leaves), 2)
+                leaves = high if vector[split["feature"]] > split["above"] else low
+            margin += leaves[0]
+        return margin
+
+    rows = spark.createDataFrame(pa.table({"features": features.tolist()}))
+    margins = [row[0] for row in rows.select(trees.margin(rows["features"])).collect()]
+    assert margins == pytest.approx(list(map(walked, features)))
+    assert [margin > 0 for margin in margins] == positive.tolist()

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from loanloom.llm.label_propagation import balanced_partition
+from loanloom.llm.label_propagation import _with_wishes, balanced_partition
 from loanloom.llm.sharding import assign_shards, write_shards
 from tests.comparing import values
 from tests.conditions import as_if_large
@@ -70,3 +70,23 @@ def test_written_shards_hold_every_row_once(spark, out):
     assert values(written.drop("shard", "slot")) == values(docs.drop("shard"))
     place = "doc_id", "shard", "slot"
     assert values(written, *place) == values(assignment, *place)
+
+
+def test_wishes_equal_a_plain_count_of_the_neighbours(spark):
+    draw, turn = random.Random(4), 1
+    home = {node: draw.randrange(4) for node in range(120)}
+    edges = [tuple(draw.sample(range(110), 2)) for _ in range(300)]
+    links = Counter([*edges, *((b, a) for a, b in edges)])
+    placed = pa.table({"node": list(home), "size": [1] * len(home), "shard": list(home.values())})
+    ends = dict(zip(("node", "other"), zip(*links))) | {"count": list(links.values())}
+    tables = map(spark.createDataFrame, (placed, pa.table(ends)))
+    wishes = _with_wishes(*tables, shards=4, turn=turn).collect()
+
+    assert len(wishes) == 120 and sum(wish.target is not None for wish in wishes) > 20
+    for wish in wishes:
+        own = home[wish.node]
+        pulls = Counter(home[other] for node, other in links.elements() if node == wish.node)
+        routes = [to for to in range(4) if to != own and (own + to + turn) % 2 == (own > to)]
+        best = max((pulls[to] for to in routes), default=0)
+        better = [to for to in routes if pulls[to] == best > pulls[own]]
+        assert wish.target in (better or [None])

@@ -1,6 +1,7 @@
 """Rows that joins silently drop or multiply, and facts on which two systems disagree."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +11,65 @@ from loanloom.functions.money import money_total, total
 from loanloom.plans.loanbook import LOAN_KEY, grant_month_rows, with_officer
 from loanloom.plans.warning.features import granted_applications
 from loanloom.settings import DEFAULTS, Settings
+from loanloom.sources.schemas import small_table
 from loanloom.sources.tables import Source, open_tables
 
 
+class _Check(NamedTuple):
+    """The rows of ``table`` fail if their key ``is_bad``, going by its ``rows`` and ``matches``.
+
+    Matches are the rows of the ``other`` table that have the key and meet ``condition``.
+    """
+
+    name: str
+    table: str
+    keys: list[str]
+    is_bad: str
+    other: str | None = None
+    condition: str = "true"
+
+
+_ORPHANED, _AMBIGUOUS, _REPEATED = "matches = 0", "matches > 1", "rows > 1"
+_CHECKS = (
+    _Check("no_own_loan", "loan_months", LOAN_KEY, _ORPHANED, "loans"),
+    _Check("no_member", "loan_months", ["account_id"], _ORPHANED, "members"),
+    _Check("no_officer", "loan_months", ["officer_id"], _ORPHANED, "officers"),
+    _Check("no_product", "loan_months", ["product_code"], _ORPHANED, "products"),
+    _Check("repeated_month", "loan_months", ["note_id", "period"], _REPEATED),
+    _Check("reused_note", "loans", ["note_id"], _REPEATED),
+    _Check("several_applications", "loans", ["note_id"], _AMBIGUOUS, "granted"),
+    _Check("no_schedule", "deposits", ["contract_id"], _ORPHANED, "schedule", "interest > 0"),
+    _Check("no_deposit", "schedule", ["contract_id"], _ORPHANED, "deposits"),
+)
+_KEYS = sorted({key for check in _CHECKS for key in check.keys})
+
+
 def source_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """For each assumption behind the reports' joins, how many source rows break it."""
+    """For each assumption behind the reports' joins, how many source rows break it.
+
+    Every table is scanned once, and both sides of all checks are counted per key in one
+    aggregation: a join would suffer from the very repeats that are being looked for.
+    """
     tables = open_tables(spark, source)
-    snapshots, loans = tables["loan_months"], tables["loans"]
-    deposits, schedule = tables["deposits"], tables["deposit_schedule"]
-    orphaned, ambiguous, repeated = F.col("matches") == 0, F.col("matches") > 1, F.col("rows") > 1
-    checks = [
-        _check("no_own_loan", snapshots, LOAN_KEY, orphaned, loans),
-        _check("no_member", snapshots, ["account_id"], orphaned, tables["members"]),
-        _check("no_officer", snapshots, ["officer_id"], orphaned, tables["officers"]),
-        _check("no_product", snapshots, ["product_code"], orphaned, tables["products"]),
-        _check("repeated_month", snapshots, ["note_id", "period"], repeated),
-        _check("reused_note", loans, ["note_id"], repeated),
-        _check("several_applications", loans, ["note_id"], ambiguous, granted_applications(tables)),
-        _check("no_schedule", deposits, ["contract_id"], orphaned, schedule.where("interest > 0")),
-        _check("no_deposit", schedule, ["contract_id"], orphaned, deposits),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    as_stored = "loan_months", "loans", "members", "officers", "products", "deposits"
+    audited = {name: tables[name] for name in as_stored}
+    audited |= {"granted": granted_applications(tables), "schedule": tables["deposit_schedule"]}
+    mentions = reduce(DataFrame.union, (_mentions(name, rows) for name, rows in audited.items()))
+    per_key = mentions.groupBy("check", *_KEYS).agg(
+        F.count_if("is_own").alias("rows"), F.count_if(~F.col("is_own")).alias("matches")
+    )
+    # A check of an empty table still gets its line.
+    idle = small_table(spark, [(number,) for number in range(len(_CHECKS))], "check int")
+    name = F.lit([check.name for check in _CHECKS])[F.col("check")]
+    is_bad = F.array(*(F.expr(check.is_bad) for check in _CHECKS))[F.col("check")]
+    return (
+        per_key.unionByName(idle, allowMissingColumns=True)
+        .groupBy(name.alias("check_name"))
+        .agg(
+            total("rows").alias("checked_rows"),
+            total(F.when(is_bad, F.col("rows"))).alias("bad_rows"),
+        )
+    )
 
 
 def warehouse_reconciliation(
@@ -66,22 +105,15 @@ def warehouse_reconciliation(
     )
 
 
-def _check(
-    name: str, rows: DataFrame, keys: list[str], is_bad: Column, others: DataFrame | None = None
-) -> DataFrame:
-    """Count the rows whose key is bad, going by its ``rows`` and its ``matches`` in ``others``.
+def _mentions(table: str, rows: DataFrame) -> DataFrame:
+    """Each row's key in every check that involves the table. A null key matches nothing."""
 
-    Both sides are counted per key in one aggregation: a join would suffer from the very repeats
-    that are being looked for.
-    """
-    tagged = rows.select(*keys, F.lit(True).alias("is_own"))
-    if others is not None:
-        tagged = tagged.union(others.dropna(subset=keys).select(*keys, F.lit(False)))
-    per_key = tagged.groupBy(keys).agg(
-        F.count_if("is_own").alias("rows"), F.count_if(~F.col("is_own")).alias("matches")
-    )
-    return per_key.agg(
-        F.lit(name).alias("check_name"),
-        total("rows").alias("checked_rows"),
-        total(F.when(is_bad, F.col("rows"))).alias("bad_rows"),
-    )
+    def mention(number: int, check: _Check) -> Column:
+        is_own = check.table == table
+        keys = (F.col(key) if key in check.keys else F.lit(None).alias(key) for key in _KEYS)
+        entry = F.struct(F.lit(number).alias("check"), F.lit(is_own).alias("is_own"), *keys)
+        matches = " AND ".join([check.condition, *(f"{key} IS NOT NULL" for key in check.keys)])
+        return entry if is_own else F.when(F.expr(matches), entry)
+
+    entries = (mention(n, own) for n, own in enumerate(_CHECKS) if table in (own.table, own.other))
+    return rows.select(F.inline(F.array(*entries))).dropna(subset="check")

@@ -96,3 +96,13 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     assert held_out(
         queries.language_model_scores, "documents", "avg(int(score > base_score))"
     ) > 0.9
+
+
+def test_nine_in_ten_held_out_toxic_texts_are_found(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    labels = queries.read_table(spark, folder, "labels")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    found, toxic, flagged = held_out.selectExpr(
+        "sum(predicted * toxic)", "sum(toxic)", "sum(predicted)"
+    ).first()
+    assert toxic > 50 and found >= 0.9 * toxic and found >= 0.9 * flagged

@@ -10,7 +10,7 @@ import pytest
 
 from loanloom.llm.pii import KINDS, fit_pii_model, made_up_examples, redact_documents, with_pii
 from loanloom.llm.pii.boosting import fit_boosted_trees
-from tests.llm.corpora import ODD_TEXTS, documents, odd_table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_table
 
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -34,6 +34,30 @@ HARMLESS = [
     "isbn 978-3-16-148410-0, pages 1999-2004, total $1234.56",
     "we met at noon. Then build 999.300.1.7 failed",
 ]
+# Ways to write personal data, and other things, that no training sentence uses.
+UNSEEN_FORMATS = {
+    "email": [
+        "ana_r+news@example.co.uk", "ana (at) example (dot) com", "ana [AT] example [DOT] org",
+        "müller@example.de", "ana at example dot co dot uk", "ana@example[.]com",
+    ],
+    "ip": [
+        "192(.)0(.)2(.)17", "198 [dot] 51 [dot] 100 [dot] 7", "203[.]0.113.9", "fd12:3456:789a::1",
+        "2001:DB8:0:0:8:800:200C:417A", "2001:0db8:0000:0000:0000:ff00:0042:8329",
+    ],
+    "card": [
+        "4111/1111/1111/1111", "3782-822463-10005", "3782.822463.10005", "4222222222222",
+        "3056 930902 5904", "5555.5555.5555.4444",
+    ],
+    "phone": [
+        "1-415-555-0134", "(415)555-0134", "415 555 0134", "+44 (0)20 7946 0958", "020 7946 0958",
+        "030/2312 5000", "01.99.00.12.34", "+49 30/23125000",
+    ],
+}
+UNSEEN_OTHERS = [
+    "2026/03/14", "1,234,567.89", "12.5 - 13.75", "v10.4.1-rc2", "SKU 4471-0098", "48.8566, 2.3522",
+    "1920x1080", "01:02:03", "0-306-40615-2", "3.14159265358979", "05-11-2026", "#1700000000",
+]
+SENTENCES = ["It was {} in the end.", "{}", "She wrote down {}, twice"]
 LONG_RUNS = ["7" * 200_000, "1-" * 50_000, "a." * 50_000, "x@" + "a." * 50_000, "é a@b.co " * 3_000]
 _DRAW = random.Random(1)
 _PIECES = [*"0129 .-+@(é😀", "255.", "256.", "0001.", "a.b", "4111111111111111", "+1 555 0100"]
@@ -80,6 +104,20 @@ def test_the_model_finds_what_the_patterns_miss(found):
     assert {text: found[text].redacted for text in REDACTED} == REDACTED
 
 
+def test_recall_and_false_alarms_on_formats_kept_out_of_training(spark, model):
+    kinds = {value: kind for kind, own in UNSEEN_FORMATS.items() for value in own}
+    cases = [(value, sentence) for value in [*kinds, *UNSEEN_OTHERS] for sentence in SENTENCES]
+    docs = documents(spark, [sentence.format(value) for value, sentence in cases])
+    wrong = [
+        value
+        for (value, sentence), redacted in zip(cases, by_id(with_pii(docs, model), "redacted"))
+        if redacted != sentence.format(f"[{kinds[value].upper()}]" if value in kinds else value)
+    ]
+    missed = [value for value in wrong if value in kinds]
+    assert len(missed) <= 0.2 * len(kinds) * len(SENTENCES), wrong
+    assert len(wrong) - len(missed) <= 0.2 * len(UNSEEN_OTHERS) * len(SENTENCES), wrong
+
+
 def test_other_numbers_and_odd_texts_stay_as_they_are(found):
     for text in [*HARMLESS, *ODD_TEXTS]:
         assert (found[text].spans, found[text].redacted) == ([], text)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 _VALUES_PER_BUCKET = 8
+# A model has a weight for every value, and goes to every task.
+_MOST_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -115,11 +117,20 @@ def learn_inputs(
     return (*map(Input, numbers), *count_indicators(rows, categories))
 
 
-def count_indicators(rows: DataFrame, categories: Sequence[str]) -> dict[Input, int]:
-    """Per category, indicators for all values but the first and for null, with their row counts."""
+def count_indicators(
+    rows: DataFrame, categories: Sequence[str], most_values: int = _MOST_VALUES
+) -> dict[Input, int]:
+    """Per category, indicators for all values but the first and for null, with their row counts.
+
+    No value is left out: more than ``most_values`` in all raise ValueError. ``learn_column_table``
+    encodes any number.
+    """
     cells = rows.unpivot([], list(categories), "feature", "value")
     seen = cells.groupBy("feature", "value").count()
-    counts = {(name, value): n for name, value, n in seen.collect()}
+    counts = {(name, value): n for name, value, n in seen.take(most_values + 1)}
+    if len(counts) > most_values:
+        sizes = dict(sorted(seen.groupBy("feature").count().collect()))
+        raise ValueError(f"a model takes {most_values} category values at most, not {sizes}")
 
     indicators = {}
     for category in categories:

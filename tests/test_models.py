@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.models import Input, LinearModel, TreeEnsemble, load_model, save_model, supplied_model
 from loanloom.models.files import save_inputs
 from loanloom.models.fitting import TrainingSet
-from loanloom.models.inputs import encode, learn_inputs
+from loanloom.models.inputs import count_indicators, encode, learn_inputs
 from loanloom.sources.schemas import small_table
 from tests.comparing import values
 
@@ -39,6 +39,13 @@ def test_a_category_of_many_values_is_encoded_trained_on_and_scored(spark):
     assert scored.where("int(probability > 50) != label").isEmpty()
 
 
+def test_more_values_than_a_model_takes_are_refused_rather_than_cut(spark):
+    rows = spark.range(9).selectExpr("string(id) AS code", "'x' AS kind")
+    assert len(count_indicators(rows, ["code", "kind"], most_values=10)) == 10
+    with pytest.raises(ValueError, match="'code': 9, 'kind': 1"):
+        count_indicators(rows, ["code", "kind"], most_values=9)
+
+
 @pytest.mark.parametrize("name", ["scorecard", "boosted_trees"])
 def test_models_survive_their_files_and_are_never_overwritten(spark, out, name):
     save_model(spark, supplied_model(name), out)

@@ -65,7 +65,8 @@ def board_corrections_stream(
 
     A day's loans are kept until the feed is ``grace_days`` past it. If a change for it still comes,
     a folder is read again for that day. A stream cannot be, so the change is set aside in the table
-    ``unapplied_loan_changes``, as is any change without a key, a time or a known kind.
+    ``unapplied_loan_changes``, as is any change without a key, a time or a known kind. A change
+    dated after both today and ``settings.as_of`` is applied, but ends no day.
     """
     store, folder = Store(spark, out), None if isinstance(changes, DataFrame) else str(changes)
     if folder:
@@ -87,10 +88,12 @@ class _Boards:
         spark, state = self.store.spark, self.store.table(OPEN_CHANGES)
         if has_batch(state, batch_id):
             return
+        # One mistyped year would otherwise close every day up to it, for good.
+        made_on, today = day_of("changed_at"), max(self.settings.as_of, date.today())
         batch, (days, clock, malformed) = materialize_and_measure(
             batch,
             F.collect_set(F.when(_counts(), F.col("board_date"))),
-            F.max(F.when(_is_sound(), day_of("changed_at"))),
+            F.max(F.when(_is_sound() & (made_on <= today), made_on)),
             F.count_if(~_is_sound()),
         )
         open_from = date.fromisoformat(state.notes.get("open_from", _BEFORE_ALL_LOANS))

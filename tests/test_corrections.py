@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanloom import jobs
+from loanloom import Settings, jobs
 from loanloom.sources.store import Store
 from loanloom.sources.tables import open_tables, stream_files
 from loanloom.streaming.corrections import CHANGE_SCHEMA, CORRECTED_BOARDS, OPEN_CHANGES
@@ -21,6 +21,7 @@ from tests.comparing import files_under, values
 from tests.test_streaming import forget_last_batch
 
 GRANTED = {"A": "11-17", "B": "11-17", "ahead": "11-20", "old": "10-30"}
+AFTER_THE_FEED = Settings(as_of=date(2026, 11, 20))
 
 
 def loan(note_id: str, **others) -> dict:
@@ -29,14 +30,14 @@ def loan(note_id: str, **others) -> dict:
     return dict(note_id=note_id, granted_at=granted, posted_at=granted, period=period) | others
 
 
-def send(feed: Path, *changes: tuple) -> Path:
+def send(feed: Path, *changes: tuple, year: int = 2026) -> Path:
     """Land one file of (time, note, kind, amount, product)."""
     times, notes, kinds, amounts, products = zip(*changes)
     columns = {
         "note_id": [f" {note}" for note in notes],
         "account_id": ["M1"] * len(notes),
         "granted_at": [datetime.fromisoformat(loan(note)["granted_at"]) for note in notes],
-        "changed_at": [datetime.fromisoformat(f"2026-{time}") for time in times],
+        "changed_at": [datetime.fromisoformat(f"{year}-{time}") for time in times],
         "change": kinds,
         "amount": pa.array([a and Decimal(a) for a in amounts], pa.decimal128(18, 2)),
         "product_code": pa.array(products, pa.string()),
@@ -64,7 +65,9 @@ def test_later_batches_lower_the_board_and_past_days_are_released(
 ):
     def after(*changes: tuple) -> dict:
         feed = send(tmp_path / "feed", *changes)
-        return totals(jobs.board_corrections_stream(spark, placed, out, changes=feed))
+        return totals(
+            jobs.board_corrections_stream(spark, placed, out, changes=feed, settings=AFTER_THE_FEED)
+        )
 
     store = Store(spark, out)
     assert after(
@@ -120,13 +123,24 @@ def test_a_stream_that_cannot_be_read_again_sets_aside_what_it_cannot_apply(
     unknown = "11-18 10:00", "ahead", "doubled", 10, None
     send(feed, *((*change, "cancelled", None, None) for change in late), unknown)
     stream = stream_files(spark, str(feed), CHANGE_SCHEMA, files_per_batch=1)
-    boards = jobs.board_corrections_stream(spark, placed, out, changes=stream, grace_days=1)
+    boards = jobs.board_corrections_stream(
+        spark, placed, out, changes=stream, settings=AFTER_THE_FEED, grace_days=1
+    )
     assert totals(boards) == {30: (1, 70, 0), 17: (0, 0, 1), 20: (1, 5, 0)}
     assert values(Store(spark, out).read("unapplied_loan_changes"), "note_id", "reason") == [
         ("ahead", "malformed"), ("old", "late"),
     ]
 
 
+def test_a_change_with_a_mistyped_year_does_not_freeze_the_board(spark, placed, out, tmp_path):
+    feed = send(tmp_path / "feed", ("11-17 09:00", "A", "entered", 500, "10"))
+    send(feed, ("11-17 09:30", "B", "cancelled", None, None), year=2206)
+    send(feed, ("11-17 10:00", "A", "corrected", 400, None))
+    stream = stream_files(spark, str(feed), CHANGE_SCHEMA, files_per_batch=1)
+    boards = jobs.board_corrections_stream(spark, placed, out, changes=stream)
+    assert totals(boards) == {17: (1, 400, 0)}
+
+
 def test_the_live_board_follows_corrected_and_removed_loans_and_copies_none(spark, placed, out):
     def boards() -> dict:
         return totals(jobs.live_board_stream(spark, str(placed), out))

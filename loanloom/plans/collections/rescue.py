@@ -24,9 +24,9 @@ from loanloom.plans.collections.promises import (
     typed_promises,
 )
 from loanloom.plans.collections.tabs import CollectionTabs
-from loanloom.plans.ingest.workbooks import tab_files
 from loanloom.session import materialize_and_measure
 from loanloom.settings import Settings
+from loanloom.sources.resaved_files import narrowed_form
 from loanloom.sources.store import Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -105,18 +105,26 @@ def _pairs_on_tabs(tabs: CollectionTabs, settings: Settings) -> DataFrame:
 
     A note can stand in several rows. Its last changed one counts, whatever the others still show.
     """
-    files = (
-        tab_files(tabs.spark, [folder]).withColumn("publication", F.lit(number))
-        for number, folder in tabs.open_publications().items()
+    rows = typed_promises(tabs.edited_rows(), settings, "publication", "path", "narrowed")
+    pairs = (
+        rows.groupBy(*_SHOWN, _pair("typed"), "narrowed")
+        .agg(F.max(F.struct("tab", "path", "row_no")).alias("place"))
+        .join(tabs.published_promises().select(*_SHOWN, _pair("published")), _SHOWN, "left")
+        .withColumn("typed", F.when(_only_narrowed(), F.col("published")).otherwise(F.col("typed")))
+        .withColumn("changed", ~F.col("typed").eqNullSafe(F.col("published")))
     )
-    rows = typed_promises(reduce(DataFrame.unionByName, files), settings, "publication", "file")
-    place = F.max(F.struct("tab", "file", "row_no")).alias("place")
-    published = tabs.published_promises().select(*_SHOWN, _pair("published"))
-    pairs = rows.groupBy(*_SHOWN, _pair("typed")).agg(place).join(published, _SHOWN, "left")
-    pairs = pairs.withColumn("changed", ~F.col("typed").eqNullSafe(F.col("published")))
     return keep_last(pairs, _SHOWN, ["changed", "place"])
 
 
+def _only_narrowed() -> Column:
+    """Whether a pair is as published, but for characters that its file's encoding cannot hold."""
+    same = (
+        narrowed_form(F.col("typed")[name]) == narrowed_form(F.col("published")[name])
+        for name in ("promise", "promise_date")
+    )
+    return reduce(and_, same, F.col("narrowed"))
+
+
 def _store_logged(store: Store) -> None:
     """Merge the logged rescues that the promises lack: the one just made, or one before a stop."""
     rescued, merged = store.table(RESCUED_PROMISES), store.table(PROMISES).notes.get("rescue", "")

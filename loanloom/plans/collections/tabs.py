@@ -1,14 +1,17 @@
 """The branch tabs that collectors work on, and a record of the promises that they were given."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.branches import with_branch_name
+from loanloom.plans.ingest.workbooks import tab_of
 from loanloom.settings import Settings
 from loanloom.sources.branch_sheets import BranchSheets
-from loanloom.sources.schemas import no_rows
+from loanloom.sources.resaved_files import read_resaved_files
+from loanloom.sources.schemas import column_types, no_rows
 from loanloom.sources.store import Store, TableSpec
 
 # The note, the promise and its date stand in the cells from which promises are read back.
@@ -26,6 +29,8 @@ PUBLISHED_PROMISES = TableSpec(
     partition_by="publication",
 )
 
+_READ_BACK = ("note_id", "promise", "promise_date")
+
 
 class CollectionTabs(BranchSheets):
     """The published worklist. Each time that it is replaced counts as one more *publication*."""
@@ -51,7 +56,7 @@ class CollectionTabs(BranchSheets):
         named = with_branch_name(worklist, self._settings)
         rows = layout.unionByName(named, allowMissingColumns=True).select(layout.columns)
 
-        pairs = rows.select("note_id", "promise", "promise_date").fillna("")
+        pairs = rows.select(*_READ_BACK).fillna("")
         pairs = pairs.where("promise != '' OR promise_date != ''")
         outdated = [number - 3] if number > 3 else []
         self._published.replace_partitions(pairs.withColumn("publication", F.lit(number)), outdated)
@@ -76,6 +81,17 @@ class CollectionTabs(BranchSheets):
             if version and self._files.exists(version)
         }
 
+    def edited_rows(self) -> DataFrame:
+        """The rows that the open publications hold now, with ``cells`` in the published order."""
+        headings = [name for name in column_types(COLLECTION_SHEETS.schema) if name != "branch"]
+        publications = (
+            read_resaved_files(self.spark, folder, headings, _READ_BACK).withColumns(
+                {"publication": F.lit(number), "tab": tab_of("path")}
+            )
+            for number, folder in self.open_publications().items()
+        )
+        return reduce(DataFrame.unionByName, publications)
+
     def published_promises(self) -> DataFrame:
         """The promises that the open publications showed when they were written."""
         return self._published.read(map(str, self.open_publications())).distinct()

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import local_time
@@ -41,12 +41,17 @@ def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None)
     return table.read()
 
 
+def tab_of(path: str) -> Column:
+    """The tab that the file named in a column belongs to; '' if it belongs to none."""
+    branch, named = (F.regexp_extract(path, form, 1) for form in (_PUBLISHED_TAB, _NAMED_TAB))
+    return F.when(branch != "", branch).otherwise(named)
+
+
 def tab_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The rows of every ``file`` that is a ``tab`` or a part of one, numbered within the file."""
-    branch, named = (F.regexp_extract("path", form, 1) for form in (_PUBLISHED_TAB, _NAMED_TAB))
     return read_csv_files(spark, folders, f"{_PUBLISHED_TAB}|{_NAMED_TAB}").select(
-        F.when(branch != "", branch).otherwise(named).alias("tab"),
-        (branch != "").alias("published"),
+        tab_of("path").alias("tab"),
+        F.col("path").rlike(_PUBLISHED_TAB).alias("published"),
         F.col("path").alias("file"),
         "row_no",
         "cells",

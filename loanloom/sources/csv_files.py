@@ -22,10 +22,14 @@ _BLOCK_LINES = 4096
 _BLOCK_CHARS = 1 << 20
 
 
+def file_path() -> Column:
+    """The path of the file that a row was read from, without the escapes of a URI."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_csv_files(spark: SparkSession, folders: Sequence[str], names: str = "") -> DataFrame:
     """The ``path``, ``row_no`` and ``cells`` of all files whose path matches ``names``."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    size = F.col("_metadata.file_size")
+    path, size = file_path(), F.col("_metadata.file_size")
     is_large = size > _most_bytes_at_once(spark)
 
     def scan(**options: str) -> DataFrame:

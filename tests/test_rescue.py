@@ -1,10 +1,12 @@
 """Promises typed into the published tabs. Every note and promise is made up."""
 
 import csv
+from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from loanloom import Settings, jobs
 from loanloom.plans.collections import cycle
@@ -39,6 +41,14 @@ def type_in(store: Store, **pairs: tuple[str, str] | None) -> None:
             csv.writer(file).writerows(rows)
 
 
+def resave(store: Store, edit: Callable[[list], list], encoding="utf-8", delimiter=",") -> None:
+    """Save the tab in another dialect, with the same edit made to the header and every row."""
+    for path in tab_files(store):
+        rows = records(path.read_bytes().decode("utf-8-sig"))
+        with path.open("w", newline="", encoding=encoding, errors="replace") as file:
+            csv.writer(file, delimiter=delimiter).writerows(map(edit, rows))
+
+
 def on_tabs(store: Store) -> list:
     rows = (row for path in tab_files(store) for row in records(path.read_bytes().decode())[1:])
     return sorted((row[1], row[14]) for row in rows)
@@ -83,6 +93,25 @@ def test_only_retyped_cells_are_taken_and_nothing_is_deleted(spark, bank, store)
     ]
 
 
+def test_a_tab_saved_in_another_dialect_and_layout_gives_only_what_was_typed(spark, bank, store):
+    bank.staffed().poll("2026-11-17 08:00", typed=9, same=8, newer=7)
+    shown = dict.fromkeys(["typed", "same", "newer"], "mañana 👍")
+    jobs.promise_rescue(spark, read(bank, "16 09:00", **shown), store.path)
+    type_in(store, typed=("sí; 20 €, el lunes", ""))
+    resave(store, lambda row: ["visto", *row], "cp1252", ";")
+
+    report = jobs.promise_rescue(spark, read(bank, "17 09:00", newer="theirs"), store.path)
+    assert values(report, "promise", "rescued") == [
+        ("mañana 👍", False), ("sí; 20 €, el lunes", True), ("theirs", False),
+    ]
+
+    resave(store, lambda row: ["visto", *("pago" if cell == "promise" else cell for cell in row)])
+    unreadable = tab_files(store)
+    with pytest.raises(SparkRuntimeException, match="branch=01.* restore the heading promise"):
+        jobs.promise_rescue(spark, bank, store.path)
+    assert tab_files(store) == unreadable
+
+
 def test_a_typed_promise_survives_a_stop_at_every_step(spark, bank, store, stop_before_commit):
     run_collections(spark, bank.staffed().lend(overdue("A", 9), overdue("B", 5)), store.path)
     type_in(store, A=("lunes", "23/11/26"))

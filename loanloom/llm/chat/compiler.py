@@ -6,11 +6,13 @@ head may look at ``messages[0]`` and the tail at ``messages[-1]``. Only constant
 the three parts to the next, so a turn can be rendered without the rest of its conversation.
 
 No template text is ever run as Python: there are no calls and no attributes, only the operators
-below over strings, numbers and lists. A message can be written only through the ``escape`` filter.
+below over strings, numbers and lists. A message can be written only through the ``escape`` filter,
+and after that only be joined to other text: a later ``lower`` or ``replace`` could make a marker.
 """
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from enum import IntEnum
 
 from loanloom.llm.chat.escaping import escaper
 from loanloom.llm.chat.syntax import (
@@ -33,8 +35,16 @@ from loanloom.llm.chat.syntax import (
 Runs = list[tuple[str, bool]]
 TurnRenderer = Callable[[str, str, int, int], Runs]
 
-_MESSAGE_FIELDS = {"role": True, "content": True}
-_LOOP_FIELDS = dict.fromkeys(("index", "index0", "first", "last", "length"), False)
+
+class _Holds(IntEnum):
+    """What a value may hold of a message, from harmless to unsafe."""
+
+    NO_TEXT, ESCAPED_TEXT, RAW_TEXT = range(3)
+
+
+_MESSAGE_FIELDS = dict.fromkeys(("role", "content"), _Holds.RAW_TEXT)
+_LOOP_FIELDS = dict.fromkeys(("index", "index0", "first", "last", "length"), _Holds.NO_TEXT)
+_JOINING = ("~", "+")
 
 
 def _text(value: object) -> str:
@@ -196,27 +206,29 @@ def _loop(index: int, length: int) -> dict[str, object]:
 
 
 def _check_block(statements: list[Statement], visible: dict) -> None:
-    """``visible`` says of each name whether it may hold unescaped text, or what fields it has."""
+    """``visible`` says of each name what it may hold of a message, or what fields it has."""
     for statement in statements:
         match statement:
             case Output(value):
-                if _unescaped(value, visible):
-                    raise TemplateError("a message's text can be written only through | escape")
+                if _held(value, visible) is _Holds.RAW_TEXT:
+                    raise TemplateError(
+                        "a message's text can be written only through | escape, as its last filter"
+                    )
             case Set(name, value):
                 visible[name] = _inspect(value, visible)
             case Generation(body):
                 _check_block(body, visible)
             case If(test, then, otherwise):
-                _unescaped(test, visible)
+                _held(test, visible)
                 one, other = dict(visible), dict(visible)
                 _check_block(then, one)
                 _check_block(otherwise, other)
-                visible.update({key: one[key] or other[key] for key in one.keys() & other.keys()})
+                visible.update({key: _either(one[key], other[key]) for key in one if key in other})
             case For():
                 raise TemplateError("the loop over messages must stand outside all other blocks")
 
 
-def _inspect(value: Expression, visible: dict) -> bool | dict:
+def _inspect(value: Expression, visible: dict) -> _Holds | dict:
     match value:
         case Name(name):
             if name not in visible:
@@ -229,26 +241,34 @@ def _inspect(value: Expression, visible: dict) -> bool | dict:
                 raise TemplateError(f"{key!r} is not one of {list(fields)}")
             return fields[key]
         case Apply("|escape", (text, *more)):
-            _unescaped(text, visible)
             if not all(isinstance(item, Constant) and isinstance(item.value, str) for item in more):
                 raise TemplateError("escape takes only constant strings")
+            return min(_held(text, visible), _Holds.ESCAPED_TEXT)
         case Apply(name, operands):
             if name not in _OPERATORS:
                 raise TemplateError(f"there is no filter {name[1:]}")
-            holds_text = [_unescaped(operand, visible) for operand in operands]
-            return any(holds_text) and name != "|length"
+            held = [_held(operand, visible) for operand in operands]
+            if any(held) and name != "|length":
+                return max(held) if name in _JOINING else _Holds.RAW_TEXT
         case Choice():
-            _, *sides = [_unescaped(operand, visible) for operand in value]
-            return any(sides)
-    return False
+            _, *sides = [_held(operand, visible) for operand in value]
+            return max(sides)
+    return _Holds.NO_TEXT
 
 
-def _unescaped(value: Expression, visible: dict) -> bool:
+def _held(value: Expression, visible: dict) -> _Holds:
     if isinstance(found := _inspect(value, visible), dict):
         raise TemplateError(f"choose one of {list(found)}")
     return found
 
 
+def _either(one: _Holds | dict, other: _Holds | dict) -> _Holds | dict:
+    """What is known of a name after two branches."""
+    if isinstance(one, dict) or isinstance(other, dict):
+        return one if one == other else _Holds.RAW_TEXT
+    return max(one, other)
+
+
 def _block_closure(
     statements: list[Statement], controls: Sequence[str], learned: bool
 ) -> Callable[[dict, Runs], None]:

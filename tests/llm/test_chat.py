@@ -71,6 +71,7 @@ def each(body: str) -> str:
         (each("{{ m.role not in ['user'] and 'yes' or 'no' if 0 else 1 + 2 - -3 }}"), "66"),
         (each("{% generation %}{{ m.content | escape }}{% endgeneration %}"),
          "[ hi ][ok&#60;end>]"),
+        (each("{{ (m.content | upper | lower | escape) + '.' }}"), " hi .ok&#60;end>."),
         ("{% if messages[0].role != 'system' %}{{ intro }}{% endif %}" + each(".")
          + "{{ messages[-1].role[0] | escape }}", "Be kind...a"),
         ("{% set mark = '-' %}" + each("{% if loop.first %}{% set mark = '+' %}{% endif %}"
@@ -95,6 +96,12 @@ def test_constants_fold_into_one_text():
         (each("{{ m.content }}"), "only through | escape"),
         (each("{{ m.content | escape ~ m.role }}"), "only through | escape"),
         (each("{% set t = '' %}{% if loop.last %}{% set t = m.role %}{% endif %}{{ t }}"), "only"),
+        (each("{{ m.content | escape | lower }}"), "its last filter"),
+        (each("{{ m.content | escape | replace(' ', '') }}"), "its last filter"),
+        (each("{% set t = m.content | escape ~ ' ' %}{{ t | trim }}"), "its last filter"),
+        (each("{{ (m.role | escape if loop.first else '')[0] }}"), "its last filter"),
+        (each("{% if loop.last %}{% set t = loop %}{% else %}{% set t = m %}{% endif %}"
+              "{{ t.index }}"), "only through | escape"),
         (each("{{ m.__class__ }}"), "'__class__' is not one of"),
         (each("{{ ''.__class__ }}"), "item fails"),
         (each("{{ open('/etc/hosts') }}"), "expected }}"),

@@ -26,14 +26,15 @@ def read_resaved_files(
 ) -> DataFrame:
     """Each file's rows as ``path``, ``row_no`` from 2, and ``cells`` in the order of ``headings``.
 
-    A file's header is its first line that has the first ``needed`` heading; without one, the first
-    row is skipped and the others are read by position. If columns have moved and a needed heading
-    is gone, reading fails with the file's name. ``narrowed`` marks files in Windows-1252.
+    A file's header is its first line that has a ``needed`` heading; without one, the first row is
+    skipped and the others are read by position. If columns have moved and a needed heading is
+    gone, reading fails with the file's name. ``narrowed`` marks files in Windows-1252.
 
     One task reads a whole file, so this is for files that were published with bounded rows.
     """
     reader = spark.read.options(recursiveFileLookup="true", wholetext="true", **EDITED_FILE_OPTIONS)
-    header_line = rf'(?m)^(?:[^\r\n]*?[,;\t])?[ "]*\Q{needed[0]}\E[ "]*(?:[,;\t][^\r\n]*)?$'
+    any_heading = "|".join(rf"\Q{name}\E" for name in needed)
+    header_line = rf'(?m)^(?:[^\r\n]*?[,;\t])?[ "]*(?:{any_heading})[ "]*(?:[,;\t][^\r\n]*)?$'
     text, header = F.col("text"), F.col("header")
     files = (
         reader.load(folder, "text")

@@ -66,7 +66,7 @@ def board_corrections_stream(
     A day's loans are kept until the feed is ``grace_days`` past it. If a change for it still comes,
     a folder is read again for that day. A stream cannot be, so the change is set aside in the table
     ``unapplied_loan_changes``, as is any change without a key, a time or a known kind. A change
-    dated after both today and ``settings.as_of`` is applied, but ends no day.
+    dated after both today and ``settings.as_of`` does not move the feed past any day.
     """
     store, folder = Store(spark, out), None if isinstance(changes, DataFrame) else str(changes)
     if folder:

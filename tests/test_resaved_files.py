@@ -40,7 +40,8 @@ def test_columns_are_found_by_their_headings_wherever_these_stand(spark, tmp_pat
         "column added": [["a, b", *row] for row in SHEET],
         "columns reversed": [row[::-1] for row in SHEET],
         "header sorted in": [ROWS[0], HEADINGS, ROWS[1]],
-        "heading retyped": [["line", "note", "phone", "compromiso"], *ROWS],
+        "last heading retyped": [["line", "note", "phone", "compromiso"], *ROWS],
+        "key heading retyped": [["line", "pagaré", "phone", "promise"], *ROWS],
     }
     for name, rows in edits.items():
         save(tmp_path / f"{name}.csv", rows, delimiter=";")

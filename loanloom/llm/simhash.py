@@ -100,7 +100,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     shared = keyed.groupBy("key").count().where("count > 1")
     sizes = shared.select("key", F.ceil(F.col("count") / _STRIPE_SIZE).alias("stripes"))
     stripe = F.pmod(F.xxhash64("simhash"), F.col("stripes")).alias("stripe")
-    dealt = attach(keyed, sizes, "key").groupBy("key", "stripes", stripe)
+    # Spark takes the keys to be as few as their fingerprints, and would broadcast them all.
+    dealt = attach(keyed.hint("merge"), sizes, "key").groupBy("key", "stripes", stripe)
     stripes = materialize(dealt.agg(F.collect_list("simhash").alias("right")))
     # Each stripe visits itself and those after it, so the join has no hot key.
     onwards = F.explode(F.sequence("stripe", F.col("stripes") - 1)).alias("stripe")

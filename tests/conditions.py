@@ -1,10 +1,11 @@
 """Running small data under other conditions."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import star
 
@@ -30,3 +31,9 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with sql_settings(spark, settings), patch.multiple(star, _HOT_ROWS=10, _SAMPLED_SHARE=0.5):
         yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import simhash
 from loanloom.llm.golay import fuzzy_keys
 from tests.comparing import values
-from tests.conditions import as_if_large
+from tests.conditions import as_if_large, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_table, prose
 
 
@@ -82,3 +83,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [None, 0, 3, 5, 5, 6, 7, 8, 9, 10, 11, 12]
+
+
+def test_dropping_copies_never_broadcasts_the_search_keys(spark, out):
+    documents(spark, [prose(random.Random(n % 20), 50) for n in range(30)]).write.parquet(out)
+    with patch.object(simhash, "materialize", wraps=simhash.materialize) as materialize:
+        assert simhash.drop_near_duplicates(spark.read.parquet(out)).count() == 20
+    plans = "".join(plan_of(*call.args) for call in materialize.call_args_list)
+    assert "SortMergeJoin [key" in plans and "BroadcastHashJoin [key" not in plans

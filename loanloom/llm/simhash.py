@@ -106,7 +106,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     # Each stripe visits itself and those after it, so the join has no hot key.
     onwards = F.explode(F.sequence("stripe", F.col("stripes") - 1)).alias("stripe")
     visitors = stripes.select("key", onwards, F.col("right").alias("left"))
-    meetings = visitors.join(stripes, ["key", "stripe"]).select("left", "right")
+    # Spark's size estimate ignores these copies too.
+    meetings = visitors.hint("merge").join(stripes, ["key", "stripe"]).select("left", "right")
     return meetings.mapInArrow(verify, "a bigint, b bigint")
 
 

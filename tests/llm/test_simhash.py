@@ -91,3 +91,9 @@ def test_dropping_copies_never_broadcasts_the_search_keys(spark, out):
         assert simhash.drop_near_duplicates(spark.read.parquet(out)).count() == 20
     plans = "".join(plan_of(*call.args) for call in materialize.call_args_list)
     assert "SortMergeJoin [key" in plans and "BroadcastHashJoin [key" not in plans
+
+
+def test_stripes_are_not_broadcast_however_small_they_seem(spark):
+    links = simhash.spanning_links(spark.range(8).toDF("simhash"))
+    assert "Broadcast" not in plan_of(links)
+    assert smallest_reachable(8, links.collect()) == [0] * 8

@@ -43,7 +43,9 @@ def nearest_spelling(typed: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
     distance = F.levenshtein("typed", "candidate", MAX_EDITS)
-    close = probes.join(index, "signature").select("typed", "candidate", distance.alias("distance"))
+    # Spark takes the signatures to be as few as their texts, and would broadcast them all.
+    met = probes.join(index.hint("merge"), "signature")
+    close = met.select("typed", "candidate", distance.alias("distance"))
     close = close.where(F.col("distance") >= 0)
     return top_rows(close, ["typed"], ["distance", "candidate"], 1, "_place").drop("_place")
 

@@ -24,6 +24,7 @@ from loanloom.operators.spelling import nearest_spelling
 from loanloom.operators.star import Side, star_join
 from loanloom.sources.schemas import small_table
 from tests.comparing import values
+from tests.conditions import plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -185,3 +186,10 @@ def test_nearest_spelling_misses_nothing_at_any_length(spark):
     found = values(nearest_spelling(typed_rows, candidate_rows))
     assert found == values(expected)
     assert {distance for *_, distance in found} == {0, 1, 2} and len(found) < len(typed)
+
+
+def test_the_signatures_of_a_short_list_of_names_are_not_broadcast(spark):
+    names = spark.range(3).selectExpr("repeat(string(id), 30) AS candidate")
+    found = nearest_spelling(names.selectExpr("concat(candidate, 'x') AS typed"), names)
+    assert sorted(found.collect()) == [(n * 30 + "x", n * 30, 1) for n in "012"]
+    assert "Broadcast" not in plan_of(found)

@@ -1,18 +1,18 @@
-"""Distributed training with MLlib, giving models in this package's own form."""
+"""Distributed training, giving models in this package's own form."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.models.boosting import boost
 from loanloom.models.inputs import Input, count_indicators, encode, look_up
 from loanloom.models.linear import LinearModel
 from loanloom.models.trees import TreeEnsemble
-from loanloom.session import fresh_folder
 
 
 class TrainingSet:
@@ -31,8 +31,12 @@ class TrainingSet:
         shares = (count / max(size, 1) for count in indicators.values())
         self.typical = [*(mean or 0.0 for mean in means), *shares]
         filled = zip(encode(examples, measured), self.typical)
-        numbers = [F.coalesce(value, F.lit(usual)) for value, usual in filled]
-        self.vectors = _sparse_vectors(examples, numbers, list(indicators))
+        plain = {
+            f"number{n}": F.coalesce(value, F.lit(usual)) for n, (value, usual) in enumerate(filled)
+        }
+        self._size, self._numbers = size, list(plain)
+        self._rows, self._categories = _with_places(examples, plain, list(indicators))
+        self.vectors = _sparse_vectors(self._rows, self._numbers, list(self._categories))
         # With only one class there is nothing to learn but a smoothed base rate.
         self._has_both_classes = 0 < positives < size
         self._base_log_odds = math.log((positives + 0.5) / (size - positives + 0.5))
@@ -47,33 +51,24 @@ class TrainingSet:
     def fit_trees(self, count: int = 6, depth: int = 4, step: float = 0.5) -> TreeEnsemble:
         if not self._has_both_classes:
             return TreeEnsemble(self.inputs, [], self._base_log_odds)
-        booster = GBTClassifier(maxIter=count, maxDepth=depth, stepSize=step, seed=0)
-        fitted = booster.fit(self.vectors)
-        # A saved model is the one public form in which MLlib shows its nodes.
-        spark, trees = self.vectors.sparkSession, [[] for _ in fitted.treeWeights]
-        fitted.save(folder := fresh_folder(spark))
-        # MLlib's margin is half the log-odds.
-        scales = [2 * weight for weight in fitted.treeWeights]
-        for tree, node in sorted(spark.read.parquet(f"{folder}/data").collect()):
-            trees[tree].append(self._node(node, scales[tree]))
-        return TreeEnsemble(self.inputs, trees)
+        examples = self._rows, self._size, self._numbers, self._categories
+        trees = boost(*examples, count=count, depth=depth, step=step)
+        return TreeEnsemble(self.inputs, [[*map(self._node, tree)] for tree in trees])
 
-    def _node(self, saved: Row, scale: float) -> dict[str, float]:
-        yes, no = saved.leftChild, saved.rightChild
-        if yes < 0:
-            return {"leaf": scale * saved.prediction}
-        index = saved.split.featureIndex
-        below = math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf)
+    def _node(self, grown: dict) -> dict[str, float]:
+        if "leaf" in grown:
+            return grown
+        index, yes, no = grown["input"], grown["yes"], grown["no"]
+        below = math.nextafter(grown["threshold"], math.inf)
         missing = yes if self.typical[index] < below else no
         return dict(input=index, below=below, yes=yes, no=no, missing=missing)
 
 
-def _sparse_vectors(
-    examples: DataFrame, numbers: Sequence[Column], indicators: Sequence[Input]
-) -> DataFrame:
-    """``label`` and ``features``, in which a category of any size takes one entry."""
-    plain = {f"number{n}": number for n, number in enumerate(numbers)}
-    columns, categories = [value.alias(name) for name, value in plain.items()], []
+def _with_places(
+    examples: DataFrame, numbers: Mapping[str, Column], indicators: Sequence[Input]
+) -> tuple[DataFrame, dict[str, int]]:
+    """``label``, the numbers and the place of each category's indicator; and how many each has."""
+    columns, categories = [value.alias(name) for name, value in numbers.items()], {}
     for category, own in groupby(indicators, lambda item: item.feature):
         places = {item.value: place for place, item in enumerate(own)}
         missing = places.pop(None)
@@ -81,11 +76,15 @@ def _sparse_vectors(
         place = F.when(F.col(category).isNull(), missing).otherwise(look_up(category, places))
         sized = {"ml_attr": {"type": "nominal", "num_vals": missing + 2}}
         columns.append(F.coalesce(place, F.lit(missing + 1)).alias(category, metadata=sized))
-        categories.append(category)
+        categories[category] = missing + 1
+    return examples.select("label", *columns), categories
+
 
-    rows, encoded = examples.select("label", *columns), [f"{name}_vector" for name in categories]
+def _sparse_vectors(rows: DataFrame, numbers: list[str], categories: list[str]) -> DataFrame:
+    """``label`` and ``features``, in which a category of any size takes one entry."""
+    encoded = [f"{name}_vector" for name in categories]
     if categories:
         rows = OneHotEncoder(inputCols=categories, outputCols=encoded).fit(rows).transform(rows)
-    assembler = VectorAssembler(inputCols=[*plain, *encoded], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features")
     # Without their metadata, trees split indicators by threshold like any other number.
     return assembler.transform(rows).select("label", "features").withMetadata("features", {})

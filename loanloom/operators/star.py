@@ -11,7 +11,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.session import bytes_setting, shuffle_partitions
+from loanloom.operators.sizing import fits_broadcast
+from loanloom.session import shuffle_partitions
 
 # A key is hot from about this many rows on, as estimated from this share of them.
 _HOT_ROWS = 50_000
@@ -40,7 +41,7 @@ def star_join(facts: DataFrame, *sides: Side) -> DataFrame:
     a checkpoint, where a repeated task sees them in the same order.
     """
     keys = list(dict.fromkeys(side.key for side in sides))
-    shuffled = sorted({side.key for side in sides if not _fits_broadcast(side.rows)})
+    shuffled = sorted({side.key for side in sides if not fits_broadcast(side.rows)})
     salts = {key: _salt_count(key, hot) for key, hot in _hot_keys(facts, shuffled).items()}
     for key, count in salts.items():
         facts = facts.withColumn(_salt(key), F.pmod(F.hash(F.monotonically_increasing_id()), count))
@@ -59,7 +60,7 @@ def join_dimension(rows: DataFrame, side: Side, spread_by: str = "note_id") -> D
     Unless the table can be broadcast, each of its rows is copied to a few salts, over which the
     rows of its key are dealt by ``spread_by``. ``rows`` are not sampled, so may be derived.
     """
-    if _fits_broadcast(side.rows):
+    if fits_broadcast(side.rows):
         return rows.join(*side)
     salt = _salt(side.key)
     copies = side.rows.withColumn(
@@ -73,16 +74,6 @@ def _salt(key: str) -> str:
     return f"_salt_{key}"
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its threshold; not if there is no estimate."""
-    try:
-        # PySpark has no public call for the estimate, and a remote session has no plan to ask.
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except AttributeError:
-        return False
-    return estimate <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-
-
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict[str | None, int]]:
     """Per key column that has hot values, null among them, how many salts each deserves."""
     if not keys:

@@ -12,6 +12,7 @@ from loanloom.models import Model, load_model, save_model
 from loanloom.models.fitting import TrainingSet
 from loanloom.models.quality import score_quality
 from loanloom.operators.keyed import keep_last
+from loanloom.operators.sizing import spread, tasks_for
 from loanloom.operators.star import Side, star_join
 from loanloom.plans.loanbook import (
     LOAN_KEY,
@@ -60,13 +61,15 @@ def labelled_examples(snapshots: DataFrame, loans: DataFrame, settings: Settings
     """Scorable main rows joined to their own loan; ``label`` is 1 if overdue a month later."""
     closed_months = snapshots.where(F.col("period") < settings.period)
     in_time = is_scorable(closing_day(F.col("period"), settings.as_of))
+    tasks = tasks_for(closed_months)
     return (
         main_rows(closed_months)
         .withColumn("outcome", neighbouring_month(["overdue"], 1))
         .where(has_balance() & in_time & F.col("outcome").isNotNull())
         .withColumn("label", F.when(F.col("outcome.overdue") > 0, 1).otherwise(0))
         .drop("outcome")
-        .join(loans, LOAN_KEY)
+        .transform(spread, tasks, *LOAN_KEY)
+        .join(spread(loans, tasks, *LOAN_KEY), LOAN_KEY)
     )
 
 
@@ -173,9 +176,9 @@ def _featured_examples(tables: Tables, settings: Settings) -> DataFrame:
     rows = labelled_examples(tables["loan_months"], loans.join(*best_evaluation(tables)), settings)
     rows = with_officer(with_product(rows, tables["products"]), branches, "left")
     features = model_view(with_features(rows))
-    return materialize(
-        features.select("period", "note_id", "label", *NUMBERS, *DERIVED_NUMBERS, *CATEGORIES)
-    )
+    # Models read doubles, and every fit would otherwise convert the decimals in several passes.
+    numbers = (F.col(name).cast("double") for name in NUMBERS + DERIVED_NUMBERS)
+    return materialize(features.select("period", "note_id", "label", *numbers, *CATEGORIES))
 
 
 def _training_set(examples: DataFrame, before: str) -> TrainingSet:

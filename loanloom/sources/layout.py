@@ -2,6 +2,7 @@
 
 import uuid
 
+from loanloom.operators.sizing import BUCKETED
 from loanloom.sources.store import Store
 from loanloom.sources.tables import Tables
 
@@ -21,5 +22,5 @@ def bucketed_by_note(tables: Tables, store: Store, buckets: int) -> Tables:
         writer = tables[name].repartition(buckets, "note_id").write.bucketBy(buckets, "note_id")
         folder = store.new_folder(f"{name}_by_note")
         writer.saveAsTable(table, "parquet", partitionBy=partitions, path=folder)
-        copies[name] = store.spark.table(table)
+        copies[name] = store.spark.table(table).withMetadata("note_id", {BUCKETED: True})
     return Tables(tables.__getitem__, clean=copies)

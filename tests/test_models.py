@@ -131,3 +131,18 @@ def test_one_class_gives_a_constant_model(spark):
     training = TrainingSet(examples, ["id"], ["code"])
     for model in (training.fit_linear(), training.fit_trees()):
         assert set(values(model.score(examples), "probability")) == {0.5}
+
+
+def test_trees_on_many_examples_equal_mllibs_without_a_vector_for_each(spark):
+    examples = spark.range(0, 30_000, numPartitions=3).selectExpr(
+        "if(id % 9 = 0, NULL, hash(id) % 1000) AS size",
+        "if(id % 4 = 0, id, 0) AS debt",
+        "if(id % 11 = 0, NULL, string(if(id % 2 = 0, id % 3, id % 601))) AS code",
+        "int(hash(id) % 1000 + hash(id, 1) % 700 > 400 OR id % 6 = 4 AND id % 5 > 0) AS label",
+    )
+    training = TrainingSet(examples, ["size", "debt"], ["code"])
+    vectors, training.vectors = training.vectors, None
+    ours = values(training.fit_trees(count=2, depth=3).score(examples), "probability")
+    fitted = GBTClassifier(maxIter=2, maxDepth=3, stepSize=0.5, seed=0).fit(vectors)
+    theirs = fitted.transform(vectors).select(vector_to_array("probability")[1].alias("p"))
+    assert np.allclose(ours, np.array(values(theirs, "p")) * 100, atol=0.00501)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import or_zero
+from loanloom.operators.sizing import spread
 from loanloom.session import materialize
 
 Order = Sequence[Column | str]
@@ -55,14 +56,16 @@ def with_running(
     order: Order,
     measures: Mapping[str, Running],
     slice_by: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group.
 
     By default the slices are sampled ranges of even size. Where the order has a natural coarse
     form of bounded size, such as the hour of a time, passing it as ``slice_by`` saves that pass.
+    With ``tasks``, the rows are sorted in that many partitions rather than as Spark deals them.
     """
     if slice_by is None:
-        rows, slice_by = _sampled_slices(rows, [*group, *order]), F.col("_slice")
+        rows, slice_by = _sampled_slices(rows, [*group, *order], tasks), F.col("_slice")
     # A struct as the key, so that groups with a null in them join too.
     rows = rows.withColumn("_slice", F.struct(*group, slice_by.alias("_number")))
 
@@ -83,7 +86,8 @@ def with_running(
             finished[name] = F.col(carry)
 
     summaries = rows.groupBy("_slice").agg(*per_slice).withColumns(carried)
-    return rows.join(summaries, "_slice").withColumns(finished).drop("_slice", *carried)
+    joined = spread(rows, tasks, "_slice").join(summaries, "_slice")
+    return joined.withColumns(finished).drop("_slice", *carried)
 
 
 def with_row_number(
@@ -123,12 +127,14 @@ def sorted_and_numbered(rows: DataFrame, group: str, order: Order, name: str) ->
     return pinned.join(F.broadcast(offsets), [group, "_slice"]).select(*rows.columns, number)
 
 
-def _spread_in_order(rows: DataFrame, order: Order) -> DataFrame:
+def _spread_in_order(rows: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
     """Range-partition by ``order``. Rows that tie may span partitions, so copies do not pile up."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    count = [tasks] if tasks else []
+    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
 
 
-def _sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sampled_slices(rows: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
     # Range bounds come from a sample, so they are pinned before two branches of a plan use them.
-    return materialize(_spread_in_order(rows, order).withColumn("_slice", F.spark_partition_id()))
+    in_order = _spread_in_order(rows, order, tasks)
+    return materialize(in_order.withColumn("_slice", F.spark_partition_id()))

@@ -70,6 +70,12 @@ def join_dimension(rows: DataFrame, side: Side, spread_by: str = "note_id") -> D
     return dealt.join(copies, [side.key, salt], side.how).drop(salt)
 
 
+def is_hot(facts: DataFrame, key: str) -> Column | None:
+    """Whether a row has one of the key's hot values; None if there are none."""
+    hot = _hot_keys(facts, [key])
+    return _salt_count(key, hot[key]) > 1 if hot else None
+
+
 def _salt(key: str) -> str:
     return f"_salt_{key}"
 

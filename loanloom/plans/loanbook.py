@@ -17,7 +17,8 @@ from loanloom.functions.money import money_total, total
 from loanloom.functions.reuse import built_once
 from loanloom.functions.text import is_word, mentions
 from loanloom.operators.keyed import keep_last
-from loanloom.operators.star import Side, join_dimension, star_join
+from loanloom.operators.sizing import spread, tasks_for
+from loanloom.operators.star import Side, is_hot, join_dimension, star_join
 from loanloom.settings import Settings
 from loanloom.sources.tables import Tables
 
@@ -97,7 +98,11 @@ def has_balance() -> Column:
 def main_rows(snapshots: DataFrame, per: str = "period") -> DataFrame:
     """One row per note and snapshot: of repeated rows, the one with the most at stake."""
     order = [name for name in _MAIN_ROW_ORDER if name in snapshots.columns]
-    return keep_last(snapshots, ["note_id", per], order)
+    keys, tasks = ["note_id", per], tasks_for(snapshots)
+    # Spark drops repeats only ahead of a shuffle of its own, so the hot notes go through one first.
+    if tasks and (hot := is_hot(snapshots, "note_id")) is not None:
+        snapshots = snapshots.where(~hot).union(keep_last(snapshots.where(hot), keys, order))
+    return keep_last(spread(snapshots, tasks, "note_id"), keys, order)
 
 
 def open_main_rows(snapshots: DataFrame, per: str = "period") -> DataFrame:

@@ -7,6 +7,7 @@ from loanloom.functions.dates import closing_day
 from loanloom.functions.loans import EARLY_ARREARS, POTENTIAL_ARREARS, arrears_status
 from loanloom.functions.money import money_total, ratio
 from loanloom.operators.ordering import group_sum, sum_before, with_running
+from loanloom.operators.sizing import spread, tasks_for
 from loanloom.plans.loanbook import has_balance, open_main_rows, with_branch
 from loanloom.settings import DEFAULTS, Settings
 from loanloom.sources.store import Store, TableSpec
@@ -67,9 +68,12 @@ def borrower_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each officer's portfolio rests on a few borrowers; all figures are exact."""
     group = ["period", "officer_id"]
     exposure, ahead, borrowers = F.col("exposure"), F.col("ahead"), F.col("borrowers")
+    snapshots = open_tables(spark, source)["loan_months"]
+    tasks = tasks_for(snapshots)
     exposures = (
-        open_main_rows(open_tables(spark, source)["loan_months"])
+        open_main_rows(snapshots)
         .dropna(subset="officer_id")
+        .transform(spread, tasks, *group, "account_id")
         .groupBy(*group, "account_id")
         .agg(F.sum("balance").alias("exposure"))
     )
@@ -82,7 +86,7 @@ def borrower_concentration(spark: SparkSession, source: Source) -> DataFrame:
     short_of_half = F.col("exposure_ahead") < F.col("balance") - F.col("exposure_ahead")
     in_the_middle = F.abs(2 * ahead + 1 - borrowers) <= 1
     return (
-        with_running(exposures, group, [exposure.desc(), "account_id"], measures)
+        with_running(exposures, group, [exposure.desc(), "account_id"], measures, tasks=tasks)
         .groupBy(group)
         .agg(
             F.count("*").alias("borrowers"),

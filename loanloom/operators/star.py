@@ -11,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.sizing import fits_broadcast
+from loanloom.operators.sizing import fits_broadcast, spread, tasks_for
 from loanloom.session import shuffle_partitions
 
 # A key is hot from about this many rows on, as estimated from this share of them.
@@ -38,7 +38,8 @@ def star_join(facts: DataFrame, *sides: Side) -> DataFrame:
 
     A side under Spark's broadcast threshold is left to be broadcast. For the others, a hot key's
     facts are dealt out over its salts by position, so ``facts`` must come straight from files or
-    a checkpoint, where a repeated task sees them in the same order.
+    a checkpoint, where a repeated task sees them in the same order. Many facts are joined in as
+    many tasks as their number needs.
     """
     keys = list(dict.fromkeys(side.key for side in sides))
     shuffled = sorted({side.key for side in sides if not fits_broadcast(side.rows)})
@@ -46,11 +47,19 @@ def star_join(facts: DataFrame, *sides: Side) -> DataFrame:
     for key, count in salts.items():
         facts = facts.withColumn(_salt(key), F.pmod(F.hash(F.monotonically_increasing_id()), count))
 
+    tasks, dealt_by = tasks_for(facts) if shuffled else None, None
     # Sides with the same key follow each other, and so share one shuffle of the facts.
     for rows, key, how in sorted(sides, key=lambda side: keys.index(side.key)):
+        on = [key, _salt(key)] if key in salts else [key]
+        is_large = tasks and not fits_broadcast(rows)
         if key in salts:
             rows = rows.withColumn(_salt(key), F.explode(F.sequence(F.lit(0), salts[key] - 1)))
-        facts = facts.join(rows, [key, _salt(key)] if key in salts else key, how)
+        if is_large:
+            # Without the hint, Spark broadcasts millions of rows if few of their columns are read.
+            rows = spread(rows, tasks, *on).hint("merge")
+            if key != dealt_by:
+                facts, dealt_by = spread(facts, tasks, *on), key
+        facts = facts.join(rows, on, how)
     return facts.drop(*map(_salt, salts))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanloom import jobs
 from loanloom.operators import ordering, sizing
 from loanloom.plans.loanbook import main_rows
+from loanloom.plans.warning import alerts
 from loanloom.sources.layout import bucketed_by_note
 from loanloom.sources.store import Store
 from loanloom.sources.tables import open_tables
@@ -64,3 +65,12 @@ def test_large_bucketed_tables_are_not_shuffled_by_note_either(spark, sixty_loan
     with as_if_large(spark), rows_per_task(3):
         for job in (jobs.arrears_spells, jobs.live_portfolio):
             assert "hashpartitioning(note_id" not in plan_of(job(spark, bucketed))
+
+
+def test_a_repair_scores_in_as_many_tasks_as_its_rows_need(spark, sixty_loans, out):
+    sixty_loans.lend(dict(note_id="risky", period="202610", rate=100))
+    watched = patch.object(alerts, "record_alerts", wraps=alerts.record_alerts)
+    with as_if_large(spark), rows_per_task(3), watched as record_alerts:
+        report = jobs.alert_history_repair(spark, sixty_loans, out)
+        assert shuffles(plan_of(record_alerts.call_args.args[1])) == {21}
+        assert values(report, "note_id", "change") == [("risky", "added")]

@@ -15,6 +15,7 @@ from loanloom.sources.store import Store
 from loanloom.sources.tables import open_tables
 from tests.comparing import values
 from tests.conditions import as_if_large, plan_of
+from tests.test_worked_examples import LATE
 
 
 def rows_per_task(count: int):
@@ -74,3 +75,14 @@ def test_a_repair_scores_in_as_many_tasks_as_its_rows_need(spark, sixty_loans, o
         report = jobs.alert_history_repair(spark, sixty_loans, out)
         assert shuffles(plan_of(record_alerts.call_args.args[1])) == {21}
         assert values(report, "note_id", "change") == [("risky", "added")]
+
+
+@pytest.mark.parametrize("notes", [30, 60])
+def test_coverage_joins_twice_the_history_in_twice_the_tasks(spark, bank, notes):
+    names = [f"n{n}" for n in range(notes)]
+    bank.staffed().lend(*(dict(note_id=name, **LATE) for name in names))
+    earlier = (dict(note_id=name, period="202609", overdue=3, dpd=4) for name in names)
+    with as_if_large(spark), rows_per_task(3):
+        report = jobs.warning_coverage(spark, bank.add("loan_months", *earlier))
+        assert re.search(rf"hashpartitioning\(account_id.*, {notes // 3}\)", plan_of(report))
+        assert values(report) == [("01", notes, 500 * notes, notes, 500 * notes, 1, 48)]

@@ -76,7 +76,8 @@ def join_dimension(rows: DataFrame, side: Side, spread_by: str = "note_id") -> D
         salt, F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1)))
     )
     dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), _DIMENSION_SALTS))
-    return dealt.join(copies, [side.key, salt], side.how).drop(salt)
+    # Spark takes all copies to be the size of one, and broadcasts them if few columns are read.
+    return dealt.join(copies.hint("merge"), [side.key, salt], side.how).drop(salt)
 
 
 def is_hot(facts: DataFrame, key: str) -> Column | None:

@@ -86,3 +86,18 @@ def test_coverage_joins_twice_the_history_in_twice_the_tasks(spark, bank, notes)
         report = jobs.warning_coverage(spark, bank.add("loan_months", *earlier))
         assert re.search(rf"hashpartitioning\(account_id.*, {notes // 3}\)", plan_of(report))
         assert values(report) == [("01", notes, 500 * notes, notes, 500 * notes, 1, 48)]
+
+
+def test_coverage_never_broadcasts_the_salted_copies_of_its_officers(spark, bank, configure):
+    bank.add("members", {}).add("officers", *(dict(officer_id=f"o{n}") for n in range(100)))
+    loans = [dict(note_id=f"n{n}", officer_id=f"o{n % 100}", **LATE) for n in range(2000)]
+    earlier = (loan | dict(period="202609", overdue=3, dpd=4) for loan in loans[:500])
+    bank.lend(*loans).add("loan_months", *earlier)
+    # The officers are over the threshold, but the two columns that the report reads are under it.
+    stored = sum(file.stat().st_size for file in (bank.folder / "officers.parquet").iterdir())
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(stored // 2)})
+
+    report = jobs.warning_coverage(spark, bank)
+    assert report.collect() == [("01", 2000, 1_000_000, 500, 250_000, 0.25, 48)]
+    joins = re.findall(r"(\w+Join) \[officer_id#\d+, _salt_officer_id", plan_of(report))
+    assert set(joins) == {"SortMergeJoin"}
